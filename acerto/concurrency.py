@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The actions' results, in order. If one fails, the others finish before its error is raised."""
+    """The actions' results, in order. If one fails, the others finish before it is raised."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
+
 # Portuguese month names, January to December, and the label for rows without a date.
 MONTH_NAMES = (
     "JANEIRO",
@@ -39,8 +41,9 @@ def choose(selector: Column | str, choices: Mapping[Any, Any]) -> Column:
     return _case((selector == key, choice) for key, choice in choices.items())
 
 
-def month_name(day: Column | str) -> Column:
-    """The month's name, whatever the year."""
+@built_once
+def month_name(day: str) -> Column:
+    """The name of the month in a date column, whatever the year."""
     return choose(F.month(day), dict(enumerate(MONTH_NAMES, start=1))).otherwise(NO_MONTH)
 
 

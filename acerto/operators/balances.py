@@ -29,7 +29,7 @@ def erp_by_order(rows: DataFrame) -> DataFrame:
     # take the order code apart again for every marketplace.
     return (
         rows.where(F.col("channel").isin(channels))
-        .withColumn("marketplace", F.explode(F.array(own_marketplace(MARKETPLACES))))
+        .withColumn("marketplace", F.explode(F.array(own_marketplace(*MARKETPLACES))))
         .withColumn("order_key", key.otherwise(F.col("erp_key")))
         .where(names_an_order("order_key"))
     )

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.labels import first_that_applies
 from acerto.functions.money import MONEY, or_zero
 from acerto.sources.layouts import Field, Layout
 
 
+@built_once
 def typed_value(field: Field) -> Column:
     """The field read in its form; unreadable text counts as missing."""
     value = field.form(F.col(field.name))
@@ -24,6 +26,7 @@ def typed_rows(raw: DataFrame, layout: Layout) -> DataFrame:
     return raw.withColumns({field.name: typed_value(field) for field in fields})
 
 
+@built_once
 def is_complete(layout: Layout) -> Column:
     """Whether a typed row has everything that reconciling it takes."""
     checks = (F.col(name).isNotNull() for name in layout.essential)
@@ -35,11 +38,13 @@ def first_missing(layout: Layout) -> Column:
     return first_that_applies({name: F.col(name).isNull() for name in layout.essential})
 
 
+@built_once
 def row_amount(layout: Layout) -> Column:
     """The money that a typed row carries, missing amounts counting as 0."""
     return reduce(operator.add, map(or_zero, layout.amounts)).cast(MONEY)
 
 
+@built_once
 def unreadable_count(layout: Layout) -> Column:
     """How many fields of a raw row do not fit their form."""
     flags = (_is_unreadable(field).cast("int") for field in layout.checked_fields)
@@ -65,6 +70,7 @@ def list_unreadable(raw: DataFrame, layout: Layout, scope: tuple[str, ...] = ())
     )
 
 
+@built_once
 def _is_unreadable(field: Field) -> Column:
     text = F.col(field.name)
     return text.isNotNull() & field.form(text).isNull()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.money import MONEY, grand_total, money_sum
 from acerto.functions.order_codes import channel_of, order_key_of
 from acerto.operators.conversion import is_complete, typed_rows
@@ -19,7 +20,7 @@ INVOICE_COLUMNS = (*INVOICE_KEY, "channel", "erp_key", "goods", "freight", "erp_
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every ERP line, typed, with its sales `channel` and its order number as `erp_key`."""
-    return _with_code_parts(typed_rows(raw, ERP_LINES))
+    return typed_rows(raw, ERP_LINES).withColumns(_code_parts())
 
 
 def invoiced_lines(raw: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def total_invoices(
     leading = [*scope, *INVOICE_COLUMNS]
     # Channel and key follow from the code, so they are derived afresh rather than shuffled.
     return (
-        _with_code_parts(totals)
+        totals.withColumns(_code_parts())
         .withColumn("erp_total", (F.col("goods") + F.col("freight")).cast(MONEY))
         .select(*leading, *[name for name in totals.columns if name not in leading])
     )
@@ -70,6 +71,7 @@ def repeated_keys(invoices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _with_code_parts(rows: DataFrame) -> DataFrame:
+@built_once
+def _code_parts() -> dict[str, Column]:
     code = F.col("order_code")
-    return rows.withColumns({"channel": channel_of(code), "erp_key": order_key_of(code)})
+    return {"channel": channel_of(code), "erp_key": order_key_of(code)}

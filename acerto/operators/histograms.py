@@ -50,7 +50,8 @@ def with_tiers(counts: DataFrame, group: Sequence[str], value: str, tiers: int)
         tier_start = np.zeros((wanted + 1, size + 1), dtype=int)
         for end in range(1, size + 1):
             last_sum = sum_before[end] - sum_before[:end]
-            options = explained[:-1, :end] + last_sum**2 / (weight_before[end] - weight_before[:end])
+            last_weight = weight_before[end] - weight_before[:end]
+            options = explained[:-1, :end] + last_sum**2 / last_weight
             explained[1:, end], tier_start[1:, end] = options.max(axis=1), options.argmax(axis=1)
 
         assigned, end = np.empty(size, dtype=np.int32), size

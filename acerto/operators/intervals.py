@@ -30,7 +30,8 @@ def overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
         maxima={"left": "left_start", "right": "right_start"},
     )
     length = F.least("left.stop", "right.stop") - F.col("start")
-    return swept.where(F.col("left").isNotNull() & F.col("right").isNotNull() & (length > 0)).select(
+    both_have_started = F.col("left").isNotNull() & F.col("right").isNotNull()
+    return swept.where(both_have_started & (length > 0)).select(
         *[f"left.{name}" for name in details(left)],
         *[f"right.{name}" for name in details(right)],
         length.alias("overlap"),

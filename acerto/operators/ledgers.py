@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.money import MONEY, commission_rate, money_sum, or_zero
 from acerto.functions.order_codes import before_first_hyphen
 from acerto.marketplaces import Marketplace
@@ -36,6 +37,7 @@ def counted_entries(raw: DataFrame, market: Marketplace, scope: Sequence[str] =
     return entries.withColumn("feed_key", order_number(market))
 
 
+@built_once
 def order_number(market: Marketplace) -> Column:
     """The order that a typed ledger row belongs to."""
     key = F.col(market.layout.key)
@@ -60,7 +62,8 @@ def ledger_orders(
         exported = [name for name in market.layout.columns if name in entries.columns]
         return entries.select(*scope, *exported, *also)
     orders = entries.groupBy(*scope, *market.grain).agg(*_measures(market), *also)
-    return orders.withColumns(_derived_figures(market))
+    own = len(orders.columns) - len(also)
+    return orders.select(*orders.columns[:own], *_derived_figures(market), *orders.columns[own:])
 
 
 def uniform_entries(ledgers: Ledgers) -> DataFrame:
@@ -84,6 +87,7 @@ def type_text(market: Marketplace) -> Column:
     return F.col(market.type_column) if market.type_column else F.lit(None).cast("string")
 
 
+@built_once
 def entry_figures(market: Marketplace) -> dict[str, Column]:
     """What a typed ledger row adds to its order's `amount`, `sale`, `order_value`, `commission`."""
     amount = row_amount(market.layout)
@@ -97,6 +101,7 @@ def entry_figures(market: Marketplace) -> dict[str, Column]:
     return {name: or_zero(figure).cast(MONEY) for name, figure in figures.items()}
 
 
+@built_once
 def _measures(market: Marketplace) -> list[Column]:
     if not market.named_types:
         return [money_sum(name).alias(name) for name in market.layout.money_columns]
@@ -108,10 +113,11 @@ def _measures(market: Marketplace) -> list[Column]:
     ]
 
 
-def _derived_figures(market: Marketplace) -> dict[str, Column]:
+@built_once
+def _derived_figures(market: Marketplace) -> list[Column]:
     figures = {}
     if market.pays_in_instalments:
         figures["feed_total"] = (F.col("sale") * F.col("instalments")).cast(MONEY)
     for name, base in market.rate_bases.items():
         figures[name] = commission_rate(F.col("commission"), F.expr(base)).cast("double")
-    return figures
+    return [figure.alias(name) for name, figure in figures.items()]

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.labels import choose, first_that_applies
 from acerto.functions.money import MONEY, or_zero
 from acerto.functions.order_codes import BLANK_KEY, before_first_hyphen
@@ -18,6 +19,7 @@ from acerto.sources.tables import Ledgers
 ORDER = ("marketplace", "order_key")
 
 
+@built_once
 def is_candidate(market: Marketplace) -> Column:
     """Whether an invoice takes part in the marketplace's reconciliation."""
     if market.pairs_any_channel:
@@ -25,18 +27,21 @@ def is_candidate(market: Marketplace) -> Column:
     return F.col("channel").isin(*market.channels)
 
 
-def own_marketplace(markets: Iterable[Marketplace]) -> Column:
+@built_once
+def own_marketplace(*markets: Marketplace) -> Column:
     """The marketplace that an invoice's channel sells through; null if none of those given."""
     return first_that_applies(
         {market.name: F.col("channel").isin(*market.channels) for market in markets}
     )
 
 
+@built_once
 def erp_amounts(rule: MatchRule) -> Column:
     """The amounts of an invoice that the rule compares."""
     return F.array(*[F.expr(erp_side).cast(MONEY) for erp_side, _ in rule])
 
 
+@built_once
 def feed_amounts(rule: MatchRule) -> Column:
     """The amounts of a ledger order that the rule compares."""
     return F.array(*[F.expr(feed_side).cast(MONEY) for _, feed_side in rule])
@@ -95,7 +100,7 @@ def erp_side(invoices: DataFrame, markets: Iterable[Marketplace]) -> DataFrame:
         open_to_all = [each for each in markets if each.pairs_any_channel]
         offers = [F.when(is_candidate(each), each.name) for each in open_to_all]
         if by_channel:
-            offers.append(own_marketplace(by_channel))
+            offers.append(own_marketplace(*by_channel))
         offered = invoices.withColumn("marketplace", F.explode(F.array(*offers)))
         offered = offered.where(F.col("marketplace").isNotNull())
     amounts = choose("marketplace", {each.name: erp_amounts(each.match_rule) for each in markets})

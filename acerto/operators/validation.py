@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.labels import choose
 from acerto.functions.money import or_zero
 from acerto.marketplaces import MARKETPLACES
@@ -20,7 +21,7 @@ def check_snapshots(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Leniency forgives only faulty ERP lines and files. A faulty ledger, a required column that no
     file has, or a value that cannot be read would make the verdicts wrong in either mode.
     """
-    is_faulty = csv_files.is_file_record() & ~F.col("status").isin(csv_files.OK, csv_files.IGNORED)
+    is_faulty = csv_files.is_file_record() & csv_files.is_faulty_file()
     unreadable = choose("layout", {layout.table: unreadable_count(layout) for layout in layouts})
     counts = records.groupBy(*SNAPSHOT).agg(
         F.count_if(is_faulty & (F.col("folder") == ERP_FOLDER)).alias("erp_bad_files"),
@@ -63,5 +64,6 @@ def _header_gaps(folder: str) -> Column:
     return F.collect_set(F.when(F.col("folder") == folder, F.col("missing_headers")))
 
 
+@built_once
 def _required_headers(layout: Layout) -> Column:
     return F.lit([field.header for field in layout.fields if field.required])

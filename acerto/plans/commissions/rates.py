@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acerto.functions.money import commission_rate, money_sum
 from acerto.functions.order_codes import names_an_order
 from acerto.operators.histograms import histogram, with_quantile
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries
 
 # An outlier is further from the median than both this many spreads and this much.
 OUTLIER_SPREADS = 3

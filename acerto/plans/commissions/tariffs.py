@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acerto.operators.histograms import histogram, with_tiers
 from acerto.plans.commissions.rates import rate_orders
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries
 
 # A rate of zero or above this is a fault in the ledger, not a tariff.
 HIGHEST_TARIFF = Decimal("0.5")
@@ -38,7 +38,7 @@ def fit_tariffs(rated: DataFrame) -> DataFrame:
         .groupBy("marketplace", F.trunc("first_entry_date", "quarter").alias("quarter_start"))
         .agg(
             orders.alias("order_count"),
-            *[F.when(can_fit, F.round(term, _FIT_PLACES)).alias(name) for name, term in fit.items()],
+            *[F.when(can_fit, F.round(fit[name], _FIT_PLACES)).alias(name) for name in fit],
         )
     )
 
@@ -49,15 +49,15 @@ def find_tiers(rated: DataFrame, tiers: int = TIERS) -> DataFrame:
     There are at most 5,000 different tariff rates, so the split is exact at any number of orders.
     """
     counts = histogram(_under_tariff(rated), ["marketplace"], "rate")
-    rate = F.col("rate").cast("decimal(5,4)")
+    rate, orders = F.col("rate").cast("decimal(5,4)"), F.col("frequency")
     return (
         with_tiers(counts, ["marketplace"], "rate", tiers)
         .groupBy("marketplace", "tier")
         .agg(
             F.min(rate).cast("double").alias("min_rate"),
             F.max(rate).cast("double").alias("max_rate"),
-            (F.sum(rate * F.col("frequency")).cast("double") / F.sum("frequency")).alias("mean_rate"),
-            F.sum("frequency").alias("order_count"),
+            (F.sum(rate * orders).cast("double") / F.sum(orders)).alias("mean_rate"),
+            F.sum(orders).alias("order_count"),
         )
     )
 

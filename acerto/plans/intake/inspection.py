@@ -8,13 +8,15 @@ from acerto.operators.joins import salted_join
 from acerto.operators.validation import check_snapshots
 from acerto.sources import csv_files
 from acerto.sources.archive import SNAPSHOT, is_input_file, latest_of, open_archive
+from acerto.sources.headers import missing_headers, unknown_headers
+from acerto.sources.lines import FILE_COLUMNS, LINE_COUNTS
 from acerto.workspace import checkpointed
 
 
 def file_intake_report(spark: SparkSession, root: str) -> DataFrame:
     """For every delivered file, whether it is read and how many of its lines are short or long."""
     return csv_files.describe_files(open_archive(spark, root).files()).select(
-        "file_id", *SNAPSHOT, "folder", "status", *csv_files.LINE_COUNTS
+        "file_id", *SNAPSHOT, "folder", "status", *LINE_COUNTS
     )
 
 
@@ -22,7 +24,7 @@ def header_drift(spark: SparkSession, root: str) -> DataFrame:
     """Where export layouts have changed: required headers that are missing, and unknown ones."""
     files = csv_files.describe_files(open_archive(spark, root).files().where(is_input_file()))
     problems = F.create_map(
-        F.lit("missing"), csv_files.missing_headers(), F.lit("unknown"), csv_files.unknown_headers()
+        F.lit("missing"), missing_headers(), F.lit("unknown"), unknown_headers()
     )
     return (
         files.select("*", F.explode(problems).alias("problem", "names"))
@@ -50,7 +52,7 @@ def resent_files(spark: SparkSession, root: str) -> DataFrame:
     files = open_archive(spark, root).files().where(is_input_file() & (F.col("size_bytes") > 0))
     # Only digests are shuffled, and the checkpoint keeps the content from being read twice.
     digests = checkpointed(
-        files.select(*csv_files.FILE_COLUMNS, "size_bytes", F.sha2("content", 256).alias("digest"))
+        files.select(*FILE_COLUMNS, "size_bytes", F.sha2("content", 256).alias("digest"))
     )
     same_bytes = [*SNAPSHOT, "folder", "size_bytes", "digest"]
     originals = (

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
 from acerto.errors import FaultyInputError
-from acerto.marketplaces import MARKETPLACES, Marketplace
+from acerto.marketplaces import MARKETPLACES, Marketplace, marketplace_named
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import type_text
 from acerto.sinks.datasets import publish
 from acerto.sources import csv_files
 from acerto.sources.archive import ERP_FOLDER, LEDGER_FOLDER, SNAPSHOT, is_input_file, open_archive
-from acerto.sources.layouts import ERP_LINES
-from acerto.sources.tables import Ledgers
+from acerto.sources.layouts import ERP_LINES, LAYOUTS, Layout
+from acerto.sources.tables import Ledgers, table_path
 from acerto.workspace import output_folder, staged
 
 _log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def load_erp(files: DataFrame, report_dir: str, strict: bool = False) -> DataFra
         FaultyInputError: In strict mode, if anything had to be skipped.
     """
     erp_files = files.where(is_input_file() & (F.col("folder") == ERP_FOLDER))
-    records = staged(csv_files.read_records(erp_files, [ERP_LINES]), "erp-records")
+    records = staged(csv_files.read_records(erp_files, (ERP_LINES,)), "erp-records")
     faulty = _report_faults(records, report_dir)
     if strict and faulty:
         raise FaultyInputError(f"{faulty} ERP files are faulty; see {report_dir}")
@@ -43,7 +43,7 @@ def load_ledgers(files: DataFrame, report_dir: str) -> Ledgers:
     A file with any fault is rejected whole and reported under `report_dir`.
     """
     ledger_files = files.where(is_input_file() & (F.col("folder") == LEDGER_FOLDER))
-    layouts = [market.layout for market in MARKETPLACES]
+    layouts = tuple(market.layout for market in MARKETPLACES)
     records = staged(csv_files.read_records(ledger_files, layouts), "ledger-records", ["layout"])
     _report_faults(records, report_dir)
     return {market: csv_files.accepted_rows(records, market.layout) for market in MARKETPLACES}
@@ -60,7 +60,7 @@ def read_erp_files(
 
 
 def read_feed_files(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Store each marketplace's ledger files as one raw table; return each row's key, type, amount."""
+    """Store each marketplace's ledger files as one raw table; return keys, types and amounts."""
     folder = output_folder(spark, output_dir, "ledger-intake")
     ledgers = load_ledgers(open_archive(spark, root).files(), folder)
 
@@ -85,6 +85,37 @@ def quarantine_long_lines(
     return stored.select("file_id", "line_no", "header_fields", "line_fields", "line_text")
 
 
+def unpack_snapshot(
+    spark: SparkSession,
+    root: str,
+    data_dir: str,
+    marketplace: str,
+    report_date: str | None = None,
+    lenient: bool = False,
+) -> None:
+    """Write one snapshot's files as the row tables of a new data folder, for the other jobs.
+
+    The other marketplaces' tables are empty. Unreadable values are kept, to be looked into.
+
+    Raises:
+        FaultyInputError: If a ledger file is faulty or, unless `lenient`, an ERP file.
+    """
+    market = marketplace_named(marketplace)
+    archive = open_archive(spark, root)
+    files = archive.files([archive.choose(market, report_date)])
+    records = staged(csv_files.read_records(files), "records", ["layout"])
+    faulty = csv_files.faulty_files(records)
+    unforgiven = (faulty.where(F.col("folder") == LEDGER_FOLDER) if lenient else faulty).first()
+    if unforgiven:
+        raise FaultyInputError(f"{unforgiven.folder}/{unforgiven.file_name}: {unforgiven.status}")
+
+    def write(layout: Layout) -> None:
+        rows = csv_files.accepted_rows(records, layout).select(*layout.schema.names)
+        rows.write.parquet(table_path(data_dir, layout.table))
+
+    concurrently(spark, [partial(write, layout) for layout in LAYOUTS])
+
+
 def _report_faults(records: DataFrame, report_dir: str) -> int:
     """Store the faulty files and lines, and return how many files they are."""
     files, _ = concurrently(

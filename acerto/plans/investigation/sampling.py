@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from acerto.functions.money import GRAND_TOTAL
 from acerto.operators.erp import INVOICE_KEY
 from acerto.operators.ordered import running
-from acerto.plans.preparation.erp_tables import read_invoices
+from acerto.plans.inputs import read_invoices
 
 SAMPLING_INTERVAL = Decimal("10000.00")
 

@@ -8,10 +8,9 @@ from acerto.marketplaces import B2W, VIAVAREJO
 from acerto.operators.erp import INVOICE_KEY
 from acerto.operators.frames import stack
 from acerto.operators.joins import salted_join
-from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import ORDER, agrees, erp_side, feed_side, is_candidate
-from acerto.plans.preparation.erp_tables import read_invoices
-from acerto.sources.tables import read_ledgers, read_rows
+from acerto.plans.inputs import read_invoices, read_orders
+from acerto.sources.tables import read_ledgers
 
 
 def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubled_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """B2W pairs where the invoice is exactly twice the sale: an order that was exported twice."""
     invoices = read_invoices(spark, data_dir).where(is_candidate(B2W))
-    deliveries = ledger_orders(read_rows(spark, data_dir, B2W.layout), B2W)
+    deliveries = read_orders(spark, data_dir, B2W)
     # With the amount in the join key, only the pairs that are wanted ever meet.
     invoiced = invoices.select(
         *INVOICE_KEY,
@@ -49,10 +48,13 @@ def cross_channel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `own_invoices` is 0 where only such invoices make the order look paired.
     """
-    invoices = read_invoices(spark, data_dir).where(is_candidate(VIAVAREJO))
-    invoices = invoices.select(*INVOICE_KEY, "channel", F.col("erp_key").alias("feed_key"), "erp_total")
+    invoices = (
+        read_invoices(spark, data_dir)
+        .where(is_candidate(VIAVAREJO))
+        .select(*INVOICE_KEY, "channel", F.col("erp_key").alias("feed_key"), "erp_total")
+    )
     is_own = F.col("channel").isin(*VIAVAREJO.channels)
-    netted = ledger_orders(read_rows(spark, data_dir, VIAVAREJO.layout), VIAVAREJO)
+    netted = read_orders(spark, data_dir, VIAVAREJO)
     orders = (
         stack([netted, invoices.where(is_own)])
         .groupBy("feed_key")

@@ -12,7 +12,7 @@ from acerto.operators.erp import invoiced_lines, typed_lines
 from acerto.operators.frames import stack
 from acerto.operators.joins import having_keys
 from acerto.operators.ledgers import counted_entries
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_rows, read_watch_list
 

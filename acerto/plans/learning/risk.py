@@ -17,7 +17,7 @@ from acerto.operators.conversion import row_amount
 from acerto.operators.erp import invoiced_lines
 from acerto.operators.frames import constant_table, stack
 from acerto.operators.reconcile import ORDER
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries
 from acerto.sinks.datasets import read_dataset, write_dataset
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources.layouts import ERP_LINES
@@ -85,7 +85,7 @@ def profile_orders(erp_lines: DataFrame) -> DataFrame:
 
 
 def label_orders(profiles: DataFrame, entries: DataFrame) -> DataFrame:
-    """The profiles of the orders that the ledgers have reported, and whether each `is_different`."""
+    """The profiles of the orders that a ledger has reported, and whether each `is_different`."""
     reported = entries_by_order(entries).groupBy(*ORDER)
     totals = reported.agg(money_sum("order_value").alias("feed_total"))
     return profiles.join(totals, list(ORDER)).select(
@@ -101,7 +101,7 @@ def fit_model(labelled: DataFrame) -> PipelineModel:
     """
     counts = labelled.groupBy(*TRAITS, F.col("is_different").cast("double").alias("label")).count()
     # One featureless order of either kind keeps the fit defined for any history, even none.
-    even_odds = constant_table(labelled.sparkSession, [(0, 1), (1, 1)], "label double, count bigint")
+    even_odds = constant_table(counts.sparkSession, [(0, 1), (1, 1)], "label double, count bigint")
     cases = stack([counts, even_odds]).repartition(1).sortWithinPartitions(*TRAITS, "label")
     cases = checkpointed(cases)
     regression = LogisticRegression(
@@ -149,7 +149,8 @@ def mismatch_risk(
     orders = staged(label_orders(profiles, read_entries(spark, data_dir)), "labelled-orders")
     is_history = F.col("opened_date") < F.lit(first_scored_day)
     history = orders.where(is_history)
-    with VersionedFolder(spark, output_folder(spark, output_dir, "risk-model")).publishing() as path:
+    models = VersionedFolder(spark, output_folder(spark, output_dir, "risk-model"))
+    with models.publishing() as path:
         fit_model(history).save(f"{path}/model")
         scored = score_orders(PipelineModel.load(f"{path}/model"), orders.where(~is_history))
         write_dataset(evaluate(scored, history), f"{path}/evaluation")

@@ -16,7 +16,7 @@ _SAME_AMOUNT = ("marketplace", "amount")
 
 
 def suggest_by_typo(balances: DataFrame) -> DataFrame:
-    """All pairs of an ERP-only and a ledger-only order with one amount and numbers one edit apart."""
+    """Pairs of an ERP-only and a ledger-only order with one amount and numbers one edit apart."""
     orders = checkpointed(_leftovers(balances))
 
     def side(status: str, name: str) -> DataFrame:
@@ -75,7 +75,7 @@ def _leftovers(balances: DataFrame) -> DataFrame:
 
 
 def _stretches(queue: DataFrame, longest_lag_days: int) -> DataFrame:
-    """Per invoice day, the `shift` from its orders' places to their partners', and where to `stop`."""
+    """Per invoice day, the `shift` from an order's place to its partner's, and where to `stop`."""
     invoiced = F.when(F.col("status") == ERP_ONLY, F.col("place"))
     reported = F.when(F.col("status") == FEED_ONLY, F.col("place"))
     in_reach = (

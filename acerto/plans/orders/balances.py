@@ -9,8 +9,7 @@ from acerto.operators.conversion import row_amount
 from acerto.operators.erp import invoiced_lines
 from acerto.operators.frames import stack
 from acerto.operators.reconcile import ORDER
-from acerto.plans.preparation.erp_tables import read_invoices
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries, read_invoices
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp
 

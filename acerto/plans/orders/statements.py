@@ -33,7 +33,7 @@ def close_months(balances: DataFrame) -> DataFrame:
 
 
 def age_open_items(balances: DataFrame, closing_date: date) -> DataFrame:
-    """Unsettled orders by age. Shortfalls and excesses are kept apart so neither hides the other."""
+    """Unsettled orders by age. Shortfalls and excesses stay apart, so neither hides the other."""
     age, difference = F.datediff(F.lit(closing_date), order_date()), F.col("difference")
     band = first_that_applies({"0-30": age <= 30, "31-60": age <= 60, "61-90": age <= 90}, "91+")
     return (

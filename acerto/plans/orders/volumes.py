@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.operators.balances import entries_by_order
-from acerto.plans.preparation.ledger_tables import read_entries
+from acerto.plans.inputs import read_entries
 from acerto.sinks.datasets import publish
 from acerto.workspace import output_folder
 
@@ -14,7 +14,7 @@ _SKETCH_PRECISION = 15
 
 def summarise_months(entries: DataFrame) -> DataFrame:
     """Per marketplace and `period` (`yyyy-MM`), the entry count and a sketch of the orders."""
-    month = F.trunc("received_date", "month").alias("month")
+    month = F.trunc("received_date", "month").alias("period")
     return (
         entries_by_order(entries)
         .groupBy("marketplace", month)
@@ -22,7 +22,7 @@ def summarise_months(entries: DataFrame) -> DataFrame:
             F.count("*").alias("entries"),
             F.hll_sketch_agg("order_key", _SKETCH_PRECISION).alias("orders"),
         )
-        .select("marketplace", F.date_format("month", "yyyy-MM").alias("period"), "entries", "orders")
+        .withColumn("period", F.date_format("period", "yyyy-MM"))
     )
 
 

@@ -149,7 +149,7 @@ def _order_items(ledger: DataFrame) -> DataFrame:
 def _distinct_payouts(ledger: DataFrame) -> DataFrame:
     is_payout = F.col("raw_key").isNull() & (F.lower(F.trim("entry_type")) == PAYOUT_TYPE)
     paid_out = F.coalesce(-F.col("amount"), "debit", -F.col("credit"))
-    last_seen = F.lag("payout_date").over(Window.partitionBy("payout_amount").orderBy("payout_date"))
+    same_amount = Window.partitionBy("payout_amount").orderBy("payout_date")
     return (
         typed_rows(ledger, CARREFOUR.layout)
         .where(is_payout & (paid_out != 0))
@@ -157,7 +157,7 @@ def _distinct_payouts(ledger: DataFrame) -> DataFrame:
             F.col("received_at").cast("date").alias("payout_date"), paid_out.alias("payout_amount")
         )
         .distinct()
-        .withColumn("gap", F.datediff("payout_date", last_seen))
+        .withColumn("gap", F.datediff("payout_date", F.lag("payout_date").over(same_amount)))
         .where(F.col("gap").isNull() | (F.col("gap") > REPEAT_DAYS))
         .drop("gap")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.operators import erp
+from acerto.plans.inputs import read_invoices
 from acerto.plans.quality.values import report_unreadable
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp
@@ -40,11 +41,6 @@ def erp_invoices(
     return erp.total_invoices(_checked_lines(spark, data_dir, output_dir, strict))
 
 
-def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices as an input to other jobs: lazy, and without a report."""
-    return erp.total_invoices(read_erp(spark, data_dir))
-
-
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, goods and freight per sales channel, as control figures for the ERP export."""
     return erp.total_channels(read_invoices(spark, data_dir))

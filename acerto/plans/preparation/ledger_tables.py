@@ -65,11 +65,6 @@ def ledger_entries(spark: SparkSession, data_dir: str, output_dir: str | None =
     return entries
 
 
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of all five ledgers as an input to other jobs: lazy, and without a report."""
-    return uniform_entries(read_ledgers(spark, data_dir))
-
-
 def _checked_orders(
     spark: SparkSession, data_dir: str, market: Marketplace, output_dir: str | None, strict: bool
 ) -> DataFrame:

@@ -89,7 +89,7 @@ def payout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zoom_file_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each Zoom file's line of totals with its order rows, to catch lost or damaged rows."""
+    """Compare each Zoom file's line of totals with its order rows, to catch lost rows."""
     raw = read_rows(spark, data_dir, ZOOM.layout).withColumn("is_total", F.col("feed_key").isNull())
     is_total, amount, total_lines = F.col("is_total"), row_amount(ZOOM.layout), F.col("total_lines")
     statuses = {

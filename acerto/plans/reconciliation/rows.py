@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acerto.marketplaces import B2W, CARREFOUR, COLOMBO, VIAVAREJO, ZOOM, Marketplace
-from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import reconcile, reconcile_together
-from acerto.plans.preparation.erp_tables import read_invoices
-from acerto.sources.tables import read_ledgers, read_rows
+from acerto.plans.inputs import read_invoices, read_orders
+from acerto.sources.tables import read_ledgers
 
 
 def reconcile_marketplace(
     spark: SparkSession, data_dir: str, market: Marketplace, strip_erp_suffix: bool = False
 ) -> DataFrame:
     """Reconcile one marketplace's row table with the ERP's."""
-    orders = ledger_orders(read_rows(spark, data_dir, market.layout), market)
+    orders = read_orders(spark, data_dir, market)
     return reconcile(read_invoices(spark, data_dir), orders, market, strip_erp_suffix)
 
 

@@ -12,7 +12,7 @@ from acerto.marketplaces import B2W, VIAVAREJO, Marketplace, MatchRule
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import erp_amounts, erp_side, feed_amounts, tally_pairs
-from acerto.plans.preparation.erp_tables import read_invoices
+from acerto.plans.inputs import read_invoices
 from acerto.sources.tables import Ledgers, read_ledgers
 
 
@@ -46,7 +46,7 @@ NAMED_TRIALS = (
 def compare_rules(
     invoices: DataFrame, ledgers: Ledgers, named_trials: Sequence[tuple[str, Trial]]
 ) -> DataFrame:
-    """Per rule, the pairs it looks at and accepts, and those `gained` and `lost` by switching to it.
+    """Per rule, the pairs it looks at and accepts, and those `gained` and `lost` by a switch.
 
     Gains and losses follow from how many pairs satisfy the rule, the rule in use, and both. All
     three are tallies, so the pairs themselves are never produced.

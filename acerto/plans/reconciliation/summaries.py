@@ -12,7 +12,7 @@ from acerto.operators.erp import INVOICE_KEY, typed_lines
 from acerto.operators.frames import constant_table, stack
 from acerto.operators.ledgers import entry_figures, order_number
 from acerto.operators.reconcile import ORDER, erp_side, is_candidate, tally_reconciliation
-from acerto.plans.preparation.erp_tables import read_invoices
+from acerto.plans.inputs import read_invoices
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_ledgers, read_rows
 
@@ -73,7 +73,9 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = (
         stack([invoices, *[_money_trail(raw, market) for market, raw in ledgers.items()]])
         .groupBy(*ORDER)
-        .agg(F.count("invoice_no").alias("invoices"), *[F.sum(name).alias(name) for name in figures])
+        .agg(
+            F.count("invoice_no").alias("invoices"), *[F.sum(name).alias(name) for name in figures]
+        )
         .withColumn("reconciled_value", F.col("order_value") * F.greatest("invoices", F.lit(1)))
     )
     every_marketplace = constant_table(spark, list(zip(MARKETPLACE_NAMES)), "marketplace string")

@@ -60,7 +60,7 @@ def reconcile_snapshot(
     """
     market = marketplace_named(marketplace)
     archive = open_archive(spark, root)
-    snapshot = _choose_snapshot(archive, market, (report_date or "").strip())
+    snapshot = archive.choose(market, report_date)
     store = store or ResultStore(spark, root)
     (outcome,) = run_snapshots(archive, store, [Request(snapshot, lenient)]).values()
     if outcome.status == FAILED:
@@ -185,17 +185,6 @@ def backfill_snapshots(spark: SparkSession, root: str, output_dir: str | None =
     return backfill(open_archive(spark, root), store)
 
 
-def _choose_snapshot(archive: Archive, market: Marketplace, report_date: str) -> Snapshot:
-    candidates = [
-        snapshot
-        for snapshot in archive.snapshots()
-        if snapshot.marketplace == market.name and report_date in ("", snapshot.report_date)
-    ]
-    if not candidates:
-        raise NoSnapshotError(f"{market.name} has no snapshot {report_date}".rstrip())
-    return max(candidates)
-
-
 def _run_latest(
     spark: SparkSession, root: str, market: Marketplace, output_dir: str | None
 ) -> DataFrame:

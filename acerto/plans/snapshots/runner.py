@@ -55,7 +55,7 @@ class LoadedSnapshots:
     def __init__(self, archive: Archive, snapshots: Collection[Snapshot]) -> None:
         names = sorted({snapshot.marketplace for snapshot in snapshots})
         self.markets = [marketplace_named(name) for name in names]
-        self._layouts = [ERP_LINES, *[market.layout for market in self.markets]]
+        self._layouts = (ERP_LINES, *[market.layout for market in self.markets])
         records = csv_files.read_records(archive.files(snapshots), self._layouts)
         shelved = records.withColumn("shelf", self._shelf(*map(F.col, SNAPSHOT)))
         self.records = staged(shelved, "records", ["layout", "shelf"])

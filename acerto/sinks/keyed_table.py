@@ -101,6 +101,18 @@ class KeyedTable:
         with self._batches.publishing(batch) as path:
             states.write.parquet(path)
 
+    def revise(self, batch: int, stored: DataFrame, wanted: DataFrame) -> None:
+        """Turn some `stored` rows into the `wanted` ones, merging only those that differ."""
+        row = F.struct(*self.schema.names)
+        differing = (
+            stack([stored.withColumn("old", row), wanted.withColumn("new", row)])
+            .groupBy(*self.key)
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            .where(~F.col("old").eqNullSafe(F.col("new")))
+        )
+        is_gone = F.col("new").isNull()
+        self.merge(batch, differing.where(~is_gone).select("new.*"), differing.where(is_gone))
+
     def superseded(self) -> list[str]:
         """The batch folders that a later full copy has made unnecessary."""
         paths = list(self._batches.published().values())

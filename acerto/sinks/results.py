@@ -51,7 +51,11 @@ class ResultStore:
 
     def is_finished(self, snapshot: Snapshot) -> bool:
         """Whether the snapshot has complete results. A half-written attempt does not count."""
-        return bool(VersionedFolder(self.spark, self.folder(snapshot)).published())
+        return bool(self.versions(snapshot).published())
+
+    def versions(self, snapshot: Snapshot) -> VersionedFolder:
+        """The snapshot's current and superseded results."""
+        return VersionedFolder(self.spark, self.folder(snapshot))
 
     def runs(self) -> VersionedFolder:
         """The folder with one set of reports per run."""

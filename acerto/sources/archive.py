@@ -22,7 +22,8 @@ from pyspark.sql.types import (
 )
 
 from acerto import filesystem
-from acerto.marketplaces import MARKETPLACE_NAMES
+from acerto.errors import NoSnapshotError
+from acerto.marketplaces import MARKETPLACE_NAMES, Marketplace
 from acerto.operators.frames import constant_table, stack
 from acerto.sources.tables import table_path
 
@@ -100,6 +101,22 @@ class Archive(ABC):
         """The snapshots of the supported marketplaces, sorted."""
         return [each for each in self.snapshots() if each.marketplace in MARKETPLACE_NAMES]
 
+    def choose(self, market: Marketplace, report_date: str | None = None) -> Snapshot:
+        """The marketplace's snapshot of that name, or its latest if the name is blank.
+
+        Raises:
+            NoSnapshotError: If there is none.
+        """
+        name = (report_date or "").strip()
+        candidates = [
+            snapshot
+            for snapshot in self.snapshots()
+            if snapshot.marketplace == market.name and name in ("", snapshot.report_date)
+        ]
+        if not candidates:
+            raise NoSnapshotError(f"{market.name} has no snapshot {name}".rstrip())
+        return max(candidates)
+
 
 class TableArchive(Archive):
     """An archive held in a DataFrame with the columns of `FILES_SCHEMA`."""
@@ -175,5 +192,5 @@ def open_archive(spark: SparkSession, root: str) -> Archive:
     if filesystem.exists(spark, table):
         return TableArchive(spark.read.schema(FILES_SCHEMA).parquet(table))
     if not filesystem.exists(spark, root):
-        raise FileNotFoundError(f"there is no archive at {root}")
+        raise NoSnapshotError(f"there is no archive at {root}")
     return FolderArchive(spark, root)

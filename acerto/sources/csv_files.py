@@ -2,75 +2,93 @@
 
 Spark's CSV reader matches columns by position across files, which silently swaps values when an
 export reorders its columns, and it cannot tell which line of which file was faulty. Here one scan
-decodes, splits and checks files of all dialects with built-in expressions and without a shuffle.
+decodes, splits and checks files of all dialects, using only built-in expressions.
 """
 
-from collections.abc import Callable, Sequence
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acerto.functions.caching import built_once
 from acerto.functions.delimited import count_fields, split_fields, without_null_word
-from acerto.functions.forms import strip_white_space
-from acerto.functions.labels import choose, first_that_applies
-from acerto.marketplaces import MARKETPLACES
+from acerto.operators.frames import stack
+from acerto.operators.joins import salted_join
+from acerto.sources import headers, lines
 from acerto.sources.archive import ERP_FOLDER, SNAPSHOT, is_input_file
-from acerto.sources.layouts import ERP_LINES, LATIN_1, LAYOUTS, Field, Layout
-
-# What reading a file came to, from worst to best.
-IGNORED = "ignored"
-BAD_ENCODING = "bad_encoding"
-NO_HEADER = "no_header"
-LONG_LINES = "long_lines"
-OK = "ok"
+from acerto.sources.headers import Layouts
+from acerto.sources.layouts import LAYOUTS, Layout
+from acerto.sources.lines import FILE_COLUMNS, IGNORED, LINE_COUNTS, LONG_LINES, OK
 
-FILE_COLUMNS = ("file_id", *SNAPSHOT, "folder", "file_name", "modified_at")
-LINE_COUNTS = ("data_lines", "short_lines", "long_lines")
+# A file of a folder archive that is larger than this is never held in memory whole.
+LARGE_FILE_SETTING = "acerto.files.largeFileBytes"
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_DESCRIPTION = (*FILE_COLUMNS, "layout", "status", *LINE_COUNTS)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its `layout`, its `status`, its `header` and the `LINE_COUNTS`."""
-    return _open(files).select(*FILE_COLUMNS, "layout", "status", "header", *LINE_COUNTS)
+    """One row per file, with its `layout`, its `status`, its `header` and the line counts."""
+    small, large = _by_size(files)
+    described = [lines.describe_in_memory(small), *([large[0]] if large else [])]
+    return stack(each.select(*_DESCRIPTION, "header") for each in described)
 
 
-def read_records(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def read_records(files: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One record per data line, and one more per file, so that files without lines show up too.
 
-    Every record has its file's columns, `layout`, `status` and `LINE_COUNTS`. A file's own record
-    has the `missing_headers`. A line's record has its `line_no`, and as text every column that one
-    of the `layouts` declares; if the line has too many fields, it has the `line_text` as well.
+    Every record has its file's columns, `layout`, `status` and line counts. A file's own record has
+    the `missing_headers`. A line's record has its `line_no`, and as text every column that one of
+    the `layouts` declares; if the line has too many fields, it has the `line_text` as well.
     """
-    located = _locate_columns(_open(files), layouts)
-    lines = located.select("*", F.posexplode_outer("_lines").alias("_index", "_line"))
-    is_data = (F.col("_index") >= F.col("_header_line_no")) & (F.col("_line") != "")
+    small, large = _by_size(files)
+    # Headers are looked up once per file, and only the positions found travel with its lines.
+    lookups = _header_lookups(layouts)
+    carried = [*_DESCRIPTION, "separator", "header_fields", "header_line_no", *lookups]
+    all_lines = [lines.spread_lines(lines.describe_in_memory(small).withColumns(lookups), carried)]
+    if large:
+        described, own_lines = large
+        located = described.withColumns(lookups).select(*carried)
+        all_lines.append(salted_join(own_lines, located, ["file_id"]))
     # A file's first line is never data, so it can stand for the file itself.
-    records = lines.where(is_data | (F.coalesce("_index", F.lit(0)) == 0))
-    line_no = F.when(is_data, F.col("_index") + 1).cast("long")
-    return _pick_fields(records.withColumn("line_no", line_no), layouts)
+    is_data = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
+    line, separator = F.col("line"), F.col("separator")
+    return (
+        stack(all_lines)
+        .where(is_data | (F.col("line_no") == 1))
+        .withColumns({name: F.when(is_data, F.col(name)) for name in ("line", "line_no")})
+        .withColumn("fields", split_fields(line, separator))
+        .withColumn("line_fields", count_fields(line, separator))
+        .select(*_record_columns(layouts))
+    )
 
 
+@built_once
 def is_file_record() -> Column:
     """Whether a record stands for a file rather than for one of its lines."""
     return F.col("line_no").isNull()
 
 
+@built_once
 def is_long_line() -> Column:
     """Whether a record is a line with more fields than its file's header."""
     return F.col("line_no").isNotNull() & (F.col("line_fields") > F.col("header_fields"))
 
 
+@built_once
+def is_faulty_file() -> Column:
+    """Whether a record's file is an input file that loses some or all of its rows."""
+    return ~F.col("status").isin(OK, IGNORED)
+
+
+@built_once
 def is_rejected_file() -> Column:
     """Whether a record's file is an input file none of whose rows are used.
 
     An ERP file only loses its long lines, whereas a ledger with one is not trusted at all.
     """
-    forgiven = (F.col("folder") == ERP_FOLDER) & (F.col("status") == LONG_LINES)
-    return ~F.col("status").isin(OK, IGNORED) & ~forgiven
+    return is_faulty_file() & ((F.col("folder") != ERP_FOLDER) | (F.col("status") != LONG_LINES))
 
 
+@built_once
 def is_accepted_line() -> Column:
     """Whether a record is a line that a lenient run uses."""
     return F.col("line_no").isNotNull() & ~is_long_line() & ~is_rejected_file()
@@ -90,129 +108,52 @@ def accepted_rows(records: DataFrame, layout: Layout) -> DataFrame:
 
 def faulty_files(records: DataFrame) -> DataFrame:
     """The input files that lose some or all of their rows, and whether each is `rejected` whole."""
-    return records.where(is_file_record() & ~F.col("status").isin(OK, IGNORED)).select(
+    return records.where(is_file_record() & is_faulty_file()).select(
         *FILE_COLUMNS, "status", "long_lines", is_rejected_file().alias("rejected")
     )
 
 
 def long_lines(records: DataFrame) -> DataFrame:
     """The lines with too many fields, each with its place."""
-    return records.where(is_long_line()).select(
+    # The test of the status lets Spark pass over sound files without looking at their lines.
+    return records.where((F.col("status") == LONG_LINES) & is_long_line()).select(
         *FILE_COLUMNS, "line_no", "header_fields", "line_fields", "line_text"
     )
 
 
-def missing_headers(layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    """The required headers that a described file lacks; null if it has no header at all."""
-
-    def lacking(layout: Layout) -> Column:
-        required = [field for field in layout.fields if field.required]
-        return F.array(*[F.when(_position(field) < 0, field.header) for field in required])
-
-    return F.when(F.col("header").isNotNull(), F.array_compact(_by_layout(lacking, layouts)))
-
-
-def unknown_headers(layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    """The distinct headers of a described file that its layout does not declare."""
-    declared = _by_layout(lambda layout: F.lit([field.header for field in layout.fields]), layouts)
-    return F.array_except("header", declared)
-
-
-def _by_layout(value: Callable[[Layout], Any], layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    return choose("layout", {layout.table: value(layout) for layout in layouts})
-
-
-def _open(files: DataFrame) -> DataFrame:
-    """Decode each file into `_lines`, find its header and measure its lines against it."""
-    ledger = choose("marketplace", {market.name: market.layout.table for market in MARKETPLACES})
-    kind = F.when(F.col("folder") == ERP_FOLDER, ERP_LINES.table).otherwise(ledger)
-    text = F.replace(_decoded(F.col("content")), F.lit("\r\n"), F.lit("\n"))
-    separator, filled, widths = F.col("_separator"), F.col("_filled_lines"), F.col("_widths")
-    header_line, header_fields = F.get(filled, 0), F.get(widths, 0)
-    measured = (
-        files.withColumn("layout", F.when(is_input_file(), kind))
-        .withColumn("_separator", _by_layout(lambda layout: layout.separator))
-        .withColumn("_lines", F.split(text, "\n"))
-        .withColumn("_filled_lines", F.array_remove("_lines", ""))
-        .withColumn("_widths", F.transform(filled, lambda line: count_fields(line, separator)))
-        .withColumns(
-            {
-                "header": F.transform(split_fields(header_line, separator), strip_white_space),
-                "header_fields": header_fields,
-                "_header_line_no": F.array_position("_lines", header_line),
-                "data_lines": F.when(header_fields.isNotNull(), F.size(widths) - 1).cast("long"),
-                # Sorted by width, the lines ahead of the header are the narrower or wider ones.
-                "short_lines": F.array_position(F.sort_array(widths), header_fields) - 1,
-                "long_lines": F.array_position(F.sort_array(widths, asc=False), header_fields) - 1,
-            }
-        )
-    )
-    faults = {
-        IGNORED: F.col("layout").isNull(),
-        BAD_ENCODING: widths.isNull(),
-        NO_HEADER: F.col("header_fields").isNull(),
-        LONG_LINES: F.col("long_lines") > 0,
+def _by_size(files: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """The files to read in memory, and what `read_in_splits` makes of the others, if any."""
+    if "uri" not in files.columns or files.isStreaming:
+        return files, None
+    limit = int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
+    small, large = (files.where(f"size_bytes {test} {limit}") for test in ("<=", ">"))
+    inputs = large.where(is_input_file())
+    unread = large.where(~is_input_file()).drop("content")
+    uris = [row.uri for row in inputs.select("uri").collect()]
+    return stack([small, unread]), lines.read_in_splits(inputs, uris) if uris else None
+
+
+@built_once
+def _header_lookups(layouts: Layouts) -> dict[str, Column]:
+    positions = headers.declared_positions(layouts)
+    return {
+        **{f"place_of_{name}": position for name, position in positions.items()},
+        "other_places": headers.other_positions(layouts),
+        "missing_headers": headers.missing_headers(layouts),
     }
-    return measured.withColumn("status", first_that_applies(faults, OK))
-
-
-def _decoded(content: Column) -> Column:
-    """The bytes as text in the layout's encoding; null if they are invalid in it."""
-    encoding = _by_layout(lambda layout: layout.encoding)
-    as_utf_8 = content.cast("string")
-    has_mark = as_utf_8.startswith(_BYTE_ORDER_MARK)
-    unmarked = F.when(has_mark, F.substr(as_utf_8, F.lit(2))).otherwise(as_utf_8)
-    return F.when(encoding == LATIN_1, F.decode(content, LATIN_1)).when(
-        encoding.isNotNull() & F.is_valid_utf8(as_utf_8), unmarked
-    )
-
-
-def _position(field: Field) -> Column:
-    """Where the file's header has the field, from 0; -1 if nowhere."""
-    if field.occurrence == 1:
-        return (F.array_position("header", field.header) - 1).cast("int")
-    places = F.transform("header", lambda name, place: F.when(name == field.header, place))
-    return F.coalesce(F.get(F.array_compact(places), field.occurrence - 1), F.lit(-1))
-
-
-def _locate_columns(opened: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Look the headers up once per file rather than once per line."""
-    positions: dict[str, dict[str, Column]] = {}
-    for layout in layouts:
-        for field in layout.fields:
-            positions.setdefault(f"_at_{field.name}", {})[layout.table] = _position(field)
-    keeps_others = _by_layout(lambda layout: layout.keeps_other_columns, layouts)
-    other_headers = F.when(keeps_others, unknown_headers(layouts))
-    other_places = F.transform(other_headers, lambda name: F.array_position("header", name) - 1)
-    return opened.withColumns(
-        {
-            **{name: choose("layout", by_layout) for name, by_layout in positions.items()},
-            "_others_at": F.map_from_arrays(other_headers, other_places),
-            "missing_headers": missing_headers(layouts),
-        }
-    )
 
 
-def _pick_fields(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    line, separator = F.when(~is_file_record(), F.col("_line")), F.col("_separator")
-    split = lines.withColumns(
-        {"_fields": split_fields(line, separator), "line_fields": count_fields(line, separator)}
-    )
-
+@built_once
+def _record_columns(layouts: Layouts) -> list[Column]:
     def field_at(place: Column) -> Column:
-        return without_null_word(F.get("_fields", place))
-
-    columns = dict.fromkeys(name for layout in layouts for name in layout.columns)
-    return split.select(
-        *FILE_COLUMNS,
-        "layout",
-        "status",
-        *LINE_COUNTS,
+        return without_null_word(F.get("fields", place))
+
+    declared = headers.declared_positions(layouts)
+    others = F.transform("other_places", lambda at: F.struct(at.header, field_at(at.place)))
+    return [
+        *map(F.col, (*_DESCRIPTION, "line_no", "header_fields", "line_fields")),
         F.when(is_file_record(), F.col("missing_headers")).alias("missing_headers"),
-        "line_no",
-        "header_fields",
-        "line_fields",
-        F.when(is_long_line(), F.col("_line")).alias("line_text"),
-        *[field_at(F.col(f"_at_{name}")).alias(name) for name in columns],
-        F.transform_values("_others_at", lambda _, place: field_at(place)).alias("other_columns"),
-    )
+        F.when(is_long_line(), F.col("line")).alias("line_text"),
+        *[field_at(F.col(f"place_of_{name}")).alias(name) for name in declared],
+        F.map_from_entries(others).alias("other_columns"),
+    ]

@@ -5,22 +5,18 @@ Each `.sql` file lies beside the job it describes and is written for clarity, no
 """
 
 import re
-from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 
-def sql_definition(name: str, replacing: Mapping[str, str] | None = None) -> str:
-    """The named definition as one statement over the input tables.
+def sql_definition(name: str) -> str:
+    """The named definition as one statement over the input tables."""
+    return with_definitions(_text(name))
 
-    `replacing` maps input tables to the definitions that stand in for them.
-    """
-    return with_definitions(f"-- Uses: {name}\nSELECT * FROM {name}", replacing)
 
-
-def with_definitions(query: str, replacing: Mapping[str, str] | None = None) -> str:
+def with_definitions(query: str) -> str:
     """The query, preceded by the definitions that it uses."""
     steps: dict[str, str] = {}
 
@@ -28,16 +24,15 @@ def with_definitions(query: str, replacing: Mapping[str, str] | None = None) ->
         for line in _USES.findall(text):
             for used in line.split(", "):
                 if used not in steps:
-                    include(used, _files()[used].read_text(encoding="utf-8"))
+                    include(used, _text(used))
         steps[name] = text
 
-    for table, stand_in in (replacing or {}).items():
-        include(table, f"-- Uses: {stand_in}\nSELECT * FROM {stand_in}")
     include("answer", query)
     clauses = ",\n".join(f"{name} AS (\n{text.strip()}\n)" for name, text in steps.items())
     return f"WITH {clauses}\nSELECT * FROM answer"
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _text(name: str) -> str:
+    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
+    return path.read_text(encoding="utf-8")

@@ -51,20 +51,16 @@ def start_overdue_orders(
         changed = checkpointed(changed)
         today: date | None = changed.agg(F.max("last_day")).first()[0]
         news = changed.dropna(subset=["order_key", "known_date"]).select(*schema.names)
-        still_waiting = waiting.read(before=batch).join(news, "order_key", "left_anti")
-        orders = checkpointed(stack([news, still_waiting]))
-        in_time = F.coalesce(F.col("reported_date") <= F.col("due_date"), F.lit(False))
+        raised = alerts.read(before=batch, having=news.select("order_key"))
+        was_waiting = waiting.read(before=batch)
+        orders = checkpointed(stack([news, was_waiting.join(news, "order_key", "left_anti")]))
+        unreported = orders.where("reported_date IS NULL OR reported_date > due_date")
         is_due = F.col("due_date") < F.lit(today)
         concurrently(
             spark,
             [
-                partial(alerts.merge, batch, orders.where(is_due & ~in_time), news.where(in_time)),
-                partial(
-                    waiting.merge,
-                    batch,
-                    orders.where(~is_due & ~in_time),
-                    orders.where(is_due | in_time),
-                ),
+                partial(alerts.revise, batch, raised, unreported.where(is_due)),
+                partial(waiting.revise, batch, was_waiting, unreported.where(~is_due)),
             ],
         )
 

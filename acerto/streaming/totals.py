@@ -69,7 +69,7 @@ def start_daily_payouts(
     def on_batch(batch: int, changed: DataFrame) -> None:
         changed, stored = checkpointed(changed), table.read()
         unchanged = stored.join(changed, list(_DAY), "left_anti")
-        table.merge(batch, _with_weekly_payout(stack([unchanged, changed])).subtract(stored))
+        table.revise(batch, stored, _with_weekly_payout(stack([unchanged, changed])))
 
     return start_stream(days, folder, on_batch, interval)
 
@@ -117,5 +117,5 @@ def _upsert_into(
 
 
 def _with_weekly_payout(days: DataFrame) -> DataFrame:
-    week = Window.partitionBy("marketplace").orderBy(F.unix_date("received_date")).rangeBetween(-6, 0)
-    return days.withColumn("payout_7d", F.sum("payout").over(week))
+    by_day = Window.partitionBy("marketplace").orderBy(F.unix_date("received_date"))
+    return days.withColumn("payout_7d", F.sum("payout").over(by_day.rangeBetween(-6, 0)))
