@@ -1,6 +1,9 @@
 """Folder listings and small marker files on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,10 +38,23 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name in `parent`, and remove just that one when the block ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    system, location = _resolve(spark, source)
-    if not system.rename(location, _resolve(spark, target)[1]):
+    """Give a file or folder a path that is still free, within one file system."""
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")
 
 

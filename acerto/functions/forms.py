@@ -15,8 +15,9 @@ from acerto.functions.money import MONEY
 Form = Callable[[Column], Column]
 
 _WITHIN_WHITE_SPACE = r"(?s)\A\p{IsWhite_Space}*+(.*\P{IsWhite_Space})?"
-_DOT_MONEY = r"\A *([+-]?[0-9]{1,12}(?:\.[0-9]+)?) *\z"
+_DOT_MONEY = r"\A *[+-]?[0-9]{1,12}(?:\.[0-9]+)? *\z"
 _DAY_FIRST_DATE = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?:19|20|21)[0-9]{2} *\z"
+_PLAIN_INTEGER = r"\A[1-9][0-9]*+\z"
 _INTEGER = r"\A *(?>0*([0-9]+))(?:\.[0-9]+)? *\z"
 _INTEGER_BELOW_1000 = r"\A *0*([0-9]{1,3})(?:\.[0-9]+)? *\z"
 _DIGITS_AFTER_ZEROS = r"\A(?>0+([0-9]+))\z"
@@ -34,7 +35,7 @@ def plain_text(text: Column) -> Column:
 
 def dot_money(text: Column) -> Column:
     """`1234.56`, read to cents with halves away from zero."""
-    return F.regexp_extract(text, _DOT_MONEY, 1).try_cast(MONEY)
+    return F.when(text.rlike(_DOT_MONEY), text.cast(MONEY))
 
 
 def comma_money(text: Column) -> Column:
@@ -60,7 +61,8 @@ def day_first_date(text: Column) -> Column:
 
 def integer_id(text: Column) -> Column:
     """An identifier that went through a spreadsheet as a number: `007.0` is `7`."""
-    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit(""))
+    digits = F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit(""))
+    return F.when(text.rlike(_PLAIN_INTEGER), text).otherwise(digits)
 
 
 def small_count(text: Column) -> Column:

@@ -11,7 +11,7 @@ from acerto.functions.labels import first_that_applies
 from acerto.functions.money import MONEY, money_sum
 from acerto.functions.order_codes import before_first_hyphen, names_an_order
 from acerto.marketplaces import MARKETPLACES
-from acerto.operators.frames import stack
+from acerto.operators.frames import computed_once, stack
 from acerto.operators.reconcile import ORDER, own_marketplace
 
 EQUAL = "equal"
@@ -25,11 +25,11 @@ def erp_by_order(rows: DataFrame) -> DataFrame:
     with_sub_orders = [market.name for market in MARKETPLACES if market.has_sub_orders]
     key = F.when(F.col("marketplace").isin(with_sub_orders), before_first_hyphen("erp_key"))
     channels = [channel for market in MARKETPLACES for channel in market.channels]
-    # A generator keeps the last filter from being pushed down to the raw lines, where it would
-    # take the order code apart again for every marketplace.
+    assigned = rows.where(F.col("channel").isin(channels)).withColumn(
+        "marketplace", own_marketplace(*MARKETPLACES)
+    )
     return (
-        rows.where(F.col("channel").isin(channels))
-        .withColumn("marketplace", F.explode(F.array(own_marketplace(*MARKETPLACES))))
+        computed_once(assigned, "marketplace")
         .withColumn("order_key", key.otherwise(F.col("erp_key")))
         .where(names_an_order("order_key"))
     )

@@ -16,14 +16,16 @@ def linked_groups(links: DataFrame) -> DataFrame:
     """Group nodes that are connected by chains of shared tokens.
 
     Args:
-        links: Rows of `node` and `token`, neither null. Nodes with a token in common are linked.
+        links: Stored or checkpointed rows of `node` and `token`, neither null. Nodes with a token
+            in common are linked.
 
     Returns:
         `node` and `root`, the least node of its group, for every node that is not its own root.
     """
-    links = checkpointed(links.select("node", "token").distinct())
     # Tying a token's nodes to the least of them connects them with one edge each, not all pairs.
-    edges = checkpointed(_edges(_with_least(links, "token", "node"), "node"))
+    tokens = links.groupBy("token").agg(F.min("node").alias("least"), F.count("*").alias("links"))
+    shared = tokens.where(F.col("links") > 1).drop("links")
+    edges = checkpointed(_edges(salted_join(links, shared, ["token"]), "node"))
     while not _is_star_forest(edges):
         edges = checkpointed(_small_star(_large_star(edges)))
     return edges

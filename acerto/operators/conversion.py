@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from acerto.functions.caching import built_once
 from acerto.functions.labels import first_that_applies
 from acerto.functions.money import MONEY, or_zero
+from acerto.operators.frames import computed_once
 from acerto.sources.layouts import Field, Layout
 
 
@@ -33,6 +34,12 @@ def is_complete(layout: Layout) -> Column:
     return reduce(operator.and_, checks, F.lit(True))
 
 
+def complete_rows(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The typed rows that have every essential field."""
+    parsed = [field.name for field in layout.checked_fields if field.name in layout.essential]
+    return computed_once(typed_rows(raw, layout), *parsed).where(is_complete(layout))
+
+
 def first_missing(layout: Layout) -> Column:
     """The first essential column that a typed row lacks; null if the row is complete."""
     return first_that_applies({name: F.col(name).isNull() for name in layout.essential})

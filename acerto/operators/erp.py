@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acerto.functions.caching import built_once
 from acerto.functions.money import MONEY, grand_total, money_sum
 from acerto.functions.order_codes import channel_of, order_key_of
-from acerto.operators.conversion import is_complete, typed_rows
+from acerto.operators.conversion import complete_rows, typed_rows
 from acerto.sources.layouts import ERP_LINES
 
 INVOICE_KEY = ("order_code", "invoice_no", "opened_date")
@@ -25,7 +25,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
 
 def invoiced_lines(raw: DataFrame) -> DataFrame:
     """The typed lines that belong to an invoice: those with an invoice number and a date."""
-    return typed_lines(raw).where(is_complete(ERP_LINES))
+    return complete_rows(raw, ERP_LINES).withColumns(_code_parts())
 
 
 def total_invoices(

@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -13,6 +14,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on some costly columns from working them out a second time.
+
+    Spark pushes a filter below a projection by copying the expressions into it. It does not push
+    one below a generator, and a generator of exactly one row changes nothing else.
+    """
+    for name in names:
+        rows = rows.withColumn(name, F.explode(F.array(name)))
+    return rows
+
+
 def constant_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:

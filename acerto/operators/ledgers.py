@@ -12,23 +12,18 @@ from acerto.functions.caching import built_once
 from acerto.functions.money import MONEY, commission_rate, money_sum, or_zero
 from acerto.functions.order_codes import before_first_hyphen
 from acerto.marketplaces import Marketplace
-from acerto.operators.conversion import is_complete, row_amount, typed_rows
+from acerto.operators.conversion import complete_rows, row_amount
 from acerto.operators.frames import stack
 from acerto.sources.tables import Ledgers
 
 
-def complete_entries(raw: DataFrame, market: Marketplace) -> DataFrame:
-    """The typed ledger rows that have every essential field, repeats included."""
-    return typed_rows(raw, market.layout).where(is_complete(market.layout))
-
-
 def counted_entries(raw: DataFrame, market: Marketplace, scope: Sequence[str] = ()) -> DataFrame:
     """The typed ledger rows that count, each with its order number as `feed_key`.
 
     Repeats are recognised before the sub-order suffix goes, so equal items of two sub-orders both
     count. A repeated entry keeps its earliest arrival.
     """
-    entries = complete_entries(raw, market)
+    entries = complete_rows(raw, market.layout)
     identity = [*scope, *market.repeat_key]
     if market.repeat_key and entries.isStreaming:
         entries = entries.dropDuplicates(identity)

@@ -1,7 +1,9 @@
 """Find texts that are one typing error apart without comparing all pairs.
 
-Each text is expanded into a few signatures per character, built so that two texts share one only
-if they are equal or one edit apart. An equi-join on signatures then meets just those pairs.
+A text's *remnants* are what is left of it when the character at one place is cut out, and the whole
+text. One side lists its remnants, the other the remnants that any text one edit away would have,
+and an equi-join meets just those pairs. Different texts share a remnant only if they differ in that
+one character, so no join key is heavy, however many rows there are.
 """
 
 from collections.abc import Sequence
@@ -9,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.functions.labels import first_that_applies
-from acerto.operators.joins import salted_join
+from acerto.operators.frames import stack
 
 REPLACE = "replace"
 LENGTH = "length"
 SWAP = "swap"
 
+_NO_CUT = 0
+
 
 def one_edit_apart(
     left: DataFrame, right: DataFrame, left_text: str, right_text: str, within: Sequence[str]
@@ -24,77 +27,57 @@ def one_edit_apart(
 
     The edit is `replace` (one character), `length` (one inserted or deleted) or `swap` (two
     neighbours). Each pair appears once. The sides must share no column but `within`, and should be
-    stored or checkpointed, as they are read more than once.
+    stored or checkpointed, as they are read twice. Let the larger one be `left`: it gets one row
+    per character, where `right` gets four.
     """
-    ours, theirs = F.col(left_text), F.col(right_text)
-    our_place, their_place = F.col("_our_place"), F.col("_their_place")
-    # Signatures cost the square of a text's length, and pasted text makes some very long. Those
-    # that are longer than anything on the other side could ever be edited to are left out.
-    longest = min(_longest(left, ours), _longest(right, theirs)) + 1
-    our_signatures = [
-        _signature(our_place, _without(ours, our_place)),
-        _signature(F.lit("whole"), _shortened(ours, our_place)),
-        _signature(F.lit("whole"), _swapped(ours, our_place)),
-        _signature(F.lit("shortened"), _whole(ours, our_place)),
-    ]
-    their_signatures = [
-        _signature(their_place, _without(theirs, their_place)),
-        _signature(F.lit("whole"), _whole(theirs, their_place)),
-        _signature(F.lit("shortened"), _shortened(theirs, their_place)),
-    ]
-    pairs = salted_join(
-        _signed(left.where(F.length(ours) <= longest), ours, "_our_place", our_signatures),
-        _signed(right.where(F.length(theirs) <= longest), theirs, "_their_place", their_signatures),
-        [*within, "_signature"],
+    ours, theirs, cut, edit = F.col(left_text), F.col(right_text), F.col("_cut"), F.col("edit")
+    longest = _longest_with_partner(left.select(ours), right.select(theirs))
+    remnants = (
+        left.where(F.length(ours) <= longest)
+        .withColumn("_cut", F.explode(F.sequence(F.lit(_NO_CUT), F.length(ours))))
+        .withColumn("_remnant", F.when(cut == _NO_CUT, ours).otherwise(_without(ours, cut)))
     )
-    # Signatures are hashes, so each pair is confirmed on the texts themselves.
-    edits = {
-        REPLACE: (our_place == their_place)
-        & (_without(ours, our_place) == _without(theirs, their_place)),
-        LENGTH: (_shortened(ours, our_place) == _whole(theirs, their_place))
-        | (_whole(ours, our_place) == _shortened(theirs, their_place)),
-        SWAP: _swapped(ours, our_place) == _whole(theirs, their_place),
-    }
+    expected = _remnants_of_neighbours(right.where(F.length(theirs) <= longest), theirs)
+    # Cutting any character of a run of equal ones leaves the same text; only the last one counts.
+    is_repeat = (edit == LENGTH) & (cut != _NO_CUT) & ~_differs_from_next(ours, cut)
+    # Spark would size up a side as it was before its expansion, and might broadcast it.
     return (
-        pairs.withColumn("edit", first_that_applies(edits))
-        .where(F.col("edit").isNotNull() & (ours != theirs))
-        .drop("_signature", "_our_place", "_their_place")
+        remnants.join(expected.hint("merge"), [*within, "_cut", "_remnant"])
+        .where((ours != theirs) & ~is_repeat)
+        .drop("_cut", "_remnant")
     )
 
 
-def _longest(rows: DataFrame, text: Column) -> int:
-    return rows.agg(F.max(F.length(text))).first()[0] or 0
+def _longest_with_partner(ours: DataFrame, theirs: DataFrame) -> int:
+    """No longer text can have a partner. Pasted text is long, and costs its length squared."""
+    texts = stack([ours.toDF("ours"), theirs.toDF("theirs")])
+    longest = texts.agg(F.max(F.length("ours")), F.max(F.length("theirs"))).first()
+    return min(length or 0 for length in longest) + 1
 
 
-def _signed(rows: DataFrame, text: Column, place: str, signatures: Sequence[Column]) -> DataFrame:
+def _remnants_of_neighbours(rows: DataFrame, text: Column) -> DataFrame:
+    place, no_cut = F.col("_place"), F.lit(_NO_CUT)
+    is_inside, ends_run = place <= F.length(text), _differs_from_next(text, place)
+    swapped = F.overlay(text, F.reverse(F.substring(text, place, 2)), place)
+    neighbours = [
+        (REPLACE, place, F.when(is_inside, _without(text, place))),
+        (LENGTH, place, text),
+        (LENGTH, no_cut, F.when(is_inside & ends_run, _without(text, place))),
+        (SWAP, no_cut, F.when((place < F.length(text)) & ends_run, swapped)),
+    ]
+    options = [
+        F.struct(F.lit(edit).alias("edit"), cut.alias("_cut"), remnant.alias("_remnant"))
+        for edit, cut, remnant in neighbours
+    ]
     return (
-        rows.withColumn(place, F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_signature", F.explode(F.array(*signatures)))
-        .where(F.col("_signature").isNotNull())
+        rows.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .select(*rows.columns, F.inline(F.array(*options)))
+        .where(F.col("_remnant").isNotNull())
     )
 
 
-def _signature(kind: Column, variant: Column) -> Column:
-    return F.when(variant.isNotNull(), F.xxhash64(kind, variant))
-
-
-def _whole(text: Column, place: Column) -> Column:
-    """The text itself, once: at place 0, which is before the first character."""
-    return F.when(place == 0, text)
-
-
 def _without(text: Column, place: Column) -> Column:
-    return F.when(place > 0, F.overlay(text, F.lit(""), place, 1))
-
-
-def _shortened(text: Column, place: Column) -> Column:
-    """Like `_without`, but once per run of equal characters, whose deletions all give one text."""
-    return F.when(_differs_from_next(text, place), _without(text, place))
-
-
-def _swapped(text: Column, place: Column) -> Column:
-    can_swap = (place > 0) & (place < F.length(text)) & _differs_from_next(text, place)
-    return F.when(can_swap, F.overlay(text, F.reverse(F.substring(text, place, 2)), place))
+    return F.overlay(text, F.lit(""), place, 1)
 
 
 def _differs_from_next(text: Column, place: Column) -> Column:

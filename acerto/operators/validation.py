@@ -21,12 +21,12 @@ def check_snapshots(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Leniency forgives only faulty ERP lines and files. A faulty ledger, a required column that no
     file has, or a value that cannot be read would make the verdicts wrong in either mode.
     """
-    is_faulty = csv_files.is_file_record() & csv_files.is_faulty_file()
-    unreadable = choose("layout", {layout.table: unreadable_count(layout) for layout in layouts})
+    is_faulty = csv_files.is_in_table(csv_files.FILES_TABLE) & csv_files.is_faulty_file()
+    unreadable = choose("table", {layout.table: unreadable_count(layout) for layout in layouts})
     counts = records.groupBy(*SNAPSHOT).agg(
         F.count_if(is_faulty & (F.col("folder") == ERP_FOLDER)).alias("erp_bad_files"),
         F.count_if(is_faulty & (F.col("folder") == LEDGER_FOLDER)).alias("feed_bad_files"),
-        or_zero(F.sum(F.when(csv_files.is_accepted_line(), unreadable))).alias("unreadable"),
+        or_zero(F.sum(unreadable)).alias("unreadable"),
         _header_gaps(ERP_FOLDER).alias("erp_gaps"),
         _header_gaps(LEDGER_FOLDER).alias("feed_gaps"),
     )
@@ -48,8 +48,10 @@ def check_snapshots(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     )
 
 
-def obstacles(check: Row, lenient: bool) -> str:
+def obstacles(check: Row | None, lenient: bool) -> str:
     """Why a checked snapshot cannot run in the given mode, in words; empty if it can."""
+    if check is None:
+        return "it has no files"
     found = {
         "faulty ERP files": 0 if lenient else check.erp_bad_files,
         "faulty ledger files": check.feed_bad_files,

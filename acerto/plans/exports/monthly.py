@@ -17,7 +17,7 @@ from acerto.plans.reconciliation.rows import reconcile_all
 from acerto.sinks.results import ResultStore
 from acerto.sources.archive import Snapshot
 from acerto.sources.tables import Ledgers
-from acerto.workspace import output_folder, staged
+from acerto.workspace import output_folder
 
 REPORT_DATE = "2020-07-15"
 
@@ -88,14 +88,8 @@ def export_monthly_combined(
 
 
 def _export_all(store: ResultStore, data_dir: str, report_date: str) -> DataFrame:
-    # Staging lets the five marketplaces be replaced separately after a single pass over the ERP.
-    reconciled = staged(reconcile_all(store.spark, data_dir), "reconciled", ["marketplace"])
-
-    def export(name: str) -> DataFrame:
-        own_rows = reconciled.where(F.col("marketplace") == name)
-        return store.replace(Snapshot(name, report_date), own_rows)
-
-    return stack(concurrently(store.spark, [partial(export, name) for name in MARKETPLACE_NAMES]))
+    store.replace_together(MARKETPLACE_NAMES, report_date, reconcile_all(store.spark, data_dir))
+    return stored_rows(store, MARKETPLACE_NAMES, report_date)
 
 
 def _output_name(report_date: str, *suffix: str) -> Column:

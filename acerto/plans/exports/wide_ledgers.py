@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from acerto.concurrency import concurrently
 from acerto.functions.money import MONEY, grand_total
 from acerto.marketplaces import ENTRY_MARKETPLACES, Marketplace
+from acerto.operators.conversion import complete_rows
 from acerto.operators.frames import stack
-from acerto.operators.ledgers import complete_entries
 from acerto.operators.wide import collect_labels, entry_type_columns, wide_orders
 from acerto.sinks.datasets import publish
 from acerto.sources.tables import read_rows
@@ -46,7 +46,7 @@ def wide_ledger_export(
 
     def export(market: Marketplace) -> DataFrame:
         raw = read_rows(spark, data_dir, market.layout)
-        entry_types = collect_labels(complete_entries(raw, market).select("entry_type"))
+        entry_types = collect_labels(complete_rows(raw, market.layout).select("entry_type"))
         stored = publish(wide_orders(raw, market, entry_types), f"{folder}/{market.name}")
         return describe_type_columns(stored).select(F.lit(market.name).alias("marketplace"), "*")
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acerto.marketplaces import Marketplace
-from acerto.operators.erp import total_invoices
+from acerto.operators.balances import balance_orders
+from acerto.operators.conversion import row_amount
+from acerto.operators.erp import invoiced_lines, total_invoices
 from acerto.operators.ledgers import ledger_orders, uniform_entries
+from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_ledgers, read_rows
 
 
@@ -21,3 +24,9 @@ def read_orders(spark: SparkSession, data_dir: str, market: Marketplace) -> Data
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted entries of all five ledgers in one shape."""
     return uniform_entries(read_ledgers(spark, data_dir))
+
+
+def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's balance, summed straight from its lines: not counting invoices saves a shuffle."""
+    lines = invoiced_lines(read_erp(spark, data_dir)).withColumn("erp_total", row_amount(ERP_LINES))
+    return balance_orders(lines, read_entries(spark, data_dir)).drop("invoices")

@@ -8,53 +8,65 @@ from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
 from acerto.errors import FaultyInputError
-from acerto.marketplaces import MARKETPLACES, Marketplace, marketplace_named
+from acerto.marketplaces import MARKETPLACES, marketplace_named
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import type_text
-from acerto.sinks.datasets import publish
+from acerto.sinks.datasets import publish, read_dataset, write_dataset
+from acerto.sinks.versions import VersionedFolder
 from acerto.sources import csv_files
 from acerto.sources.archive import ERP_FOLDER, LEDGER_FOLDER, SNAPSHOT, is_input_file, open_archive
 from acerto.sources.layouts import ERP_LINES, LAYOUTS, Layout
 from acerto.sources.tables import Ledgers, table_path
-from acerto.workspace import output_folder, staged
+from acerto.workspace import output_folder, scratch_space
 
 _log = logging.getLogger(__name__)
 
 
-def load_erp(files: DataFrame, report_dir: str, strict: bool = False) -> DataFrame:
-    """The raw rows of all ERP files, with every declared column.
-
-    Skipped lines and files are reported under `report_dir`.
-
-    Raises:
-        FaultyInputError: In strict mode, if anything had to be skipped.
-    """
+def load_erp(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """The raw rows of all ERP files, with every declared column; see `store_records`."""
     erp_files = files.where(is_input_file() & (F.col("folder") == ERP_FOLDER))
-    records = staged(csv_files.read_records(erp_files, (ERP_LINES,)), "erp-records")
-    faulty = _report_faults(records, report_dir)
-    if strict and faulty:
-        raise FaultyInputError(f"{faulty} ERP files are faulty; see {report_dir}")
+    records = store_records(csv_files.read_records(erp_files, (ERP_LINES,)), folder, strict)
     return csv_files.accepted_rows(records, ERP_LINES)
 
 
-def load_ledgers(files: DataFrame, report_dir: str) -> Ledgers:
-    """Each marketplace's raw ledger rows, with all of its columns.
+def load_ledgers(files: DataFrame, folder: str) -> Ledgers:
+    """Each marketplace's raw ledger rows, with all of its columns; see `store_records`.
 
-    A file with any fault is rejected whole and reported under `report_dir`.
+    A file with any fault is rejected whole.
     """
     ledger_files = files.where(is_input_file() & (F.col("folder") == LEDGER_FOLDER))
     layouts = tuple(market.layout for market in MARKETPLACES)
-    records = staged(csv_files.read_records(ledger_files, layouts), "ledger-records", ["layout"])
-    _report_faults(records, report_dir)
+    records = store_records(csv_files.read_records(ledger_files, layouts), folder)
     return {market: csv_files.accepted_rows(records, market.layout) for market in MARKETPLACES}
 
 
+def store_records(records: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Publish `<folder>/records`, a partition per raw table, and return them as stored.
+
+    What was left out is reported in `<folder>/faulty_files` and `<folder>/long_lines`.
+
+    Raises:
+        FaultyInputError: In strict mode, if anything was left out. Only the reports are published.
+    """
+    spark = records.sparkSession
+    with VersionedFolder(spark, f"{folder}/records").publishing() as path:
+        write_dataset(records, path, ["table"])
+        stored = read_dataset(spark, path)
+        faulty = _report_faults(stored, folder)
+        if strict and faulty:
+            raise FaultyInputError(f"{faulty} files are faulty; see {folder}")
+    return stored
+
+
 def read_erp_files(
     spark: SparkSession, root: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """The required ERP columns of every snapshot as text, aligned by header name."""
-    report_dir = output_folder(spark, output_dir, "erp-intake")
-    rows = load_erp(open_archive(spark, root).files(), report_dir, strict)
+    """Store the ERP files of every snapshot as one raw table; return its required columns.
+
+    Faulty lines and files are skipped and reported; in strict mode the job fails on either.
+    """
+    folder = output_folder(spark, output_dir, "erp-intake")
+    rows = load_erp(open_archive(spark, root).files(), folder, strict)
     required = [field.name for field in ERP_LINES.fields if field.required]
     return rows.select("file_id", *SNAPSHOT, *required)
 
@@ -62,18 +74,16 @@ def read_erp_files(
 def read_feed_files(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Store each marketplace's ledger files as one raw table; return keys, types and amounts."""
     folder = output_folder(spark, output_dir, "ledger-intake")
-    ledgers = load_ledgers(open_archive(spark, root).files(), folder)
-
-    def deliver(market: Marketplace) -> DataFrame:
-        return publish(ledgers[market], f"{folder}/{market.layout.table}").select(
+    return stack(
+        rows.select(
             "file_id",
             *SNAPSHOT,
             F.col(market.layout.key).alias("key_text"),
             type_text(market).alias("type_text"),
             F.col(*market.layout.amounts).alias("amount_text"),
         )
-
-    return stack(concurrently(spark, [partial(deliver, market) for market in ledgers]))
+        for market, rows in load_ledgers(open_archive(spark, root).files(), folder).items()
+    )
 
 
 def quarantine_long_lines(
@@ -103,17 +113,18 @@ def unpack_snapshot(
     market = marketplace_named(marketplace)
     archive = open_archive(spark, root)
     files = archive.files([archive.choose(market, report_date)])
-    records = staged(csv_files.read_records(files), "records", ["layout"])
-    faulty = csv_files.faulty_files(records)
-    unforgiven = (faulty.where(F.col("folder") == LEDGER_FOLDER) if lenient else faulty).first()
-    if unforgiven:
-        raise FaultyInputError(f"{unforgiven.folder}/{unforgiven.file_name}: {unforgiven.status}")
-
-    def write(layout: Layout) -> None:
-        rows = csv_files.accepted_rows(records, layout).select(*layout.schema.names)
-        rows.write.parquet(table_path(data_dir, layout.table))
-
-    concurrently(spark, [partial(write, layout) for layout in LAYOUTS])
+    with scratch_space(spark, "unpack") as scratch:
+        records = scratch.staged(csv_files.read_records(files), "records", ["table"])
+        faulty = csv_files.faulty_files(records)
+        fault = (faulty.where(F.col("folder") == LEDGER_FOLDER) if lenient else faulty).first()
+        if fault:
+            raise FaultyInputError(f"{fault.folder}/{fault.file_name}: {fault.status}")
+        concurrently(spark, [partial(_write_rows, records, each, data_dir) for each in LAYOUTS])
+
+
+def _write_rows(records: DataFrame, layout: Layout, data_dir: str) -> None:
+    rows = csv_files.accepted_rows(records, layout).select(*layout.schema.names)
+    rows.write.parquet(table_path(data_dir, layout.table))
 
 
 def _report_faults(records: DataFrame, report_dir: str) -> int:

@@ -15,7 +15,7 @@ from acerto.operators.balances import ERP_ONLY, FEED_ONLY, is_on_both_sides
 from acerto.operators.frames import stack
 from acerto.operators.joins import salted_join
 from acerto.operators.typos import one_edit_apart
-from acerto.plans.orders.balances import order_balances
+from acerto.plans.inputs import read_balances
 from acerto.sinks.datasets import publish
 from acerto.workspace import output_folder, staged
 
@@ -119,7 +119,7 @@ def learned_order_linkage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Link leftover invoices and ledger orders, and publish the fitted model in `output_dir`."""
-    balances = staged(order_balances(spark, data_dir), "balances")
+    balances = staged(read_balances(spark, data_dir), "balances")
     candidates = staged(find_candidates(balances), "link-candidates")
     model = publish(fit_model(balances, candidates), output_folder(spark, output_dir, "link-model"))
     return choose_links(candidates, model)

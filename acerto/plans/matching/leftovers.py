@@ -7,7 +7,7 @@ from acerto.operators.balances import ERP_ONLY, FEED_ONLY, order_date
 from acerto.operators.joins import salted_join
 from acerto.operators.ordered import numbered
 from acerto.operators.typos import one_edit_apart
-from acerto.plans.orders.balances import order_balances
+from acerto.plans.inputs import read_balances
 from acerto.workspace import checkpointed
 
 LONGEST_LAG_DAYS = 60
@@ -59,12 +59,12 @@ def pair_by_amount(balances: DataFrame, longest_lag_days: int = LONGEST_LAG_DAYS
 
 def mistyped_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners for unpaired orders whose amount agrees and whose number has one typing error."""
-    return suggest_by_typo(order_balances(spark, data_dir))
+    return suggest_by_typo(read_balances(spark, data_dir))
 
 
 def pair_leftovers_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-to-one partners for unpaired orders, by equal amount and a plausible delay."""
-    return pair_by_amount(order_balances(spark, data_dir))
+    return pair_by_amount(read_balances(spark, data_dir))
 
 
 def _leftovers(balances: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from acerto.functions.money import MONEY
 from acerto.operators.balances import DIFFERENT
 from acerto.operators.ordered import numbered
 from acerto.operators.reconcile import ORDER
-from acerto.plans.orders.balances import order_balances
+from acerto.plans.inputs import read_balances
 
 ROUNDING_TOLERANCE = Decimal("0.05")
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -64,9 +64,9 @@ def difference_quantiles(balances: DataFrame, percents: Sequence[int] = PERCENTS
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order whose totals differ, with a likely cause, ranked by the money at stake."""
-    return explain_differences(order_balances(spark, data_dir))
+    return explain_differences(read_balances(spark, data_dir))
 
 
 def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large order differences typically are, for choosing a write-off threshold."""
-    return difference_quantiles(order_balances(spark, data_dir))
+    return difference_quantiles(read_balances(spark, data_dir))

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,15 @@ from acerto.concurrency import concurrently
 from acerto.functions.money import MONEY, money_sum, or_zero
 from acerto.marketplaces import Marketplace
 from acerto.operators.balances import entries_by_order, erp_by_order, order_status
-from acerto.operators.erp import INVOICE_KEY, total_invoices
+from acerto.operators.conversion import row_amount
+from acerto.operators.erp import INVOICE_KEY, invoiced_lines
 from acerto.operators.frames import stack
-from acerto.operators.ledgers import as_uniform, counted_entries
+from acerto.operators.ledgers import counted_entries, entry_figures
 from acerto.operators.reconcile import ORDER
 from acerto.sinks.keyed_table import KeyedTable
+from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import Ledgers, read_erp, read_ledgers
-from acerto.workspace import output_folder, staged
+from acerto.workspace import output_folder, scratch_space
 
 BATCH_STARTS = (date(2020, 6, 1), date(2020, 7, 1))
 
@@ -27,19 +28,24 @@ _BALANCE_SCHEMA = (
     f"erp_total {MONEY}, feed_total {MONEY}, status string, first_batch int, last_batch int"
 )
 
+# A document is what must count once although it can arrive in several batches: an invoice, or an
+# entry of a ledger whose exports overlap. It is held as the values that identify it.
+_DOCUMENT_SCHEMA = "marketplace string, order_key string, document array<string>"
+_DOCUMENT = [*ORDER, "document"]
+
 
 class BalanceTable:
     """A stored table of order balances.
 
-    Beside the balances it remembers which invoices and which repeatable ledger entries it has
-    counted, so a batch is merged without reading any earlier raw row.
+    Beside the balances it remembers which documents it has counted, so a batch is merged without
+    reading any earlier raw row.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        balances, documents = map(StructType.fromDDL, (_BALANCE_SCHEMA, _DOCUMENT_SCHEMA))
         self._spark = spark
-        self._folder = folder
-        schema = StructType.fromDDL(_BALANCE_SCHEMA)
-        self._balances = KeyedTable.create(spark, f"{folder}/balances", schema, ORDER)
+        self._balances = KeyedTable.create(spark, f"{folder}/balances", balances, ORDER)
+        self._counted = KeyedTable.create(spark, f"{folder}/counted", documents, _DOCUMENT)
 
     def read(self) -> DataFrame:
         """The balances after the last complete batch."""
@@ -57,42 +63,21 @@ class BalanceTable:
         """
         if batch in self.applied_batches():
             return
-        sides = [partial(self._invoice_changes, batch, erp_lines)]
-        sides += [partial(self._entry_changes, batch, raw, each) for each, raw in ledgers.items()]
-        arrivals = stack(concurrently(self._spark, sides)).withColumns(
-            {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
-        )
-        changes = staged(_add_up(arrivals), "balance-changes")
-        earlier = self._balances.read(having=changes.select(*ORDER))
-        self._balances.merge(batch, _add_up(stack([earlier, changes])))
-
-    def _invoice_changes(self, batch: int, erp_lines: DataFrame) -> DataFrame:
-        """All the money of new lines counts, but their invoice only if it is new too."""
-        invoices = erp_by_order(total_invoices(erp_lines)).select(*ORDER, *INVOICE_KEY, "erp_total")
-        return self._remember(batch, invoices, INVOICE_KEY, "invoices").select(
-            *ORDER, F.col("is_new").cast("long").alias("invoices"), "erp_total"
-        )
-
-    def _entry_changes(self, batch: int, raw: DataFrame, market: Marketplace) -> DataFrame:
-        entries = counted_entries(raw, market)
-        if market.repeat_key:
-            entries = self._remember(batch, entries, market.repeat_key, market.name).where("is_new")
-        return entries_by_order(as_uniform(entries, market)).select(
-            *ORDER, F.lit(1).alias("entries"), F.col("order_value").alias("feed_total")
-        )
-
-    def _remember(self, batch: int, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        """Store the keys that no earlier batch brought, and flag their rows `is_new`."""
-        schema = rows.select(*key).schema
-        seen = KeyedTable.create(self._spark, f"{self._folder}/counted/{name}", schema, key)
-        # Keys are compared as structs, in which two nulls are equal.
-        known = seen.read(before=batch).select(F.struct(*key).alias("known"))
-        flagged = rows.join(known, F.struct(*key) == F.col("known"), "left").select(
-            *rows.columns, F.col("known").isNull().alias("is_new")
-        )
-        flagged = staged(flagged, f"new-{name}")
-        seen.merge(batch, flagged.where("is_new"))
-        return flagged
+        with scratch_space(self._spark, "balance-batch") as scratch:
+            arrivals = scratch.staged(_arrivals(erp_lines, ledgers), "arrivals")
+            documents = arrivals.select(*_DOCUMENT).dropna(subset="document")
+            counted, earlier, _ = concurrently(
+                self._spark,
+                [
+                    lambda: self._counted.read(before=batch, having=documents),
+                    lambda: self._balances.read(having=arrivals.select(*ORDER)),
+                    lambda: self._counted.merge(batch, documents),
+                ],
+            )
+            changes = _not_yet_counted(arrivals, counted).withColumns(
+                {"first_batch": F.lit(batch), "last_batch": F.lit(batch)}
+            )
+            self._balances.merge(batch, _add_up(stack([earlier, changes])))
 
 
 def upsert_order_balances(
@@ -125,6 +110,46 @@ def _received_within(start: date | None, end: date | None) -> Column:
     return within
 
 
+def _arrivals(erp_lines: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """What a batch brings per order and document; entries that cannot repeat have no document."""
+    lines = erp_by_order(invoiced_lines(erp_lines)).select(
+        *ORDER, _document(INVOICE_KEY), row_amount(ERP_LINES).alias("erp_total")
+    )
+    return (
+        stack([lines, *[_entries(raw, market) for market, raw in ledgers.items()]])
+        .groupBy(*_DOCUMENT)
+        .agg(
+            (F.count("erp_total") > 0).alias("is_invoice"),
+            F.count("feed_total").alias("entries"),
+            money_sum("erp_total").alias("erp_total"),
+            money_sum("feed_total").alias("feed_total"),
+        )
+    )
+
+
+def _entries(raw: DataFrame, market: Marketplace) -> DataFrame:
+    return entries_by_order(counted_entries(raw, market)).select(
+        F.lit(market.name).alias("marketplace"),
+        "order_key",
+        *([_document(market.repeat_key)] if market.repeat_key else []),
+        entry_figures(market)["order_value"].alias("feed_total"),
+    )
+
+
+def _document(identity: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("string") for name in identity]).alias("document")
+
+
+def _not_yet_counted(arrivals: DataFrame, counted: DataFrame) -> DataFrame:
+    """A repeated entry adds nothing; a late line adds its money, but not its invoice again."""
+    is_new, is_invoice = F.col("is_counted").isNull(), F.col("is_invoice")
+    return (
+        arrivals.join(counted.withColumn("is_counted", F.lit(True)), _DOCUMENT, "left")
+        .where(is_new | is_invoice)
+        .withColumn("invoices", (is_new & is_invoice).cast("long"))
+    )
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     totals = parts.groupBy(*ORDER).agg(
         or_zero(F.sum("invoices")).alias("invoices"),

@@ -9,7 +9,7 @@ from acerto.functions.labels import first_that_applies
 from acerto.functions.money import grand_total
 from acerto.operators.balances import EQUAL, is_on_both_sides, order_date
 from acerto.operators.histograms import histogram, with_quantile
-from acerto.plans.orders.balances import order_balances
+from acerto.plans.inputs import read_balances
 
 CLOSING_DATE = date(2020, 7, 15)
 
@@ -69,16 +69,16 @@ def measure_lag(balances: DataFrame) -> DataFrame:
 
 def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month-by-month statement with the difference carried forward; each order counts once."""
-    return close_months(order_balances(spark, data_dir))
+    return close_months(read_balances(spark, data_dir))
 
 
 def open_items_aging(
     spark: SparkSession, data_dir: str, closing_date: date = CLOSING_DATE
 ) -> DataFrame:
     """How much money is open at the closing date, and for how long."""
-    return age_open_items(order_balances(spark, data_dir), closing_date)
+    return age_open_items(read_balances(spark, data_dir), closing_date)
 
 
 def settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each marketplace takes to report an invoiced order, month by month."""
-    return measure_lag(order_balances(spark, data_dir))
+    return measure_lag(read_balances(spark, data_dir))

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from acerto.functions.labels import first_that_applies
 from acerto.functions.money import MONEY, grand_total, or_zero
 from acerto.marketplaces import CARREFOUR, ENTRY_MARKETPLACES, VIAVAREJO, ZOOM
-from acerto.operators.conversion import row_amount, typed_rows
+from acerto.operators.conversion import complete_rows, row_amount, typed_rows
 from acerto.operators.frames import constant_table, stack
-from acerto.operators.ledgers import complete_entries
 from acerto.sources.tables import Ledgers, read_ledgers, read_rows
 
 # Per marketplace, a column and the two whose difference it should be.
@@ -118,7 +117,7 @@ def collapsed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     removed = or_zero("amount") * (F.col("copies") - 1)
     return (
-        complete_entries(read_rows(spark, data_dir, CARREFOUR.layout), CARREFOUR)
+        complete_rows(read_rows(spark, data_dir, CARREFOUR.layout), CARREFOUR.layout)
         .groupBy(*CARREFOUR.repeat_key)
         .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
         .where(F.col("copies") > 1)

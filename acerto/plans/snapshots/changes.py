@@ -29,7 +29,7 @@ def order_verdicts(records: DataFrame) -> DataFrame:
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Orders that appeared, vanished, got resolved or broke since the previous usable snapshot."""
     files = open_archive(spark, root).files().where(is_input_file())
-    records = staged(read_records(files), "records", ["layout"])
+    records = staged(read_records(files), "records", ["table"])
     runnable = check_snapshots(records).where("runs_lenient").select(*SNAPSHOT)
     snapshots = sorted(Snapshot(*row) for row in runnable.collect())
     # A snapshot is the new side of one comparison and the old side of the next.

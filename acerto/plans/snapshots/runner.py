@@ -7,24 +7,18 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
 from acerto.errors import ReconciliationError
-from acerto.marketplaces import marketplace_named
-from acerto.operators import erp
 from acerto.operators.frames import constant_table
-from acerto.operators.ledgers import complete_entries
-from acerto.operators.reconcile import reconcile
-from acerto.operators.validation import check_snapshots, obstacles
-from acerto.operators.wide import collect_labels, wide_orders
+from acerto.operators.validation import obstacles
+from acerto.plans.snapshots.loaded import LoadedSnapshots
 from acerto.sinks.datasets import write_dataset
 from acerto.sinks.results import ResultStore
-from acerto.sources import csv_files
-from acerto.sources.archive import SNAPSHOT, Archive, Snapshot, is_in
-from acerto.sources.layouts import ERP_LINES
-from acerto.workspace import staged
+from acerto.sources.archive import Archive, Snapshot
+from acerto.workspace import scratch_space
 
 DONE = "done"
 FAILED = "failed"
@@ -49,47 +43,6 @@ class Outcome(NamedTuple):
     error: Exception | None = None
 
 
-class LoadedSnapshots:
-    """The files of some snapshots, parsed once into a table that all later steps read."""
-
-    def __init__(self, archive: Archive, snapshots: Collection[Snapshot]) -> None:
-        names = sorted({snapshot.marketplace for snapshot in snapshots})
-        self.markets = [marketplace_named(name) for name in names]
-        self._layouts = (ERP_LINES, *[market.layout for market in self.markets])
-        records = csv_files.read_records(archive.files(snapshots), self._layouts)
-        shelved = records.withColumn("shelf", self._shelf(*map(F.col, SNAPSHOT)))
-        self.records = staged(shelved, "records", ["layout", "shelf"])
-
-    def check(self) -> dict[Snapshot, Row]:
-        """The validation of each snapshot that has a file."""
-        checks = check_snapshots(self.records, self._layouts).collect()
-        return {Snapshot(row.marketplace, row.report_date): row for row in checks}
-
-    def invoices(self, snapshots: Collection[Snapshot]) -> DataFrame:
-        """The invoices of the given snapshots, each snapshot totalled apart from the others."""
-        lines = csv_files.accepted_rows(self.records.where(is_in(snapshots)), ERP_LINES)
-        return erp.total_invoices(lines, SNAPSHOT)
-
-    def reconciled(self, snapshot: Snapshot) -> DataFrame:
-        """A snapshot's reconciled rows, with a column per entry type or unlisted ledger column."""
-        market = marketplace_named(snapshot.marketplace)
-        on_shelf = F.col("shelf") == self._shelf(*map(F.lit, snapshot))
-        records = self.records.where(on_shelf & is_in([snapshot]))
-        ledger = csv_files.accepted_rows(records, market.layout)
-        entry_types, other_headers = [], []
-        if market.named_types:
-            entry_types = collect_labels(complete_entries(ledger, market).select("entry_type"))
-        if market.layout.keeps_other_columns:
-            other_headers = collect_labels(ledger.select(F.explode(F.map_keys("other_columns"))))
-        invoices = erp.total_invoices(csv_files.accepted_rows(records, ERP_LINES))
-        return reconcile(invoices, wide_orders(ledger, market, entry_types, other_headers), market)
-
-    @staticmethod
-    def _shelf(marketplace: Column, report_date: Column) -> Column:
-        """A partition value for a snapshot, whose own name may be unfit for a folder."""
-        return F.xxhash64(marketplace, report_date)
-
-
 def run_snapshots(
     archive: Archive, store: ResultStore, requests: Sequence[Request]
 ) -> dict[Request, Outcome]:
@@ -101,29 +54,22 @@ def run_snapshots(
     """
     if not requests:
         return {}
-    loaded = LoadedSnapshots(archive, {request.snapshot for request in requests})
-    checks = loaded.check()
-    refusals = {
-        request: obstacles(checks[request.snapshot], request.lenient)
-        if request.snapshot in checks
-        else "it has no files"
-        for request in requests
-    }
-    runnable = sorted({request.snapshot for request in requests if not refusals[request]})
-    with store.runs().publishing() as report_dir:
-        publications = [partial(_publish, loaded, store, snapshot) for snapshot in runnable]
-        reports = [
-            partial(write_dataset, report, f"{report_dir}/{name}")
-            for name, report in _reports(loaded, runnable).items()
-        ]
-        published = dict(zip(runnable, concurrently(store.spark, [*publications, *reports])))
+    spark = store.spark
+    with scratch_space(spark, "run") as scratch, store.runs().publishing() as report_dir:
+        loaded = LoadedSnapshots(archive, {request.snapshot for request in requests}, scratch)
+        refusals = {
+            request: obstacles(loaded.checks.get(request.snapshot), request.lenient)
+            for request in requests
+        }
+        runnable = sorted({request.snapshot for request in requests if not refusals[request]})
+        published = _publish_and_report(loaded, runnable, store, report_dir)
         outcomes = {
             request: Outcome(FAILED, refusal) if refusal else published[request.snapshot]
             for request, refusal in refusals.items()
         }
-        write_dataset(outcome_table(store.spark, outcomes).coalesce(1), f"{report_dir}/outcomes")
+        write_dataset(outcome_table(spark, outcomes).coalesce(1), f"{report_dir}/outcomes")
     for request, outcome in outcomes.items():
-        _announce(request.snapshot, outcome, checks.get(request.snapshot), report_dir)
+        _announce(request.snapshot, outcome, loaded.checks.get(request.snapshot), report_dir)
     return outcomes
 
 
@@ -140,6 +86,17 @@ def outcome_table(spark: SparkSession, outcomes: dict[Request, Outcome]) -> Data
     )
 
 
+def _publish_and_report(
+    loaded: LoadedSnapshots, runnable: Collection[Snapshot], store: ResultStore, report_dir: str
+) -> dict[Snapshot, Outcome]:
+    publications = [partial(_publish, loaded, store, snapshot) for snapshot in runnable]
+    reports = [
+        partial(write_dataset, report, f"{report_dir}/{name}")
+        for name, report in loaded.reports(runnable).items()
+    ]
+    return dict(zip(runnable, concurrently(store.spark, [*publications, *reports])))
+
+
 def _publish(loaded: LoadedSnapshots, store: ResultStore, snapshot: Snapshot) -> Outcome:
     try:
         stored = store.replace(snapshot, loaded.reconciled(snapshot))
@@ -149,22 +106,6 @@ def _publish(loaded: LoadedSnapshots, store: ResultStore, snapshot: Snapshot) ->
     return Outcome(DONE, row_count=row_count, equal_rows=equal_rows)
 
 
-def _reports(loaded: LoadedSnapshots, runnable: Collection[Snapshot]) -> dict[str, DataFrame]:
-    records, invoices = loaded.records, loaded.invoices(runnable)
-    reports = {
-        "faulty_files": csv_files.faulty_files(records),
-        "long_lines": csv_files.long_lines(records),
-        "channel_totals": erp.total_channels(invoices, SNAPSHOT),
-        "repeated_erp_keys": erp.repeated_keys(invoices, SNAPSHOT),
-    }
-    if any(market.named_types for market in loaded.markets):
-        entries = records.where(csv_files.is_accepted_line() & F.col("entry_type").isNotNull())
-        reports["entry_types"] = entries.groupBy(*SNAPSHOT, "entry_type").agg(
-            F.count("*").alias("row_count")
-        )
-    return reports
-
-
 def _announce(snapshot: Snapshot, outcome: Outcome, check: Row | None, report_dir: str) -> None:
     if outcome.status == FAILED:
         _log.error("%s was not reconciled (%s); see %s", snapshot, outcome.reason, report_dir)

@@ -5,12 +5,13 @@ With the schema at hand, text formats and results without any row read back exac
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from acerto import filesystem
+from acerto.functions.labels import choose
 from acerto.sinks.versions import VersionedFolder
 
 _VERBATIM_TEXT = {
@@ -37,8 +38,7 @@ def write_dataset(
 ) -> None:
     """Write the rows to a path that does not exist yet."""
     rows.write.partitionBy(*partition_by).save(path, **FILE_FORMATS[file_format])
-    description = {"format": file_format, "schema": rows.schema.jsonValue()}
-    filesystem.write_text(rows.sparkSession, f"{path}/{_DESCRIPTION}", json.dumps(description))
+    _describe(rows, path, file_format)
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +61,44 @@ def publish(
     return read_dataset(rows.sparkSession, path)
 
 
+def publish_apart(
+    rows: DataFrame,
+    by: str,
+    folders: Mapping[str, str],
+    root: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> None:
+    """Like `publish` for several folders at once, in a single pass over the rows.
+
+    Args:
+        rows: The rows of all folders.
+        by: The column whose value says which folder a row goes to.
+        folders: The folder for each value. One whose value does not occur is replaced by no rows.
+        root: A folder on the same file system, below which the rows are written first.
+        partition_by: The columns by which each folder's rows are partitioned.
+        file_format: One of `FILE_FORMATS`.
+    """
+    spark = rows.sparkSession
+    numbers = {value: number for number, value in enumerate(folders)}
+    with filesystem.temporary_folder(spark, root, "_incoming") as incoming:
+        writer = rows.withColumn("part", choose(by, numbers)).write
+        writer.partitionBy("part", *partition_by).save(
+            f"{incoming}/rows", **FILE_FORMATS[file_format]
+        )
+        for value, folder in folders.items():
+            part = f"{incoming}/rows/part={numbers[value]}"
+            with VersionedFolder(spark, folder).publishing() as path:
+                if filesystem.exists(spark, part):
+                    filesystem.move(spark, part, path)
+                _describe(rows, path, file_format)
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The rows last published in the folder."""
     return read_dataset(spark, VersionedFolder(spark, folder).current())
+
+
+def _describe(rows: DataFrame, path: str, file_format: str) -> None:
+    description = {"format": file_format, "schema": rows.schema.jsonValue()}
+    filesystem.write_text(rows.sparkSession, f"{path}/{_DESCRIPTION}", json.dumps(description))

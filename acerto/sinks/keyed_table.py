@@ -18,9 +18,10 @@ from acerto.sinks.versions import VersionedFolder
 
 BATCHES_PER_FULL_COPY = 16
 LAST_CHANGE = "last_change"
+DELETED = "_deleted"
 
 _DESCRIPTION = "table.json"
-_BOOKKEEPING = [StructField(LAST_CHANGE, LongType()), StructField("_deleted", BooleanType())]
+_BOOKKEEPING = [StructField(LAST_CHANGE, LongType()), StructField(DELETED, BooleanType())]
 
 
 class KeyedTable:
@@ -71,47 +72,57 @@ class KeyedTable:
             dated: Add the number of the batch that last changed each row, as `LAST_CHANGE`.
         """
         paths = self._live_paths(before)
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        states = reader.parquet(*map(filesystem.without_wildcards, paths))
+        states = self._states(*paths)
         if having is not None and paths:
             states = having_keys(states, having)
         if len(paths) > 1:
             states = self._latest(states)
-        rows = states.where(~F.col("_deleted")).drop("_deleted")
+        rows = states.where(~F.col(DELETED)).drop(DELETED)
         return rows if dated else rows.drop(LAST_CHANGE)
 
-    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or update `upserts` and remove the keys of `deletes`, all or nothing.
+    def upserted_by(self, batch: int) -> DataFrame:
+        """The rows that a merged batch inserted or updated."""
+        states = self._states(self._batches.published()[batch])
+        is_upsert = (F.col(LAST_CHANGE) == batch) & ~F.col(DELETED)
+        return states.where(is_upsert).select(*self.schema.names)
 
-        A key may occur only once in the two together. Batch numbers must rise, and a batch that
-        has been merged before is ignored, which makes replays after a failure harmless.
-        """
-        applied = self.applied_batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} cannot be merged after batch {applied[-1]}")
-        changes = [upserts.select(*self.schema.names, F.lit(False).alias("_deleted"))]
+    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Insert or update `upserts` and remove the keys of `deletes`; see `apply`."""
+        changes = [upserts.select(*self.schema.names, F.lit(False).alias(DELETED))]
         if deletes is not None:
-            changes.append(deletes.select(*self.key, F.lit(True).alias("_deleted")))
-        states = stack(changes).withColumn(LAST_CHANGE, F.lit(batch).cast("long"))
-        if applied and len(applied) % self._full_copy_every == 0:
-            history = stack([self.read(dated=True).withColumn("_deleted", F.lit(False)), states])
-            states = self._latest(history).where(~F.col("_deleted"))
-        with self._batches.publishing(batch) as path:
-            states.write.parquet(path)
+            changes.append(deletes.select(*self.key, F.lit(True).alias(DELETED)))
+        self.apply(batch, stack(changes))
 
     def revise(self, batch: int, stored: DataFrame, wanted: DataFrame) -> None:
-        """Turn some `stored` rows into the `wanted` ones, merging only those that differ."""
+        """Turn some `stored` rows into the `wanted` ones, applying only those that differ."""
         row = F.struct(*self.schema.names)
         differing = (
             stack([stored.withColumn("old", row), wanted.withColumn("new", row)])
             .groupBy(*self.key)
             .agg(F.max("old").alias("old"), F.max("new").alias("new"))
             .where(~F.col("old").eqNullSafe(F.col("new")))
+            .withColumn("row", F.coalesce("new", "old"))
         )
-        is_gone = F.col("new").isNull()
-        self.merge(batch, differing.where(~is_gone).select("new.*"), differing.where(is_gone))
+        self.apply(batch, differing.select("row.*", F.col("new").isNull().alias(DELETED)))
+
+    def apply(self, batch: int, changes: DataFrame) -> None:
+        """Remove the keys of the rows flagged `DELETED` and upsert the others, all or nothing.
+
+        The key of an upserted row may occur only once. Batch numbers must rise, and a batch that
+        has been applied before is ignored, which makes replays after a failure harmless.
+        """
+        applied = self.applied_batches()
+        if batch in applied:
+            return
+        if applied and batch < applied[-1]:
+            raise ValueError(f"batch {batch} cannot be merged after batch {applied[-1]}")
+        number = F.lit(batch).cast("long").alias(LAST_CHANGE)
+        states = changes.select(*self.schema.names, number, DELETED)
+        if applied and len(applied) % self._full_copy_every == 0:
+            history = stack([self._states(*self._live_paths()), states])
+            states = self._latest(history).where(~F.col(DELETED))
+        with self._batches.publishing(batch) as path:
+            states.write.parquet(path)
 
     def superseded(self) -> list[str]:
         """The batch folders that a later full copy has made unnecessary."""
@@ -125,6 +136,10 @@ class KeyedTable:
         last_full_copy = max(len(paths) - 1, 0) // self._full_copy_every * self._full_copy_every
         return paths[last_full_copy:]
 
+    def _states(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
+        return reader.parquet(*map(filesystem.without_wildcards, paths))
+
     def _latest(self, states: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.col(LAST_CHANGE).desc())
         ranked = states.withColumn("_age", F.row_number().over(newest_first))

@@ -1,13 +1,14 @@
 """Reconciled rows, filed by snapshot, month and verdict."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.filesystem import as_folder_name
 from acerto.functions.labels import month_name, verdict
-from acerto.sinks.datasets import publish, read_dataset, read_published
+from acerto.sinks.datasets import publish, publish_apart, read_dataset, read_published
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources.archive import RESULT_FOLDER, Snapshot
 
@@ -38,13 +39,20 @@ class ResultStore:
         They replace all earlier outputs of this snapshot, also for months that no longer occur,
         and only once they are complete. Other snapshots are not touched.
         """
-        labels = {"month_name": month_name("opened_date")}
-        if self.split_by_verdict:
-            labels["verdict"] = verdict(F.col("is_match"))
+        labels = self._labels()
         # Rebalancing gives small outputs one file each and still spreads large ones over tasks.
         rows = reconciled.withColumns(labels).hint("rebalance", *labels)
         return publish(rows, self.folder(snapshot), list(labels), self.file_format)
 
+    def replace_together(
+        self, marketplaces: Sequence[str], report_date: str, reconciled: DataFrame
+    ) -> None:
+        """Like `replace` for each marketplace's snapshot of one date, by the rows' `marketplace`."""
+        labels = self._labels()
+        rows = reconciled.withColumns(labels).hint("rebalance", "marketplace", *labels)
+        folders = {name: self.folder(Snapshot(name, report_date)) for name in marketplaces}
+        publish_apart(rows, "marketplace", folders, self.root, list(labels), self.file_format)
+
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The snapshot's current results."""
         return read_published(self.spark, self.folder(snapshot))
@@ -64,3 +72,9 @@ class ResultStore:
     def report(self, name: str) -> DataFrame:
         """A report of the latest run, such as `outcomes` or `channel_totals`."""
         return read_dataset(self.spark, f"{self.runs().current()}/{name}")
+
+    def _labels(self) -> dict[str, Column]:
+        labels = {"month_name": month_name("opened_date")}
+        if self.split_by_verdict:
+            labels["verdict"] = verdict(F.col("is_match"))
+        return labels

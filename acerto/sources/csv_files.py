@@ -3,13 +3,17 @@
 Spark's CSV reader matches columns by position across files, which silently swaps values when an
 export reorders its columns, and it cannot tell which line of which file was faulty. Here one scan
 decodes, splits and checks files of all dialects, using only built-in expressions.
+
+The scan gives *records*, each marked with the `table` that it belongs in. Stored partitioned by
+that column, they become the raw tables and the fault reports in a single write.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acerto.functions.caching import built_once
-from acerto.functions.delimited import count_fields, split_fields, without_null_word
+from acerto.functions.delimited import split_fields, without_null_word
+from acerto.functions.labels import first_that_applies
 from acerto.operators.frames import stack
 from acerto.operators.joins import salted_join
 from acerto.sources import headers, lines
@@ -22,55 +26,60 @@ from acerto.sources.lines import FILE_COLUMNS, IGNORED, LINE_COUNTS, LONG_LINES,
 LARGE_FILE_SETTING = "acerto.files.largeFileBytes"
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 
-_DESCRIPTION = (*FILE_COLUMNS, "layout", "status", *LINE_COUNTS)
+# The tables for records other than accepted lines, which go in their layout's table.
+FILES_TABLE = "files"
+LONG_LINES_TABLE = "long_lines"
+REJECTED_LINES_TABLE = "rejected_lines"
+TABLES = (FILES_TABLE, LONG_LINES_TABLE, REJECTED_LINES_TABLE, *[each.table for each in LAYOUTS])
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """One row per file, with its `layout`, its `status`, its `header` and the line counts."""
     small, large = _by_size(files)
-    described = [lines.describe_in_memory(small), *([large[0]] if large else [])]
-    return stack(each.select(*_DESCRIPTION, "header") for each in described)
+    described = [lines.describe_in_memory(small), *([large.described] if large else [])]
+    columns = [*FILE_COLUMNS, "layout", "status", *LINE_COUNTS, "header"]
+    return stack(each.select(*columns) for each in described)
 
 
 def read_records(files: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One record per data line, and one more per file, so that files without lines show up too.
 
-    Every record has its file's columns, `layout`, `status` and line counts. A file's own record has
-    the `missing_headers`. A line's record has its `line_no`, and as text every column that one of
-    the `layouts` declares; if the line has too many fields, it has the `line_text` as well.
+    Every record has its `table` and its file's columns and `status`. A file's own record has the
+    number of `long_lines` and the `missing_headers`. A line's record has its `line_no`, and as text
+    every column that one of the `layouts` declares; if the line has too many fields, it also has
+    the `line_text` and the counts `header_fields` and `line_fields`.
     """
     small, large = _by_size(files)
     # Headers are looked up once per file, and only the positions found travel with its lines.
     lookups = _header_lookups(layouts)
-    carried = [*_DESCRIPTION, "separator", "header_fields", "header_line_no", *lookups]
-    all_lines = [lines.spread_lines(lines.describe_in_memory(small).withColumns(lookups), carried)]
+    description = ["layout", "status", "long_lines", "separator", "header_fields", "header_line_no"]
+    carried = [*FILE_COLUMNS, *description, *lookups]
+    # Files of bounded size are already packed evenly into tasks, so their text is not shuffled.
+    into_lines = lines.split_lines if _can_be_read_in_splits(files) else lines.spread_lines
+    all_lines = [into_lines(lines.describe_in_memory(small).withColumns(lookups), carried)]
     if large:
-        described, own_lines = large
-        located = described.withColumns(lookups).select(*carried)
-        all_lines.append(salted_join(own_lines, located, ["file_id"]))
+        located = large.described.withColumns(lookups).select(*carried)
+        all_lines.append(salted_join(large.lines, located, ["file_id"]))
     # A file's first line is never data, so it can stand for the file itself.
     is_data = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
-    line, separator = F.col("line"), F.col("separator")
     return (
         stack(all_lines)
         .where(is_data | (F.col("line_no") == 1))
         .withColumns({name: F.when(is_data, F.col(name)) for name in ("line", "line_no")})
-        .withColumn("fields", split_fields(line, separator))
-        .withColumn("line_fields", count_fields(line, separator))
-        .select(*_record_columns(layouts))
+        .withColumn("fields", split_fields(F.col("line"), F.col("separator")))
+        .select(*_record_columns(), *map(_declared_field, headers.declared_positions(layouts)))
     )
 
 
-@built_once
-def is_file_record() -> Column:
-    """Whether a record stands for a file rather than for one of its lines."""
-    return F.col("line_no").isNull()
+def is_in_table(table: str) -> Column:
+    """Whether a record belongs in the named table."""
+    return F.col("table") == table
 
 
 @built_once
-def is_long_line() -> Column:
-    """Whether a record is a line with more fields than its file's header."""
-    return F.col("line_no").isNotNull() & (F.col("line_fields") > F.col("header_fields"))
+def is_accepted_line() -> Column:
+    """Whether a record is a line that a lenient run uses."""
+    return F.col("table").isin(*[layout.table for layout in LAYOUTS])
 
 
 @built_once
@@ -88,15 +97,9 @@ def is_rejected_file() -> Column:
     return is_faulty_file() & ((F.col("folder") != ERP_FOLDER) | (F.col("status") != LONG_LINES))
 
 
-@built_once
-def is_accepted_line() -> Column:
-    """Whether a record is a line that a lenient run uses."""
-    return F.col("line_no").isNotNull() & ~is_long_line() & ~is_rejected_file()
-
-
 def accepted_rows(records: DataFrame, layout: Layout) -> DataFrame:
     """The accepted lines of one kind of export, shaped like its row table, with their snapshot."""
-    return records.where((F.col("layout") == layout.table) & is_accepted_line()).select(
+    return records.where(is_in_table(layout.table)).select(
         "file_id",
         *SNAPSHOT,
         *layout.columns,
@@ -108,29 +111,34 @@ def accepted_rows(records: DataFrame, layout: Layout) -> DataFrame:
 
 def faulty_files(records: DataFrame) -> DataFrame:
     """The input files that lose some or all of their rows, and whether each is `rejected` whole."""
-    return records.where(is_file_record() & is_faulty_file()).select(
+    return records.where(is_in_table(FILES_TABLE) & is_faulty_file()).select(
         *FILE_COLUMNS, "status", "long_lines", is_rejected_file().alias("rejected")
     )
 
 
 def long_lines(records: DataFrame) -> DataFrame:
     """The lines with too many fields, each with its place."""
-    # The test of the status lets Spark pass over sound files without looking at their lines.
-    return records.where((F.col("status") == LONG_LINES) & is_long_line()).select(
+    # The test of the status lets Spark pass over sound files without taking their lines apart.
+    return records.where((F.col("status") == LONG_LINES) & is_in_table(LONG_LINES_TABLE)).select(
         *FILE_COLUMNS, "line_no", "header_fields", "line_fields", "line_text"
     )
 
 
-def _by_size(files: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
-    """The files to read in memory, and what `read_in_splits` makes of the others, if any."""
-    if "uri" not in files.columns or files.isStreaming:
+def _can_be_read_in_splits(files: DataFrame) -> bool:
+    return "uri" in files.columns and not files.isStreaming
+
+
+def _by_size(files: DataFrame) -> tuple[DataFrame, lines.SplitFiles | None]:
+    """The files to read in memory, and the others, if there are any, read in splits."""
+    if not _can_be_read_in_splits(files):
         return files, None
     limit = int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
-    small, large = (files.where(f"size_bytes {test} {limit}") for test in ("<=", ">"))
-    inputs = large.where(is_input_file())
-    unread = large.where(~is_input_file()).drop("content")
-    uris = [row.uri for row in inputs.select("uri").collect()]
-    return stack([small, unread]), lines.read_in_splits(inputs, uris) if uris else None
+    is_large = F.col("size_bytes") > limit
+    large_inputs = files.where(is_large & is_input_file())
+    unread = files.where(is_large & ~is_input_file()).drop("content")
+    uris = [row.uri for row in large_inputs.select("uri").collect()]
+    in_memory = stack([files.where(~is_large), unread])
+    return in_memory, lines.read_in_splits(large_inputs, uris) if uris else None
 
 
 @built_once
@@ -144,16 +152,29 @@ def _header_lookups(layouts: Layouts) -> dict[str, Column]:
 
 
 @built_once
-def _record_columns(layouts: Layouts) -> list[Column]:
-    def field_at(place: Column) -> Column:
-        return without_null_word(F.get("fields", place))
-
-    declared = headers.declared_positions(layouts)
-    others = F.transform("other_places", lambda at: F.struct(at.header, field_at(at.place)))
+def _record_columns() -> list[Column]:
+    """The columns of a record that do not depend on the layouts being read."""
+    is_file, line_fields = F.col("line_no").isNull(), F.size("fields")
+    is_long = line_fields > F.col("header_fields")
+    set_aside = first_that_applies(
+        {FILES_TABLE: is_file, LONG_LINES_TABLE: is_long, REJECTED_LINES_TABLE: is_rejected_file()}
+    )
+    others = F.transform("other_places", lambda at: F.struct(at.header, _field_at(at.place)))
     return [
-        *map(F.col, (*_DESCRIPTION, "line_no", "header_fields", "line_fields")),
-        F.when(is_file_record(), F.col("missing_headers")).alias("missing_headers"),
-        F.when(is_long_line(), F.col("line")).alias("line_text"),
-        *[field_at(F.col(f"place_of_{name}")).alias(name) for name in declared],
+        F.coalesce(set_aside, "layout").alias("table"),
+        *map(F.col, (*FILE_COLUMNS, "status", "line_no")),
+        *[F.when(is_file, F.col(name)).alias(name) for name in ("long_lines", "missing_headers")],
+        F.when(is_long, F.col("header_fields")).alias("header_fields"),
+        F.when(is_long, line_fields).alias("line_fields"),
+        F.when(is_long, F.col("line")).alias("line_text"),
         F.map_from_entries(others).alias("other_columns"),
     ]
+
+
+@built_once
+def _declared_field(name: str) -> Column:
+    return _field_at(F.col(f"place_of_{name}")).alias(name)
+
+
+def _field_at(place: Column) -> Column:
+    return without_null_word(F.get("fields", place))

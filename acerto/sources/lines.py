@@ -5,6 +5,7 @@ with `header_fields` and `header_line_no`, and the `LINE_COUNTS`.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from acerto.functions.caching import built_once
 from acerto.functions.delimited import count_fields, split_fields
 from acerto.functions.forms import strip_white_space
 from acerto.functions.labels import first_that_applies
+from acerto.functions.money import or_zero
+from acerto.operators.frames import computed_once
 from acerto.operators.ordered import numbered
 from acerto.sources import headers
 from acerto.sources.archive import SNAPSHOT
@@ -35,18 +38,28 @@ LINES_PER_BLOCK = 5000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+class SplitFiles(NamedTuple):
+    """Large files: a row that describes each, and their rows of `file_id`, `line` and `line_no`."""
+
+    described: DataFrame
+    lines: DataFrame
+
+
 def describe_in_memory(files: DataFrame) -> DataFrame:
     """Describe files from their `content`, without a shuffle. Each also gets its `lines`."""
     for columns in _description_steps():
         files = files.withColumns(columns)
-    return files
+    return computed_once(files, "status")
 
 
-def spread_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per `line` and `line_no` of files described in memory, and at least one per file.
+def split_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per `line` and `line_no` of files described in memory, and at least one per file."""
+    placed = described.select(*carried, F.posexplode_outer("lines").alias("place", "line"))
+    return placed.select(*carried, "line", (or_zero("place").cast("long") + 1).alias("line_no"))
 
-    File sizes are very uneven, so the lines are dealt out in blocks before they are taken apart.
-    """
+
+def spread_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Like `split_lines`, for files of any size: their lines are dealt out to tasks in blocks."""
     lines = F.coalesce("lines", F.array(F.lit("")))
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
@@ -59,15 +72,12 @@ def spread_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def read_in_splits(files: DataFrame, uris: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def read_in_splits(files: DataFrame, uris: Sequence[str]) -> SplitFiles:
     """Describe files too large to hold in memory, by reading each with many tasks.
 
     Args:
         files: Input files of a folder archive.
         uris: The `uri` of each of them.
-
-    Returns:
-        The described files, and their rows of `file_id`, `line` and `line_no`.
     """
     classified = files.select(*FILE_COLUMNS, "uri").withColumn("layout", headers.layout_of_file())
     classified = classified.withColumn("separator", headers.separator())
@@ -82,8 +92,9 @@ def read_in_splits(files: DataFrame, uris: Sequence[str]) -> tuple[DataFrame, Da
     attributed = raw.join(F.broadcast(classified), "uri")
     decoded = attributed.select("file_id", "separator", "offset", line)
     lines = numbered(decoded, ["offset"], "line_no", group=["file_id"])
-    described = classified.drop("uri").join(_measure_lines(lines), "file_id", "left")
-    return described.withColumns(_conclusions()), lines.select("file_id", "line", "line_no")
+    measured = classified.drop("uri").join(_measure_lines(lines), "file_id", "left")
+    described = measured.withColumns(_conclusions())
+    return SplitFiles(described, lines.select("file_id", "line", "line_no"))
 
 
 @built_once

@@ -24,9 +24,14 @@ def read_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return spark.read.schema(layout.schema).parquet(table_path(data_dir, layout.table))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *layouts: Layout) -> dict[str, DataFrame]:
-    """The raw rows of several exports, by table name."""
-    return {layout.table: read_rows(spark, data_dir, layout) for layout in layouts}
+def read_required(spark: SparkSession, data_dir: str, *layouts: Layout) -> dict[str, DataFrame]:
+    """The raw rows of several exports without their optional columns, by table name."""
+    return {
+        layout.table: read_rows(spark, data_dir, layout).drop(
+            *[field.name for field in layout.fields if not field.required]
+        )
+        for layout in layouts
+    }
 
 
 def read_erp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from acerto import filesystem
 from acerto.concurrency import concurrently
 from acerto.operators.frames import stack
+from acerto.sinks.keyed_table import KeyedTable
 from acerto.sinks.versions import VersionedFolder
 
 REPLAY_DELIVERIES = 3
@@ -43,6 +44,15 @@ def start_stream(
     )
 
 
+def upsert_batch(table: KeyedTable, batch: int, changed: DataFrame) -> None:
+    """Merge a stateful stream's changed rows into a table, once however often it is called."""
+    if batch in table.applied_batches():
+        # The table has this batch already, but the stream's state only advances if it is run.
+        changed.count()
+    else:
+        table.merge(batch, changed)
+
+
 def replay(
     tables: Mapping[str, DataFrame],
     folder: str,

@@ -25,41 +25,33 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 class RawTables:
-    """The tables that the intake appends to: one per kind of export, `files` and `long_lines`.
+    """The tables that the intake appends to: one per kind of export, and those for what is faulty.
 
     A batch adds to all of them in a single write, which becomes visible as a whole or not at all.
     """
 
-    FILES = "files"
-    LONG_LINES = "long_lines"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._batches = VersionedFolder(spark, f"{folder}/tables")
 
     def append(self, batch: int, records: DataFrame) -> None:
         """Store a batch of records, unless it has been stored before."""
-        if batch in self._batches.published():
-            return
-        table = (
-            F.when(csv_files.is_file_record(), self.FILES)
-            .when(csv_files.is_long_line(), self.LONG_LINES)
-            .when(csv_files.is_accepted_line(), F.col("layout"))
-        )
-        kept = records.withColumn("table", table).dropna(subset="table")
-        with self._batches.publishing(batch) as path:
-            kept.write.partitionBy("table").parquet(path)
+        if batch not in self._batches.published():
+            with self._batches.publishing(batch) as path:
+                records.write.partitionBy("table").parquet(path)
 
     def records(self, *tables: str) -> DataFrame:
         """The stored records of the named tables, or of all."""
-        paths = [
-            filesystem.without_wildcards(f"{batch}/{name}")
-            for batch in self._batches.published().values()
-            for name in filesystem.folder_names(self._spark, batch)
-            if not tables or name.removeprefix("table=") in tables
-        ]
+        paths: dict[str, list[str]] = {table: [] for table in tables or csv_files.TABLES}
+        for batch in self._batches.published().values():
+            for name in filesystem.folder_names(self._spark, batch):
+                if (table := name.removeprefix("table=")) in paths:
+                    paths[table].append(filesystem.without_wildcards(f"{batch}/{name}"))
         schema = csv_files.read_records(empty_table(self._spark, FILES_SCHEMA)).schema
-        return self._spark.read.schema(schema).parquet(*paths)
+        return stack(
+            self._spark.read.schema(schema).parquet(*own).withColumn("table", F.lit(table))
+            for table, own in paths.items()
+        )
 
     def rows(self, layout: Layout) -> DataFrame:
         """The accepted rows of one kind of export, shaped like its row table."""
@@ -84,7 +76,8 @@ def stream_file_intake(spark: SparkSession, root: str, output_dir: str | None =
     folder = output_folder(spark, output_dir, "intake-stream")
     files = open_archive(spark, root).files().select(*FILES_SCHEMA.names)
     replay({FILES_TABLE: files}, folder, start_file_intake, arrival="modified_at")
-    is_file, is_erp = csv_files.is_file_record(), F.col("folder") == ERP_FOLDER
+    is_file = csv_files.is_in_table(csv_files.FILES_TABLE)
+    is_long_line = csv_files.is_in_table(csv_files.LONG_LINES_TABLE)
     return (
         RawTables(spark, folder)
         .records()
@@ -93,6 +86,6 @@ def stream_file_intake(spark: SparkSession, root: str, output_dir: str | None =
             F.count_if(is_file).alias("files"),
             F.count_if(is_file & csv_files.is_rejected_file()).alias("rejected_files"),
             F.count_if(csv_files.is_accepted_line()).alias("stored_rows"),
-            F.count_if(is_erp & csv_files.is_long_line()).alias("skipped_lines"),
+            F.count_if(is_long_line & (F.col("folder") == ERP_FOLDER)).alias("skipped_lines"),
         )
     )

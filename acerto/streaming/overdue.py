@@ -20,9 +20,9 @@ from acerto.operators.frames import stack
 from acerto.operators.ledgers import counted_entries
 from acerto.sinks.keyed_table import KeyedTable
 from acerto.sources.layouts import ERP_LINES
-from acerto.sources.tables import read_tables
+from acerto.sources.tables import read_required
 from acerto.streaming.feeds import replay, start_stream
-from acerto.workspace import checkpointed, output_folder
+from acerto.workspace import Scratch, output_folder, scratch_space
 
 ALLOWED_DAYS = 30
 ALERTS_TABLE = "alerts"
@@ -48,21 +48,8 @@ def start_overdue_orders(
     waiting = KeyedTable.create(spark, f"{folder}/{WAITING_TABLE}", schema, ["order_key"])
 
     def on_batch(batch: int, changed: DataFrame) -> None:
-        changed = checkpointed(changed)
-        today: date | None = changed.agg(F.max("last_day")).first()[0]
-        news = changed.dropna(subset=["order_key", "known_date"]).select(*schema.names)
-        raised = alerts.read(before=batch, having=news.select("order_key"))
-        was_waiting = waiting.read(before=batch)
-        orders = checkpointed(stack([news, was_waiting.join(news, "order_key", "left_anti")]))
-        unreported = orders.where("reported_date IS NULL OR reported_date > due_date")
-        is_due = F.col("due_date") < F.lit(today)
-        concurrently(
-            spark,
-            [
-                partial(alerts.revise, batch, raised, unreported.where(is_due)),
-                partial(waiting.revise, batch, was_waiting, unreported.where(~is_due)),
-            ],
-        )
+        with scratch_space(spark, "overdue-batch") as scratch:
+            _review_orders(batch, scratch.staged(changed, "changed"), alerts, waiting, scratch)
 
     return start_stream(_order_dates(erp_lines, ledger, allowed_days), folder, on_batch, interval)
 
@@ -72,10 +59,32 @@ def stream_overdue_orders(
 ) -> DataFrame:
     """Replay the ERP lines and the Via Varejo ledger as streams, and return the alerts raised."""
     folder = output_folder(spark, output_dir, "overdue-stream")
-    replay(read_tables(spark, data_dir, ERP_LINES, VIAVAREJO.layout), folder, start_overdue_orders)
+    history = read_required(spark, data_dir, ERP_LINES, VIAVAREJO.layout)
+    replay(history, folder, start_overdue_orders)
     return KeyedTable(spark, f"{folder}/{ALERTS_TABLE}").read()
 
 
+def _review_orders(
+    batch: int, changed: DataFrame, alerts: KeyedTable, waiting: KeyedTable, scratch: Scratch
+) -> None:
+    """Sort the orders that have news, and those that were waiting, into the two tables."""
+    today: date | None = changed.agg(F.max("last_day")).first()[0]
+    news = changed.dropna(subset=["order_key", "known_date"]).select(*alerts.schema.names)
+    raised = alerts.read(before=batch, having=news.select("order_key"))
+    was_waiting = waiting.read(before=batch)
+    without_news = was_waiting.join(news, "order_key", "left_anti")
+    is_unreported = F.col("reported_date").isNull() | (F.col("reported_date") > F.col("due_date"))
+    unreported = scratch.staged(stack([news, without_news]).where(is_unreported), "unreported")
+    is_due = F.col("due_date") < F.lit(today)
+    concurrently(
+        alerts.spark,
+        [
+            partial(alerts.revise, batch, raised, unreported.where(is_due)),
+            partial(waiting.revise, batch, was_waiting, unreported.where(~is_due)),
+        ],
+    )
+
+
 def _order_dates(erp_lines: DataFrame, ledger: DataFrame, allowed_days: int) -> DataFrame:
     """When each order became known and was reported.
 

@@ -14,11 +14,11 @@ from acerto.operators.erp import INVOICE_KEY, total_invoices
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import is_candidate, is_paired, reconcile
-from acerto.sinks.keyed_table import LAST_CHANGE, KeyedTable
+from acerto.sinks.keyed_table import DELETED, LAST_CHANGE, KeyedTable
 from acerto.sources.layouts import ERP_LINES
-from acerto.sources.tables import read_tables
-from acerto.streaming.feeds import replay, start_stream
-from acerto.workspace import checkpointed, output_folder
+from acerto.sources.tables import read_required
+from acerto.streaming.feeds import replay, start_stream, upsert_batch
+from acerto.workspace import output_folder, scratch_space
 
 RECONCILED_TABLE = "reconciled"
 
@@ -47,20 +47,17 @@ def start_reconciliation(
     results = KeyedTable.create(spark, f"{folder}/{RECONCILED_TABLE}", schema, row_key)
 
     def on_batch(batch: int, changed: DataFrame) -> None:
-        changed = checkpointed(changed)
-        sides.merge(batch, changed)
-        touched = checkpointed(sides.read(having=changed.select("order_key"), dated=True))
-        is_new = F.col(LAST_CHANGE) == batch
-        rows = reconcile(
-            touched.dropna(subset="erp_key").select(*invoices.columns, is_new.alias("new_invoice")),
-            touched.dropna(subset="feed_key").select(*orders.columns, is_new.alias("new_order")),
-            market,
-        )
-        upserts = checkpointed(rows.where(F.col("new_invoice") | F.col("new_order")))
-        # Either half of a pair may have been stored on its own before its partner arrived.
-        pairs = upserts.where(is_paired())
-        halves = stack([pairs.select(*INVOICE_KEY), pairs.select(*market.grain)]).distinct()
-        results.merge(batch, upserts, deletes=halves)
+        upsert_batch(sides, batch, changed)
+        touched = sides.read(having=sides.upserted_by(batch).select("order_key"), dated=True)
+        with scratch_space(spark, "reconciliation-batch") as scratch:
+            touched, is_new = scratch.staged(touched, "touched"), F.col(LAST_CHANGE) == batch
+            invoiced, reported = touched.dropna(subset="erp_key"), touched.dropna(subset="feed_key")
+            rows = reconcile(
+                invoiced.select(*invoices.columns, is_new.alias("new_invoice")),
+                reported.select(*orders.columns, is_new.alias("new_order")),
+                market,
+            )
+            results.apply(batch, _changes(rows, market))
 
     return start_stream(totals, folder, on_batch, interval)
 
@@ -70,5 +67,25 @@ def stream_reconcile_b2w(
 ) -> DataFrame:
     """Replay the ERP lines and the B2W ledger as streams, and return the reconciliation kept."""
     folder = output_folder(spark, output_dir, "b2w-stream")
-    replay(read_tables(spark, data_dir, ERP_LINES, B2W.layout), folder, start_reconciliation)
+    replay(read_required(spark, data_dir, ERP_LINES, B2W.layout), folder, start_reconciliation)
     return KeyedTable(spark, f"{folder}/{RECONCILED_TABLE}").read()
+
+
+def _changes(rows: DataFrame, market: Marketplace) -> DataFrame:
+    """The reconciled rows that have a new or changed side, and the lone rows that they replace.
+
+    Either half of a pair may have been stored on its own until the other half arrived.
+    """
+    new_invoice, new_order, lacking = F.col("new_invoice"), F.col("new_order"), F.col("lacking")
+    versions = F.array(
+        F.when(new_invoice | new_order, "nothing"),
+        F.when(is_paired() & new_invoice, "invoice"),
+        F.when(is_paired() & new_order, "order"),
+    )
+    return (
+        rows.withColumn("lacking", F.explode(versions))
+        .where(lacking.isNotNull())
+        .withColumns({name: F.when(lacking != "invoice", F.col(name)) for name in INVOICE_KEY})
+        .withColumns({name: F.when(lacking != "order", F.col(name)) for name in market.grain})
+        .withColumn(DELETED, lacking != "nothing")
+    )

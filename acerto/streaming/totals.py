@@ -1,6 +1,7 @@
 """Running totals: the state store adds rows up, and the totals that change are upserted."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from acerto.operators.frames import stack
 from acerto.operators.ledgers import counted_entries, ledger_orders
 from acerto.sinks.keyed_table import KeyedTable
 from acerto.sources.layouts import ERP_LINES
-from acerto.sources.tables import read_tables
-from acerto.streaming.feeds import replay, start_stream
-from acerto.workspace import checkpointed, output_folder
+from acerto.sources.tables import read_required
+from acerto.streaming.feeds import replay, start_stream, upsert_batch
+from acerto.workspace import output_folder, scratch_space
 
 INVOICES_TABLE = "invoices"
 ORDERS_TABLE = "orders"
@@ -67,9 +68,10 @@ def start_daily_payouts(
     table = KeyedTable.create(days.sparkSession, f"{folder}/{DAYS_TABLE}", schema, _DAY)
 
     def on_batch(batch: int, changed: DataFrame) -> None:
-        changed, stored = checkpointed(changed), table.read()
-        unchanged = stored.join(changed, list(_DAY), "left_anti")
-        table.revise(batch, stored, _with_weekly_payout(stack([unchanged, changed])))
+        with scratch_space(table.spark, "payout-batch") as scratch:
+            changed, stored = scratch.staged(changed, "changed"), table.read()
+            unchanged = stored.join(changed, list(_DAY), "left_anti")
+            table.revise(batch, stored, _with_weekly_payout(stack([unchanged, changed])))
 
     return start_stream(days, folder, on_batch, interval)
 
@@ -79,7 +81,7 @@ def stream_erp_invoices(
 ) -> DataFrame:
     """Replay the ERP lines as a stream, and return the invoice table that it keeps."""
     folder = output_folder(spark, output_dir, "invoice-stream")
-    replay(read_tables(spark, data_dir, ERP_LINES), folder, start_erp_invoices)
+    replay(read_required(spark, data_dir, ERP_LINES), folder, start_erp_invoices)
     return KeyedTable(spark, f"{folder}/{INVOICES_TABLE}").read()
 
 
@@ -88,7 +90,7 @@ def stream_carrefour_orders(
 ) -> DataFrame:
     """Replay the Carrefour ledger as a stream, and return the order table that it keeps."""
     folder = output_folder(spark, output_dir, "carrefour-stream")
-    replay(read_tables(spark, data_dir, CARREFOUR.layout), folder, start_carrefour_orders)
+    replay(read_required(spark, data_dir, CARREFOUR.layout), folder, start_carrefour_orders)
     return KeyedTable(spark, f"{folder}/{ORDERS_TABLE}").read()
 
 
@@ -97,7 +99,8 @@ def stream_daily_payouts(
 ) -> DataFrame:
     """Replay the Via Varejo and Zoom ledgers as streams, and return their daily totals."""
     folder = output_folder(spark, output_dir, "payout-stream")
-    replay(read_tables(spark, data_dir, VIAVAREJO.layout, ZOOM.layout), folder, start_daily_payouts)
+    history = read_required(spark, data_dir, VIAVAREJO.layout, ZOOM.layout)
+    replay(history, folder, start_daily_payouts)
     return KeyedTable(spark, f"{folder}/{DAYS_TABLE}").read()
 
 
@@ -105,15 +108,7 @@ def _upsert_into(
     name: str, totals: DataFrame, key: Sequence[str], folder: str, interval: str | None
 ) -> StreamingQuery:
     table = KeyedTable.create(totals.sparkSession, f"{folder}/{name}", totals.schema, key)
-
-    def on_batch(batch: int, changed: DataFrame) -> None:
-        if batch in table.applied_batches():
-            # The table has this batch already, but the stream's state only advances if it is run.
-            changed.count()
-        else:
-            table.merge(batch, changed)
-
-    return start_stream(totals, folder, on_batch, interval)
+    return start_stream(totals, folder, partial(upsert_batch, table), interval)
 
 
 def _with_weekly_payout(days: DataFrame) -> DataFrame:

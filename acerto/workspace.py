@@ -4,12 +4,14 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acerto.errors import NoSharedFolderError
-from acerto.filesystem import without_wildcards
+from acerto.filesystem import temporary_folder, without_wildcards
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,8 +57,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows as a table, for later steps that each need only some columns or partitions."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    """Write the rows as a table, for later steps that each need only some columns or partitions.
+
+    The table stays, since a DataFrame that a job returns may be read at any later time.
+    """
+    return _written(rows, new_folder(rows.sparkSession, purpose), partition_by)
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A folder for intermediate tables that nothing needs once a piece of work is over."""
+
+    folder: str
+
+    def staged(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the rows as a table in this folder, and return them as stored."""
+        return _written(rows, f"{self.folder}/{name}", partition_by)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """Give a new `Scratch` in the shared folder, which is removed when the block ends."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/acerto", purpose) as folder:
+        yield Scratch(folder)
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(without_wildcards(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(path))

@@ -3,11 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from acerto.errors import FaultyInputError, NoSnapshotError
+from acerto.errors import FaultyInputError, NoSnapshotError, NothingPublishedError
 from acerto.plans.intake.loading import read_erp_files, read_feed_files
 from acerto.sinks.datasets import read_published
 from acerto.sources.archive import Snapshot, latest_of, open_archive
-from acerto.sources.csv_files import LARGE_FILE_SETTING, describe_files, long_lines, read_records
+from acerto.sources.csv_files import (
+    LARGE_FILE_SETTING,
+    accepted_rows,
+    describe_files,
+    long_lines,
+    read_records,
+)
 from acerto.sources.layouts import CARREFOUR_LEDGER, ERP_LINES
 from acerto.sources.lines import LINES_PER_BLOCK
 from tests.messy_data import messy_files
@@ -55,16 +61,18 @@ def test_a_missing_archive_is_named(spark, tmp_path):
 
 
 def test_strict_loading_reports_the_faults_and_fails(spark, messy_dir, tmp_path):
-    with pytest.raises(FaultyInputError, match="15 ERP files"):
+    with pytest.raises(FaultyInputError, match="15 files"):
         read_erp_files(spark, messy_dir, str(tmp_path), strict=True)
     faulty = read_published(spark, f"{tmp_path}/faulty_files").select("file_name", "rejected")
     assert set(faulty.collect()) == {("empty.csv", True), ("blank.csv", True), ("long.csv", False)}
     assert read_published(spark, f"{tmp_path}/long_lines").count() == 10
+    with pytest.raises(NothingPublishedError):
+        read_published(spark, f"{tmp_path}/records")
 
 
 def test_ledgers_are_delivered_whole_and_rejections_reported(spark, messy_dir, tmp_path):
     read_feed_files(spark, messy_dir, str(tmp_path))
-    delivered = read_published(spark, f"{tmp_path}/carrefour_ledger")
+    delivered = accepted_rows(read_published(spark, f"{tmp_path}/records"), CARREFOUR_LEDGER)
     assert delivered.dropna(subset=CARREFOUR_LEDGER.columns).count() > 0
     rejected = read_published(spark, f"{tmp_path}/faulty_files").select("marketplace", "status")
     assert dict(rejected.collect()) == {
