@@ -1,4 +1,4 @@
-"""Orders whose totals differ: why, which first, and by how much typically."""
+"""Orders whose totals differ: why, which first, by how much, and which are not worth chasing."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.functions.labels import first_that_applies
-from acerto.functions.money import MONEY
+from acerto.functions.money import MONEY, grand_total
 from acerto.operators.balances import DIFFERENT
 from acerto.operators.ordered import numbered
 from acerto.operators.reconcile import ORDER
@@ -15,6 +15,7 @@ from acerto.plans.inputs import read_balances
 
 ROUNDING_TOLERANCE = Decimal("0.05")
 PERCENTS = (10, 25, 50, 75, 90, 99)
+THRESHOLDS = tuple(map(Decimal, ("0.01", "0.05", "1.00", "10.00", "50.00")))
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -62,6 +63,24 @@ def difference_quantiles(balances: DataFrame, percents: Sequence[int] = PERCENTS
     )
 
 
+def price_write_offs(balances: DataFrame, thresholds: Sequence[Decimal] = THRESHOLDS) -> DataFrame:
+    """Per threshold, the differing orders that it would close and the money waived either way."""
+    difference = F.col("difference")
+    is_closed = F.abs(difference) <= F.col("threshold")
+    limits = F.array(*[F.lit(threshold).cast(MONEY) for threshold in sorted(set(thresholds))])
+    return (
+        balances.where(F.col("status") == DIFFERENT)
+        .withColumn("threshold", F.explode(limits))
+        .groupBy("marketplace", "threshold")
+        .agg(
+            F.count_if(is_closed).alias("closed_orders"),
+            F.count_if(~is_closed).alias("remaining_orders"),
+            grand_total(F.when(is_closed & (difference < 0), -difference)).alias("short_amount"),
+            grand_total(F.when(is_closed & (difference > 0), difference)).alias("excess_amount"),
+        )
+    )
+
+
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order whose totals differ, with a likely cause, ranked by the money at stake."""
     return explain_differences(read_balances(spark, data_dir))
@@ -70,3 +89,10 @@ def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_difference_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large order differences typically are, for choosing a write-off threshold."""
     return difference_quantiles(read_balances(spark, data_dir))
+
+
+def write_off_thresholds(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[Decimal] = THRESHOLDS
+) -> DataFrame:
+    """How many differences each write-off threshold would close, and at what cost."""
+    return price_write_offs(read_balances(spark, data_dir), thresholds)
