@@ -1,13 +1,16 @@
-"""The jobs that can be run by name."""
+"""The jobs that can be run by name, and their parameters."""
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from importlib import import_module
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from acerto import plans, streaming
+from acerto.errors import BadParameterError
 from acerto.plans import inputs
 
 Job = Callable[..., DataFrame]
@@ -29,6 +32,40 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def options_of(job: Job) -> dict[str, inspect.Parameter]:
+    """The job's optional parameters, by name."""
+    parameters = inspect.signature(job).parameters
+    return {name: each for name, each in parameters.items() if each.default is not each.empty}
+
+
+def parse_options(job: Job, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Read values that a user typed as the job's parameters; a list is separated by commas.
+
+    Raises:
+        BadParameterError: If the job has no such parameter, or a value does not fit its type.
+    """
+    known, values = options_of(job), {}
+    for name, text in texts.items():
+        if name not in known:
+            choices = ", ".join(known) or "none"
+            raise BadParameterError(f"{job.__name__} has no parameter {name}; it has {choices}")
+        try:
+            values[name] = _parse(text, known[name].annotation)
+        except (ArithmeticError, KeyError, ValueError) as error:
+            raise BadParameterError(f"{text!r} is not a valid {name}") from error
+    return values
+
+
+def _parse(text: str, kind: Any) -> Any:
+    if get_origin(kind) is Sequence:
+        return [_parse(part, *get_args(kind)) for part in text.split(",")]
+    if kind is bool:
+        return {"true": True, "false": False}[text.lower()]
+    if kind is date:
+        return date.fromisoformat(text)
+    return text if kind == str | None else kind(text)
+
+
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     needed = [each.name for each in parameters if each.default is inspect.Parameter.empty]

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from acerto.catalog import jobs
+from acerto.catalog import jobs, options_of, parse_options
 from acerto.errors import ReconciliationError
 from acerto.marketplaces import MARKETPLACE_NAMES
 from acerto.plans.intake.loading import unpack_snapshot
@@ -70,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="the data folder or archive that the job reads")
     run.add_argument("--output-dir", help="where the job keeps what it writes")
     run.add_argument("--save", help="a new folder for the returned rows (default: show the first)")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="one of its parameters"
+    )
     return parser
 
 
@@ -117,16 +120,19 @@ def _superseded(arguments: argparse.Namespace) -> None:
 
 
 def _jobs(_arguments: argparse.Namespace) -> None:
-    """List the jobs that can be run by name."""
+    """List the jobs that can be run by name, with their parameters."""
     for name, job in sorted(jobs().items()):
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        options = "".join(f" [{option}]" for option in options_of(job))
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}{options}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a job by name."""
     job = jobs()[arguments.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    options = {"output_dir": arguments.output_dir} if writes else {}
+    texts = dict(setting.partition("=")[::2] for setting in arguments.set)
+    if arguments.output_dir:
+        texts["output_dir"] = arguments.output_dir
+    options = parse_options(job, texts)
     rows = job(build_session(), arguments.input, **options)
     if arguments.save:
         write_dataset(rows, arguments.save, file_format=arguments.format)

@@ -9,6 +9,10 @@ class UnknownMarketplaceError(ReconciliationError):
     """The name is not one of the supported marketplaces."""
 
 
+class BadParameterError(ReconciliationError):
+    """A job was given a parameter that it lacks, or a value that does not fit."""
+
+
 class NoSnapshotError(ReconciliationError):
     """The archive holds no files for the requested marketplace and date."""
 

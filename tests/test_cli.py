@@ -1,7 +1,11 @@
 """The command line."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
+from acerto.catalog import jobs, parse_options
 from acerto.cli import main
 from acerto.sinks.datasets import read_dataset
 from tests.support import write_tree
@@ -35,3 +39,23 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert {"reconcile_all", "stream_overdue_orders", "validate_snapshots"} <= set(listed)
     assert "read_invoices" not in listed
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "text", "value"),
+    [
+        ("open_items_aging", "closing_date", "2021-01-31", date(2021, 1, 31)),
+        ("erp_invoices", "strict", "False", False),
+        ("erp_invoices", "output_dir", "a=b", "a=b"),
+        ("commission_tiers", "tiers", "3", 3),
+        ("write_off_thresholds", "thresholds", "0.10,2", [Decimal("0.10"), Decimal(2)]),
+    ],
+)
+def test_parameters_are_read_as_the_job_declares_them(job, name, text, value):
+    assert parse_options(jobs()[job], {name: text}) == {name: value}
+
+
+@pytest.mark.parametrize("setting", ["interval=much", "interval", "size=5"])
+def test_a_wrong_parameter_is_refused_before_the_job_starts(setting, caplog):
+    assert main(["run", "audit_sample", "nowhere", "--set", setting]) == 1
+    assert "interval" in caplog.text
