@@ -27,7 +27,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     shared = tokens.where(F.col("links") > 1).drop("links")
     edges = checkpointed(_edges(salted_join(links, shared, ["token"]), "node"))
     while not _is_star_forest(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            edges = checkpointed(step(edges))
     return edges
 
 

@@ -65,7 +65,10 @@ def running(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return _with_carry(sliced, carried, group).select(
+    # Hashing would put several slices on one task and none on others.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_slice = _with_carry(sliced, carried, group).repartitionById(partitions, "_slice")
+    return by_slice.select(
         *rows.columns,
         *[
             (or_zero(F.sum(column).over(so_far)) + or_zero(f"_carried_{name}")).alias(name)

@@ -40,11 +40,15 @@ def one_edit_apart(
     expected = _remnants_of_neighbours(right.where(F.length(theirs) <= longest), theirs)
     # Cutting any character of a run of equal ones leaves the same text; only the last one counts.
     is_repeat = (edit == LENGTH) & (cut != _NO_CUT) & ~_differs_from_next(ours, cut)
-    # Spark would size up a side as it was before its expansion, and might broadcast it.
+    # Order numbers begin alike, so the join sorts much faster with a digest as its first key.
+    remnants, expected = (
+        side.withColumn("_digest", F.xxhash64("_cut", "_remnant")) for side in (remnants, expected)
+    )
+    # Unhinted, Spark would size up a side as it was before its expansion, and might broadcast it.
     return (
-        remnants.join(expected.hint("merge"), [*within, "_cut", "_remnant"])
+        remnants.join(expected.hint("merge"), ["_digest", *within, "_cut", "_remnant"])
         .where((ours != theirs) & ~is_repeat)
-        .drop("_cut", "_remnant")
+        .drop("_digest", "_cut", "_remnant")
     )
 
 

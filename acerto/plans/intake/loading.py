@@ -67,8 +67,7 @@ def read_erp_files(
     """
     folder = output_folder(spark, output_dir, "erp-intake")
     rows = load_erp(open_archive(spark, root).files(), folder, strict)
-    required = [field.name for field in ERP_LINES.fields if field.required]
-    return rows.select("file_id", *SNAPSHOT, *required)
+    return rows.select("file_id", *SNAPSHOT, *ERP_LINES.without_optional_fields().columns)
 
 
 def read_feed_files(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

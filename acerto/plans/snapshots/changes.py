@@ -16,11 +16,14 @@ from acerto.sources.csv_files import accepted_rows, read_records
 from acerto.sources.layouts import ERP_LINES
 from acerto.workspace import staged
 
+_ERP_LAYOUT = ERP_LINES.without_optional_fields()
+_LEDGER_LAYOUTS = {market: market.layout.without_optional_fields() for market in MARKETPLACES}
+
 
 def order_verdicts(records: DataFrame) -> DataFrame:
     """Each order's verdict in each snapshot: equal only if all of its reconciled rows are."""
-    invoices = total_invoices(accepted_rows(records, ERP_LINES), SNAPSHOT)
-    ledgers = {market: accepted_rows(records, market.layout) for market in MARKETPLACES}
+    invoices = total_invoices(accepted_rows(records, _ERP_LAYOUT), SNAPSHOT)
+    ledgers = {market: accepted_rows(records, layout) for market, layout in _LEDGER_LAYOUTS.items()}
     return tally_reconciliation(invoices, ledgers, scope=["report_date"]).select(
         *SNAPSHOT, "order_key", verdict(F.col("different_rows") == 0).alias("verdict")
     )
@@ -29,7 +32,8 @@ def order_verdicts(records: DataFrame) -> DataFrame:
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Orders that appeared, vanished, got resolved or broke since the previous usable snapshot."""
     files = open_archive(spark, root).files().where(is_input_file())
-    records = staged(read_records(files), "records", ["table"])
+    layouts = (_ERP_LAYOUT, *_LEDGER_LAYOUTS.values())
+    records = staged(read_records(files, layouts), "records", ["table"])
     runnable = check_snapshots(records).where("runs_lenient").select(*SNAPSHOT)
     snapshots = sorted(Snapshot(*row) for row in runnable.collect())
     # A snapshot is the new side of one comparison and the old side of the next.

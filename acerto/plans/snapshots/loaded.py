@@ -28,14 +28,15 @@ class LoadedSnapshots:
     def __init__(self, archive: Archive, snapshots: Collection[Snapshot], scratch: Scratch) -> None:
         names = sorted({snapshot.marketplace for snapshot in snapshots})
         self._markets = [marketplace_named(name) for name in names]
-        layouts = (ERP_LINES, *[market.layout for market in self._markets])
+        erp_layout = ERP_LINES.without_optional_fields()
+        layouts = (erp_layout, *[market.layout for market in self._markets])
         shelf = _shelf(*map(F.col, SNAPSHOT))
 
         records = csv_files.read_records(archive.files(snapshots), layouts)
         records = records.withColumn("shelf", F.when(csv_files.is_accepted_line(), shelf))
         self._records = scratch.staged(records, "records", ["table", "shelf"])
 
-        invoices = erp.total_invoices(csv_files.accepted_rows(self._records, ERP_LINES), SNAPSHOT)
+        invoices = erp.total_invoices(csv_files.accepted_rows(self._records, erp_layout), SNAPSHOT)
         self._invoices, checks = concurrently(
             archive.spark,
             [

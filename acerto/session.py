@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Backfills and streams run the same stages again and again, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Settings that yield to whatever the cluster or the caller has chosen.

@@ -17,11 +17,16 @@ from acerto.operators.joins import having_keys
 from acerto.sinks.versions import VersionedFolder
 
 BATCHES_PER_FULL_COPY = 16
+FIRST_CHANGE = "first_change"
 LAST_CHANGE = "last_change"
 DELETED = "_deleted"
 
 _DESCRIPTION = "table.json"
-_BOOKKEEPING = [StructField(LAST_CHANGE, LongType()), StructField(DELETED, BooleanType())]
+_BOOKKEEPING = [
+    StructField(FIRST_CHANGE, LongType()),
+    StructField(LAST_CHANGE, LongType()),
+    StructField(DELETED, BooleanType()),
+]
 
 
 class KeyedTable:
@@ -69,7 +74,7 @@ class KeyedTable:
         Args:
             before: Read the table as it was before this batch.
             having: Read only rows that match this table of some or all of the key columns.
-            dated: Add the number of the batch that last changed each row, as `LAST_CHANGE`.
+            dated: Add the batches of each key's `FIRST_CHANGE` and `LAST_CHANGE`.
         """
         paths = self._live_paths(before)
         states = self._states(*paths)
@@ -78,7 +83,7 @@ class KeyedTable:
         if len(paths) > 1:
             states = self._latest(states)
         rows = states.where(~F.col(DELETED)).drop(DELETED)
-        return rows if dated else rows.drop(LAST_CHANGE)
+        return rows if dated else rows.drop(FIRST_CHANGE, LAST_CHANGE)
 
     def upserted_by(self, batch: int) -> DataFrame:
         """The rows that a merged batch inserted or updated."""
@@ -116,8 +121,8 @@ class KeyedTable:
             return
         if applied and batch < applied[-1]:
             raise ValueError(f"batch {batch} cannot be merged after batch {applied[-1]}")
-        number = F.lit(batch).cast("long").alias(LAST_CHANGE)
-        states = changes.select(*self.schema.names, number, DELETED)
+        dates = [F.lit(batch).cast("long").alias(name) for name in (FIRST_CHANGE, LAST_CHANGE)]
+        states = changes.select(*self.schema.names, *dates, DELETED)
         if applied and len(applied) % self._full_copy_every == 0:
             history = stack([self._states(*self._live_paths()), states])
             states = self._latest(history).where(~F.col(DELETED))
@@ -142,5 +147,10 @@ class KeyedTable:
 
     def _latest(self, states: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.col(LAST_CHANGE).desc())
-        ranked = states.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+        ever = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            states.withColumn(FIRST_CHANGE, F.min(FIRST_CHANGE).over(ever))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop("_age")
+        )

@@ -47,7 +47,7 @@ class ResultStore:
     def replace_together(
         self, marketplaces: Sequence[str], report_date: str, reconciled: DataFrame
     ) -> None:
-        """Like `replace` for each marketplace's snapshot of one date, by the rows' `marketplace`."""
+        """Like `replace` for several snapshots of one date, going by the rows' `marketplace`."""
         labels = self._labels()
         rows = reconciled.withColumns(labels).hint("rebalance", "marketplace", *labels)
         folders = {name: self.folder(Snapshot(name, report_date)) for name in marketplaces}

@@ -15,10 +15,10 @@ from acerto.functions.caching import built_once
 from acerto.functions.delimited import split_fields, without_null_word
 from acerto.functions.labels import first_that_applies
 from acerto.operators.frames import stack
-from acerto.operators.joins import salted_join
 from acerto.sources import headers, lines
 from acerto.sources.archive import ERP_FOLDER, SNAPSHOT, is_input_file
 from acerto.sources.headers import Layouts
+from acerto.sources.large_files import LargeFiles
 from acerto.sources.layouts import LAYOUTS, Layout
 from acerto.sources.lines import FILE_COLUMNS, IGNORED, LINE_COUNTS, LONG_LINES, OK
 
@@ -58,8 +58,7 @@ def read_records(files: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     into_lines = lines.split_lines if _can_be_read_in_splits(files) else lines.spread_lines
     all_lines = [into_lines(lines.describe_in_memory(small).withColumns(lookups), carried)]
     if large:
-        located = large.described.withColumns(lookups).select(*carried)
-        all_lines.append(salted_join(large.lines, located, ["file_id"]))
+        all_lines.append(large.split_lines(lookups, carried))
     # A file's first line is never data, so it can stand for the file itself.
     is_data = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
     return (
@@ -128,7 +127,7 @@ def _can_be_read_in_splits(files: DataFrame) -> bool:
     return "uri" in files.columns and not files.isStreaming
 
 
-def _by_size(files: DataFrame) -> tuple[DataFrame, lines.SplitFiles | None]:
+def _by_size(files: DataFrame) -> tuple[DataFrame, LargeFiles | None]:
     """The files to read in memory, and the others, if there are any, read in splits."""
     if not _can_be_read_in_splits(files):
         return files, None
@@ -138,7 +137,7 @@ def _by_size(files: DataFrame) -> tuple[DataFrame, lines.SplitFiles | None]:
     unread = files.where(is_large & ~is_input_file()).drop("content")
     uris = [row.uri for row in large_inputs.select("uri").collect()]
     in_memory = stack([files.where(~is_large), unread])
-    return in_memory, lines.read_in_splits(large_inputs, uris) if uris else None
+    return in_memory, LargeFiles(large_inputs, uris) if uris else None
 
 
 @built_once

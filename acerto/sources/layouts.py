@@ -1,6 +1,6 @@
 """What each export looks like: its dialect, its headers and the form of every field."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -77,6 +77,10 @@ class Layout:
         texts = [StructField(name, StringType()) for name in (*self.columns, "source_file")]
         return StructType([*texts, StructField("received_at", TimestampNTZType())])
 
+    def without_optional_fields(self) -> "Layout":
+        """The layout to read with where rows get copied, since free text can outweigh the rest."""
+        return replace(self, fields=tuple(field for field in self.fields if field.required))
+
 
 # The headers below are spelt exactly as the ERP and the marketplaces export them.
 

@@ -5,20 +5,16 @@ with `header_fields` and `header_line_no`, and the `LINE_COUNTS`.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.filesystem import without_wildcards
 from acerto.functions.caching import built_once
 from acerto.functions.delimited import count_fields, split_fields
 from acerto.functions.forms import strip_white_space
 from acerto.functions.labels import first_that_applies
 from acerto.functions.money import or_zero
 from acerto.operators.frames import computed_once
-from acerto.operators.ordered import numbered
 from acerto.sources import headers
 from acerto.sources.archive import SNAPSHOT
 from acerto.sources.layouts import LATIN_1
@@ -38,13 +34,6 @@ LINES_PER_BLOCK = 5000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-class SplitFiles(NamedTuple):
-    """Large files: a row that describes each, and their rows of `file_id`, `line` and `line_no`."""
-
-    described: DataFrame
-    lines: DataFrame
-
-
 def describe_in_memory(files: DataFrame) -> DataFrame:
     """Describe files from their `content`, without a shuffle. Each also gets its `lines`."""
     for columns in _description_steps():
@@ -72,34 +61,33 @@ def spread_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
 
 
-def read_in_splits(files: DataFrame, uris: Sequence[str]) -> SplitFiles:
-    """Describe files too large to hold in memory, by reading each with many tasks.
-
-    Args:
-        files: Input files of a folder archive.
-        uris: The `uri` of each of them.
-    """
-    classified = files.select(*FILE_COLUMNS, "uri").withColumn("layout", headers.layout_of_file())
-    classified = classified.withColumn("separator", headers.separator())
-    paths = [without_wildcards(unquote(uri)) for uri in uris]
-    raw = files.sparkSession.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("offset"),
-        F.col("value").cast("binary"),
+def decoded(content: Column) -> Column:
+    """The bytes as text in the layout's encoding; null if they are invalid in it."""
+    as_utf_8 = content.cast("string")
+    return F.when(headers.encoding() == LATIN_1, F.decode(content, LATIN_1)).when(
+        F.col("layout").isNotNull() & F.is_valid_utf8(as_utf_8), as_utf_8
     )
-    line = F.regexp_replace(_decoded(F.col("value")), r"\r\z", "").alias("line")
-    # There is one broadcast row per path above, so no more than the file listing itself holds.
-    attributed = raw.join(F.broadcast(classified), "uri")
-    decoded = attributed.select("file_id", "separator", "offset", line)
-    lines = numbered(decoded, ["offset"], "line_no", group=["file_id"])
-    measured = classified.drop("uri").join(_measure_lines(lines), "file_id", "left")
-    described = measured.withColumns(_conclusions())
-    return SplitFiles(described, lines.select("file_id", "line", "line_no"))
+
+
+@built_once
+def conclusions() -> dict[str, Column]:
+    """A file's `header` and `status`, from its `header_line`, its counts and `is_garbled`."""
+    faults = {
+        IGNORED: F.col("layout").isNull(),
+        BAD_ENCODING: F.col("is_garbled"),
+        NO_HEADER: F.col("header_fields").isNull(),
+        LONG_LINES: F.col("long_lines") > 0,
+    }
+    names = split_fields(F.col("header_line"), F.col("separator"))
+    return {
+        "header": F.transform(names, strip_white_space),
+        "status": first_that_applies(faults, OK),
+    }
 
 
 @built_once
 def _description_steps() -> list[dict[str, Column]]:
-    text = _decoded(F.col("content"))
+    text = decoded(F.col("content"))
     unmarked = F.when(F.col("text").startswith(_BYTE_ORDER_MARK), F.substr("text", F.lit(2)))
     with_plain_endings = F.replace(unmarked.otherwise(F.col("text")), F.lit("\r\n"), F.lit("\n"))
     filled, widths = F.col("filled_lines"), F.col("widths")
@@ -120,65 +108,5 @@ def _description_steps() -> list[dict[str, Column]]:
             "short_lines": F.array_position(F.sort_array(widths), header_fields) - 1,
             "long_lines": F.array_position(F.sort_array(widths, asc=False), header_fields) - 1,
         },
-        _conclusions(),
+        conclusions(),
     ]
-
-
-def _measure_lines(lines: DataFrame) -> DataFrame:
-    """Each file's header and line counts, by way of one row per line width in the file."""
-    line, width = F.col("line"), F.col("width")
-    widths = lines.groupBy(
-        "file_id", F.when(line != "", count_fields(line, F.col("separator"))).alias("width")
-    ).agg(
-        F.count("*").alias("frequency"),
-        F.bool_or(line.isNull()).alias("is_garbled"),
-        F.min(F.when(line != "", F.col("line_no"))).alias("line_no"),
-    )
-    files = widths.groupBy("file_id").agg(
-        F.bool_or("is_garbled").alias("is_garbled"),
-        F.min("line_no").alias("line_no"),
-        F.min_by(width, "line_no").alias("header_fields"),
-        F.collect_list(F.struct(width, "frequency")).alias("widths"),
-    )
-
-    def lines_where(test: str) -> Column:
-        return F.expr(f"aggregate(widths, 0L, (n, w) -> n + if({test}, w.frequency, 0))")
-
-    measures = {
-        "header_line": line,
-        "header_fields": F.col("header_fields"),
-        "header_line_no": F.col("line_no"),
-        "data_lines": lines_where("w.width > 0") - 1,
-        "short_lines": lines_where("w.width < header_fields"),
-        "long_lines": lines_where("w.width > header_fields"),
-    }
-    is_readable = ~F.col("is_garbled") & line.isNotNull()
-    first_lines = lines.join(files.select("file_id", "line_no"), ["file_id", "line_no"])
-    return files.join(first_lines.select("file_id", "line"), "file_id", "left").select(
-        "file_id",
-        "is_garbled",
-        *[F.when(is_readable, measure).alias(name) for name, measure in measures.items()],
-    )
-
-
-@built_once
-def _conclusions() -> dict[str, Column]:
-    faults = {
-        IGNORED: F.col("layout").isNull(),
-        BAD_ENCODING: F.col("is_garbled"),
-        NO_HEADER: F.col("header_fields").isNull(),
-        LONG_LINES: F.col("long_lines") > 0,
-    }
-    names = split_fields(F.col("header_line"), F.col("separator"))
-    return {
-        "header": F.transform(names, strip_white_space),
-        "status": first_that_applies(faults, OK),
-    }
-
-
-def _decoded(content: Column) -> Column:
-    """The bytes as text in the layout's encoding; null if they are invalid in it."""
-    as_utf_8 = content.cast("string")
-    return F.when(headers.encoding() == LATIN_1, F.decode(content, LATIN_1)).when(
-        F.col("layout").isNotNull() & F.is_valid_utf8(as_utf_8), as_utf_8
-    )

@@ -26,12 +26,8 @@ def read_rows(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def read_required(spark: SparkSession, data_dir: str, *layouts: Layout) -> dict[str, DataFrame]:
     """The raw rows of several exports without their optional columns, by table name."""
-    return {
-        layout.table: read_rows(spark, data_dir, layout).drop(
-            *[field.name for field in layout.fields if not field.required]
-        )
-        for layout in layouts
-    }
+    required = [layout.without_optional_fields() for layout in layouts]
+    return {layout.table: read_rows(spark, data_dir, layout) for layout in required}
 
 
 def read_erp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acerto import filesystem
-from acerto.operators.frames import empty_table
+from acerto.operators.frames import empty_table, stack
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources import csv_files
 from acerto.sources.archive import (

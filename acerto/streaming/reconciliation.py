@@ -4,7 +4,7 @@ A stream-stream join cannot withdraw an unpaired row or correct a pair. So the s
 keeps both sides' totals, and each batch reconciles afresh the order numbers that it touched.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -13,8 +13,8 @@ from acerto.marketplaces import B2W, Marketplace
 from acerto.operators.erp import INVOICE_KEY, total_invoices
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import ledger_orders
-from acerto.operators.reconcile import is_candidate, is_paired, reconcile
-from acerto.sinks.keyed_table import DELETED, LAST_CHANGE, KeyedTable
+from acerto.operators.reconcile import is_candidate, reconcile
+from acerto.sinks.keyed_table import DELETED, FIRST_CHANGE, LAST_CHANGE, KeyedTable
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_required
 from acerto.streaming.feeds import replay, start_stream, upsert_batch
@@ -50,14 +50,14 @@ def start_reconciliation(
         upsert_batch(sides, batch, changed)
         touched = sides.read(having=sides.upserted_by(batch).select("order_key"), dated=True)
         with scratch_space(spark, "reconciliation-batch") as scratch:
-            touched, is_new = scratch.staged(touched, "touched"), F.col(LAST_CHANGE) == batch
+            touched, dates = scratch.staged(touched, "touched"), F.struct(FIRST_CHANGE, LAST_CHANGE)
             invoiced, reported = touched.dropna(subset="erp_key"), touched.dropna(subset="feed_key")
             rows = reconcile(
-                invoiced.select(*invoices.columns, is_new.alias("new_invoice")),
-                reported.select(*orders.columns, is_new.alias("new_order")),
+                invoiced.select(*invoices.columns, dates.alias("invoice")),
+                reported.select(*orders.columns, dates.alias("order")),
                 market,
             )
-            results.apply(batch, _changes(rows, market))
+            results.apply(batch, _changes(rows, market, batch))
 
     return start_stream(totals, folder, on_batch, interval)
 
@@ -71,16 +71,20 @@ def stream_reconcile_b2w(
     return KeyedTable(spark, f"{folder}/{RECONCILED_TABLE}").read()
 
 
-def _changes(rows: DataFrame, market: Marketplace) -> DataFrame:
-    """The reconciled rows that have a new or changed side, and the lone rows that they replace.
+def _changes(rows: DataFrame, market: Marketplace, batch: int) -> DataFrame:
+    """The reconciled rows with a side that the batch changed, and the lone rows that they replace.
 
-    Either half of a pair may have been stored on its own until the other half arrived.
+    If one half of a pair has only just arrived, the other may have been stored on its own so far.
     """
-    new_invoice, new_order, lacking = F.col("new_invoice"), F.col("new_order"), F.col("lacking")
+    invoice, order, lacking = F.col("invoice"), F.col("order"), F.col("lacking")
+
+    def joins(newcomer: Column, partner: Column) -> Column:
+        return (newcomer[FIRST_CHANGE] == batch) & (partner[FIRST_CHANGE] < batch)
+
     versions = F.array(
-        F.when(new_invoice | new_order, "nothing"),
-        F.when(is_paired() & new_invoice, "invoice"),
-        F.when(is_paired() & new_order, "order"),
+        F.when(F.greatest(invoice[LAST_CHANGE], order[LAST_CHANGE]) == batch, "nothing"),
+        F.when(joins(invoice, order), "invoice"),
+        F.when(joins(order, invoice), "order"),
     )
     return (
         rows.withColumn("lacking", F.explode(versions))

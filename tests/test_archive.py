@@ -50,6 +50,20 @@ def test_one_long_file_is_spread_over_tasks_and_keeps_its_line_numbers(
     assert records.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_a_large_file_is_numbered_across_its_splits_without_a_shuffle(spark, settings, tmp_path):
+    settings(LARGE_FILE_SETTING, "100")
+    settings("spark.sql.files.maxPartitionBytes", "500")
+    too_long = {1202, 1777, 3000}
+    body = [b"1;2" if number in too_long else b"\xe7" for number in range(1202, 3001)]
+    content = b"\r\n".join([b""] * 1200 + [b"Frete", *body])
+    files = open_archive(spark, write_tree(tmp_path, {"b2w/1/fup/a.csv": content})).files()
+    records = read_records(files, (ERP_LINES,))
+    assert {row.line_no for row in long_lines(records).collect()} == too_long
+    accepted = accepted_rows(records, ERP_LINES).select("freight", F.spark_partition_id()).collect()
+    assert [freight for freight, _ in accepted] == ["ç"] * (len(body) - len(too_long))
+    assert len({partition for _, partition in accepted}) > 10
+
+
 def test_snapshot_names_compare_as_text():
     snapshots = [Snapshot("colombo", name) for name in ("01-07-2020", "31-05-2020", "30-06-2019")]
     assert latest_of(snapshots) == {"colombo": ("colombo", "31-05-2020")}

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,10 +12,10 @@ from pyspark.sql.types import StructType
 from acerto.errors import NoSharedFolderError, NothingPublishedError
 from acerto.filesystem import as_folder_name
 from acerto.operators.frames import constant_table
-from acerto.sinks.datasets import FILE_FORMATS, publish, read_published
+from acerto.sinks.datasets import FILE_FORMATS, publish, publish_apart, read_published
 from acerto.sinks.keyed_table import KeyedTable
 from acerto.sinks.versions import VersionedFolder
-from acerto.workspace import new_folder, shared_folder
+from acerto.workspace import new_folder, scratch_space, shared_folder, staged
 from tests.support import bag, files_under
 
 AWKWARD_TEXTS = (None, "", " a ", "a\tb", "a,b", '"', '""', 'a\\"b', "a\r\nb", "\r", "#", "null")
@@ -47,6 +48,38 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     assert all(path.read_bytes() == content for path, content in before.items())
 
 
+def test_one_write_replaces_several_folders_and_leaves_nothing_else(spark, tmp_path):
+    folders = {name: str(tmp_path / as_folder_name(name)) for name in ("a/b", "", "c")}
+    for names in (["a/b", "", "c"], ["", "", "a/b"]):
+        rows = [(name, number, number % 2) for number, name in enumerate(names)]
+        written = constant_table(spark, rows, "name string, number int, odd int")
+        publish_apart(written, "name", folders, str(tmp_path), ["odd"])
+        for name, folder in folders.items():
+            own = [row for row in rows if row[0] == name]
+            assert bag(read_published(spark, folder).collect()) == bag(own)
+    assert set(map(str, tmp_path.iterdir())) == set(folders.values())
+
+
+def test_scratch_tables_are_removed_even_after_a_failure_and_others_stay(spark):
+    kept = staged(spark.range(2), "kept")
+    with pytest.raises(InterruptedError), scratch_space(spark, "work") as scratch:
+        assert scratch.staged(spark.range(3), "numbers").count() == 3
+        assert Path(scratch.folder).is_dir()
+        raise InterruptedError
+    assert not Path(scratch.folder).exists()
+    assert kept.count() == 2
+
+
+def test_keyed_table_dates_its_rows_across_full_copies(spark, tmp_path):
+    schema = StructType.fromDDL("key string")
+    table = KeyedTable.create(spark, str(tmp_path), schema, ["key"], full_copy_every=2)
+    for batch, keys in enumerate(("ab", "bc", "ad", "c")):
+        table.merge(batch, constant_table(spark, list(keys), schema))
+        assert bag(table.upserted_by(batch).collect()) == bag(keys)
+    dated = [("a", 0, 2), ("b", 0, 1), ("c", 1, 3), ("d", 2, 2)]
+    assert bag(table.read(dated=True).collect()) == bag(dated)
+
+
 def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table = KeyedTable.create(spark, str(tmp_path), schema, ["key"], full_copy_every=3)

@@ -104,9 +104,9 @@ def test_an_alert_is_raised_once_when_due_and_completed_later(spark, settings, t
     order = ("7", date(2020, 1, 1), date(2020, 1, 31))
     assert alerts_after("2020-01-01", code="VIAVAREJO-7") == []
     assert alerts_after("2020-01-31", code="ZOOM-1") == []
-    assert alerts_after("2020-02-01", code="ZOOM-2") == [(*order, None, 2)]
-    assert alerts_after("2020-02-02", code="VIAVAREJO-7") == [(*order, None, 2)]
-    assert alerts_after("2020-03-01", reported="007") == [(*order, date(2020, 3, 1), 4)]
+    assert alerts_after("2020-02-01", code="ZOOM-2") == [(*order, None, 2, 2)]
+    assert alerts_after("2020-02-02", code="VIAVAREJO-7") == [(*order, None, 2, 2)]
+    assert alerts_after("2020-03-01", reported="007") == [(*order, date(2020, 3, 1), 2, 4)]
 
 
 def test_a_stopped_replay_carries_on(spark, messy_dir, tmp_path):
