@@ -26,9 +26,10 @@ def one_edit_apart(
     """Every pair of rows that agree in `within` and whose texts differ by one `edit`.
 
     The edit is `replace` (one character), `length` (one inserted or deleted) or `swap` (two
-    neighbours). Each pair appears once. The sides must share no column but `within`, and should be
-    stored or checkpointed, as they are read twice. Let the larger one be `left`: it gets one row
-    per character, where `right` gets four.
+    neighbours), and its `place` is where the texts first differ, from 1. Each pair appears once.
+
+    The sides must share no column but `within`, and should be stored or checkpointed, as they are
+    read twice. Let the larger one be `left`: it gets one row per character, and `right` four.
     """
     ours, theirs, cut, edit = F.col(left_text), F.col(right_text), F.col("_cut"), F.col("edit")
     longest = _longest_with_partner(left.select(ours), right.select(theirs))
@@ -60,7 +61,7 @@ def _longest_with_partner(ours: DataFrame, theirs: DataFrame) -> int:
 
 
 def _remnants_of_neighbours(rows: DataFrame, text: Column) -> DataFrame:
-    place, no_cut = F.col("_place"), F.lit(_NO_CUT)
+    place, no_cut = F.col("place"), F.lit(_NO_CUT)
     is_inside, ends_run = place <= F.length(text), _differs_from_next(text, place)
     swapped = F.overlay(text, F.reverse(F.substring(text, place, 2)), place)
     neighbours = [
@@ -74,8 +75,8 @@ def _remnants_of_neighbours(rows: DataFrame, text: Column) -> DataFrame:
         for edit, cut, remnant in neighbours
     ]
     return (
-        rows.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .select(*rows.columns, F.inline(F.array(*options)))
+        rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .select("*", F.inline(F.array(*options)))
         .where(F.col("_remnant").isNotNull())
     )
 

@@ -4,7 +4,8 @@ Candidates are pairs whose numbers look alike. Order numbers are dense, so most
 coincidence. The Fellegi-Sunter model tells them apart, and paired orders teach it both halves:
 they show how amounts and dates compare in a true pair, and, put through the same candidate search
 as decoys whose partner is known to be elsewhere, they show what coincidence looks like and how
-often it happens.
+often it happens. That depends much on where the numbers differ: neighbouring orders differ in their
+last digits, whereas only a typing error changes a digit that all orders share.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +25,11 @@ LEAST_PROBABILITY = 0.5
 # The way in which a number differs when only text, padding or zeros were added around it.
 DECORATED = "decorated"
 
-_PATTERN = ("marketplace", "edit", "amount_band", "lag_band")
+_SLIP = ("edit", "place")
+_PATTERN = ("marketplace", *_SLIP, "amount_band", "lag_band")
+
+# Later places count as this one, so that there is a fixed number of patterns.
+_LAST_PLACE = 24
 
 # Counts are smoothed as if each of this many bands had been seen this many more times.
 _BANDS = 12
@@ -53,7 +58,11 @@ def find_candidates(balances: DataFrame) -> DataFrame:
         invoiced, reported.withColumn("number", F.col("feed_key")), ["marketplace", "number"]
     )
     mistyped = one_edit_apart(invoiced, reported, "number", "feed_key", ["marketplace"])
-    return _compared(stack([same_number.withColumn("edit", F.lit(DECORATED)), mistyped]))
+    candidates = [
+        same_number.withColumns({"edit": F.lit(DECORATED), "place": F.lit(0)}),
+        mistyped.withColumn("place", F.least("place", F.lit(_LAST_PLACE))),
+    ]
+    return _compared(stack(candidates))
 
 
 def fit_model(balances: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -72,25 +81,8 @@ def fit_model(balances: DataFrame, candidates: DataFrame) -> DataFrame:
         F.count_if(is_on_both_sides()) + 1
     )
     scales = balances.groupBy("marketplace").agg(leftovers_per_decoy.alias("scale"))
-
-    def total(kind: str, *within: str) -> Column:
-        return F.sum(kind).over(Window.partitionBy("marketplace", *within))
-
-    def likelihood(kind: str, *within: str) -> Column:
-        seen = total(kind, *within) + _SMOOTHING * _BANDS
-        by_amount = (total(kind, *within, "amount_band") + _SMOOTHING) / seen
-        return by_amount * (total(kind, *within, "lag_band") + _SMOOTHING) / seen
-
-    coincidences = (total("decoy", "edit") + _SMOOTHING) * F.col("scale")
-    true_pairs = F.greatest(total("leftover", "edit") - coincidences, F.lit(_SMOOTHING))
-    support, doubt = true_pairs * likelihood("paired"), coincidences * likelihood("decoy", "edit")
-    return (
-        counts.join(F.broadcast(scales), "marketplace")
-        .repartition("marketplace")
-        .withColumn("probability", support / (support + doubt))
-        .where(F.col("leftover") > 0)
-        .select(*_PATTERN, "probability")
-    )
+    patterns = counts.join(F.broadcast(scales), "marketplace").repartition("marketplace")
+    return _weigh(patterns).where(F.col("leftover") > 0).select(*_PATTERN, "probability")
 
 
 def choose_links(
@@ -125,6 +117,40 @@ def learned_order_linkage(
     return choose_links(candidates, model)
 
 
+def _weigh(patterns: DataFrame) -> DataFrame:
+    """Add the `probability`: the true pairs expected in a pattern, against its coincidences.
+
+    The amounts of leftovers need not compare as those of paired orders do, so after a first
+    estimate they are learnt again from the candidates that it finds likely.
+    """
+
+    def total(kind: str, *within: str) -> Column:
+        return F.sum(kind).over(Window.partitionBy("marketplace", *within))
+
+    def share(kind: str, band: str, *within: str) -> Column:
+        seen = total(kind, *within) + _SMOOTHING * _BANDS
+        return (total(kind, *within, band) + _SMOOTHING) / seen
+
+    def probability(amount_share: Column) -> Column:
+        support = F.col("support") * amount_share
+        return support / (support + F.col("doubt"))
+
+    coincidences = (total("decoy", *_SLIP) + _SMOOTHING) * F.col("scale")
+    true_pairs = F.greatest(total("leftover", *_SLIP) - coincidences, F.lit(_SMOOTHING))
+    evidence = {
+        "doubt": coincidences * share("decoy", "amount_band") * share("decoy", "lag_band", *_SLIP),
+        "support": true_pairs * share("paired", "lag_band"),
+        "paired_share": share("paired", "amount_band"),
+    }
+    paired_share = F.col("paired_share")
+    relearnt = (total("likely", "amount_band") + paired_share * _BANDS) / (total("likely") + _BANDS)
+    return (
+        patterns.withColumns(evidence)
+        .withColumn("likely", F.col("leftover") * probability(paired_share))
+        .withColumn("probability", probability(relearnt))
+    )
+
+
 def _compared(pairs: DataFrame) -> DataFrame:
     """Add how the two amounts relate, and the delay in bands that double in width."""
     invoiced, reported = F.col("erp_total"), F.col("feed_total")

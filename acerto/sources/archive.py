@@ -44,6 +44,8 @@ FILES_SCHEMA = StructType(
     ]
 )
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Snapshot(NamedTuple):
     """One dated delivery of files. The date is only a folder name, and compares as text."""
@@ -158,8 +160,8 @@ class FolderArchive(Archive):
         # Spark lists empty files but gives no row for them, and an empty export is a fault.
         listed = constant_table(self.spark, [(uri,) for uri in found.inputFiles()], "uri string")
         blanks = {"length": F.lit(0), "content": F.lit(b""), "modificationTime": F.lit(None)}
-        filled = files_below(filled, self._root)
-        empty = files_below(listed.withColumns(blanks), self._root)
+        filled = _files_below(filled, self._root)
+        empty = _files_below(listed.withColumns(blanks), self._root)
         return stack([filled, empty.join(filled.select("file_id"), "file_id", "left_anti")])
 
     def _visible_folders(self, parent: str) -> list[str]:
@@ -167,7 +169,24 @@ class FolderArchive(Archive):
         return [name for name in names if not name.startswith(("_", "."))]
 
 
-def files_below(found: DataFrame, root: str) -> DataFrame:
+def open_archive(spark: SparkSession, root: str) -> Archive:
+    """The archive at `root`: its `report_files` table if it has one, or else its folders."""
+    table = table_path(root, FILES_TABLE)
+    if filesystem.exists(spark, table):
+        return TableArchive(spark.read.schema(FILES_SCHEMA).parquet(table))
+    if not filesystem.exists(spark, root):
+        raise NoSnapshotError(f"there is no archive at {root}")
+    return FolderArchive(spark, root)
+
+
+def watch_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of files that appear in an archive's tree of folders. Spark omits empty files."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return _files_below(found.withColumn("uri", F.col("_metadata.file_path")), root)
+
+
+def _files_below(found: DataFrame, root: str) -> DataFrame:
     """Turn `binaryFile` rows, with their `uri`, into the archive rows of the tree at `root`."""
     depth = filesystem.depth(found.sparkSession, root)
     escaped = F.regexp_extract("uri", rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{{depth}}}/(.*)", 1)
@@ -184,13 +203,3 @@ def files_below(found: DataFrame, root: str) -> DataFrame:
         F.col("length").cast("long").alias("size_bytes"),
         "uri",
     ).where(F.substring_index("folder", "/", 1) != RESULT_FOLDER)
-
-
-def open_archive(spark: SparkSession, root: str) -> Archive:
-    """The archive at `root`: its `report_files` table if it has one, or else its folders."""
-    table = table_path(root, FILES_TABLE)
-    if filesystem.exists(spark, table):
-        return TableArchive(spark.read.schema(FILES_SCHEMA).parquet(table))
-    if not filesystem.exists(spark, root):
-        raise NoSnapshotError(f"there is no archive at {root}")
-    return FolderArchive(spark, root)

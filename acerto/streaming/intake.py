@@ -13,7 +13,6 @@ from acerto.sources.archive import (
     FILES_SCHEMA,
     FILES_TABLE,
     SNAPSHOT,
-    files_below,
     is_input_file,
     open_archive,
 )
@@ -21,8 +20,6 @@ from acerto.sources.layouts import Layout
 from acerto.streaming.feeds import replay, start_stream
 from acerto.workspace import output_folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class RawTables:
     """The tables that the intake appends to: one per kind of export, and those for what is faulty.
@@ -58,13 +55,6 @@ class RawTables:
         return csv_files.accepted_rows(self.records(layout.table), layout)
 
 
-def watch_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The stream of files that appear in an archive's tree of folders. Spark omits empty files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files_below(found.withColumn("uri", F.col("_metadata.file_path")), root)
-
-
 def start_file_intake(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Parse arriving input files into the `RawTables` of the folder."""
     records = csv_files.read_records(files.where(is_input_file()))

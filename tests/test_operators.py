@@ -1,6 +1,7 @@
 """The general operators against brute-force versions."""
 
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -111,7 +112,8 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
         ["block"],
     )
     pairs = [(i, a, b, edit_between(a, b)) for i, a in ours[:-1] for j, b in theirs if i == j]
-    assert bag(found.collect()) == bag(pair for pair in pairs if pair[3])
+    expected = [(*pair, len(os.path.commonprefix(pair[1:3])) + 1) for pair in pairs if pair[3]]
+    assert bag(found.select("block", "ours", "theirs", "edit", "place").collect()) == bag(expected)
 
 
 @pytest.mark.parametrize(("percent", "expected"), [(1, 1), (50, 2), (51, 7), (90, 7), (100, 30)])

@@ -12,10 +12,11 @@ from acerto.marketplaces import VIAVAREJO
 from acerto.plans.orders.incremental import BalanceTable, upsert_order_balances
 from acerto.sinks.keyed_table import KeyedTable
 from acerto.sources import layouts
+from acerto.sources.archive import watch_tree
 from acerto.sources.tables import read_erp, read_ledgers
 from acerto.streaming import totals
 from acerto.streaming.feeds import read_landing
-from acerto.streaming.intake import RawTables, start_file_intake, stream_file_intake, watch_tree
+from acerto.streaming.intake import RawTables, start_file_intake, stream_file_intake
 from acerto.streaming.overdue import start_overdue_orders
 from acerto.streaming.reconciliation import start_reconciliation
 from tests.messy_data import messy_tables
