@@ -12,12 +12,15 @@ from acerto.errors import ReconciliationError
 from acerto.marketplaces import MARKETPLACE_NAMES
 from acerto.plans.intake.loading import unpack_snapshot
 from acerto.plans.snapshots.jobs import backfill, reconcile_snapshot
+from acerto.plans.snapshots.runner import REPORTS
 from acerto.session import build_session
 from acerto.sinks.datasets import FILE_FORMATS, write_dataset
 from acerto.sinks.results import ResultStore
-from acerto.sources.archive import open_archive
+from acerto.sources.archive import open_archive, watch_tree
+from acerto.streaming.intake import start_file_intake
 
 _SUMMARY_ROWS = 1000
+_SHOWN_CHARACTERS = 100
 
 _log = logging.getLogger("acerto")
 
@@ -44,6 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--snapshot", help="the snapshot's folder name (default: the greatest)")
     snapshot.add_argument("--lenient", action="store_true", help="skip faulty ERP lines and files")
 
+    published = argparse.ArgumentParser(add_help=False)
+    published.add_argument("root", help="the root of the results, by default the archive itself")
+
     file_format = argparse.ArgumentParser(add_help=False)
     file_format.add_argument("--format", choices=FILE_FORMATS, default="parquet")
 
@@ -63,7 +69,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_reconcile, snapshot, results)
     add(_backfill, archive, results)
     add(_unpack, snapshot).add_argument("data_dir", help="a new folder for the row tables")
-    add(_superseded, archive)
+    intake = add(_intake, archive)
+    intake.add_argument("folder", help="where the stream keeps its checkpoint and its tables")
+    intake.add_argument("--interval", help="keep running, with a batch every `5 minutes`, say")
+    add(_report, published).add_argument("name", choices=REPORTS)
+    add(_superseded, published)
     add(_jobs)
     run = add(_run, file_format)
     run.add_argument("job", choices=jobs(), metavar="job", help="a name listed by `acerto jobs`")
@@ -110,6 +120,18 @@ def _unpack(arguments: argparse.Namespace) -> None:
     )
 
 
+def _intake(arguments: argparse.Namespace) -> None:
+    """Load the files that are new in a tree of folders into raw tables."""
+    files = watch_tree(build_session(), arguments.root)
+    start_file_intake(files, arguments.folder, arguments.interval).awaitTermination()
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    """Show a report of the latest run."""
+    report = ResultStore(build_session(), arguments.root).report(arguments.name)
+    report.sort(*report.columns).show(_SUMMARY_ROWS, truncate=_SHOWN_CHARACTERS)
+
+
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the result folders that later runs have replaced."""
     spark = build_session()

@@ -47,6 +47,17 @@ def month_name(day: str) -> Column:
     return choose(F.month(day), dict(enumerate(MONTH_NAMES, start=1))).otherwise(NO_MONTH)
 
 
+@built_once
+def month_folder(day: str) -> Column:
+    """The month as a folder name that sorts in calendar order: `03-MARCO`.
+
+    It is plain ASCII because a JVM without a UTF-8 locale cannot create any other local path.
+    """
+    numbered = enumerate(MONTH_NAMES, start=1)
+    folders = {number: f"{number:02d}-{name.replace('Ç', 'C')}" for number, name in numbered}
+    return choose(F.month(day), folders).otherwise(NO_MONTH)
+
+
 def verdict(is_match: Column) -> Column:
     """The verdict that a match flag stands for."""
     return F.when(is_match, EQUAL).otherwise(DIFFERENT)

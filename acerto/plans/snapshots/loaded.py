@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from acerto.concurrency import concurrently
 from acerto.marketplaces import marketplace_named
 from acerto.operators import erp
-from acerto.operators.conversion import complete_rows
+from acerto.operators.conversion import complete_rows, list_unreadable
+from acerto.operators.frames import stack
 from acerto.operators.reconcile import reconcile
 from acerto.operators.validation import check_snapshots
 from acerto.operators.wide import collect_labels, wide_orders
@@ -29,10 +30,10 @@ class LoadedSnapshots:
         names = sorted({snapshot.marketplace for snapshot in snapshots})
         self._markets = [marketplace_named(name) for name in names]
         erp_layout = ERP_LINES.without_optional_fields()
-        layouts = (erp_layout, *[market.layout for market in self._markets])
+        self._layouts = (erp_layout, *[market.layout for market in self._markets])
         shelf = _shelf(*map(F.col, SNAPSHOT))
 
-        records = csv_files.read_records(archive.files(snapshots), layouts)
+        records = csv_files.read_records(archive.files(snapshots), self._layouts)
         records = records.withColumn("shelf", F.when(csv_files.is_accepted_line(), shelf))
         self._records = scratch.staged(records, "records", ["table", "shelf"])
 
@@ -41,7 +42,7 @@ class LoadedSnapshots:
             archive.spark,
             [
                 lambda: scratch.staged(invoices.withColumn("shelf", shelf), "invoices", ["shelf"]),
-                lambda: check_snapshots(self._records, layouts).collect(),
+                lambda: check_snapshots(self._records, self._layouts).collect(),
             ],
         )
         self.checks = {Snapshot(row.marketplace, row.report_date): row for row in checks}
@@ -74,6 +75,12 @@ class LoadedSnapshots:
                 .groupBy(*SNAPSHOT, "entry_type")
                 .agg(F.count("*").alias("row_count"))
             )
+        if spoilt := [snapshot for snapshot, check in self.checks.items() if check.unreadable]:
+            records = self._records.where(is_in(spoilt))
+            reports["unreadable_values"] = stack(
+                list_unreadable(csv_files.accepted_rows(records, layout), layout, SNAPSHOT)
+                for layout in self._layouts
+            )
         return reports
 
 

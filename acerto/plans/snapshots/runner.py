@@ -23,6 +23,17 @@ from acerto.workspace import scratch_space
 DONE = "done"
 FAILED = "failed"
 
+# What a run reports; `unreadable_values` and `entry_types` only if its input has any.
+REPORTS = (
+    "outcomes",
+    "faulty_files",
+    "long_lines",
+    "unreadable_values",
+    "channel_totals",
+    "repeated_erp_keys",
+    "entry_types",
+)
+
 _log = logging.getLogger(__name__)
 
 

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acerto.filesystem import as_folder_name
-from acerto.functions.labels import month_name, verdict
+from acerto.errors import NothingPublishedError
+from acerto.filesystem import as_folder_name, exists
+from acerto.functions.labels import month_folder, month_name, verdict
 from acerto.sinks.datasets import publish, publish_apart, read_dataset, read_published
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources.archive import RESULT_FOLDER, Snapshot
@@ -39,19 +40,16 @@ class ResultStore:
         They replace all earlier outputs of this snapshot, also for months that no longer occur,
         and only once they are complete. Other snapshots are not touched.
         """
-        labels = self._labels()
-        # Rebalancing gives small outputs one file each and still spreads large ones over tasks.
-        rows = reconciled.withColumns(labels).hint("rebalance", *labels)
-        return publish(rows, self.folder(snapshot), list(labels), self.file_format)
+        rows = self._labelled(reconciled)
+        return publish(rows, self.folder(snapshot), self._partitions(), self.file_format)
 
     def replace_together(
         self, marketplaces: Sequence[str], report_date: str, reconciled: DataFrame
     ) -> None:
         """Like `replace` for several snapshots of one date, going by the rows' `marketplace`."""
-        labels = self._labels()
-        rows = reconciled.withColumns(labels).hint("rebalance", "marketplace", *labels)
+        rows = self._labelled(reconciled, "marketplace")
         folders = {name: self.folder(Snapshot(name, report_date)) for name in marketplaces}
-        publish_apart(rows, "marketplace", folders, self.root, list(labels), self.file_format)
+        publish_apart(rows, "marketplace", folders, self.root, self._partitions(), self.file_format)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The snapshot's current results."""
@@ -71,10 +69,17 @@ class ResultStore:
 
     def report(self, name: str) -> DataFrame:
         """A report of the latest run, such as `outcomes` or `channel_totals`."""
-        return read_dataset(self.spark, f"{self.runs().current()}/{name}")
+        path = f"{self.runs().current()}/{name}"
+        if not exists(self.spark, path):
+            raise NothingPublishedError(f"the latest run has no report {name}")
+        return read_dataset(self.spark, path)
+
+    def _partitions(self) -> list[str]:
+        return ["month", "verdict"] if self.split_by_verdict else ["month"]
 
-    def _labels(self) -> dict[str, Column]:
-        labels = {"month_name": month_name("opened_date")}
+    def _labelled(self, reconciled: DataFrame, *apart: str) -> DataFrame:
+        labels = {"month": month_folder("opened_date"), "month_name": month_name("opened_date")}
         if self.split_by_verdict:
             labels["verdict"] = verdict(F.col("is_match"))
-        return labels
+        # Rebalancing gives small outputs one file each and still spreads large ones over tasks.
+        return reconciled.withColumns(labels).hint("rebalance", *apart, *self._partitions())

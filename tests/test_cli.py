@@ -8,8 +8,10 @@ import pytest
 from acerto.catalog import jobs, parse_options
 from acerto.cli import main
 from acerto.sinks.datasets import read_dataset
+from acerto.sources.layouts import ZOOM_LEDGER
+from acerto.streaming.intake import RawTables
 from tests.support import write_tree
-from tests.worked_example import snapshot_files
+from tests.worked_example import ERP, snapshot_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,7 +21,7 @@ def test_a_snapshot_is_reconciled_into_spreadsheet_files(tmp_path, capsys):
     assert main(["reconcile", root, "Zoom"]) == 1
     assert main(["backfill", root]) == 0
     assert main(["reconcile", root, "Zoom", "--lenient", "--combined", "--format", "csv"]) == 0
-    (may,) = tmp_path.glob("zoom/2020-06-30/resultado/*/month_name=MAIO/*.csv")
+    (may,) = tmp_path.glob("zoom/2020-06-30/resultado/*/month=05-MAIO/*.csv")
     assert len(may.read_text(encoding="utf-8").splitlines()) == 5
     capsys.readouterr()
     assert main(["superseded", root]) == 0
@@ -27,6 +29,21 @@ def test_a_snapshot_is_reconciled_into_spreadsheet_files(tmp_path, capsys):
     assert superseded.startswith(f"{root}/zoom/2020-06-30/resultado/0000000001-")
 
 
+def test_a_refused_run_shows_the_values_to_repair(tmp_path, capsys):
+    # The damage to this amount is made up for the test.
+    root = write_tree(tmp_path, snapshot_files("zoom", erp=ERP.replace(b"1.000,00", b"R$ 1000")))
+    assert main(["reconcile", root, "zoom", "--lenient"]) == 1
+    assert main(["report", root, "unreadable_values"]) == 0
+    assert "export.csv|goods|R$1000|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["report", root, "entry_types"]) == 1
+
+
+def test_new_files_are_taken_in(spark, tmp_path):
+    root, folder = write_tree(tmp_path / "in", snapshot_files("zoom")), str(tmp_path / "raw")
+    assert main(["intake", root, folder]) == 0
+    assert RawTables(spark, folder).rows(ZOOM_LEDGER).count() == 5
+
+
 def test_any_job_runs_on_an_unpacked_snapshot(spark, tmp_path):
     root, tables = write_tree(tmp_path / "in", snapshot_files("b2w")), str(tmp_path / "tables")
     assert main(["unpack", root, "b2w", tables]) == 0

@@ -132,9 +132,10 @@ def test_worked_example(spark, tmp_path, marketplace):
     rows = reconcile_snapshot(spark, root, marketplace.upper()).collect()
     found = [(row.erp_key, row.feed_key, row.month_name, row.verdict) for row in rows]
     assert bag(found) == bag(VERDICTS[marketplace])
-    outputs = Path(root, marketplace, "2020-06-30", "resultado").glob("*/month_name=*/verdict=*")
+    outputs = Path(root, marketplace, "2020-06-30", "resultado").glob("*/month=*/verdict=*")
+    folders = {"MARÇO": "03-MARCO", "MAIO": "05-MAIO", "JUNHO": "06-JUNHO", "ERRO": "ERRO"}
     assert {path.parts[-2:] for path in outputs} == {
-        (f"month_name={month}", f"verdict={verdict}") for *_, month, verdict in found
+        (f"month={folders[month]}", f"verdict={verdict}") for *_, month, verdict in found
     }
     first = min((row for row in rows if row.is_match), key=lambda row: row.feed_key).asDict()
     figures = {
