@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acerto.operators.frames import stack
-from acerto.operators.joins import salted_join
+from acerto.operators.joins import with_group_totals
 from acerto.workspace import checkpointed
 
 
@@ -23,9 +23,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         `node` and `root`, the least node of its group, for every node that is not its own root.
     """
     # Tying a token's nodes to the least of them connects them with one edge each, not all pairs.
-    tokens = links.groupBy("token").agg(F.min("node").alias("least"), F.count("*").alias("links"))
-    shared = tokens.where(F.col("links") > 1).drop("links")
-    edges = checkpointed(_edges(salted_join(links, shared, ["token"]), "node"))
+    edges = checkpointed(_edges(_with_least(links, "token", "node"), "node"))
     while not _is_star_forest(edges):
         for step in (_large_star, _small_star):
             edges = checkpointed(step(edges))
@@ -60,7 +58,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(rows: DataFrame, group: str, value: str) -> DataFrame:
-    return salted_join(rows, rows.groupBy(group).agg(F.min(value).alias("least")), [group])
+    return with_group_totals(rows, [group], {"least": F.min(value)})
 
 
 def _edges(rows: DataFrame, end: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Joins and group totals that stay balanced when one key holds a large share of the rows.
 
 Standing orders and placeholder numbers make such keys normal here. Adaptive execution does not
 help with them: it cannot split a full outer join, and it looks at input bytes, not at the pairs
@@ -6,9 +6,9 @@ that a repeated key produces.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key that gives more joined rows than this is split into cells of about this size.
@@ -49,6 +49,38 @@ def salted_join(
     )
 
 
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    rows_per_cell: int = ROWS_PER_CELL,
+) -> DataFrame:
+    """Add to each row the named `aggregates` of its group, whose keys must not be null.
+
+    A window does this for ordinary groups. The heaviest are summed up beforehand and broadcast, so
+    their rows can be scattered instead. The rows are read twice, and should be stored.
+    """
+    heavy = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *[each.alias(name) for name, each in aggregates.items()])
+        .where(F.col("_rows") > rows_per_cell)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_SPLIT_KEYS)
+    )
+    is_heavy = F.col("_rows").isNotNull()
+    own_group = Window.partitionBy(*keys, "_cell")
+    totals = {
+        name: F.when(is_heavy, F.col(name)).otherwise(aggregate.over(own_group))
+        for name, aggregate in aggregates.items()
+    }
+    return (
+        _with_salt(rows, "_row")
+        .join(F.broadcast(heavy), list(keys), "left")
+        .withColumn("_cell", F.when(is_heavy, F.col("_row_salt")))
+        .select(*rows.columns, *[total.alias(name) for name, total in totals.items()])
+    )
+
+
 def having_keys(
     rows: DataFrame, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.marketplaces import MARKETPLACE_NAMES
-from acerto.operators.joins import salted_join
+from acerto.operators.joins import with_group_totals
 from acerto.operators.validation import check_snapshots
 from acerto.sources import csv_files
 from acerto.sources.archive import SNAPSHOT, is_input_file, latest_of, open_archive
@@ -55,14 +55,10 @@ def resent_files(spark: SparkSession, root: str) -> DataFrame:
         files.select(*FILE_COLUMNS, "size_bytes", F.sha2("content", 256).alias("digest"))
     )
     same_bytes = [*SNAPSHOT, "folder", "size_bytes", "digest"]
-    originals = (
-        digests.groupBy(*same_bytes)
-        .agg(F.min(F.struct("modified_at", "file_id")).alias("first"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(*same_bytes, F.col("first.file_id").alias("original_id"))
-    )
+    first = F.min(F.struct("modified_at", "file_id"))
     return (
-        salted_join(digests, originals, same_bytes)
+        with_group_totals(digests, same_bytes, {"first": first})
+        .withColumn("original_id", F.col("first.file_id"))
         .where(F.col("file_id") != F.col("original_id"))
         .select("file_id", *SNAPSHOT, "folder", "file_name", "original_id", "size_bytes")
     )

@@ -18,7 +18,7 @@ from acerto.operators.joins import salted_join
 from acerto.operators.typos import one_edit_apart
 from acerto.plans.inputs import read_balances
 from acerto.sinks.datasets import publish
-from acerto.workspace import output_folder, staged
+from acerto.workspace import output_folder, scratch_space
 
 LEAST_PROBABILITY = 0.5
 
@@ -110,11 +110,13 @@ def choose_links(
 def learned_order_linkage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link leftover invoices and ledger orders, and publish the fitted model in `output_dir`."""
-    balances = staged(read_balances(spark, data_dir), "balances")
-    candidates = staged(find_candidates(balances), "link-candidates")
-    model = publish(fit_model(balances, candidates), output_folder(spark, output_dir, "link-model"))
-    return choose_links(candidates, model)
+    """Link leftover invoices and ledger orders; publish the `links` and the fitted `model`."""
+    folder = output_folder(spark, output_dir, "linkage")
+    with scratch_space(spark, "linkage") as scratch:
+        balances = scratch.staged(read_balances(spark, data_dir), "balances")
+        candidates = scratch.staged(find_candidates(balances), "candidates")
+        model = publish(fit_model(balances, candidates), f"{folder}/model")
+        return publish(choose_links(candidates, model), f"{folder}/links")
 
 
 def _weigh(patterns: DataFrame) -> DataFrame:

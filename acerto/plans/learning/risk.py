@@ -22,7 +22,7 @@ from acerto.sinks.datasets import read_dataset, write_dataset
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp
-from acerto.workspace import checkpointed, output_folder, staged
+from acerto.workspace import checkpointed, output_folder, scratch_space
 
 FIRST_SCORED_DAY = date(2020, 4, 1)
 
@@ -143,16 +143,18 @@ def mismatch_risk(
 ) -> DataFrame:
     """Learn from the orders opened before `first_scored_day`, and give each later one its risk.
 
-    The `model` and its `evaluation` on the later orders are published in `output_dir`.
+    The `model`, the later orders' `scores` and their `evaluation` are published in `output_dir`.
     """
     profiles = profile_orders(read_erp(spark, data_dir))
-    orders = staged(label_orders(profiles, read_entries(spark, data_dir)), "labelled-orders")
     is_history = F.col("opened_date") < F.lit(first_scored_day)
-    history = orders.where(is_history)
     models = VersionedFolder(spark, output_folder(spark, output_dir, "risk-model"))
-    with models.publishing() as path:
+    with scratch_space(spark, "risk") as scratch, models.publishing() as path:
+        orders = scratch.staged(label_orders(profiles, read_entries(spark, data_dir)), "orders")
+        history, later = orders.where(is_history), orders.where(~is_history)
         fit_model(history).save(f"{path}/model")
-        scored = score_orders(PipelineModel.load(f"{path}/model"), orders.where(~is_history))
-        write_dataset(evaluate(scored, history), f"{path}/evaluation")
+        scored = score_orders(PipelineModel.load(f"{path}/model"), later)
+        write_dataset(scored.select(*ORDER, "is_different", "risk"), f"{path}/scores")
+        scores = read_dataset(spark, f"{path}/scores")
+        write_dataset(evaluate(scores, history), f"{path}/evaluation")
     _log.info("mismatch risk: %s", read_dataset(spark, f"{path}/evaluation").first().asDict())
-    return scored.select(*ORDER, "is_different", "risk")
+    return scores

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acerto.functions.money import grand_total, money_sum
+from acerto.functions.money import GRAND_TOTAL, money_sum
 from acerto.functions.order_codes import names_an_order
 from acerto.marketplaces import B2W
 from acerto.operators.components import linked_groups
 from acerto.operators.conversion import row_amount
 from acerto.operators.erp import invoiced_lines
 from acerto.operators.frames import stack
-from acerto.operators.joins import salted_join
+from acerto.operators.joins import with_group_totals
 from acerto.operators.ledgers import counted_entries, entry_figures
 from acerto.operators.reconcile import is_candidate
 from acerto.sources.layouts import ERP_LINES
@@ -57,15 +57,13 @@ def group_orders(erp_lines: DataFrame, b2w_ledger: DataFrame) -> DataFrame:
         .join(linked_groups(links), "node", "left")
         .withColumn("group_key", F.coalesce("root", "node"))
     )
-    groups = orders.groupBy("group_key").agg(
-        F.count("*").alias("group_size"), grand_total("difference").alias("group_difference")
-    )
-    return salted_join(orders, groups, ["group_key"]).select(
+    totals = {"group_size": F.count("*"), "group_difference": F.sum("difference")}
+    return with_group_totals(orders, ["group_key"], totals).select(
         F.col("node").alias("order_key"),
         "group_key",
         "group_size",
         "difference",
-        "group_difference",
+        F.col("group_difference").cast(GRAND_TOTAL),
         ((F.col("difference") != 0) & (F.col("group_difference") == 0)).alias("explained"),
     )
 

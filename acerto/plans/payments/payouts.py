@@ -4,6 +4,9 @@ A payout row names no order. It sweeps the seller's account: it pays what was re
 previous payout, less refunds, up to some point of its own day. So each payout day closes a cycle,
 and within the cycle orders are paid oldest first. Starting every cycle from its own orders keeps
 one short payout from shifting the allocation of all later ones.
+
+Where a cycle closes depends on where the last one did. Only that is worked out in sequence, from
+one row of totals per calendar day; orders and payouts are lined up and matched on the cluster.
 """
 
 from collections.abc import Iterable

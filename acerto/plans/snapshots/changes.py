@@ -14,7 +14,7 @@ from acerto.operators.validation import check_snapshots
 from acerto.sources.archive import SNAPSHOT, Snapshot, is_in, is_input_file, open_archive
 from acerto.sources.csv_files import accepted_rows, read_records
 from acerto.sources.layouts import ERP_LINES
-from acerto.workspace import staged
+from acerto.workspace import scratch_space, staged
 
 _ERP_LAYOUT = ERP_LINES.without_optional_fields()
 _LEDGER_LAYOUTS = {market: market.layout.without_optional_fields() for market in MARKETPLACES}
@@ -29,16 +29,13 @@ def order_verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Orders that appeared, vanished, got resolved or broke since the previous usable snapshot."""
-    files = open_archive(spark, root).files().where(is_input_file())
-    layouts = (_ERP_LAYOUT, *_LEDGER_LAYOUTS.values())
-    records = staged(read_records(files, layouts), "records", ["table"])
+def compare_snapshots(records: DataFrame) -> DataFrame:
+    """The orders whose verdict differs between a usable snapshot and the usable one before it."""
     runnable = check_snapshots(records).where("runs_lenient").select(*SNAPSHOT)
     snapshots = sorted(Snapshot(*row) for row in runnable.collect())
     # A snapshot is the new side of one comparison and the old side of the next.
     roles = constant_table(
-        spark,
+        records.sparkSession,
         [
             (*member, old.report_date, new.report_date)
             for old, new in pairwise(snapshots)
@@ -59,3 +56,12 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
         .where(~F.col("old_verdict").eqNullSafe(F.col("new_verdict")))
         .withColumnRenamed("later_date", "report_date")
     )
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that appeared, vanished, got resolved or broke since the previous usable snapshot."""
+    files = open_archive(spark, root).files().where(is_input_file())
+    layouts = (_ERP_LAYOUT, *_LEDGER_LAYOUTS.values())
+    with scratch_space(spark, "changes") as scratch:
+        records = scratch.staged(read_records(files, layouts), "records", ["table"])
+        return staged(compare_snapshots(records), "changes")

@@ -1,6 +1,7 @@
 """Reconcile one snapshot, a queue of requested ones, or the whole archive."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from acerto.workspace import output_folder
 # What a user types to have faulty ERP lines and files skipped.
 LENIENT_WORD = "ignorar"
 
+# A backfill parses this many snapshots at a time, which bounds the work that a stop can lose.
+SNAPSHOTS_PER_RUN = 16
+
 _log = logging.getLogger(__name__)
 
 
@@ -140,18 +144,25 @@ def run_requested_snapshots(
     return answer_requests(read_run_requests(spark, root), open_archive(spark, root), store)
 
 
-def backfill(archive: Archive, store: ResultStore) -> DataFrame:
+def backfill(archive: Archive, store: ResultStore, per_run: int = SNAPSHOTS_PER_RUN) -> DataFrame:
     """Leniently run every snapshot that has no results yet, then sum up all that is stored.
 
     Each snapshot is marked finished as soon as its own results are complete, so a backfill that was
     stopped carries on where it was when it is started again with the same store.
     """
     snapshots = archive.known_snapshots()
-    pending = [snapshot for snapshot in snapshots if not store.is_finished(snapshot)]
-    outcomes = run_snapshots(archive, store, [Request(each, lenient=True) for each in pending])
+    pending = [Request(each, lenient=True) for each in snapshots if not store.is_finished(each)]
+    outcomes = {}
+    for start in range(0, len(pending), per_run):
+        outcomes |= run_snapshots(archive, store, pending[start : start + per_run])
     for outcome in outcomes.values():
         if outcome.error:
             raise outcome.error
+    return summarise_results(store, snapshots)
+
+
+def summarise_results(store: ResultStore, snapshots: Iterable[Snapshot]) -> DataFrame:
+    """Per finished snapshot, month and verdict, the stored rows and what they invoiced."""
     stored = [
         store.read(snapshot).select(
             *[F.lit(value).alias(name) for name, value in snapshot._asdict().items()],
@@ -164,7 +175,7 @@ def backfill(archive: Archive, store: ResultStore) -> DataFrame:
         if store.is_finished(snapshot)
     ]
     nothing_stored = empty_table(
-        archive.spark,
+        store.spark,
         "marketplace string, report_date string, month_name string, verdict string, "
         "is_paired boolean, erp_total decimal(18,2)",
     )

@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acerto.operators.frames import constant_table
-from acerto.operators.joins import having_keys, salted_join
+from acerto.operators.joins import having_keys, salted_join, with_group_totals
 from tests.support import bag
 
 
@@ -45,6 +46,25 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.parametrize("rows_per_cell", [0, 10, 1000])
+def test_group_totals_equal_a_window(spark, many_partitions, rows_per_cell):
+    rows = side(spark, "a", {"heavy": 200, "light": 10, "": 1})
+    aggregates = {"size": F.count("*"), "least": F.min("a"), "total": F.sum("a")}
+    group = Window.partitionBy("key")
+    expected = rows.withColumns({name: each.over(group) for name, each in aggregates.items()})
+    found = with_group_totals(rows, ["key"], aggregates, rows_per_cell)
+    assert found.dtypes == expected.dtypes
+    assert bag(found.collect()) == bag(expected.collect())
+
+
+def test_a_group_with_a_third_of_the_rows_is_totalled_on_many_tasks(spark, many_partitions):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
+    totalled = with_group_totals(rows, ["key"], {"size": F.count("*")}, rows_per_cell=500)
+    placed = totalled.select("size", F.spark_partition_id()).collect()
+    assert max(bag(row for row in placed if row.size == 3000).values()) < 500
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_having_keys_is_a_semi_join(spark, broadcast_bytes):
     rows = side(spark, "a", {"x": 20, "y": 3, "": 2, None: 2}).select("a", "key")

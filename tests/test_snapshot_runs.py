@@ -14,6 +14,7 @@ from acerto.functions.labels import MONTH_NAMES
 from acerto.marketplaces import MARKETPLACE_NAMES, marketplace_named
 from acerto.plans.snapshots.changes import snapshot_changes
 from acerto.plans.snapshots.jobs import (
+    backfill,
     backfill_snapshots,
     reconcile_snapshot,
     run_requested_snapshots,
@@ -21,7 +22,7 @@ from acerto.plans.snapshots.jobs import (
 )
 from acerto.sinks import datasets
 from acerto.sinks.results import ResultStore
-from acerto.sources.archive import Snapshot
+from acerto.sources.archive import Snapshot, open_archive
 from acerto.sources.layouts import ERP_LINES
 from acerto.sql_definitions import sql_definition
 from tests.support import bag, database, files_under, records_of, write_tree
@@ -216,3 +217,13 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_snapshot(spark, tmp_path,
     stored = backfill_snapshots(spark, root, str(results)).groupBy("marketplace").sum("row_count")
     assert dict(stored.collect()) == {"zoom": 5, "colombo": 2}
     assert files_under(results / "colombo") == finished
+
+
+def test_a_backfill_goes_on_run_by_run_and_keeps_no_parsed_copy(spark, tmp_path):
+    files = {"colombo/1/fup/a.csv": ERP} | snapshot_files("zoom", "1") | snapshot_files("zoom", "2")
+    archive = open_archive(spark, write_tree(tmp_path / "in", files))
+    store = ResultStore(spark, str(tmp_path / "out"))
+    stored = backfill(archive, store, per_run=2).groupBy("report_date").sum("row_count")
+    assert dict(stored.collect()) == {"1": 5, "2": 5}
+    assert len(store.runs().published()) == 2
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("acerto/run-*"))
