@@ -50,7 +50,7 @@ def test_one_long_file_is_spread_over_tasks_and_keeps_its_line_numbers(
     assert records.select(F.spark_partition_id()).distinct().count() > 3
 
 
-def test_a_large_file_is_numbered_across_its_splits_without_a_shuffle(spark, settings, tmp_path):
+def test_a_large_file_is_numbered_across_its_splits_and_stays_spread(spark, settings, tmp_path):
     settings(LARGE_FILE_SETTING, "100")
     settings("spark.sql.files.maxPartitionBytes", "500")
     too_long = {1202, 1777, 3000}
@@ -74,6 +74,12 @@ def test_a_missing_archive_is_named(spark, tmp_path):
         open_archive(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_tree_without_snapshots_has_no_records(spark, tmp_path):
+    archive = open_archive(spark, write_tree(tmp_path, {"zoom/notes.txt": b"x"}))
+    assert archive.snapshots() == []
+    assert read_records(archive.files()).collect() == []
+
+
 def test_strict_loading_reports_the_faults_and_fails(spark, messy_dir, tmp_path):
     with pytest.raises(FaultyInputError, match="15 files"):
         read_erp_files(spark, messy_dir, str(tmp_path), strict=True)
