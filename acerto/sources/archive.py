@@ -31,7 +31,7 @@ ERP_FOLDER = "fup"
 LEDGER_FOLDER = "marketplace"
 RESULT_FOLDER = "resultado"
 
-FILES_TABLE = "report_files"
+ARCHIVE_TABLE = "report_files"
 FILES_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),
@@ -171,7 +171,7 @@ class FolderArchive(Archive):
 
 def open_archive(spark: SparkSession, root: str) -> Archive:
     """The archive at `root`: its `report_files` table if it has one, or else its folders."""
-    table = table_path(root, FILES_TABLE)
+    table = table_path(root, ARCHIVE_TABLE)
     if filesystem.exists(spark, table):
         return TableArchive(spark.read.schema(FILES_SCHEMA).parquet(table))
     if not filesystem.exists(spark, root):

@@ -9,9 +9,9 @@ from acerto.operators.frames import empty_table, stack
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources import csv_files
 from acerto.sources.archive import (
+    ARCHIVE_TABLE,
     ERP_FOLDER,
     FILES_SCHEMA,
-    FILES_TABLE,
     SNAPSHOT,
     is_input_file,
     open_archive,
@@ -65,7 +65,7 @@ def stream_file_intake(spark: SparkSession, root: str, output_dir: str | None =
     """Replay the archive's files as a stream, and count what is stored per snapshot folder."""
     folder = output_folder(spark, output_dir, "intake-stream")
     files = open_archive(spark, root).files().select(*FILES_SCHEMA.names)
-    replay({FILES_TABLE: files}, folder, start_file_intake, arrival="modified_at")
+    replay({ARCHIVE_TABLE: files}, folder, start_file_intake, arrival="modified_at")
     is_file = csv_files.is_in_table(csv_files.FILES_TABLE)
     is_long_line = csv_files.is_in_table(csv_files.LONG_LINES_TABLE)
     return (
