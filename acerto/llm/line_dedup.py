@@ -3,11 +3,14 @@
 Each unit is normalised (lower case, white space collapsed) and hashed to 128 bits. Of all units
 with one digest the earliest stays, by the rank of its document and then by its place. Only digests
 and offsets are grouped, with partial aggregation, so a line on every page crowds no task.
+
+A passage that is pasted into the middle of a line would escape that, so the sentences within a
+line or paragraph are units too. Short ones go together with the long one that follows them.
 """
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +22,14 @@ from acerto.llm.spans import without_spans
 from acerto.workspace import scratch_space, staged
 
 MIN_WORDS = 3
+SENTENCE_WORDS = 8
 
 # A unit takes the line breaks after it along, so that removing it leaves no empty line.
 _UNITS = {
     "line": re.compile(r"[^\n]+\n?"),
     "paragraph": re.compile(r"(?s).+?(?:\n(?:[ \t\r]*\n)+|\Z)"),
 }
+_SENTENCE_END = re.compile(r"[.!?](?:[ \t]+|(?=[\r\n]))")
 _UNITS_TYPE = "array<struct<start: int, end: int, digest: binary>>"
 
 
@@ -32,6 +37,7 @@ def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
     min_words: int = MIN_WORDS,
+    sentence_words: int | None = SENTENCE_WORDS,
     rank_by: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit, within a document as well as across documents.
@@ -42,6 +48,7 @@ def remove_repeated_units(
         docs: The documents.
         unit: `line`, or `paragraph` for what blank lines set apart.
         min_words: Shorter units, such as "Yes." or a closing brace, recur by chance and all stay.
+        sentence_words: From how many words a sentence is long. With None, only whole units count.
         rank_by: What makes a document early. Nulls come last, and its hash breaks ties.
 
     Returns:
@@ -52,7 +59,7 @@ def remove_repeated_units(
     if unit not in _UNITS or min_words < 1:
         raise ValueError(f"a unit is one of {', '.join(_UNITS)}, and has at least one word")
     text, spark = F.make_valid_utf8(whole_text()), docs.sparkSession
-    split = batched(partial(_units, pattern=_UNITS[unit], min_words=min_words), _UNITS_TYPE)
+    split = batched(partial(_units, _UNITS[unit], min_words, sentence_words), _UNITS_TYPE)
     ranks = [F.col(each) if isinstance(each, str) else each for each in rank_by]
     rank = [part for each in ranks for part in (each.isNull(), each)]
     rank = F.struct(*[part.alias(f"by_{n}") for n, part in enumerate([F.lit(0), *rank])])
@@ -83,17 +90,47 @@ def _later_occurrences(units: DataFrame, firsts: DataFrame) -> DataFrame:
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
     )
-    return (
+    documents = (
         units.join(firsts, "digest")
         .where("doc_key <> first.doc_key OR start <> first.start")
         .groupBy("doc_key")
-        .agg(F.sort_array(F.collect_set(removed)).alias("removed"))
+        .agg(F.collect_set(removed).alias("removed"))
     )
+    outermost = batched(_outermost, documents.schema["removed"].dataType.simpleString())
+    return documents.withColumn("removed", outermost("removed"))
+
+
+def _outermost(removed: list[dict]) -> list[dict]:
+    """The removed units in order, without the sentences of those that go as a whole."""
+    outermost: list[dict] = []
+    for unit in sorted(removed, key=lambda unit: (unit["start"], -unit["end"])):
+        if not outermost or unit["start"] >= outermost[-1]["end"]:
+            outermost.append(unit)
+    return outermost
+
+
+def _units(
+    pattern: re.Pattern, min_words: int, sentence_words: int | None, text: str
+) -> list[tuple[int, int, bytes]]:
+    units = []
+    for unit in pattern.finditer(text):
+        if len(words := unit[0].lower().split()) >= min_words:
+            sentences = _sentences(unit, sentence_words) if sentence_words else []
+            units += [(*unit.span(), words), *(each for each in sentences if each[2] != words)]
+    return [(start, end, _digest(words)) for start, end, words in units]
+
+
+def _digest(words: list[str]) -> bytes:
+    return hashlib.sha256(" ".join(words).encode()).digest()[:16]
 
 
-def _units(text: str, pattern: re.Pattern, min_words: int) -> list[tuple[int, int, bytes]]:
-    return [
-        (*unit.span(), hashlib.sha256(" ".join(words).encode()).digest()[:16])
-        for unit in pattern.finditer(text)
-        if len(words := unit[0].lower().split()) >= min_words
-    ]
+def _sentences(unit: re.Match, sentence_words: int) -> Iterator[tuple[int, int, list[str]]]:
+    """Cut a unit after each long sentence, which gives the same cuts wherever a passage stands."""
+    text, last = unit.string, unit.start() + len(unit[0].rstrip("\r\n"))
+    ends = [end.end() for end in _SENTENCE_END.finditer(text, unit.start(), last)]
+    start, held = unit.start(), []
+    for begin, end in zip([start, *ends], [*ends, last]):
+        held += (words := text[begin:end].lower().split())
+        if len(words) >= sentence_words:
+            yield start, end, held
+            start, held = end, []

@@ -39,6 +39,18 @@ def test_the_result_equals_reading_the_corpus_in_order(spark, many_partitions):
     assert bag((*row[:3], tuple(map(tuple, row[3]))) for row in result) == bag(read_in_order(texts))
 
 
+def test_a_passage_inside_a_line_goes_from_its_first_whole_sentence_on(spark):
+    opening, rest = f"{prose(1, 9)}. ", f"Yes. {prose(2, 30)}! {prose(3, 25)}. "
+    first, second = (f"{prose(n, 5)} {opening}{rest}{prose(n + 1, 9)}. Yes.\n" for n in (4, 6))
+    docs = numbered_texts(spark, [first, second, second])
+    _, pasted, copied = remove_repeated_units(docs).sort("doc_id").collect()
+    assert pasted.kept_text == second.replace(rest, "")
+    assert pasted.removed_units[0][2:] == (0, first.index(rest))
+    assert copied.removed_units == [(0, len(second), 1, 0)]
+    whole_lines = remove_repeated_units(docs, sentence_words=None)
+    assert in_id_order(whole_lines, "kept_text") == [first, second, ""]
+
+
 def test_paragraphs_are_equal_however_they_are_wrapped(spark):
     texts = ["one two\nthree four\n\nand so on", "my own words\n \n\nOne two three\nfour\n\nend"]
     result = remove_repeated_units(numbered_texts(spark, texts), unit="paragraph")
