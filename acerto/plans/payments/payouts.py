@@ -14,11 +14,11 @@ from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
-from acerto.functions.money import MONEY, grand_total, money_sum
+from acerto.functions.money import MONEY, grand_total, money_sum, or_zero
 from acerto.marketplaces import CARREFOUR
 from acerto.operators.conversion import typed_rows
 from acerto.operators.frames import constant_table, stack
@@ -30,7 +30,7 @@ from acerto.workspace import checkpointed
 
 PAYOUT_TYPE = "pagamento"
 
-# Exports overlap, so a payout that recurs to the cent within this many days is the same payout.
+# Exports overlap, so a payout that recurs to the cent within this many days may be the same one.
 REPEAT_DAYS = 7
 
 PAID = "paid"
@@ -38,41 +38,62 @@ DEDUCTED = "deducted"
 NEVER_PAID = "never_paid"
 PENDING = "pending"
 UNEXPLAINED = "unexplained"
+SUSPECTED_REPEAT = "suspected_repeat"
+NO_AMOUNT = "no_amount"
+
+EXACT = "exact"
+ASSUMED = "assumed"
 
 _POSITION = "decimal(28,2)"
 
 
 class Cycle(NamedTuple):
-    """A payout day, the stretch of the running total of sales that it closes, and its refunds."""
+    """A payout day, the stretch of the running total of sales that it closes, and its refunds.
+
+    `takes_recurring` tells whether the day's payouts of a recent amount proved to be new ones.
+    """
 
     payout_date: date
     opening: Decimal
     closing: Decimal
     refunds: Decimal
+    takes_recurring: bool
 
 
-def allocate(carrefour_ledger: DataFrame) -> DataFrame:
+def allocate(carrefour_ledger: DataFrame, repeat_days: int = REPEAT_DAYS) -> DataFrame:
     """Split what orders earned, and what payouts paid, into rows that explain each other.
 
     The rows of an `order_key` add up to its net amount, and the rows of a payout, which
-    `payout_date` and `payout_amount` identify, add up to the payout. The `status` is one of:
+    `payout_date` and `payout_amount` identify, add up to its ledger rows. The `status` is one of:
 
     - `paid`: the payout paid this much of the order.
     - `deducted`: the order was refunded, and the payout is lower by this much.
     - `never_paid`: the order's cycle was closed with too little money to reach it.
     - `pending`: no payout has had the chance to settle it yet.
     - `unexplained`: this much of the payout belongs to no order.
+    - `suspected_repeat`: a payout row that is not allocated because it seems to have been sent
+      again. Either its day has it already, or its amount was paid in the last `repeat_days` and
+      paying it again would not settle the account to the cent.
+    - `no_amount`: a payout row whose amount is missing, unreadable or 0.
+
+    The `basis` is `exact` where a cycle's payouts equal whole orders to the cent. In any other
+    cycle it is `assumed`: there, which orders were paid only follows from paying the oldest first.
+    It is null for rows that belong to no cycle.
     """
     spark = carrefour_ledger.sparkSession
-    items, payouts = concurrently(
+    items, listed = concurrently(
         spark,
         [
             lambda: checkpointed(_order_items(carrefour_ledger)),
-            lambda: checkpointed(_distinct_payouts(carrefour_ledger)),
+            lambda: checkpointed(_listed_payouts(carrefour_ledger, repeat_days)),
         ],
     )
-    days = _daily_totals(items, payouts)
+    days = _daily_totals(items, listed.where(F.col("payout_amount") != 0))
     cycles = close_cycles(days)
+    proven = [cycle.payout_date for cycle in cycles if cycle.takes_recurring]
+    is_new = ~F.col("recurs") | F.col("payout_date").isin(proven)
+    is_counted = (or_zero("payout_amount") != 0) & is_new
+    payouts = listed.where(is_counted).select("payout_date", "payout_amount")
     sales, placed = concurrently(
         spark, [lambda: _line_up_sales(items), lambda: _line_up_payouts(payouts, cycles)]
     )
@@ -84,7 +105,7 @@ def allocate(carrefour_ledger: DataFrame) -> DataFrame:
         start,
         F.least(stop, closing).alias("stop"),
     )
-    passed_over = placed.groupBy("payout_date").agg(
+    passed_over = placed.groupBy(F.col("payout_date").alias("passed_over_on")).agg(
         F.lit(NEVER_PAID).alias("status"), F.max(stop).alias("start"), F.max(closing).alias("stop")
     )
     after_last_cycle = constant_table(
@@ -92,7 +113,7 @@ def allocate(carrefour_ledger: DataFrame) -> DataFrame:
         [(PENDING, cycles[-1].closing if cycles else 0, sum(day.sales for day in days))],
         f"status string, start {_POSITION}, stop {_POSITION}",
     )
-    settlements = stack([covered, passed_over.drop("payout_date"), after_last_cycle])
+    settlements = stack([covered, passed_over, after_last_cycle])
     spent = F.greatest(F.least(stop, closing) - start, F.lit(0))
     unexplained = placed.select(
         "payout_date",
@@ -102,40 +123,46 @@ def allocate(carrefour_ledger: DataFrame) -> DataFrame:
     )
     rows = [
         overlaps(sales, settlements).withColumnRenamed("overlap", "amount"),
-        _deduct_refunds(items, days),
+        _deduct_refunds(items, days, payouts),
         unexplained.where(F.col("amount") != 0),
     ]
-    return stack(rows).select(
+    return stack([_with_basis(stack(rows)), _set_aside(listed, is_counted)]).select(
         "order_key",
         "reported_date",
         "payout_date",
         "payout_amount",
         "status",
         F.col("amount").cast(MONEY),
+        "basis",
     )
 
 
 def close_cycles(days: Iterable[Row]) -> list[Cycle]:
-    """The cycles of a calendar of daily `sales`, `refunds` and `paid_out`.
+    """The cycles of a calendar of daily `sales`, `refunds`, `paid_out` and `recurring` payouts.
 
     A cycle takes in all earlier days' sales, and as much of its own day's as the money reaches.
+    Recurring payouts count only if they make it come out even, with or without its own day's.
     """
     cycles: list[Cycle] = []
     opening = sold_before = refunds = Decimal(0)
     for day in days:
         refunds += day.refunds
-        if day.paid_out is not None:
-            reach = opening + day.paid_out + refunds
-            closing = min(max(reach, sold_before), sold_before + day.sales)
-            cycles.append(Cycle(day.day, opening, closing, refunds))
+        reach, sold = opening + (day.paid_out or 0) + refunds, sold_before + day.sales
+        takes_recurring = day.recurring is not None and reach + day.recurring in (sold_before, sold)
+        if day.paid_out is not None or takes_recurring:
+            reach += day.recurring if takes_recurring else 0
+            closing = min(max(reach, sold_before), sold)
+            cycles.append(Cycle(day.day, opening, closing, refunds, takes_recurring))
             opening, refunds = closing, Decimal(0)
-        sold_before += day.sales
+        sold_before = sold
     return cycles
 
 
-def allocate_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_payouts(
+    spark: SparkSession, data_dir: str, repeat_days: int = REPEAT_DAYS
+) -> DataFrame:
     """Which orders each Carrefour payout paid, and which were never paid; see `allocate`."""
-    return allocate(read_rows(spark, data_dir, CARREFOUR.layout))
+    return allocate(read_rows(spark, data_dir, CARREFOUR.layout), repeat_days)
 
 
 def _order_items(ledger: DataFrame) -> DataFrame:
@@ -149,23 +176,53 @@ def _order_items(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_payouts(ledger: DataFrame) -> DataFrame:
+def _listed_payouts(ledger: DataFrame, repeat_days: int) -> DataFrame:
+    """Each day's payout amounts, with their number of ledger `rows` and whether each `recurs`.
+
+    An amount recurs within `repeat_days` of the last day on which it did not.
+    """
     is_payout = F.col("raw_key").isNull() & (F.lower(F.trim("entry_type")) == PAYOUT_TYPE)
-    paid_out = F.coalesce(-F.col("amount"), "debit", -F.col("credit"))
-    same_amount = Window.partitionBy("payout_amount").orderBy("payout_date")
+    paid_out = F.coalesce(-F.col("amount"), "debit", -F.col("credit")).alias("payout_amount")
+
+    def add_unless_recent(new_on: Column, day: Column) -> Column:
+        is_recent = F.datediff(day, F.try_element_at(new_on, F.lit(-1))) <= repeat_days
+        return F.when(is_recent, new_on).otherwise(F.array_append(new_on, day))
+
+    new_on = F.aggregate("days.payout_date", F.array().cast("array<date>"), add_unless_recent)
     return (
         typed_rows(ledger, CARREFOUR.layout)
-        .where(is_payout & (paid_out != 0))
-        .select(
-            F.col("received_at").cast("date").alias("payout_date"), paid_out.alias("payout_amount")
-        )
-        .distinct()
-        .withColumn("gap", F.datediff("payout_date", F.lag("payout_date").over(same_amount)))
-        .where(F.col("gap").isNull() | (F.col("gap") > REPEAT_DAYS))
-        .drop("gap")
+        .where(is_payout)
+        .groupBy(paid_out, F.col("received_at").cast("date").alias("payout_date"))
+        .agg(F.count("*").alias("rows"))
+        .groupBy("payout_amount")
+        .agg(F.sort_array(F.collect_list(F.struct("payout_date", "rows"))).alias("days"))
+        .withColumn("new_on", new_on)
+        .select("payout_amount", "new_on", F.inline("days"))
+        .withColumn("recurs", ~F.array_contains("new_on", F.col("payout_date")))
+        .drop("new_on")
     )
 
 
+def _set_aside(listed: DataFrame, is_counted: Column) -> DataFrame:
+    """One row for each payout row of the ledger that is not allocated."""
+    amount, extra_rows = or_zero("payout_amount"), F.col("rows") - is_counted.cast("int")
+    return listed.select(
+        "payout_date",
+        "payout_amount",
+        F.when(amount == 0, NO_AMOUNT).otherwise(SUSPECTED_REPEAT).alias("status"),
+        F.explode(F.array_repeat(amount, extra_rows.cast("int"))).alias("amount"),
+    )
+
+
+def _with_basis(rows: DataFrame) -> DataFrame:
+    """Tell of each row whether its cycle came out even, without splitting an order."""
+    rows = checkpointed(rows.withColumn("cycle", F.coalesce("payout_date", "passed_over_on")))
+    is_even = F.col("amount").eqNullSafe(F.col("earned")) & (F.col("status") == PAID)
+    basis = F.when(F.every(is_even | (F.col("status") == DEDUCTED)), EXACT).otherwise(ASSUMED)
+    # There is at most one cycle for each day of the calendar.
+    return rows.join(F.broadcast(rows.groupBy("cycle").agg(basis.alias("basis"))), "cycle", "left")
+
+
 def _daily_totals(items: DataFrame, payouts: DataFrame) -> list[Row]:
     """One row per calendar day on which anything happened, in order."""
     amount = F.col("amount")
@@ -175,8 +232,8 @@ def _daily_totals(items: DataFrame, payouts: DataFrame) -> list[Row]:
         .agg(
             grand_total(F.when(amount > 0, amount)).alias("sales"),
             grand_total(F.when(amount < 0, -amount)).alias("refunds"),
-            F.sum("payout_amount").alias("paid_out"),
-            F.max("payout_amount").alias("largest_payout"),
+            F.sum(F.when(~F.col("recurs"), F.col("payout_amount"))).alias("paid_out"),
+            F.sum(F.when(F.col("recurs"), F.col("payout_amount"))).alias("recurring"),
         )
     )
     return sorted(totals.collect())
@@ -188,6 +245,7 @@ def _line_up_sales(items: DataFrame) -> DataFrame:
     return running(sales, ["reported_date", "order_key"], sums={"sold": "amount"}).select(
         "order_key",
         "reported_date",
+        F.col("amount").alias("earned"),
         (F.col("sold") - F.col("amount")).cast(_POSITION).alias("start"),
         F.col("sold").cast(_POSITION).alias("stop"),
     )
@@ -198,7 +256,8 @@ def _line_up_payouts(payouts: DataFrame, cycles: list[Cycle]) -> DataFrame:
     calendar = constant_table(
         payouts.sparkSession,
         cycles,
-        f"payout_date date, opening {_POSITION}, closing {_POSITION}, refunds {_POSITION}",
+        f"payout_date date, opening {_POSITION}, closing {_POSITION}, refunds {_POSITION}, "
+        "takes_recurring boolean",
     )
     largest = payouts.groupBy("payout_date").agg(F.max("payout_amount").alias("largest"))
     borne = F.when(F.col("payout_amount") == F.col("largest"), F.col("refunds")).otherwise(0)
@@ -214,12 +273,13 @@ def _line_up_payouts(payouts: DataFrame, cycles: list[Cycle]) -> DataFrame:
     )
 
 
-def _deduct_refunds(items: DataFrame, days: list[Row]) -> DataFrame:
+def _deduct_refunds(items: DataFrame, days: list[Row], payouts: DataFrame) -> DataFrame:
     """Each refund with the payout that bears it, which is on the next payout day."""
+    largest = dict(payouts.groupBy("payout_date").agg(F.max("payout_amount")).collect())
     bearers, bearer = [], (None, None)
     for day in reversed(days):
-        if day.paid_out is not None:
-            bearer = (day.day, day.largest_payout)
+        if day.day in largest:
+            bearer = (day.day, largest[day.day])
         bearers.append((day.day, *bearer))
     calendar = constant_table(
         items.sparkSession, bearers, f"reported_date date, payout_date date, payout_amount {MONEY}"

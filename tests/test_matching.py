@@ -8,7 +8,7 @@ from decimal import Decimal
 from acerto.operators.frames import constant_table
 from acerto.plans.matching.leftovers import pair_by_amount, pair_leftovers_by_amount
 from acerto.plans.payments.payouts import allocate_payouts
-from tests.support import bag, defined, records_of, write_tables
+from tests.support import bag, database, defined, records_of, write_tables
 
 BALANCE_SCHEMA = (
     "marketplace string, order_key string, status string, opened_date date, "
@@ -52,6 +52,14 @@ def test_leftovers_that_crowd_on_few_amounts_and_days(spark, many_partitions):
     assert bag(pair_by_amount(balances).collect()) == bag(expected)
 
 
+def ledger_folder(folder, entries):
+    ledger = [
+        {"received_at": datetime(2020, 1, day), "raw_key": key, "entry_type": kind, "amount": text}
+        for day, key, kind, text in entries
+    ]
+    return write_tables(folder, carrefour_ledger=ledger)
+
+
 def test_payouts_in_a_worked_example(spark, many_partitions, tmp_path):
     entries = [
         (1, "1-A", "Valor do pedido", "110"),
@@ -71,29 +79,45 @@ def test_payouts_in_a_worked_example(spark, many_partitions, tmp_path):
         (9, "7", "Valor do pedido", "9"),
         (9, "6", "Reembolso do pedido", "-1"),
     ]
-    ledger = [
-        {"received_at": datetime(2020, 1, day), "raw_key": key, "entry_type": kind, "amount": text}
-        for day, key, kind, text in entries
-    ]
-    rows = allocate_payouts(spark, write_tables(tmp_path, carrefour_ledger=ledger))
-    assert bag(rows.select("order_key", "payout_amount", "status", "amount").collect()) == bag(
+    rows = allocate_payouts(spark, ledger_folder(tmp_path, entries))
+    assert bag(rows.drop("reported_date", "payout_date").collect()) == bag(
         [
-            ("1", 150, "paid", 100),
-            ("2", 150, "paid", 50),
-            ("3", 60, "paid", 30),
-            ("4", 60, "paid", 50),
-            ("1", 60, "deducted", -20),
-            ("4", 20, "paid", 20),
-            ("5", None, "never_paid", 40),
-            ("6", 35, "paid", 25),
-            (None, 35, "unexplained", 10),
-            (None, -5, "unexplained", -5),
-            ("7", None, "pending", 9),
-            ("6", None, "pending", -1),
+            ("1", 150, "paid", 100, "exact"),
+            ("2", 150, "paid", 50, "exact"),
+            (None, 150, "suspected_repeat", 150, None),
+            ("3", 60, "paid", 30, "assumed"),
+            ("4", 60, "paid", 50, "assumed"),
+            ("1", 60, "deducted", -20, "assumed"),
+            ("4", 20, "paid", 20, "assumed"),
+            ("5", None, "never_paid", 40, "assumed"),
+            ("6", 35, "paid", 25, "assumed"),
+            (None, 35, "unexplained", 10, "assumed"),
+            (None, -5, "unexplained", -5, "assumed"),
+            ("7", None, "pending", 9, None),
+            ("6", None, "pending", -1, None),
         ]
     )
 
 
+def test_equal_weekly_payouts_pay_equal_weekly_orders(spark, tmp_path):
+    weeks = (1, 8, 15, 22)
+    entries = [(day, str(day), "Valor do pedido", "100") for day in weeks]
+    entries += [(day + 1, None, "Pagamento", "-100") for day in weeks]
+    rows = allocate_payouts(spark, ledger_folder(tmp_path, entries)).collect()
+    found = [(row.order_key, row.payout_date.day, row.status, row.basis) for row in rows]
+    assert bag(found) == bag((str(day), day + 1, "paid", "exact") for day in weeks)
+
+
+def test_a_suspected_repeat_does_not_make_the_next_payout_suspect(spark, tmp_path):
+    entries = [(day, None, "Pagamento", "-100") for day in (2, 2, 5, 8)]
+    entries += [(day, str(day), "Valor do pedido", "999") for day in (1, 4)]
+    folder = ledger_folder(tmp_path, entries)
+    rows = allocate_payouts(spark, folder, repeat_days=3).dropna(subset="payout_date").collect()
+    assert bag((row.payout_date.day, row.status) for row in rows) == bag(
+        [(2, "paid"), (2, "suspected_repeat"), (5, "suspected_repeat"), (8, "paid")]
+    )
+
+
 def test_allocations_add_up_to_every_order_and_every_payout(spark, many_partitions, data_dir):
     by_order, by_payout, earned = Counter(), Counter(), Counter()
     for row in allocate_payouts(spark, data_dir).collect():
@@ -105,4 +129,11 @@ def test_allocations_add_up_to_every_order_and_every_payout(spark, many_partitio
     for entry in records_of(defined(data_dir, "carrefour_entries")):
         earned[entry["feed_key"]] += entry["amount"] or 0
     assert by_order == earned
-    assert all(total == amount for (_, amount), total in by_payout.items())
+    payouts = database(data_dir).sql(r"""
+        CREATE MACRO money(text) AS
+            TRY_CAST(regexp_extract(text, '^ *([+-]?\d{1,12}(\.\d+)?) *$', 1) AS DECIMAL(18, 2));
+        SELECT received_at::DATE, coalesce(-money(amount), money(debit), -money(credit)) AS paid
+        FROM carrefour_ledger WHERE raw_key IS NULL AND lower(trim(entry_type, ' ')) = 'pagamento'
+    """)
+    listed = Counter(payouts.fetchall())
+    assert dict(by_payout) == {payout: (payout[1] or 0) * rows for payout, rows in listed.items()}
