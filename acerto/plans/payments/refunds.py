@@ -7,42 +7,61 @@ still agrees with its invoice although the money went back, and its commission m
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acerto.functions.labels import first_that_applies
+from acerto.functions.labels import choose, first_that_applies
 from acerto.functions.money import MONEY, money_sum
 from acerto.marketplaces import ENTRY_MARKETPLACES
-from acerto.operators.balances import entries_by_order
+from acerto.operators.balances import EQUAL, entries_by_order, erp_by_order, order_status
+from acerto.operators.conversion import row_amount
+from acerto.operators.erp import invoiced_lines
+from acerto.operators.frames import stack
 from acerto.operators.ledgers import uniform_entries
 from acerto.operators.reconcile import ORDER
-from acerto.sources.tables import read_ledgers
+from acerto.sources.layouts import ERP_LINES
+from acerto.sources.tables import read_erp, read_ledgers
 
 # The entry types, in lower case, that give back a sale and those that give back its commission.
 SALE_REFUND_TYPES = ("estorno de venda", "reembolso do pedido")
 COMMISSION_REFUND_TYPES = ("estorno de comissão", "reembolso de comissão")
 
 
-def total_refunds(entries: DataFrame) -> DataFrame:
-    """Each order with a refund: its `extent`, and the `commission_kept` by the marketplace."""
+def total_refunds(erp_lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each order with a refund: its `extent`, and the `commission_kept` by the marketplace.
 
-    def if_of_type(types: tuple[str, ...], value: str) -> Column:
-        return F.when(F.lower(F.trim("entry_type")).isin(*types), F.col(value))
+    Those figures take sales, commissions and their refunds in any case and padding. The `status`
+    is that of the order's balance, and `still_matches` marks the orders that nobody would look at.
+    """
+    kind = F.lower(F.trim("entry_type"))
+    sales = {each.name: kind.isin(*map(str.lower, each.sale_types)) for each in ENTRY_MARKETPLACES}
+    commissions = {each.name: kind == each.commission_type.lower() for each in ENTRY_MARKETPLACES}
+    is_commission = choose("marketplace", commissions) | kind.isin(*COMMISSION_REFUND_TYPES)
+    is_refund = kind.isin(*SALE_REFUND_TYPES)
 
-    commission = money_sum("commission") + money_sum(if_of_type(COMMISSION_REFUND_TYPES, "amount"))
+    def total(is_counted: Column) -> Column:
+        return money_sum(F.when(is_counted, F.col("amount")))
+
+    lines = erp_by_order(invoiced_lines(erp_lines)).withColumn("invoiced", row_amount(ERP_LINES))
+    difference = money_sum("order_value") - money_sum("invoiced")
     sale, refunded = F.col("sale"), F.col("refunded")
     extents = {"no_sale": sale <= 0, "partial": refunded < sale, "full": refunded == sale}
     return (
-        entries_by_order(entries)
+        stack([lines.select(*ORDER, "invoiced"), entries_by_order(entries)])
+        .where(F.col("marketplace").isin(*sales))
         .groupBy(*ORDER)
         .agg(
-            F.min(if_of_type(SALE_REFUND_TYPES, "received_date")).alias("refund_date"),
-            money_sum("sale").alias("sale"),
-            (-money_sum(if_of_type(SALE_REFUND_TYPES, "amount"))).alias("refunded"),
-            (-commission).cast(MONEY).alias("commission_kept"),
+            F.min(F.when(is_refund, F.col("received_date"))).alias("refund_date"),
+            total(choose("marketplace", sales)).alias("sale"),
+            (-total(is_refund)).alias("refunded"),
+            (-total(is_commission)).cast(MONEY).alias("commission_kept"),
+            money_sum("invoiced").alias("erp_total"),
+            order_status(F.count("invoiced") > 0, F.lit(True), difference).alias("status"),
         )
         .where(F.col("refund_date").isNotNull())
         .withColumn("extent", first_that_applies(extents, "excess"))
+        .withColumn("still_matches", F.col("status") == EQUAL)
     )
 
 
 def refunded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunded B2W, Carrefour and Colombo orders, with the commission that was not given back."""
-    return total_refunds(uniform_entries(read_ledgers(spark, data_dir, ENTRY_MARKETPLACES)))
+    """Refunded B2W, Carrefour and Colombo orders, and whether each still matches its invoices."""
+    entries = uniform_entries(read_ledgers(spark, data_dir, ENTRY_MARKETPLACES))
+    return total_refunds(read_erp(spark, data_dir), entries)

@@ -3,7 +3,7 @@
 Only Carrefour's repeats are removed. All others count again, and are behind most doubled amounts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acerto.functions.money import grand_total
@@ -16,21 +16,22 @@ from acerto.sources.tables import read_rows
 def repeats_per_file(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per file, the rows that equal an earlier row in every exported field, and their money.
 
-    A file's repeats are all its rows less those that it was the first to bring. Counting them that
-    way takes no join or window, in which the copies of one row would meet in one task.
+    Rows travel as digests, so remarks are not shuffled. They are counted per file first, which
+    leaves even the most repeated one a single row for each file that brought it.
     """
-    originals = raw.groupBy(*layout.columns).agg(
-        F.min(F.struct("received_at", "source_file")).source_file.alias("source_file")
-    )
-    rows = stack([raw.withColumn("weight", F.lit(1)), originals.withColumn("weight", F.lit(-1))])
-    weight = F.col("weight")
+    digest = F.unhex(F.sha2(F.to_json(F.array(*layout.columns)), 256))
+    earliest_first = Window.partitionBy("digest").orderBy("received_at", "source_file")
+    repeats = F.col("copies") - (F.row_number().over(earliest_first) == 1).cast("int")
     return (
-        typed_rows(rows, layout)
+        typed_rows(raw.withColumn("digest", digest), layout)
+        .groupBy("digest", "source_file", row_amount(layout).alias("amount"))
+        .agg(F.count("*").alias("copies"), F.min("received_at").alias("received_at"))
+        .withColumn("repeats", repeats)
         .groupBy(F.lit(layout.table).alias("table_name"), "source_file")
         .agg(
-            F.count_if(weight > 0).alias("row_count"),
-            F.sum(weight).alias("repeated_rows"),
-            grand_total(row_amount(layout) * weight).alias("repeated_amount"),
+            F.sum("copies").alias("row_count"),
+            F.sum("repeats").alias("repeated_rows"),
+            grand_total(F.col("amount") * F.col("repeats")).alias("repeated_amount"),
         )
         .where(F.col("repeated_rows") > 0)
     )

@@ -44,11 +44,11 @@ def test_invoices_under_a_misspelt_channel_are_traced_to_their_orders(spark, tmp
 def test_refunds_show_the_commission_that_was_kept(spark, tmp_path):
     entries = [
         (1, "1-A", "Valor do pedido", "100"),
-        (1, "1-A", "Taxas de comissão", "-16"),
+        (1, "1-A", "TAXAS DE COMISSÃO", "-16"),
         (5, "1-A", "Reembolso do pedido", "-100"),
         (6, "1-A", "Reembolso do pedido", "-100.00"),
         (6, "1-A", "REEMBOLSO DE COMISSÃO", "16"),
-        (1, "2-A", "Valor do pedido", "50"),
+        (1, "2-A", "Valor do Pedido ", "50"),
         (1, "2-A", "Taxas de comissão", "-8"),
         (7, "2-B", "Reembolso do pedido ", "-20"),
         (8, "3", "Reembolso do pedido", None),
@@ -59,12 +59,13 @@ def test_refunds_show_the_commission_that_was_kept(spark, tmp_path):
         {"raw_key": key, "entry_type": kind, "amount": text, **arrival(day)}
         for day, key, kind, text in entries
     ]
-    rows = refunded_orders(spark, write_tables(tmp_path, carrefour_ledger=ledger))
+    lines = [line("CARREFOUR-1-A", "100"), line("CARREFOUR-2", "50"), line("CARREFOUR-4", "9")]
+    rows = refunded_orders(spark, write_tables(tmp_path, erp_lines=lines, carrefour_ledger=ledger))
     assert bag(rows.drop("marketplace").collect()) == bag(
         [
-            ("1", date(2020, 1, 5), 100, 100, 0, "full"),
-            ("2", date(2020, 1, 7), 50, 20, 8, "partial"),
-            ("3", date(2020, 1, 8), 0, 0, 0, "no_sale"),
+            ("1", date(2020, 1, 5), 100, 100, 0, 100, "equal", "full", True),
+            ("2", date(2020, 1, 7), 50, 20, 8, 50, "different", "partial", False),
+            ("3", date(2020, 1, 8), 0, 0, 0, 0, "feed_only", "no_sale", False),
         ]
     )
 
