@@ -4,14 +4,19 @@ A text's *remnants* are what is left of it when the character at one place is cu
 text. One side lists its remnants, the other the remnants that any text one edit away would have,
 and an equi-join meets just those pairs. Different texts share a remnant only if they differ in that
 one character, so no join key is heavy, however many rows there are.
+
+Remnants are never built for that. A digest is the exclusive-or of a hash of each character with its
+place, so running totals give all of a text's digests in time linear in its length. Only the pairs
+that meet on a digest are compared as text.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acerto.operators.frames import stack
+from acerto.operators.joins import having_keys
 
 REPLACE = "replace"
 LENGTH = "length"
@@ -19,6 +24,9 @@ SWAP = "swap"
 
 _NO_CUT = 0
 
+# A text that is longer than this is named by its SHA-256, which is longer still.
+_LONGEST_NAME = 32
+
 
 def one_edit_apart(
     left: DataFrame, right: DataFrame, left_text: str, right_text: str, within: Sequence[str]
@@ -29,61 +37,104 @@ def one_edit_apart(
     neighbours), and its `place` is where the texts first differ, from 1. Each pair appears once.
 
     The sides must share no column but `within`, and should be stored or checkpointed, as they are
-    read twice. Let the larger one be `left`: it gets one row per character, and `right` four.
+    read several times. Let the larger be `left`: it gets one row per character, and `right` four.
     """
-    ours, theirs, cut, edit = F.col(left_text), F.col(right_text), F.col("_cut"), F.col("edit")
-    longest = _longest_with_partner(left.select(ours), right.select(theirs))
-    remnants = (
-        left.where(F.length(ours) <= longest)
-        .withColumn("_cut", F.explode(F.sequence(F.lit(_NO_CUT), F.length(ours))))
-        .withColumn("_remnant", F.when(cut == _NO_CUT, ours).otherwise(_without(ours, cut)))
-    )
-    expected = _remnants_of_neighbours(right.where(F.length(theirs) <= longest), theirs)
-    # Cutting any character of a run of equal ones leaves the same text; only the last one counts.
-    is_repeat = (edit == LENGTH) & (cut != _NO_CUT) & ~_differs_from_next(ours, cut)
-    # Order numbers begin alike, so the join sorts much faster with a digest as its first key.
-    remnants, expected = (
-        side.withColumn("_digest", F.xxhash64("_cut", "_remnant")) for side in (remnants, expected)
+    ours, theirs = F.col(left_text), F.col(right_text)
+    remnants = _remnants(_characters(_with_partner(left, ours, right, theirs, within), within))
+    expected = _remnants_of_neighbours(
+        _characters(_with_partner(right, theirs, left, ours, within), within)
     )
+    on = ["_digest", *within, "_cut"]
     # Unhinted, Spark would size up a side as it was before its expansion, and might broadcast it.
+    met = remnants.select(*on, F.col("_name").alias("_ours"), "_ends_run").join(
+        expected.select(*on, F.col("_name").alias("_theirs"), "edit", "place").hint("merge"), on
+    )
+    # Cutting any character of a run of equal ones leaves the same text; only the last one counts.
+    is_repeat = (F.col("edit") == LENGTH) & (F.col("_cut") != _NO_CUT) & ~F.col("_ends_run")
     return (
-        remnants.join(expected.hint("merge"), ["_digest", *within, "_cut", "_remnant"])
-        .where((ours != theirs) & ~is_repeat)
-        .drop("_digest", "_cut", "_remnant")
+        met.where((F.col("_ours") != F.col("_theirs")) & ~is_repeat)
+        .join(left.withColumn("_ours", _name(ours)), [*within, "_ours"])
+        .join(right.withColumn("_theirs", _name(theirs)), [*within, "_theirs"])
+        .where(_is_edit(ours, theirs))
+        .drop("_digest", "_cut", "_ours", "_theirs")
     )
 
 
-def _longest_with_partner(ours: DataFrame, theirs: DataFrame) -> int:
-    """No longer text can have a partner. Pasted text is long, and costs its length squared."""
-    texts = stack([ours.toDF("ours"), theirs.toDF("theirs")])
-    longest = texts.agg(F.max(F.length("ours")), F.max(F.length("theirs"))).first()
-    return min(length or 0 for length in longest) + 1
-
-
-def _remnants_of_neighbours(rows: DataFrame, text: Column) -> DataFrame:
-    place, no_cut = F.col("place"), F.lit(_NO_CUT)
-    is_inside, ends_run = place <= F.length(text), _differs_from_next(text, place)
-    swapped = F.overlay(text, F.reverse(F.substring(text, place, 2)), place)
+def _with_partner(
+    rows: DataFrame, text: Column, others: DataFrame, other_text: Column, within: Sequence[str]
+) -> DataFrame:
+    """Each `_text` whose group has one on the other side that is at most one longer or shorter."""
+    near = F.explode(F.sequence(F.length(other_text) - 1, F.length(other_text) + 1))
+    texts = rows.select(*within, text.alias("_text"), F.length(text).alias("_length"))
+    return having_keys(texts, others.select(*within, near.alias("_length")).distinct())
+
+
+def _characters(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A row for each `place` in each distinct text and for its end, with the digests there."""
+    place, character, following = F.col("place"), F.col("_character"), F.col("_next")
+    in_order = Window.partitionBy(*within, "_name").orderBy(place)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here, moved_up = _hash(character, place), _hash(character, place - 1)
+    listed = F.regexp_extract_all("_text", F.lit("(?s).|$"), 0)
+    rows = (
+        texts.withColumn("_name", _name(F.col("_text")))
+        .dropDuplicates([*within, "_name"])
+        .select(*within, "_name", F.posexplode(listed).alias("_before", "_character"))
+        .withColumn("place", F.col("_before") + 1)
+        .withColumns({"_here": here, "_moved_up": moved_up})
+    )
+    head = _xor(F.bit_xor("_here").over(so_far), F.col("_here"))
+    tail = _xor(F.bit_xor("_moved_up").over(whole), F.bit_xor("_moved_up").over(so_far))
+    pairs = [_hash(each, at) for each in (character, following) for at in (place, place + 1)]
+    return rows.withColumns(
+        {
+            "_next": F.lead(character, default="").over(in_order),
+            "_whole": F.bit_xor("_here").over(whole),
+            "_without": _xor(head, tail),
+        }
+    ).withColumns({"_swapped": _xor(F.col("_whole"), *pairs), "_ends_run": character != following})
+
+
+def _remnants(characters: DataFrame) -> DataFrame:
+    """The row at a text's end stands for the whole text, from which nothing is cut."""
+    cut = F.when(F.col("_character") == "", _NO_CUT).otherwise(F.col("place"))
+    return characters.withColumns({"_cut": cut, "_digest": F.col("_without")})
+
+
+def _remnants_of_neighbours(characters: DataFrame) -> DataFrame:
+    place, no_cut, ends_run = F.col("place"), F.lit(_NO_CUT), F.col("_ends_run")
     neighbours = [
-        (REPLACE, place, F.when(is_inside, _without(text, place))),
-        (LENGTH, place, text),
-        (LENGTH, no_cut, F.when(is_inside & ends_run, _without(text, place))),
-        (SWAP, no_cut, F.when((place < F.length(text)) & ends_run, swapped)),
+        (REPLACE, place, F.when(F.col("_character") != "", F.col("_without"))),
+        (LENGTH, place, F.col("_whole")),
+        (LENGTH, no_cut, F.when(ends_run, F.col("_without"))),
+        (SWAP, no_cut, F.when(ends_run & (F.col("_next") != ""), F.col("_swapped"))),
     ]
     options = [
-        F.struct(F.lit(edit).alias("edit"), cut.alias("_cut"), remnant.alias("_remnant"))
-        for edit, cut, remnant in neighbours
+        F.struct(F.lit(edit).alias("edit"), cut.alias("_cut"), digest.alias("_digest"))
+        for edit, cut, digest in neighbours
     ]
-    return (
-        rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .select("*", F.inline(F.array(*options)))
-        .where(F.col("_remnant").isNotNull())
-    )
+    return characters.select("*", F.inline(F.array(*options))).dropna(subset="_digest")
+
+
+def _is_edit(ours: Column, theirs: Column) -> Column:
+    place, edit, is_cut = F.col("place"), F.col("edit"), F.col("_cut") != _NO_CUT
+    swapped = F.overlay(theirs, F.reverse(F.substring(theirs, place, 2)), place)
+    remnant = F.when(edit == SWAP, swapped).when((edit == LENGTH) & is_cut, theirs)
+    return F.when(is_cut, _without(ours)).otherwise(ours) == remnant.otherwise(_without(theirs))
+
+
+def _without(text: Column) -> Column:
+    return F.overlay(text, F.lit(""), F.col("place"), 1)
+
+
+def _name(text: Column) -> Column:
+    return F.when(F.length(text) > _LONGEST_NAME, F.sha2(text, 256)).otherwise(text)
 
 
-def _without(text: Column, place: Column) -> Column:
-    return F.overlay(text, F.lit(""), place, 1)
+def _hash(character: Column, place: Column) -> Column:
+    return F.when(character != "", F.xxhash64(character, place)).otherwise(0)
 
 
-def _differs_from_next(text: Column, place: Column) -> Column:
-    return F.substring(text, place, 1) != F.substring(text, place + 1, 1)
+def _xor(*values: Column) -> Column:
+    return reduce(lambda one, other: one.bitwiseXOR(other), values)

@@ -28,9 +28,6 @@ DECORATED = "decorated"
 _SLIP = ("edit", "place")
 _PATTERN = ("marketplace", *_SLIP, "amount_band", "lag_band")
 
-# Later places count as this one, so that there is a fixed number of patterns.
-_LAST_PLACE = 24
-
 # Counts are smoothed as if each of this many bands had been seen this many more times.
 _BANDS = 12
 _SMOOTHING = 0.5
@@ -39,18 +36,20 @@ _SMOOTHING = 0.5
 def find_candidates(balances: DataFrame) -> DataFrame:
     """Each invoiced order beside each ledger-only order with a like number.
 
-    The ERP's number is the typed one, so it is reduced to its first run of digits and allowed one
-    more edit. That leaves it a bounded number of candidates. `is_decoy` marks paired orders.
+    The ERP's key is the typed one, and may have anything pasted around the number. So the whole
+    key, each run of digits in it and all its digits together are tried, and each is allowed one
+    more edit. `is_decoy` marks paired orders.
     """
+    digits = F.regexp_replace("order_key", "[^0-9]+", "")
+    runs = F.regexp_extract_all(F.concat_ws(" ", "order_key", digits), F.lit("[1-9][0-9]*"), 0)
     invoiced = balances.where(F.col("status") != FEED_ONLY).select(
         "marketplace",
         F.col("order_key").alias("erp_key"),
-        F.regexp_extract("order_key", "[1-9][0-9]*", 0).alias("number"),
+        F.explode(F.array_union(F.array("order_key"), runs)).alias("number"),
         "erp_total",
         "opened_date",
         is_on_both_sides().alias("is_decoy"),
     )
-    invoiced = invoiced.where(F.col("number") != "")
     reported = balances.where(F.col("status") == FEED_ONLY).select(
         "marketplace", F.col("order_key").alias("feed_key"), "feed_total", "first_entry_date"
     )
@@ -58,11 +57,11 @@ def find_candidates(balances: DataFrame) -> DataFrame:
         invoiced, reported.withColumn("number", F.col("feed_key")), ["marketplace", "number"]
     )
     mistyped = one_edit_apart(invoiced, reported, "number", "feed_key", ["marketplace"])
-    candidates = [
-        same_number.withColumns({"edit": F.lit(DECORATED), "place": F.lit(0)}),
-        mistyped.withColumn("place", F.least("place", F.lit(_LAST_PLACE))),
-    ]
-    return _compared(stack(candidates))
+    decorated = same_number.withColumns({"edit": F.lit(DECORATED), "place": F.lit(0)})
+    # A pair that several of a key's numbers lead to is one candidate, with the lightest slip.
+    pairs = stack([decorated, mistyped]).drop("number")
+    slips = pairs.groupBy(*pairs.drop(*_SLIP).columns).agg(F.min(F.struct(*_SLIP)).alias("slip"))
+    return _compared(slips.select("*", "slip.*").drop("slip"))
 
 
 def fit_model(balances: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def choose_links(
     """One-to-one links: each ERP order bids for its likeliest partner, and the best bid wins."""
     scored = (
         candidates.where(~F.col("is_decoy"))
-        .join(F.broadcast(model), list(_PATTERN))
+        .join(model, list(_PATTERN))
         .where(F.col("probability") >= least_probability)
         .select(
             "marketplace",

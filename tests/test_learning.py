@@ -71,6 +71,8 @@ def mistyped(chance, key):
             before + chance.choice("0123456789") + after,
             before + after[0] + key[place] + after[1:],
             f"PED 0{key} urgente",
+            f"2a via {key}",
+            f"{before}.{key[place:]}",
         )
     )
 
@@ -102,6 +104,18 @@ def test_pairs_that_were_torn_apart_are_linked_again(spark, larger_sample_dir):
     assert len(found & truth) >= 0.85 * len(truth)
 
 
+def test_candidates_use_the_whole_key_and_stop_at_one_edit(spark):
+    day, long_key = date(2020, 1, 1), "9" * 30 + "12"
+    # Keys with damage that is made up for the test; the last has two errors.
+    typed = ["2a via 500012345601", "pedido-avulsa", "9" * 30 + "13", "500012340000"]
+    rows = [("b2w", key, "erp_only", day, None, Decimal(1), Decimal(0)) for key in typed]
+    reported = ["500012345601", "pedido-avulso", long_key, "500012340099"]
+    rows += [("b2w", key, "feed_only", None, day, Decimal(0), Decimal(1)) for key in reported]
+    found = linkage.find_candidates(constant_table(spark, rows, BALANCE_SCHEMA))
+    pairs = found.select("erp_key", "feed_key", "place").collect()
+    assert bag(pairs) == bag(zip(typed, reported, [0, 13, 32]))
+
+
 def test_links_join_leftovers_one_to_one(spark, data_dir):
     links = linkage.learned_order_linkage(spark, data_dir).collect()
     balances = records_of(defined(data_dir, "order_balances"))
