@@ -56,7 +56,7 @@ def one_edit_apart(
         .join(left.withColumn("_ours", _name(ours)), [*within, "_ours"])
         .join(right.withColumn("_theirs", _name(theirs)), [*within, "_theirs"])
         .where(_is_edit(ours, theirs))
-        .drop("_digest", "_cut", "_ours", "_theirs")
+        .drop("_digest", "_cut", "_ends_run", "_ours", "_theirs")
     )
 
 
