@@ -4,11 +4,21 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A listed file: its path, the same as a URI, and when it was modified, in milliseconds."""
+
+    path: str
+    uri: str
+    modified: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)
@@ -32,6 +42,16 @@ def folder_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files that a pattern with wildcards matches, also those that Spark's readers hide."""
+    system, location = _resolve(spark, pattern)
+    return [
+        Entry(path.toString(), path.toUri().toString(), entry.getModificationTime())
+        for entry in system.globStatus(location) or []
+        if entry.isFile() and (path := entry.getPath())
+    ]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents."""
     system, location = _resolve(spark, folder)
@@ -58,6 +78,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: Entry, target: str) -> None:
+    """Copy a file, with its time, to a path that is still free.
+
+    Raises:
+        OSError: If the file cannot be read or the copy written.
+    """
+    system, location = _resolve(spark, target)
+    hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    try:
+        hadoop.copy(*_resolve(spark, source.path), system, location, False, False, system.getConf())
+    except Py4JJavaError as error:
+        raise OSError(f"could not copy {source.path}: {error.java_exception}") from error
+    system.setTimes(location, source.modified, -1)
+
+
+def read_error(spark: SparkSession, path: str) -> str | None:
+    """What goes wrong when the file is read to its end, if anything."""
+    system, location = _resolve(spark, path)
+    nowhere = getattr(spark._jvm, "java.io.OutputStream").nullOutputStream()
+    streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+    try:
+        streams.copyBytes(system.open(location), nowhere, system.getConf())
+    except Py4JJavaError as error:
+        return error.java_exception.toString()
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; it is an error if one is already there."""
     system, location = _resolve(spark, path)
@@ -85,6 +132,11 @@ def as_folder_name(name: str) -> str:
     return re.sub(r"[%/:\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name)
 
 
+def from_folder_name(folder: str) -> str:
+    """The name that `as_folder_name` escaped."""
+    return "" if folder == "%" else unquote(folder)
+
+
 def without_wildcards(path: str) -> str:
     """Escape a path so that Spark's readers take it literally."""
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

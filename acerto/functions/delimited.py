@@ -49,6 +49,17 @@ def count_fields(line: Column, separator: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(separators + 1)
 
 
+def has_quoted_field(line: Column, separator: Column) -> Column:
+    """Whether a field of the line starts with a quote."""
+    return line.startswith('"') | line.contains(F.concat(separator, F.lit('"')))
+
+
+def ends_inside_quotes(line: Column, separator: Column) -> Column:
+    """Whether the line's last field opens a quote and never closes it."""
+    last_field = F.element_at(_fields_as_written(line, separator), -1)
+    return line.contains('"') & last_field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
+
+
 def without_null_word(field: Column) -> Column:
     """The field, or null if it is one of the words for "no value"."""
     return F.when(~field.isin(*NULL_WORDS), field)

@@ -23,10 +23,12 @@ def check_snapshots(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """
     is_faulty = csv_files.is_in_table(csv_files.FILES_TABLE) & csv_files.is_faulty_file()
     unreadable = choose("table", {layout.table: unreadable_count(layout) for layout in layouts})
+    place = F.concat_ws("/", "folder", "file_name")
     counts = records.groupBy(*SNAPSHOT).agg(
         F.count_if(is_faulty & (F.col("folder") == ERP_FOLDER)).alias("erp_bad_files"),
         F.count_if(is_faulty & (F.col("folder") == LEDGER_FOLDER)).alias("feed_bad_files"),
         or_zero(F.sum(unreadable)).alias("unreadable"),
+        F.min(F.when(F.col("error").isNotNull(), place)).alias("first_unopenable"),
         _header_gaps(ERP_FOLDER).alias("erp_gaps"),
         _header_gaps(LEDGER_FOLDER).alias("feed_gaps"),
     )
@@ -45,6 +47,7 @@ def check_snapshots(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         runs_lenient.alias("runs_lenient"),
         (runs_lenient & (F.col("erp_bad_files") == 0)).alias("runs_strict"),
         "missing_headers",
+        "first_unopenable",
     )
 
 
@@ -58,6 +61,8 @@ def obstacles(check: Row | None, lenient: bool) -> str:
         "missing columns": ", ".join(check.missing_headers),
         "unreadable values": check.unreadable,
     }
+    if any(found.values()):
+        found["cannot open"] = check.first_unopenable
     return "; ".join(f"{fault}: {detail}" for fault, detail in found.items() if detail)
 
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acerto.functions.delimited import ends_inside_quotes, has_quoted_field
 from acerto.marketplaces import MARKETPLACE_NAMES
 from acerto.operators.joins import with_group_totals
 from acerto.operators.validation import check_snapshots
+from acerto.sinks.datasets import publish
 from acerto.sources import csv_files
 from acerto.sources.archive import SNAPSHOT, is_input_file, latest_of, open_archive
 from acerto.sources.headers import missing_headers, unknown_headers
-from acerto.sources.lines import FILE_COLUMNS, LINE_COUNTS
-from acerto.workspace import checkpointed
+from acerto.sources.lines import FILE_COLUMNS, LINE_COUNTS, LONG_LINES, OK
+from acerto.workspace import checkpointed, output_folder
 
 
 def file_intake_report(spark: SparkSession, root: str) -> DataFrame:
@@ -20,6 +22,34 @@ def file_intake_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def open_quote_report(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """For every readable file, how many lines end inside a quote, as if a field ran over two.
+
+    Each line is a record of its own, so such a field is cut in two. The lines themselves are
+    published as a table of warnings.
+    """
+    files = open_archive(spark, root).files().where(is_input_file())
+    line, separator, is_open = F.col("line"), F.col("separator"), F.col("line_text").isNotNull()
+    # Each file's first line stays, so that files without any quote are reported too.
+    lines = checkpointed(
+        csv_files.read_lines(files)
+        .where(F.col("status").isin(OK, LONG_LINES))
+        .select(
+            *FILE_COLUMNS,
+            "line_no",
+            has_quoted_field(line, separator).alias("is_quoted"),
+            F.when(ends_inside_quotes(line, separator), line).alias("line_text"),
+        )
+        .where("is_quoted OR line_no = 1")
+    )
+    publish(lines.where(is_open).drop("is_quoted"), output_folder(spark, output_dir, "open-quotes"))
+    return lines.groupBy("file_id", *SNAPSHOT, "folder").agg(
+        F.count_if("is_quoted").alias("quoted_lines"),
+        F.count_if(is_open).alias("open_lines"),
+        F.min(F.when(is_open, F.col("line_no"))).alias("first_open_line"),
+    )
+
+
 def header_drift(spark: SparkSession, root: str) -> DataFrame:
     """Where export layouts have changed: required headers that are missing, and unknown ones."""
     files = csv_files.describe_files(open_archive(spark, root).files().where(is_input_file()))
@@ -37,7 +67,8 @@ def header_drift(spark: SparkSession, root: str) -> DataFrame:
 def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Whether each snapshot can run strictly, only leniently or not at all. Writes nothing."""
     files = open_archive(spark, root).files().where(F.col("marketplace").isin(*MARKETPLACE_NAMES))
-    return check_snapshots(csv_files.read_records(files)).drop("missing_headers")
+    checks = check_snapshots(csv_files.read_records(files))
+    return checks.drop("missing_headers", "first_unopenable")
 
 
 def latest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:

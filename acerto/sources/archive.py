@@ -5,8 +5,9 @@ same DataFrame of files, so every job works on either.
 """
 
 import operator
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,7 +26,9 @@ from acerto import filesystem
 from acerto.errors import NoSnapshotError
 from acerto.marketplaces import MARKETPLACE_NAMES, Marketplace
 from acerto.operators.frames import constant_table, stack
+from acerto.sources.listings import listed_by, load_listed, unescaped
 from acerto.sources.tables import table_path
+from acerto.workspace import new_folder
 
 ERP_FOLDER = "fup"
 LEDGER_FOLDER = "marketplace"
@@ -46,6 +49,10 @@ FILES_SCHEMA = StructType(
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The input files of a snapshot that Spark's readers pass over, and what a copy's name starts with.
+_HIDDEN_INPUTS = f"{{{ERP_FOLDER},{LEDGER_FOLDER}}}/[_.]*csv"
+_SHOWN = "shown"
+
 
 class Snapshot(NamedTuple):
     """One dated delivery of files. The date is only a folder name, and compares as text."""
@@ -136,33 +143,96 @@ class TableArchive(Archive):
 
 
 class FolderArchive(Archive):
-    """An archive held in a tree of folders. Its files also have a `uri`.
+    """An archive held in a tree of folders. Its files also have a `uri` and an `error`.
+
+    Result folders are not part of it, nor are folders and stray files whose names start with `_` or
+    `.`. Spark cannot read such a name, so an input file that has one is read from a copy.
 
-    Result folders are not part of it, nor are names that Spark hides, starting with `_` or `.`.
+    Attributes:
+        unopenable: By `uri`, the errors of files that are to be listed but left unopened.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, unopenable: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
-        self._root = root
+        self.root = root
+        self.unopenable = unopenable or {}
+        self._copies: dict[filesystem.Entry, str] = {}
 
     def snapshots(self) -> list[Snapshot]:
         return [
             Snapshot(marketplace, report_date)
-            for marketplace in self._visible_folders(self._root)
-            for report_date in self._visible_folders(f"{self._root}/{marketplace}")
+            for marketplace in self._visible_folders(self.root)
+            for report_date in self._visible_folders(f"{self.root}/{marketplace}")
         ]
 
     def files(self, snapshots: Collection[Snapshot] | None = None) -> DataFrame:
         snapshots = self.snapshots() if snapshots is None else snapshots
-        folders = [filesystem.without_wildcards(f"{self._root}/{each}") for each in snapshots]
-        found = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        filled = found.withColumn("uri", F.col("_metadata.file_path"))
+        visible = self._files_of(self._scan(snapshots), _place_below(self.spark, self.root))
+        return stack([visible, *self._hidden_files(snapshots)])
+
+    def input_files_other_than(self, known: DataFrame) -> DataFrame:
+        """The input files whose `file_id` is not among the known ones, which stay unopened."""
+        snapshots, place = self.snapshots(), _place_below(self.spark, self.root)
+
+        def new(files: DataFrame) -> DataFrame:
+            return files.where(is_input_file()).join(known, "file_id", "left_anti")
+
+        listed = self._unopened(listed_by(self._scan(snapshots)), place)
+        arrived = load_listed(self.spark.read.format("binaryFile"), new(listed))
+        return stack([self._files_of(arrived, place), *map(new, self._hidden_files(snapshots))])
+
+    def hidden_inputs(self, snapshots: Collection[Snapshot]) -> list[filesystem.Entry]:
+        """The input files that Spark passes over. It does show a name with `_` first and a `=`."""
+        return [
+            entry
+            for folder in self._folders(snapshots)
+            for entry in filesystem.matching_files(self.spark, f"{folder}/{_HIDDEN_INPUTS}")
+            if re.search(r"/(?!_[^/]*=)[^/]*\.csv\Z", entry.path)
+        ]
+
+    def _scan(self, snapshots: Collection[Snapshot]) -> DataFrame:
+        reader = self.spark.read.format("binaryFile")
+        return reader.load(self._folders(snapshots), recursiveFileLookup=True)
+
+    def _files_of(self, scan: DataFrame, place: Column) -> DataFrame:
+        uri = F.col("_metadata.file_path")
+        opened = scan.where(~uri.isin(*self.unopenable)) if self.unopenable else scan
+        opened = _archive_rows(opened.withColumn("uri", uri), place)
         # Spark lists empty files but gives no row for them, and an empty export is a fault.
-        listed = constant_table(self.spark, [(uri,) for uri in found.inputFiles()], "uri string")
+        others = self._unopened(listed_by(scan), place)
+        return stack([opened, others.join(opened.select("file_id"), "file_id", "left_anti")])
+
+    def _hidden_files(self, snapshots: Collection[Snapshot]) -> list[DataFrame]:
+        hidden, parts = self.hidden_inputs(snapshots), []
+        if broken := [(each.uri,) for each in hidden if each.uri in self.unopenable]:
+            listed = constant_table(self.spark, broken, "uri string")
+            parts.append(self._unopened(listed, _place_below(self.spark, self.root)))
+        if copies := [self._copy(each) for each in hidden if each.uri not in self.unopenable]:
+            scan = self.spark.read.load([*map(filesystem.without_wildcards, copies)], "binaryFile")
+            place = unescaped(F.substring_index("uri", "/", -4))
+            parts.append(self._files_of(scan, F.regexp_replace(place, f"/{_SHOWN}(?=[^/]*$)", "/")))
+        return parts
+
+    def _copy(self, entry: filesystem.Entry) -> str:
+        """A copy in the shared folder, with the file's place in the archive and a visible name."""
+        if entry not in self._copies:
+            *folders, name = entry.path.split("/")[-4:]
+            target = "/".join([new_folder(self.spark, "hidden-file"), *folders, _SHOWN + name])
+            filesystem.copy(self.spark, entry, target)
+            self._copies[entry] = target
+        return self._copies[entry]
+
+    def _unopened(self, listed: DataFrame, place: Column) -> DataFrame:
+        """Empty archive rows for a table of `uri`, with the `error` of each unopenable file."""
+        errors = constant_table(self.spark, [*self.unopenable.items()], "uri string, error string")
+        errors = errors.select(F.xxhash64(place).alias("file_id"), "error")
         blanks = {"length": F.lit(0), "content": F.lit(b""), "modificationTime": F.lit(None)}
-        filled = _files_below(filled, self._root)
-        empty = _files_below(listed.withColumns(blanks), self._root)
-        return stack([filled, empty.join(filled.select("file_id"), "file_id", "left_anti")])
+        return _archive_rows(listed.withColumns(blanks), place).join(errors, "file_id", "left")
+
+    def _folders(self, snapshots: Collection[Snapshot]) -> list[str]:
+        return [filesystem.without_wildcards(f"{self.root}/{each}") for each in snapshots]
 
     def _visible_folders(self, parent: str) -> list[str]:
         names = filesystem.folder_names(self.spark, parent)
@@ -180,17 +250,19 @@ def open_archive(spark: SparkSession, root: str) -> Archive:
 
 
 def watch_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The stream of files that appear in an archive's tree of folders. Spark omits empty files."""
+    """A stream that has a batch whenever CSV files appear in a tree. It opens none of them."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    found = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return _files_below(found.withColumn("uri", F.col("_metadata.file_path")), root)
+    return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select("path")
+
+
+def _place_below(spark: SparkSession, root: str) -> Column:
+    """The path from the root of a tree to the file at a `uri`."""
+    steps = rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{{filesystem.depth(spark, root)}}}/(.*)"
+    return unescaped(F.regexp_extract("uri", steps, 1))
 
 
-def _files_below(found: DataFrame, root: str) -> DataFrame:
-    """Turn `binaryFile` rows, with their `uri`, into the archive rows of the tree at `root`."""
-    depth = filesystem.depth(found.sparkSession, root)
-    escaped = F.regexp_extract("uri", rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{{depth}}}/(.*)", 1)
-    place = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _archive_rows(found: DataFrame, place: Column) -> DataFrame:
+    """Turn `binaryFile` rows, with their `uri`, into those of an archive's files at `place`."""
     steps = F.split(place, "/")
     return found.select(
         F.xxhash64(place).alias("file_id"),

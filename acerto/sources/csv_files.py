@@ -8,6 +8,8 @@ The scan gives *records*, each marked with the `table` that it belongs in. Store
 that column, they become the raw tables and the fault reports in a single write.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from acerto.operators.frames import stack
 from acerto.sources import headers, lines
 from acerto.sources.archive import ERP_FOLDER, SNAPSHOT, is_input_file
 from acerto.sources.headers import Layouts
-from acerto.sources.large_files import LargeFiles
+from acerto.sources.large_files import MARK_BYTES, LargeFiles
 from acerto.sources.layouts import LAYOUTS, Layout
 from acerto.sources.lines import FILE_COLUMNS, IGNORED, LINE_COUNTS, LONG_LINES, OK
 
@@ -32,6 +34,8 @@ LONG_LINES_TABLE = "long_lines"
 REJECTED_LINES_TABLE = "rejected_lines"
 TABLES = (FILES_TABLE, LONG_LINES_TABLE, REJECTED_LINES_TABLE, *[each.table for each in LAYOUTS])
 
+_DESCRIPTION = "layout status error long_lines separator header_fields header_line_no".split()
+
 
 def describe_files(files: DataFrame) -> DataFrame:
     """One row per file, with its `layout`, its `status`, its `header` and the line counts."""
@@ -41,29 +45,41 @@ def describe_files(files: DataFrame) -> DataFrame:
     return stack(each.select(*columns) for each in described)
 
 
+def read_lines(files: DataFrame, lookups: Mapping[str, Column] | None = None) -> DataFrame:
+    """Every `line` with its `line_no`, at least one per file, beside its file's description.
+
+    `lookups` are further columns to work out once for each described file.
+    """
+    small, large = _by_size(files)
+    lookups = dict(lookups or {})
+    carried = [*FILE_COLUMNS, *_DESCRIPTION, *lookups]
+
+    def described(some: DataFrame) -> DataFrame:
+        return lines.describe_in_memory(some).withColumns(lookups)
+
+    all_lines = [large.split_lines(lookups, carried)] if large else []
+    # A table's files can be of any size, so those of several blocks are spread over tasks.
+    if not _can_be_read_in_splits(files) and not small.where(lines.has_several_blocks()).isEmpty():
+        long_files = described(small.where(lines.has_several_blocks()))
+        all_lines.append(lines.spread_lines(long_files, carried))
+        small = small.where(~lines.has_several_blocks())
+    return stack([lines.split_lines(described(small), carried), *all_lines])
+
+
 def read_records(files: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One record per data line, and one more per file, so that files without lines show up too.
 
     Every record has its `table` and its file's columns and `status`. A file's own record has the
-    number of `long_lines` and the `missing_headers`. A line's record has its `line_no`, and as text
-    every column that one of the `layouts` declares; if the line has too many fields, it also has
-    the `line_text` and the counts `header_fields` and `line_fields`.
+    number of `long_lines`, the `missing_headers` and any `error` in opening it. A line's record has
+    its `line_no`, and as text every column that one of the `layouts` declares; if the line has too
+    many fields, it also has the `line_text` and the counts `header_fields` and `line_fields`.
     """
-    small, large = _by_size(files)
     # Headers are looked up once per file, and only the positions found travel with its lines.
-    lookups = _header_lookups(layouts)
-    description = ["layout", "status", "long_lines", "separator", "header_fields", "header_line_no"]
-    carried = [*FILE_COLUMNS, *description, *lookups]
-    # Files of bounded size are already packed evenly into tasks, so their text is not shuffled.
-    into_lines = lines.split_lines if _can_be_read_in_splits(files) else lines.spread_lines
-    all_lines = [into_lines(lines.describe_in_memory(small).withColumns(lookups), carried)]
-    if large:
-        all_lines.append(large.split_lines(lookups, carried))
+    all_lines = read_lines(files, _header_lookups(layouts))
     # A file's first line is never data, so it can stand for the file itself.
     is_data = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
     return (
-        stack(all_lines)
-        .where(is_data | (F.col("line_no") == 1))
+        all_lines.where(is_data | (F.col("line_no") == 1))
         .withColumns({name: F.when(is_data, F.col(name)) for name in ("line", "line_no")})
         .withColumn("fields", split_fields(F.col("line"), F.col("separator")))
         .select(*_record_columns(), *map(_declared_field, headers.declared_positions(layouts)))
@@ -111,7 +127,7 @@ def accepted_rows(records: DataFrame, layout: Layout) -> DataFrame:
 def faulty_files(records: DataFrame) -> DataFrame:
     """The input files that lose some or all of their rows, and whether each is `rejected` whole."""
     return records.where(is_in_table(FILES_TABLE) & is_faulty_file()).select(
-        *FILE_COLUMNS, "status", "long_lines", is_rejected_file().alias("rejected")
+        *FILE_COLUMNS, "status", "long_lines", "error", is_rejected_file().alias("rejected")
     )
 
 
@@ -124,20 +140,19 @@ def long_lines(records: DataFrame) -> DataFrame:
 
 
 def _can_be_read_in_splits(files: DataFrame) -> bool:
-    return "uri" in files.columns and not files.isStreaming
+    return "uri" in files.columns
 
 
 def _by_size(files: DataFrame) -> tuple[DataFrame, LargeFiles | None]:
     """The files to read in memory, and the others, if there are any, read in splits."""
     if not _can_be_read_in_splits(files):
-        return files, None
+        return files.withColumn("error", F.lit(None).cast("string")), None
     limit = int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
-    is_large = F.col("size_bytes") > limit
+    is_large = F.col("size_bytes") > max(limit, MARK_BYTES)
     large_inputs = files.where(is_large & is_input_file())
     unread = files.where(is_large & ~is_input_file()).drop("content")
-    uris = [row.uri for row in large_inputs.select("uri").collect()]
     in_memory = stack([files.where(~is_large), unread])
-    return in_memory, LargeFiles(large_inputs, uris) if uris else None
+    return in_memory, None if large_inputs.isEmpty() else LargeFiles(large_inputs)
 
 
 @built_once
@@ -161,7 +176,7 @@ def _record_columns() -> list[Column]:
     others = F.transform("other_places", lambda at: F.struct(at.header, _field_at(at.place)))
     return [
         F.coalesce(set_aside, "layout").alias("table"),
-        *map(F.col, (*FILE_COLUMNS, "status", "line_no")),
+        *map(F.col, (*FILE_COLUMNS, "status", "error", "line_no")),
         *[F.when(is_file, F.col(name)).alias(name) for name in ("long_lines", "missing_headers")],
         F.when(is_long, F.col("header_fields")).alias("header_fields"),
         F.when(is_long, line_fields).alias("line_fields"),

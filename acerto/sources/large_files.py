@@ -1,112 +1,135 @@
 """Files too large to hold in memory, each read by many tasks.
 
 A task sees one split of a file, and knows neither the header nor how many lines came before. Both
-follow from a summary with a few rows per split, which is then joined back to the lines. The summary
-is stored first, so Spark knows its size and broadcasts it if it is small. Otherwise the join is by
+follow from summaries with a few rows per split, which are joined back to the lines. Only those are
+stored, so Spark knows their size and broadcasts them if they are small. Otherwise the join is by
 split, and no key is heavier than one task's input.
+
+Spark's text reader drops a byte order mark, and does not tell whether the last line was ended.
+Both show in how many of a file's bytes its lines account for, and are put right from that, so the
+lines are the very ones that reading the file in memory gives.
 """
 
+import codecs
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acerto.filesystem import without_wildcards
 from acerto.functions.delimited import count_fields
 from acerto.functions.money import or_zero
 from acerto.sources import headers
+from acerto.sources.layouts import LATIN_1
 from acerto.sources.lines import FILE_COLUMNS, LINE_COUNTS, conclusions, decoded
-from acerto.workspace import checkpointed, staged
+from acerto.sources.listings import load_listed, with_fixed_splits
+from acerto.workspace import staged
+
+MARK_BYTES = len(codecs.BOM_UTF8)
 
-_SPLIT = ["file_id", "split"]
+_SPLIT = ["uri", "split"]
 
 
 class LargeFiles:
-    """Input files of a folder archive, given as their rows and the `uri` of each.
+    """Input files of a folder archive, each longer than a byte order mark.
 
     Attributes:
         described: The files as `lines.describe_in_memory` would describe them.
     """
 
-    def __init__(self, files: DataFrame, uris: Sequence[str]) -> None:
-        classified = files.select(*FILE_COLUMNS, "uri", headers.layout_of_file().alias("layout"))
-        classified = classified.withColumn("separator", headers.separator())
-        self._lines = checkpointed(_read_splits(classified, uris))
-        self._widths = staged(_count_widths(self._lines), "line-widths")
-        measured = classified.join(_measure_files(self._widths, self._lines), "file_id", "left")
-        self.described = checkpointed(measured.drop("uri").withColumns(conclusions()))
+    def __init__(self, files: DataFrame) -> None:
+        layout = headers.layout_of_file().alias("layout")
+        files = files.select(*FILE_COLUMNS, "uri", "size_bytes", "error", layout)
+        files = staged(files.withColumn("separator", headers.separator()), "large-files")
+        self._raw = with_fixed_splits(_raw_lines(files))
+        self._splits = staged(_measure_splits(self._raw, files), "splits")
+        measured = files.join(_measure_files(self._lines(files)), "uri", "left")
+        self.described = staged(measured.withColumns(conclusions()), "described-files")
 
     def split_lines(self, lookups: Mapping[str, Column], carried: Sequence[str]) -> DataFrame:
         """Like `lines.split_lines`, after adding the `lookups` to the described files."""
-        files = self.described.withColumns(dict(lookups)).select(*carried)
-        splits = self._widths.select(*_SPLIT, "shift").distinct().join(files, "file_id")
-        line_no = (F.col("place") + F.col("shift")).alias("line_no")
-        later_lines = self._lines.join(staged(splits, "splits"), _SPLIT).where(line_no > 1)
-        # A first line is never data, and even a file without any line needs one to stand for it.
-        first_lines = files.withColumns({"line": F.lit(""), "line_no": F.lit(1)})
-        return later_lines.select(*carried, "line", line_no).unionByName(first_lines)
-
-
-def _read_splits(classified: DataFrame, uris: Sequence[str]) -> DataFrame:
-    """Each `line`, its `width` in fields, its `split` and a `place` that counts up within that."""
-    paths = [without_wildcards(unquote(uri)) for uri in uris]
-    raw = classified.sparkSession.read.text(paths, lineSep="\n").select(
+        lines = self._lines(self.described.withColumns(dict(lookups)))
+        return lines.select(*carried, "line", "line_no")
+
+    def _lines(self, files: DataFrame) -> DataFrame:
+        """Each `line` and its `line_no`, with the columns of its file."""
+        splits = staged(self._splits.join(files, "uri"), "split-details")
+        line_no, text = F.col("place") + F.col("shift"), decoded(F.col("value"))
+        lost_mark = (line_no == 1) & F.col("is_marked") & (headers.encoding() == LATIN_1)
+        text = F.concat(F.when(lost_mark, codecs.BOM_UTF8.decode(LATIN_1)).otherwise(""), text)
+        is_ended = line_no <= F.col("ended_lines")
+        line = F.when(is_ended, F.regexp_replace(text, r"\r\z", "")).otherwise(text)
+        return self._raw.join(splits, _SPLIT).withColumns({"line": line, "line_no": line_no})
+
+
+def cut_short(files: DataFrame) -> DataFrame:
+    """The `uri` of each file that an error keeps from being read to its end."""
+    read = _raw_lines(files, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    measured = files.join(read.groupBy("uri").agg(_line_bytes().alias("bytes")), "uri", "left")
+    unread = F.col("size_bytes") - or_zero("bytes")
+    is_whole = F.when(F.col("bytes").isNull(), unread == 0).otherwise(unread <= MARK_BYTES)
+    return measured.where(~is_whole).select("uri")
+
+
+def _raw_lines(files: DataFrame, **options: bool) -> DataFrame:
+    """The `value` of each line, its `split`, and a `place` that counts up within that."""
+    reader = files.sparkSession.read.format("text").options(lineSep="\n", **options)
+    return load_listed(reader, files).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").cast("binary"),
     )
-    line = F.col("line")
-    width = F.when(line != "", count_fields(line, F.col("separator")))
-    # There is one broadcast row per path above, so no more than the file listing itself holds.
-    return (
-        raw.join(F.broadcast(classified), "uri")
-        .withColumn("line", F.regexp_replace(decoded(F.col("value")), r"\r\z", ""))
-        .select(*_SPLIT, "place", line, width.alias("width"))
+
+
+def _line_bytes() -> Column:
+    return F.sum(F.octet_length("value") + 1)
+
+
+def _measure_splits(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Each split's `shift` from places to line numbers, and how its file begins and ends."""
+    whole = Window.partitionBy("uri")
+    earlier = whole.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # A mark leaves three bytes unaccounted for, and a last line without an end claims one too many.
+    unaccounted = F.col("size_bytes") - F.sum("bytes").over(whole)
+    splits = raw.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"), F.min("place").alias("place"), _line_bytes().alias("bytes")
+    )
+    return splits.join(files, "uri").select(
+        *_SPLIT,
+        (or_zero(F.sum("lines").over(earlier)) - F.col("place") + 1).alias("shift"),
+        (unaccounted > 0).alias("is_marked"),
+        (F.sum("lines").over(whole) - F.pmod(-unaccounted, F.lit(MARK_BYTES))).alias("ended_lines"),
     )
 
 
-def _count_widths(lines: DataFrame) -> DataFrame:
-    """Per split and `width`, the line count, the first `place`, and the `shift` to line numbers."""
-    by_split = Window.partitionBy("file_id").orderBy("split")
-    lines_before = F.sum("frequency").over(by_split.rangeBetween(Window.unboundedPreceding, -1))
-    first_place = F.min("place").over(by_split.rangeBetween(0, 0))
-    return (
-        lines.groupBy(*_SPLIT, "width")
+def _measure_files(lines: DataFrame) -> DataFrame:
+    """Each file's header and line counts; they are null if it is garbled or has no header."""
+    line, width, header = F.col("line"), F.col("width"), F.col("header")
+    whole = Window.partitionBy("uri")
+    widths = (
+        lines.withColumn("width", F.when(line != "", count_fields(line, F.col("separator"))))
+        .groupBy("uri", "width", line.isNull().alias("is_garbled"))
         .agg(
             F.count("*").alias("frequency"),
-            F.min("place").alias("place"),
-            F.bool_or(F.col("line").isNull()).alias("is_garbled"),
+            F.min(F.when(width.isNotNull(), F.struct("line_no", line, width))).alias("header"),
         )
-        .withColumn("shift", or_zero(lines_before) - first_place + 1)
+        .withColumn("is_garbled", F.max("is_garbled").over(whole))
+        .withColumn("header", F.when(~F.col("is_garbled"), F.min(header).over(whole)))
     )
 
-
-def _measure_files(widths: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each file's header and line counts; they are null if it is garbled or has no header."""
-    width, header = F.col("width"), F.col("first_filled")
-    filled = F.when(width.isNotNull(), F.struct("split", "place", "shift", width))
-
     def lines_where(test: Column) -> Column:
-        return or_zero(F.sum(F.when(test, F.col("frequency"))))
+        return F.when(header.isNotNull(), or_zero(F.sum(F.when(test, F.col("frequency")))))
 
-    counts = (
-        widths.withColumn("first_filled", F.min(filled).over(Window.partitionBy("file_id")))
-        .groupBy("file_id", header)
-        .agg(
-            F.bool_or("is_garbled").alias("is_garbled"),
-            (lines_where(width.isNotNull()) - 1).alias("data_lines"),
-            lines_where(width < header.width).alias("short_lines"),
-            lines_where(width > header.width).alias("long_lines"),
-        )
+    counts = widths.groupBy("uri", "is_garbled", "header").agg(
+        (lines_where(width.isNotNull()) - 1).alias("data_lines"),
+        lines_where(width < header.width).alias("short_lines"),
+        lines_where(width > header.width).alias("long_lines"),
     )
-    files = staged(counts.select("*", "first_filled.*"), "line-counts")
-    readable = lines.join(files.where(~F.col("is_garbled")), [*_SPLIT, "place", "width"]).select(
-        "file_id",
-        F.col("line").alias("header_line"),
-        width.alias("header_fields"),
-        (F.col("place") + F.col("shift")).alias("header_line_no"),
+    return counts.select(
+        "uri",
+        "is_garbled",
+        header.line.alias("header_line"),
+        header.width.alias("header_fields"),
+        header.line_no.alias("header_line_no"),
         *LINE_COUNTS,
     )
-    return files.select("file_id", "is_garbled").join(readable, "file_id", "left")

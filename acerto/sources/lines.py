@@ -21,6 +21,7 @@ from acerto.sources.layouts import LATIN_1
 
 # What reading a file came to, from worst to best.
 IGNORED = "ignored"
+UNOPENABLE = "unopenable"
 BAD_ENCODING = "bad_encoding"
 NO_HEADER = "no_header"
 LONG_LINES = "long_lines"
@@ -47,6 +48,12 @@ def split_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
     return placed.select(*carried, "line", (or_zero("place").cast("long") + 1).alias("line_no"))
 
 
+def has_several_blocks() -> Column:
+    """Whether a file's `content` has so many lines that `spread_lines` would deal them out."""
+    unbroken = F.replace(F.col("content").cast("string"), F.lit("\n"))
+    return F.octet_length("content") - F.octet_length(unbroken) >= LINES_PER_BLOCK
+
+
 def spread_lines(described: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Like `split_lines`, for files of any size: their lines are dealt out to tasks in blocks."""
     lines = F.coalesce("lines", F.array(F.lit("")))
@@ -71,9 +78,10 @@ def decoded(content: Column) -> Column:
 
 @built_once
 def conclusions() -> dict[str, Column]:
-    """A file's `header` and `status`, from its `header_line`, its counts and `is_garbled`."""
+    """A file's `header` and `status`, from its `error`, `header_line`, counts and `is_garbled`."""
     faults = {
         IGNORED: F.col("layout").isNull(),
+        UNOPENABLE: F.col("error").isNotNull(),
         BAD_ENCODING: F.col("is_garbled"),
         NO_HEADER: F.col("header_fields").isNull(),
         LONG_LINES: F.col("long_lines") > 0,

@@ -1,5 +1,7 @@
 """Write small inputs and compare results."""
 
+import struct
+import zlib
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -60,6 +62,18 @@ def write_tree(root, contents):
     return str(root)
 
 
+def make_unopenable(path, sound_bytes=0):
+    """Give a local file checksums that stop fitting, so that reading on from there is an error."""
+    path, chunk = Path(path), 512
+    content = path.read_bytes()
+    sums = [
+        zlib.crc32(content[at : at + chunk]) ^ (at >= sound_bytes)
+        for at in range(0, len(content), chunk)
+    ]
+    checksums = b"crc\0" + struct.pack(f">{1 + len(sums)}I", chunk, *sums)
+    path.with_name(f".{path.name}.crc").write_bytes(checksums)
+
+
 def database(data_dir):
     """DuckDB with a view of each table in the data folder."""
     connection = duckdb.connect()
@@ -90,7 +104,8 @@ def assert_same_rows(frame, relation):
     """A DataFrame has the columns and, in any order, the rows of a DuckDB result."""
     assert sorted(frame.columns) == sorted(relation.columns)
     expected = [[row[name] for name in frame.columns] for row in records_of(relation)]
-    assert bag(frame.collect()) == bag(expected)
+    found, expected = bag(frame.collect()), bag(expected)
+    assert found == expected, f"lacks {[*expected - found][:3]}, has {[*found - expected][:3]}"
 
 
 def files_under(folder):

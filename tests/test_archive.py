@@ -1,9 +1,12 @@
 """A tree of folders reads like a table of files, whatever the size of its files."""
 
+import codecs
+
 import pytest
 from pyspark.sql import functions as F
 
 from acerto.errors import FaultyInputError, NoSnapshotError, NothingPublishedError
+from acerto.plans.intake.inspection import open_quote_report
 from acerto.plans.intake.loading import read_erp_files, read_feed_files
 from acerto.sinks.datasets import read_published
 from acerto.sources.archive import Snapshot, latest_of, open_archive
@@ -39,6 +42,53 @@ def test_folders_give_the_records_of_the_table(spark, settings, messy_dir, tmp_p
         assert comparable(read(tree.files())) == comparable(read(table.files()))
 
 
+@pytest.mark.parametrize("way", ["table", "in memory", "in splits"])
+def test_marks_last_lines_and_hidden_names_read_alike_in_every_way(spark, settings, tmp_path, way):
+    # Files with awkward beginnings, ends and names, made up for the test.
+    mark, erp = codecs.BOM_UTF8, b"Cod Pedido Comprador;Frete\r\nZOOM-1;5,00"
+    contents = {
+        "zoom/1/fup/marked.csv": mark + erp + b"\r\n",
+        "zoom/1/fup/marked and cut.csv": mark + erp + b"\r",
+        "zoom/1/fup/cut.csv": erp + b"\r",
+        "zoom/1/fup/_extra [1].csv": erp,
+        "zoom/1/fup/_a=b.csv": erp,
+        "zoom/1/fup/.csv": erp + b"\n\r",
+        "zoom/1/fup/_empty.csv": b"",
+        "zoom/1/marketplace/marked.csv": mark + "Número do Pedido\n7\r".encode(),
+        "zoom/1/marketplace/mark.csv": mark,
+    }
+    if way == "table":
+        root = write_tables(tmp_path, report_files=file_rows(contents))
+    else:
+        root = write_tree(tmp_path, contents)
+        settings(LARGE_FILE_SETTING, "2" if way == "in splits" else "1000")
+    records = read_records(open_archive(spark, root).files()).collect()
+    found = [(row.file_name, row.order_code, row.freight, row.feed_key) for row in records]
+    assert bag(found) == bag(
+        [
+            ("marked.csv", None, "5,00", None),
+            ("marked and cut.csv", None, "5,00\r", None),
+            ("cut.csv", "ZOOM-1", "5,00\r", None),
+            ("_extra [1].csv", "ZOOM-1", "5,00", None),
+            ("_a=b.csv", "ZOOM-1", "5,00", None),
+            (".csv", "ZOOM-1", "5,00", None),
+            (".csv", "\r", None, None),
+            ("marked.csv", None, None, "7\r"),
+            *[(path.rpartition("/")[2], None, None, None) for path in contents],
+        ]
+    )
+
+
+def test_lines_that_end_inside_a_quote_are_reported_and_kept(spark, tmp_path):
+    # Lines with stray quotes, made up for the test.
+    lines = [b'"Frete";x', b"", b'1;"first half', b'second half";2', b'"a"";', b'"a"b"c;5"', b'"']
+    root = write_tree(tmp_path / "in", {"b2w/1/fup/a.csv": b"\r\n".join(lines)})
+    (report,) = open_quote_report(spark, root, str(tmp_path / "out")).collect()
+    assert (report.quoted_lines, report.open_lines, report.first_open_line) == (5, 3, 3)
+    warnings = read_published(spark, str(tmp_path / "out")).select("line_no", "line_text")
+    assert dict(warnings.collect()) == {3: '1;"first half', 5: '"a"";', 7: '"'}
+
+
 def test_one_long_file_is_spread_over_tasks_and_keeps_its_line_numbers(
     spark, many_partitions, tmp_path
 ):

@@ -6,8 +6,8 @@ import pytest
 
 from acerto.catalog import jobs
 from acerto.sources.archive import open_archive
-from acerto.sources.csv_files import read_records
-from tests.support import write_tree
+from acerto.sources.csv_files import LARGE_FILE_SETTING, read_records
+from tests.support import file_rows, write_tables, write_tree
 from tests.worked_example import snapshot_files
 
 ROW_JOBS = ("reconcile_b2w", "reconcile_all", "order_balances", "order_status_history")
@@ -49,8 +49,31 @@ def test_finding_heavy_keys_does_not_read_the_exports_again(spark, sample_dir, p
     assert executed.count("Scan parquet") <= 2
 
 
-def test_the_text_of_a_tree_of_small_files_is_not_shuffled(spark, tmp_path, plan_of):
+def shuffled(plan):
+    return " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+
+
+def test_the_text_of_small_files_is_not_shuffled(spark, tmp_path, plan_of):
+    tree = write_tree(tmp_path / "tree", snapshot_files("zoom"))
+    table = write_tables(tmp_path / "table", report_files=file_rows(snapshot_files("zoom")))
+    for root in (tree, table):
+        plan = plan_of(read_records(open_archive(spark, root).files()))
+        assert not re.search(r"\b(content|lines?|block)#", shuffled(plan))
+
+
+def test_reading_large_files_broadcasts_only_what_spark_finds_small(
+    spark, settings, tmp_path, plan_of, monkeypatch
+):
+    settings(LARGE_FILE_SETTING, "10")
     archive = open_archive(spark, write_tree(tmp_path, snapshot_files("zoom")))
-    plan = plan_of(read_records(archive.files()))
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
-    assert not re.search(r"\b(content|lines?|block)#", " ".join(shuffled))
+    for through_python in ("inputFiles", "collect"):
+        monkeypatch.setattr(type(spark.range(0)), through_python, None)
+    assert "value#" not in shuffled(plan_of(read_records(archive.files())))
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Broadcast" not in plan_of(read_records(archive.files()))
+
+
+def test_repeated_rows_are_found_in_one_scan_without_shuffling_remarks(spark, sample_dir, plan_of):
+    plan = plan_of(jobs()["resent_rows"](spark, sample_dir))
+    assert steps(plan).count("Scan") == 6
+    assert "remark" not in shuffled(plan)
