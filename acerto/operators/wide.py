@@ -2,32 +2,32 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acerto.errors import FaultyInputError
+from acerto.functions.money import money_sum
 from acerto.marketplaces import Marketplace
-from acerto.operators.ledgers import ledger_orders, type_total
+from acerto.operators.conversion import complete_rows
+from acerto.operators.ledgers import counted_entries, ledger_orders, type_total
 
 # Keys of the column metadata that records what an extra column stands for.
 ENTRY_TYPE = "entry_type"
 HEADER = "header"
 
+MORE_TYPES = "more_types"
+MORE_COLUMNS = "more_columns"
+
 _COLUMN_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
 
-def collect_labels(labels: DataFrame) -> list[str]:
-    """The distinct values of a one-column DataFrame, each of which is about to become a column."""
+def commonest_labels(labels: DataFrame) -> tuple[list[str], bool]:
+    """The values of a one-column DataFrame that get a column each, and whether there are more."""
     limit = int(labels.sparkSession.conf.get(_COLUMN_LIMIT_SETTING))
-    found = labels.distinct().take(limit + 1)
-    if len(found) > limit:
-        raise FaultyInputError(
-            f"a wide ledger would need more than {limit} columns; "
-            f"raise {_COLUMN_LIMIT_SETTING} if that is intended"
-        )
-    return [label for (label,) in found]
+    counts = labels.toDF("label").groupBy("label").count()
+    found = counts.orderBy(F.desc("count"), "label").take(limit + 1)
+    return [row.label for row in found[:limit]], len(found) > limit
 
 
 def column_names(labels: Iterable[str], prefix: str) -> dict[str, str]:
@@ -48,25 +48,49 @@ def column_names(labels: Iterable[str], prefix: str) -> dict[str, str]:
     return names
 
 
-def wide_orders(
-    raw: DataFrame,
-    market: Marketplace,
-    entry_types: Sequence[str] = (),
-    other_headers: Sequence[str] = (),
-) -> DataFrame:
-    """Ledger orders with a column per entry type, or per unlisted column of the ledger's files."""
-    by_type = [
-        type_total(entry_type).alias(name, metadata={ENTRY_TYPE: entry_type})
-        for entry_type, name in column_names(entry_types, "type").items()
-    ]
+def wide_orders(raw: DataFrame, market: Marketplace) -> DataFrame:
+    """Ledger orders with a column per entry type, or per unlisted column of the ledger's files.
+
+    Spark bounds a table's width by `spark.sql.pivotMaxValues`. Should there be more labels, the
+    rarest are kept as a JSON object, which every format can hold: `MORE_TYPES` or `MORE_COLUMNS`.
+    """
+    if market.named_types:
+        return _with_type_columns(raw, market)
+    if "other_columns" not in raw.columns:
+        return ledger_orders(raw, market)
+    others = F.col("other_columns")
+    headers, has_more = commonest_labels(raw.select(F.explode(F.map_keys(others))))
     carried = [
-        F.col("other_columns")[header].alias(name, metadata={HEADER: header})
-        for header, name in column_names(other_headers, "ledger").items()
+        others[header].alias(name, metadata={HEADER: header})
+        for header, name in column_names(headers, "ledger").items()
     ]
-    return ledger_orders(raw, market, also=[*by_type, *carried])
+    if has_more:
+        rare = F.map_filter(others, lambda header, _: ~header.isin(headers))
+        carried.append(F.to_json(rare).alias(MORE_COLUMNS))
+    return ledger_orders(raw, market, also=carried)
 
 
 def entry_type_columns(wide: DataFrame) -> dict[str, str]:
     """The entry type that each extra column of a wide ledger stands for."""
     fields = [field for field in wide.schema if ENTRY_TYPE in field.metadata]
     return {field.name: field.metadata[ENTRY_TYPE] for field in fields}
+
+
+def _with_type_columns(raw: DataFrame, market: Marketplace) -> DataFrame:
+    types, has_more = commonest_labels(complete_rows(raw, market.layout).select("entry_type"))
+    by_type = [
+        type_total(entry_type).alias(name, metadata={ENTRY_TYPE: entry_type})
+        for entry_type, name in column_names(types, "type").items()
+    ]
+    orders = ledger_orders(raw, market, also=by_type)
+    if not has_more:
+        return orders
+    rare = (
+        counted_entries(raw, market)
+        .where(~F.col("entry_type").isin(types))
+        .groupBy(*market.grain, "entry_type")
+        .agg(money_sum("amount").alias("amount"))
+        .groupBy(*market.grain)
+        .agg(F.map_from_entries(F.collect_list(F.struct("entry_type", "amount"))).alias(MORE_TYPES))
+    )
+    return orders.join(rare.withColumn(MORE_TYPES, F.to_json(MORE_TYPES)), [*market.grain], "left")

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from acerto.concurrency import concurrently
 from acerto.functions.money import MONEY, grand_total
 from acerto.marketplaces import ENTRY_MARKETPLACES, Marketplace
-from acerto.operators.conversion import complete_rows
 from acerto.operators.frames import stack
-from acerto.operators.wide import collect_labels, entry_type_columns, wide_orders
+from acerto.operators.wide import MORE_TYPES, entry_type_columns, wide_orders
 from acerto.sinks.datasets import publish
 from acerto.sources.tables import read_rows
 from acerto.workspace import output_folder
@@ -21,7 +20,7 @@ def describe_type_columns(wide: DataFrame) -> DataFrame:
     columns = entry_type_columns(wide)
     cells = F.array(*columns).cast(f"array<{MONEY}>")
     place = F.col("place")
-    return (
+    described = (
         wide.select(F.posexplode(cells).alias("place", "cell"))
         .groupBy(place)
         .agg(
@@ -33,6 +32,7 @@ def describe_type_columns(wide: DataFrame) -> DataFrame:
         )
         .drop("place")
     )
+    return stack([described, _describe_rare(wide)]) if MORE_TYPES in wide.columns else described
 
 
 def wide_ledger_export(
@@ -46,8 +46,22 @@ def wide_ledger_export(
 
     def export(market: Marketplace) -> DataFrame:
         raw = read_rows(spark, data_dir, market.layout)
-        entry_types = collect_labels(complete_rows(raw, market.layout).select("entry_type"))
-        stored = publish(wide_orders(raw, market, entry_types), f"{folder}/{market.name}")
+        stored = publish(wide_orders(raw, market), f"{folder}/{market.name}")
         return describe_type_columns(stored).select(F.lit(market.name).alias("marketplace"), "*")
 
     return stack(concurrently(spark, [partial(export, market) for market in ENTRY_MARKETPLACES]))
+
+
+def _describe_rare(wide: DataFrame) -> DataFrame:
+    """The same for the entry types without a column, where a row without the type stands for 0."""
+    cells = F.from_json(MORE_TYPES, f"map<string, {MONEY}>")
+    return (
+        wide.select(F.explode(cells).alias("entry_type", "cell"))
+        .groupBy("entry_type")
+        .agg(
+            F.format_string(f"{MORE_TYPES}[x'%s']", F.hex("entry_type")).alias("column_name"),
+            F.lit(wide.count()).cast("long").alias("cells"),
+            F.count_if(F.col("cell") != 0).alias("nonzero_cells"),
+            grand_total("cell").alias("total"),
+        )
+    )

@@ -2,20 +2,23 @@
 
 from collections.abc import Collection
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
 from acerto.marketplaces import marketplace_named
 from acerto.operators import erp
-from acerto.operators.conversion import complete_rows, list_unreadable
+from acerto.operators.conversion import list_unreadable
 from acerto.operators.frames import stack
 from acerto.operators.reconcile import reconcile
 from acerto.operators.validation import check_snapshots
-from acerto.operators.wide import collect_labels, wide_orders
+from acerto.operators.wide import wide_orders
 from acerto.sources import csv_files
 from acerto.sources.archive import SNAPSHOT, Archive, Snapshot, is_in
 from acerto.sources.layouts import ERP_LINES
+from acerto.sources.unopenable import without_unopenable
 from acerto.workspace import Scratch
 
 
@@ -33,9 +36,18 @@ class LoadedSnapshots:
         self._layouts = (erp_layout, *[market.layout for market in self._markets])
         shelf = _shelf(*map(F.col, SNAPSHOT))
 
-        records = csv_files.read_records(archive.files(snapshots), self._layouts)
-        records = records.withColumn("shelf", F.when(csv_files.is_accepted_line(), shelf))
-        self._records = scratch.staged(records, "records", ["table", "shelf"])
+        def parse(source: Archive, name: str) -> DataFrame:
+            records = csv_files.read_records(source.files(snapshots), self._layouts)
+            records = records.withColumn("shelf", F.when(csv_files.is_accepted_line(), shelf))
+            return scratch.staged(records, name, ["table", "shelf"])
+
+        try:
+            self._records = parse(archive, "records")
+        except (OSError, PySparkException, Py4JJavaError):
+            # Files are probed only after a failure, so that a sound archive is read just once.
+            if not (remainder := without_unopenable(archive, snapshots)):
+                raise
+            self._records = parse(remainder, "remaining-records")
 
         invoices = erp.total_invoices(csv_files.accepted_rows(self._records, erp_layout), SNAPSHOT)
         self._invoices, checks = concurrently(
@@ -53,12 +65,7 @@ class LoadedSnapshots:
         is_own = (F.col("shelf") == _shelf(*map(F.lit, snapshot))) & is_in([snapshot])
         invoices = self._invoices.where(is_own).select(*erp.INVOICE_COLUMNS)
         ledger = csv_files.accepted_rows(self._records.where(is_own), market.layout)
-        entry_types, other_headers = [], []
-        if market.named_types:
-            entry_types = collect_labels(complete_rows(ledger, market.layout).select("entry_type"))
-        if market.layout.keeps_other_columns:
-            other_headers = collect_labels(ledger.select(F.explode(F.map_keys("other_columns"))))
-        return reconcile(invoices, wide_orders(ledger, market, entry_types, other_headers), market)
+        return reconcile(invoices, wide_orders(ledger, market), market)
 
     def reports(self, runnable: Collection[Snapshot]) -> dict[str, DataFrame]:
         """By name, the faults of all snapshots and the control figures of those that can run."""

@@ -47,6 +47,14 @@ def test_wide_ledgers_have_a_column_per_entry_type(spark, data_dir, tmp_path):
     assert_same_rows(stored.drop(*entry_type_columns(stored)), defined(data_dir, "b2w_deliveries"))
 
 
+def test_entry_types_beyond_the_widest_table_are_kept_too(spark, settings, messy_dir):
+    settings("spark.sql.pivotMaxValues", "2")
+    described = wide_ledger_export(spark, messy_dir)
+    assert_same_rows(described.drop("column_name"), defined(messy_dir, "wide_ledger_columns"))
+    names = [(row.marketplace, row.column_name.lower()) for row in described.collect()]
+    assert len(set(names)) == len(names)
+
+
 def test_the_worklist_is_in_order_across_its_files(spark, many_partitions, messy_dir, tmp_path):
     count = triage_export(spark, messy_dir, str(tmp_path)).count()
     paths, rows = sorted(Path(tmp_path).rglob("part-*.tsv")), []

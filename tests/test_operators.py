@@ -3,20 +3,20 @@
 import itertools
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from acerto.errors import FaultyInputError
 from acerto.operators.components import linked_groups
 from acerto.operators.frames import constant_table
 from acerto.operators.histograms import histogram, with_quantile, with_tiers
 from acerto.operators.intervals import overlaps
 from acerto.operators.ordered import numbered, running
 from acerto.operators.typos import one_edit_apart
-from acerto.operators.wide import collect_labels, column_names
+from acerto.operators.wide import column_names, commonest_labels
 from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -116,6 +116,24 @@ def test_one_edit_pairs_equal_a_comparison_of_all_pairs(spark):
     assert bag(found.select("block", "ours", "theirs", "edit", "place").collect()) == bag(expected)
 
 
+def test_very_long_texts_are_matched_without_shuffling_a_copy_per_character(spark, capsys):
+    text = "".join(random.Random(3).choices("0123456789é\n", k=20_000))
+    theirs = [(0, f"{text}yx"), (0, f"{text}y"), (0, f"?{text[1:]}xy"), (0, f"xy{text}")]
+    found = one_edit_apart(
+        constant_table(spark, [(0, f"{text}xy")], "block int, ours string"),
+        constant_table(spark, theirs, "block int, theirs string"),
+        "ours",
+        "theirs",
+        ["block"],
+    )
+    expected = [("swap", 20_001), ("length", 20_001), ("replace", 1)]
+    assert bag(found.select("edit", "place").collect()) == bag(expected)
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    per_character = re.findall(r"\) Exchange\nInput .*_(?:digest|character)#.*", plan)
+    assert per_character and not re.search(r"[ \[](_text|ours|theirs)#", " ".join(per_character))
+
+
 @pytest.mark.parametrize(("percent", "expected"), [(1, 1), (50, 2), (51, 7), (90, 7), (100, 30)])
 def test_quantiles_are_values_that_occur(spark, percent, expected):
     rows = [("a", value) for value in (1, 2, 2, 2, 2, 7, 7, 7, 7, 30)]
@@ -155,8 +173,7 @@ def test_look_alike_labels_get_distinct_column_names():
     assert names == column_names(reversed(labels), "type")
 
 
-def test_too_many_columns_fail_rather_than_get_lost(spark, settings):
+def test_the_commonest_labels_get_columns_and_the_rest_are_not_forgotten(spark, settings):
     settings("spark.sql.pivotMaxValues", "3")
-    assert len(collect_labels(spark.range(3))) == 3
-    with pytest.raises(FaultyInputError, match="more than 3 columns"):
-        collect_labels(spark.range(4))
+    assert commonest_labels(spark.range(3)) == ([0, 1, 2], False)
+    assert commonest_labels(spark.range(4).union(spark.range(3, 4))) == ([3, 0, 1], True)
