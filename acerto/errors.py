@@ -27,3 +27,7 @@ class NothingPublishedError(ReconciliationError):
 
 class NoSharedFolderError(ReconciliationError):
     """The cluster names no folder that all executors can reach."""
+
+
+class HistoryChangedError(ReconciliationError):
+    """Rows that an earlier run took in are gone, or others have been slipped in among them."""

@@ -1,13 +1,18 @@
 """Order balances kept up to date batch by batch, instead of recomputed from all history."""
 
+import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from acerto import filesystem
 from acerto.concurrency import concurrently
+from acerto.errors import HistoryChangedError
 from acerto.functions.money import MONEY, money_sum, or_zero
 from acerto.marketplaces import Marketplace
 from acerto.operators.balances import entries_by_order, erp_by_order, order_status
@@ -17,12 +22,15 @@ from acerto.operators.frames import stack
 from acerto.operators.ledgers import counted_entries, entry_figures
 from acerto.operators.reconcile import ORDER
 from acerto.sinks.keyed_table import KeyedTable
+from acerto.sinks.versions import VersionedFolder
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import Ledgers, read_erp, read_ledgers
 from acerto.workspace import output_folder, scratch_space
 
 BATCH_STARTS = (date(2020, 6, 1), date(2020, 7, 1))
 
+_RUN = "run.json"
+
 _BALANCE_SCHEMA = (
     "marketplace string, order_key string, invoices bigint, entries bigint, "
     f"erp_total {MONEY}, feed_total {MONEY}, status string, first_batch int, last_batch int"
@@ -44,8 +52,9 @@ class BalanceTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         balances, documents = map(StructType.fromDDL, (_BALANCE_SCHEMA, _DOCUMENT_SCHEMA))
         self._spark = spark
-        self._balances = KeyedTable.create(spark, f"{folder}/balances", balances, ORDER)
-        self._counted = KeyedTable.create(spark, f"{folder}/counted", documents, _DOCUMENT)
+        create = partial(KeyedTable.create, spark, found_by="order_key")
+        self._balances = create(f"{folder}/balances", balances, ORDER)
+        self._counted = create(f"{folder}/counted", documents, _DOCUMENT)
 
     def read(self) -> DataFrame:
         """The balances after the last complete batch."""
@@ -88,26 +97,48 @@ def upsert_order_balances(
 ) -> DataFrame:
     """Merge the row tables into a stored balance table, one period of arrival after another.
 
-    Batch 1 is everything before the first of `batch_starts`. To resume after a stop, pass the same
-    `output_dir` again.
+    Batch 1 is everything before the first of `batch_starts`. Pass the same `output_dir` again to
+    resume after a stop, or to merge the rows that have arrived since as one more batch.
+
+    Raises:
+        HistoryChangedError: If rows have been added to or taken from a period already merged.
     """
-    table = BalanceTable(spark, output_folder(spark, output_dir, "order-balances"))
+    folder = output_folder(spark, output_dir, "order-balances")
+    table = BalanceTable(spark, folder)
     erp_lines, ledgers = read_erp(spark, data_dir), read_ledgers(spark, data_dir)
-    periods = zip([None, *batch_starts], [*batch_starts, None])
-    for batch, (start, end) in enumerate(periods, start=1):
-        arrived = _received_within(start, end)
+    received = stack(raw.select("received_at") for raw in (erp_lines, *ledgers.values()))
+    run_ends = _run_ends(received, folder)
+    starts = [min(datetime.combine(day, time.min), run_ends[0]) for day in batch_starts]
+    for batch, (start, end) in enumerate(pairwise([datetime.min, *starts, *run_ends]), start=1):
+        arrived = _received_before(end) & ~_received_before(start)
         new_entries = {market: raw.where(arrived) for market, raw in ledgers.items()}
         table.merge(batch, erp_lines.where(arrived), new_entries)
     return table.read()
 
 
-def _received_within(start: date | None, end: date | None) -> Column:
-    received, within = F.col("received_at"), F.lit(True)
-    if start:
-        within &= received >= F.lit(start).cast("timestamp_ntz")
-    if end:
-        within &= received < F.lit(end).cast("timestamp_ntz")
-    return within
+def _run_ends(received: DataFrame, folder: str) -> list[datetime]:
+    """Up to when each run so far found rows, this one included if it finds new ones.
+
+    They are recorded before anything is merged, so a batch that is resumed has the same rows.
+    """
+    runs = VersionedFolder(received.sparkSession, f"{folder}/runs")
+    paths = runs.published().values()
+    noted = [json.loads(filesystem.read_text(runs.spark, f"{path}/{_RUN}")) for path in paths]
+    ends = [datetime.fromisoformat(run["end"]) for run in noted]
+    merged = F.count_if(_received_before(max(ends, default=datetime.min)))
+    earlier, rows, last = received.agg(merged, F.count("*"), F.max("received_at")).first()
+    if noted and earlier != noted[-1]["rows"]:
+        raise HistoryChangedError(f"the rows before {ends[-1]} have changed; use a new folder")
+    if rows > earlier or not noted:
+        ends.append(last + timedelta.resolution if last else datetime.min)
+        with runs.publishing() as path:
+            run = {"end": ends[-1].isoformat(), "rows": rows}
+            filesystem.write_text(runs.spark, f"{path}/{_RUN}", json.dumps(run))
+    return ends
+
+
+def _received_before(moment: datetime) -> Column:
+    return F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def _arrivals(erp_lines: DataFrame, ledgers: Ledgers) -> DataFrame:

@@ -2,12 +2,14 @@
 
 A batch stores only the rows that it changes, and readers take the latest state of each key. Every
 so often a batch stores the whole table instead, which bounds how much history a read goes through.
+A table in which rows are looked up is stored in order of a hash of the column that finds them, so
+that Parquet's statistics let a lookup pass over all files and pages that cannot hold its rows.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -21,11 +23,14 @@ FIRST_CHANGE = "first_change"
 LAST_CHANGE = "last_change"
 DELETED = "_deleted"
 
+_SLOT = "_slot"
+_SLOTS = 1024
 _DESCRIPTION = "table.json"
 _BOOKKEEPING = [
     StructField(FIRST_CHANGE, LongType()),
     StructField(LAST_CHANGE, LongType()),
     StructField(DELETED, BooleanType()),
+    StructField(_SLOT, LongType()),
 ]
 
 
@@ -39,6 +44,7 @@ class KeyedTable:
         self.schema = StructType.fromJson(description["schema"])
         self.key: list[str] = description["key"]
         self._full_copy_every: int = description["full_copy_every"]
+        self._found_by: str | None = description.get("found_by")
         self._batches = VersionedFolder(spark, f"{path}/batches")
 
     @classmethod
@@ -49,14 +55,19 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         full_copy_every: int = BATCHES_PER_FULL_COPY,
+        found_by: str | None = None,
     ) -> "KeyedTable":
-        """Open the table at `path`, creating it empty if there is none. Key columns may be null."""
+        """Open the table at `path`, creating it empty if there is none.
+
+        Key columns may be null. `found_by` names the one by which rows will be looked up, if any.
+        """
         definitions = VersionedFolder(spark, f"{path}/definition")
         if not definitions.published():
             description = {
                 "schema": schema.jsonValue(),
                 "key": list(key),
                 "full_copy_every": full_copy_every,
+                "found_by": found_by,
             }
             with definitions.publishing() as folder:
                 filesystem.write_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
@@ -77,9 +88,10 @@ class KeyedTable:
             dated: Add the batches of each key's `FIRST_CHANGE` and `LAST_CHANGE`.
         """
         paths = self._live_paths(before)
-        states = self._states(*paths)
-        if having is not None and paths:
-            states = having_keys(states, having)
+        if having is None or not paths:
+            states = self._states(*paths)
+        else:
+            states = having_keys(self._states(*paths, slots=self._slots_of(having)), having)
         if len(paths) > 1:
             states = self._latest(states)
         rows = states.where(~F.col(DELETED)).drop(DELETED)
@@ -126,6 +138,9 @@ class KeyedTable:
         if applied and len(applied) % self._full_copy_every == 0:
             history = stack([self._states(*self._live_paths()), states])
             states = self._latest(history).where(~F.col(DELETED))
+        if self._found_by:
+            slotted = states.withColumn(_SLOT, self._slot()).hint("rebalance", _SLOT)
+            states = slotted.sortWithinPartitions(_SLOT)
         with self._batches.publishing(batch) as path:
             states.write.parquet(path)
 
@@ -141,9 +156,20 @@ class KeyedTable:
         last_full_copy = max(len(paths) - 1, 0) // self._full_copy_every * self._full_copy_every
         return paths[last_full_copy:]
 
-    def _states(self, *paths: str) -> DataFrame:
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(self._found_by), F.lit(_SLOTS))
+
+    def _slots_of(self, wanted: DataFrame) -> list[int] | None:
+        """The slots in which the wanted rows lie, unless they are too many to be worth naming."""
+        if self._found_by not in wanted.columns:
+            return None
+        slots = wanted.agg(F.collect_set(self._slot())).first()[0]
+        return slots if len(slots) <= _SLOTS // 2 else None
+
+    def _states(self, *paths: str, slots: list[int] | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*map(filesystem.without_wildcards, paths))
+        states = reader.parquet(*map(filesystem.without_wildcards, paths))
+        return (states if slots is None else states.where(F.col(_SLOT).isin(slots))).drop(_SLOT)
 
     def _latest(self, states: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.col(LAST_CHANGE).desc())

@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from acerto import filesystem
 from acerto.concurrency import concurrently
+from acerto.errors import HistoryChangedError
 from acerto.operators.frames import stack
 from acerto.sinks.keyed_table import KeyedTable
 from acerto.sinks.versions import VersionedFolder
+from acerto.workspace import checkpointed
 
 REPLAY_DELIVERIES = 3
 
@@ -64,7 +66,7 @@ def replay(
 
     The history is cut into equal spans of time. Each span is put into the landing folders in turn,
     and the stream is started from its checkpoint to take it in. A replay that was stopped carries
-    on with the next span when it is run again.
+    on with the next span when it is run again, and rows added since then are delivered as well.
 
     Args:
         tables: The history of each input, by the name of its folder in `<folder>/landing`.
@@ -72,22 +74,42 @@ def replay(
         start: Starts the stream, given a streaming DataFrame per table and then the folder.
         deliveries: How many spans to cut the history into.
         arrival: The column that says when a row arrived.
+
+    Raises:
+        HistoryChangedError: If rows that were delivered before are no longer in their table.
     """
     spark = next(iter(tables.values())).sparkSession
-    history = VersionedFolder(spark, f"{folder}/history")
-    if not history.published():
-        with history.publishing() as path:
-            _cut_into_deliveries(tables, path, deliveries, arrival)
-    waiting, landing = history.current(), f"{folder}/landing"
-    pending = {name: filesystem.folder_names(spark, f"{waiting}/{name}") for name in tables}
+    history, landing = VersionedFolder(spark, f"{folder}/history"), f"{folder}/landing"
     for name in tables:
         filesystem.make_folder(spark, f"{landing}/{name}")
     streams = [read_landing(spark, f"{landing}/{name}", tables[name].schema) for name in tables]
-    # With nothing left to deliver the stream still runs once, in case it stopped during a batch.
-    for delivery in sorted(set().union(*pending.values())) or [None]:
-        for name in (name for name in tables if delivery in pending[name]):
-            filesystem.move(spark, f"{waiting}/{name}/{delivery}", f"{landing}/{name}/{delivery}")
-        start(*streams, folder).awaitTermination()
+
+    def deliver_waiting() -> None:
+        waiting = history.current()
+        pending = {name: filesystem.folder_names(spark, f"{waiting}/{name}") for name in tables}
+        # With nothing left to deliver the stream still runs, in case it stopped during a batch.
+        for delivery in sorted(set().union(*pending.values())) or [None]:
+            for name in (name for name in tables if delivery in pending[name]):
+                target = f"{landing}/{name}/{max(history.published())}/{delivery}"
+                filesystem.move(spark, f"{waiting}/{name}/{delivery}", target)
+            start(*streams, folder).awaitTermination()
+
+    news = tables
+    if history.published():
+        deliver_waiting()
+        news = {name: _undelivered(rows, f"{landing}/{name}") for name, rows in tables.items()}
+    with history.publishing() as path:
+        _cut_into_deliveries(news, path, deliveries, arrival)
+    deliver_waiting()
+
+
+def _undelivered(table: DataFrame, landing: str) -> DataFrame:
+    """The rows of a table that are not in its landing folder, repeats counting one by one."""
+    reader = table.sparkSession.read.schema(table.schema)
+    delivered = reader.parquet(filesystem.without_wildcards(landing), recursiveFileLookup=True)
+    if not delivered.exceptAll(table).isEmpty():
+        raise HistoryChangedError(f"rows in {landing} have left their table; use a new folder")
+    return checkpointed(table.exceptAll(delivered))
 
 
 def _cut_into_deliveries(

@@ -13,8 +13,10 @@ from acerto.sources.archive import (
     ERP_FOLDER,
     FILES_SCHEMA,
     SNAPSHOT,
+    FolderArchive,
     is_input_file,
     open_archive,
+    watch_tree,
 )
 from acerto.sources.layouts import Layout
 from acerto.streaming.feeds import replay, start_stream
@@ -31,24 +33,19 @@ class RawTables:
         self._spark = spark
         self._batches = VersionedFolder(spark, f"{folder}/tables")
 
-    def append(self, batch: int, records: DataFrame) -> None:
-        """Store a batch of records, unless it has been stored before."""
+    def append(self, batch: int | None, files: DataFrame) -> None:
+        """Parse and store a batch of input files, unless one with its number has been stored."""
         if batch not in self._batches.published():
             with self._batches.publishing(batch) as path:
-                records.write.partitionBy("table").parquet(path)
+                csv_files.read_records(files).write.partitionBy("table").parquet(path)
 
     def records(self, *tables: str) -> DataFrame:
-        """The stored records of the named tables, or of all."""
-        paths: dict[str, list[str]] = {table: [] for table in tables or csv_files.TABLES}
-        for batch in self._batches.published().values():
-            for name in filesystem.folder_names(self._spark, batch):
-                if (table := name.removeprefix("table=")) in paths:
-                    paths[table].append(filesystem.without_wildcards(f"{batch}/{name}"))
+        """The stored records of the named tables, or of all. Other tables' files stay unopened."""
         schema = csv_files.read_records(empty_table(self._spark, FILES_SCHEMA)).schema
-        return stack(
-            self._spark.read.schema(schema).parquet(*own).withColumn("table", F.lit(table))
-            for table, own in paths.items()
-        )
+        batches = map(filesystem.without_wildcards, self._batches.published().values())
+        stored = self._spark.read.schema(schema).parquet(*batches, recursiveFileLookup=True)
+        table = F.regexp_extract("_metadata.file_path", "/table=([^/]+)/[^/]+$", 1)
+        return stored.where(table.isin(*tables or csv_files.TABLES)).withColumn("table", table)
 
     def rows(self, layout: Layout) -> DataFrame:
         """The accepted rows of one kind of export, shaped like its row table."""
@@ -56,9 +53,30 @@ class RawTables:
 
 
 def start_file_intake(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Parse arriving input files into the `RawTables` of the folder."""
-    records = csv_files.read_records(files.where(is_input_file()))
-    return start_stream(records, folder, RawTables(files.sparkSession, folder).append, interval)
+    """Parse a stream of rows of the archive's table into the `RawTables` of the folder."""
+    tables = RawTables(files.sparkSession, folder)
+    return start_stream(files.where(is_input_file()), folder, tables.append, interval)
+
+
+def start_tree_intake(
+    spark: SparkSession, root: str, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Parse the input files that appear in a tree of folders into the `RawTables` of the folder.
+
+    Spark's file stream gives no row for an empty file, and would read a large one on a single task.
+    So it only tells when to look, and the files not yet recorded are read as a run reads them. A
+    name that Spark hides wakes no batch, and is taken in with the next one or at the next start.
+    """
+    archive, tables = FolderArchive(spark, root), RawTables(spark, folder)
+
+    def take_in_new_files(*_batch: object) -> None:
+        recorded = tables.records(csv_files.FILES_TABLE).select("file_id")
+        files = archive.input_files_other_than(recorded)
+        if not files.isEmpty():
+            tables.append(None, files)
+
+    take_in_new_files()
+    return start_stream(watch_tree(spark, root), folder, take_in_new_files, interval)
 
 
 def stream_file_intake(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

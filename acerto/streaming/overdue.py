@@ -69,6 +69,9 @@ def _review_orders(
 ) -> None:
     """Sort the orders that have news, and those that were waiting, into the two tables."""
     today: date | None = changed.agg(F.max("last_day")).first()[0]
+    if today is None:
+        # A batch without rows does not move the clock, and so changes nothing.
+        return
     news = changed.dropna(subset=["order_key", "known_date"]).select(*alerts.schema.names)
     raised = alerts.read(before=batch, having=news.select("order_key"))
     was_waiting = waiting.read(before=batch)

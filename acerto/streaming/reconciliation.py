@@ -1,19 +1,22 @@
 """A reconciliation that is kept current while invoices and ledger entries arrive independently.
 
 A stream-stream join cannot withdraw an unpaired row or correct a pair. So the state store only
-keeps both sides' totals, and each batch reconciles afresh the order numbers that it touched.
+keeps both sides' totals, and each batch pairs just the totals that it changed with their partners.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from acerto.marketplaces import B2W, Marketplace
-from acerto.operators.erp import INVOICE_KEY, total_invoices
+from acerto.marketplaces import B2W, VIAVAREJO, Marketplace
+from acerto.operators.erp import INVOICE_COLUMNS, INVOICE_KEY, total_invoices
 from acerto.operators.frames import stack
+from acerto.operators.joins import salted_join
 from acerto.operators.ledgers import ledger_orders
-from acerto.operators.reconcile import is_candidate, reconcile
+from acerto.operators.reconcile import agrees, is_candidate
 from acerto.sinks.keyed_table import DELETED, FIRST_CHANGE, LAST_CHANGE, KeyedTable
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_required
@@ -22,6 +25,8 @@ from acerto.workspace import output_folder, scratch_space
 
 RECONCILED_TABLE = "reconciled"
 
+_SIDE = ["order_key", "is_invoice"]
+
 
 def start_reconciliation(
     erp_lines: DataFrame,
@@ -40,51 +45,77 @@ def start_reconciliation(
     spark = erp_lines.sparkSession
     invoices = total_invoices(erp_lines).where(is_candidate(market))
     orders = ledger_orders(ledger, market)
-    totals = stack([invoices, orders]).withColumn("order_key", F.coalesce("erp_key", "feed_key"))
+    totals = stack([invoices, orders]).withColumns(
+        {"order_key": F.coalesce("erp_key", "feed_key"), "is_invoice": F.col("erp_key").isNotNull()}
+    )
     row_key = [*INVOICE_KEY, *market.grain]
     schema = StructType([*invoices.schema, *orders.schema, StructField("is_match", BooleanType())])
-    sides = KeyedTable.create(spark, f"{folder}/sides", totals.schema, ["order_key", *row_key])
+    sides = KeyedTable.create(
+        spark, f"{folder}/sides", totals.schema, [*_SIDE, *row_key], found_by="order_key"
+    )
     results = KeyedTable.create(spark, f"{folder}/{RECONCILED_TABLE}", schema, row_key)
 
     def on_batch(batch: int, changed: DataFrame) -> None:
         upsert_batch(sides, batch, changed)
-        touched = sides.read(having=sides.upserted_by(batch).select("order_key"), dated=True)
+        changed = sides.upserted_by(batch)
+        opposite = changed.select("order_key", (~F.col("is_invoice")).alias("is_invoice"))
         with scratch_space(spark, "reconciliation-batch") as scratch:
-            touched, dates = scratch.staged(touched, "touched"), F.struct(FIRST_CHANGE, LAST_CHANGE)
-            invoiced, reported = touched.dropna(subset="erp_key"), touched.dropna(subset="feed_key")
-            rows = reconcile(
-                invoiced.select(*invoices.columns, dates.alias("invoice")),
-                reported.select(*orders.columns, dates.alias("order")),
-                market,
-            )
-            results.apply(batch, _changes(rows, market, batch))
+            partners = scratch.staged(sides.read(having=opposite, dated=True), "partners")
+            results.apply(batch, _changes(pair_changes(changed, partners, market), market, batch))
 
     return start_stream(totals, folder, on_batch, interval)
 
 
+def pair_changes(changed: DataFrame, partners: DataFrame, market: Marketplace) -> DataFrame:
+    """Reconcile each changed invoice with its orders, and each changed order with its invoices.
+
+    Both inputs are rows of the table of sides, and the partners are dated. `for_invoice` tells for
+    which side's change a row was built, and `partner` has the dates of its other side.
+    """
+    dates, is_invoice = F.struct(FIRST_CHANGE, LAST_CHANGE), F.col("is_invoice")
+    changed = changed.withColumn("for_invoice", is_invoice)
+    rows = stack([changed, partners.withColumn("for_invoice", ~is_invoice)])
+    on = ["order_key", "for_invoice"]
+    invoices = rows.where(is_invoice).select(*on, *INVOICE_COLUMNS, dates.alias("invoice"))
+    orders = rows.where(~is_invoice).withColumn("order", dates).drop(*INVOICE_COLUMNS)
+    joined = salted_join(invoices, orders, on, "right" if market.pairs_any_channel else "full")
+    partner = F.when(F.col("for_invoice"), F.col("order")).otherwise(F.col("invoice"))
+    return joined.withColumns({"partner": partner, "is_match": agrees(market.match_rule)})
+
+
 def stream_reconcile_b2w(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the ERP lines and the B2W ledger as streams, and return the reconciliation kept."""
-    folder = output_folder(spark, output_dir, "b2w-stream")
-    replay(read_required(spark, data_dir, ERP_LINES, B2W.layout), folder, start_reconciliation)
+    return _replayed(spark, data_dir, B2W, output_dir)
+
+
+def stream_reconcile_viavarejo(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the ERP lines and the Via Varejo ledger as streams; return the reconciliation kept."""
+    return _replayed(spark, data_dir, VIAVAREJO, output_dir)
+
+
+def _replayed(
+    spark: SparkSession, data_dir: str, market: Marketplace, output_dir: str | None
+) -> DataFrame:
+    folder = output_folder(spark, output_dir, f"{market.name}-stream")
+    history = read_required(spark, data_dir, ERP_LINES, market.layout)
+    replay(history, folder, partial(start_reconciliation, market=market))
     return KeyedTable(spark, f"{folder}/{RECONCILED_TABLE}").read()
 
 
 def _changes(rows: DataFrame, market: Marketplace, batch: int) -> DataFrame:
     """The reconciled rows with a side that the batch changed, and the lone rows that they replace.
 
-    If one half of a pair has only just arrived, the other may have been stored on its own so far.
+    A pair of which both halves changed is built twice and kept once. A partner from an earlier
+    batch may have been stored on its own so far.
     """
-    invoice, order, lacking = F.col("invoice"), F.col("order"), F.col("lacking")
-
-    def joins(newcomer: Column, partner: Column) -> Column:
-        return (newcomer[FIRST_CHANGE] == batch) & (partner[FIRST_CHANGE] < batch)
-
+    for_invoice, partner, lacking = F.col("for_invoice"), F.col("partner"), F.col("lacking")
     versions = F.array(
-        F.when(F.greatest(invoice[LAST_CHANGE], order[LAST_CHANGE]) == batch, "nothing"),
-        F.when(joins(invoice, order), "invoice"),
-        F.when(joins(order, invoice), "order"),
+        F.when(for_invoice | ~partner[LAST_CHANGE].eqNullSafe(batch), "nothing"),
+        F.when(partner[FIRST_CHANGE] < batch, F.when(for_invoice, "invoice").otherwise("order")),
     )
     return (
         rows.withColumn("lacking", F.explode(versions))

@@ -5,12 +5,13 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acerto.errors import NoSharedFolderError, NothingPublishedError
-from acerto.filesystem import as_folder_name
+from acerto.filesystem import as_folder_name, from_folder_name
 from acerto.operators.frames import constant_table
 from acerto.sinks.datasets import FILE_FORMATS, publish, publish_apart, read_published
 from acerto.sinks.keyed_table import KeyedTable
@@ -110,11 +111,31 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         table.merge(-1, table.read())
 
 
+def test_a_lookup_passes_over_the_files_that_cannot_hold_its_key(spark, many_partitions, tmp_path):
+    rows = spark.range(8000).select(F.col("id").cast("string").alias("key"))
+    table = KeyedTable.create(spark, str(tmp_path), rows.schema, ["key"], found_by="key")
+    table.merge(0, rows)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    others = [path for path in files if "7" not in pq.read_table(path)["key"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 7
+    # The keys in all other files are overwritten for the test, so that reading them would fail.
+    for path in others:
+        keys = pq.read_metadata(path).row_group(0).column(0)
+        with path.open("r+b") as content:
+            content.seek(keys.data_page_offset)
+            content.write(bytes(keys.total_compressed_size))
+        path.with_name(f".{path.name}.crc").unlink()
+    assert table.read(having=constant_table(spark, [("7",)], "key string")).collect() == [("7",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_names_from_data_cannot_leave_their_folder():
     names = ["", ".", "..", "../x", "a/b", "a%2Fb", "c:", "31-05-2020"]
     escaped = [as_folder_name(name) for name in names]
     assert len(set(escaped)) == len(names)
     assert all(name.strip(".") and "/" not in name and ":" not in name for name in escaped)
+    assert list(map(from_folder_name, escaped)) == names
     assert escaped[-1] == "31-05-2020"
 
 

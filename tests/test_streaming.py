@@ -8,19 +8,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from acerto import filesystem
+from acerto.catalog import jobs
+from acerto.errors import HistoryChangedError
 from acerto.marketplaces import VIAVAREJO
 from acerto.plans.orders.incremental import BalanceTable, upsert_order_balances
 from acerto.sinks.keyed_table import KeyedTable
-from acerto.sources import layouts
-from acerto.sources.archive import watch_tree
+from acerto.sources import csv_files, layouts
+from acerto.sources.archive import ARCHIVE_TABLE, FILES_SCHEMA
 from acerto.sources.tables import read_erp, read_ledgers
-from acerto.streaming import totals
+from acerto.streaming import reconciliation, totals
 from acerto.streaming.feeds import read_landing
-from acerto.streaming.intake import RawTables, start_file_intake, stream_file_intake
+from acerto.streaming.intake import (
+    RawTables,
+    start_file_intake,
+    start_tree_intake,
+    stream_file_intake,
+)
 from acerto.streaming.overdue import start_overdue_orders
 from acerto.streaming.reconciliation import start_reconciliation
 from tests.messy_data import messy_tables
-from tests.support import assert_same_rows, defined, files_under, write_table, write_tree
+from tests.support import (
+    assert_same_rows,
+    defined,
+    files_under,
+    write_table,
+    write_tables,
+    write_tree,
+)
+from tests.test_sql_definitions import DEFINITIONS
 from tests.worked_example import snapshot_files
 
 ERP, VIA = layouts.ERP_LINES, layouts.VIAVAREJO_LEDGER
@@ -61,13 +76,13 @@ def stopping_at(table, after_commit, error):
         yield
 
 
-def deliver(spark, folder, start, rows_by_layout):
+def deliver(spark, folder, start, rows_by_layout, empty_files=False):
     """Add a file to each landing folder and let the stream take in what is new."""
     streams = []
     for layout, rows in rows_by_layout.items():
         landing = folder / "in" / layout.table
         landing.mkdir(parents=True, exist_ok=True)
-        if rows:
+        if rows or empty_files:
             write_table(landing / f"{len(files_under(landing))}.parquet", layout.table, rows)
         streams.append(read_landing(spark, str(landing), layout.schema))
     start(*streams, str(folder)).awaitTermination()
@@ -89,6 +104,7 @@ def test_rows_in_any_order_with_failures_give_the_batch_result(
         deliver(spark, tmp_path, start, nothing)
     stored = KeyedTable(spark, f"{tmp_path}/{table}")
     assert stored.applied_batches() == [0, 1]
+    deliver(spark, tmp_path, start, nothing, empty_files=True)
     assert_same_rows(stored.read(), defined(messy_dir, definition))
 
 
@@ -99,15 +115,17 @@ def test_an_alert_is_raised_once_when_due_and_completed_later(spark, settings, t
         arrival = {"source_file": "a.csv", "received_at": datetime.fromisoformat(day)}
         line = {"order_code": code, "invoice_no": "1", "opened_date": "1/1/2020", **arrival}
         entries = [{"feed_key": reported, **arrival}] if reported else []
-        deliver(spark, tmp_path, start_overdue_orders, {ERP: [line] if code else [], VIA: entries})
+        rows = {ERP: [line] if code else [], VIA: entries}
+        deliver(spark, tmp_path, start_overdue_orders, rows, empty_files=True)
         return KeyedTable(spark, f"{tmp_path}/alerts").read(dated=True).collect()
 
     order = ("7", date(2020, 1, 1), date(2020, 1, 31))
     assert alerts_after("2020-01-01", code="VIAVAREJO-7") == []
+    assert alerts_after("2020-01-02") == []
     assert alerts_after("2020-01-31", code="ZOOM-1") == []
-    assert alerts_after("2020-02-01", code="ZOOM-2") == [(*order, None, 2, 2)]
-    assert alerts_after("2020-02-02", code="VIAVAREJO-7") == [(*order, None, 2, 2)]
-    assert alerts_after("2020-03-01", reported="007") == [(*order, date(2020, 3, 1), 2, 4)]
+    assert alerts_after("2020-02-01", code="ZOOM-2") == [(*order, None, 3, 3)]
+    assert alerts_after("2020-02-02", code="VIAVAREJO-7") == [(*order, None, 3, 3)]
+    assert alerts_after("2020-03-01", reported="007") == [(*order, date(2020, 3, 1), 3, 5)]
 
 
 def test_a_stopped_replay_carries_on(spark, messy_dir, tmp_path):
@@ -117,13 +135,80 @@ def test_a_stopped_replay_carries_on(spark, messy_dir, tmp_path):
     assert_same_rows(counts, defined(messy_dir, "intake_totals"))
 
 
-def test_files_dropped_into_a_tree_are_loaded_once(spark, tmp_path):
+@pytest.mark.parametrize("job", ["stream_file_intake", "stream_reconcile_viavarejo"])
+def test_a_replay_takes_in_what_was_added_since_and_refuses_what_went(
+    spark, settings, messy_dir, tmp_path, job
+):
+    settings("spark.sql.shuffle.partitions", "2")
+    some = {name: rows[::3] for name, rows in messy_tables(seed=1).items()}
+    earlier, folder = write_tables(tmp_path / "earlier", **some), str(tmp_path / "stream")
+    jobs()[job](spark, earlier, folder)
+    assert_same_rows(jobs()[job](spark, messy_dir, folder), defined(messy_dir, DEFINITIONS[job]))
+    with pytest.raises(HistoryChangedError):
+        jobs()[job](spark, earlier, folder)
+
+
+def test_a_new_line_of_a_standing_order_builds_only_its_own_pairs(
+    spark, settings, tmp_path, monkeypatch
+):
+    settings("spark.sql.shuffle.partitions", "2")
+    arrival = {"source_file": "a.csv", "received_at": datetime(2020, 1, 1)}
+    line = {"order_code": "SUBMARINO-7", "opened_date": "1/1/2020", **arrival}
+    entry = {"feed_key": "7", "store": "s", "order_date": "1/1/2020", "entry_type": "t", **arrival}
+    lines = [{**line, "invoice_no": str(number)} for number in range(41)]
+    entries = [{**entry, "order_ref": str(number)} for number in range(5)]
+    pair_changes, work = reconciliation.pair_changes, []
+
+    def counting(changed, partners, *others):
+        pairs = pair_changes(changed, partners, *others)
+        work.append((partners.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(reconciliation, "pair_changes", counting)
+    for rows in ((lines[1:], entries), (lines[:1], [])):
+        deliver(spark, tmp_path, start_reconciliation, dict(zip((ERP, layouts.B2W_LEDGER), rows)))
+    assert work[1:] == [(5, 5)]
+    assert KeyedTable(spark, f"{tmp_path}/reconciled").read().count() == 205
+
+
+def test_files_dropped_into_a_tree_are_loaded_once_whatever_their_size_or_name(
+    spark, settings, tmp_path
+):
     folder = str(tmp_path / "intake")
-    for files in (snapshot_files("zoom", "2"), snapshot_files("zoom", "1"), {}):
+    hidden = {"zoom/1/marketplace/_extra.csv": "Número do Pedido\n9".encode()}
+    deliveries = [snapshot_files("zoom", "2") | {"zoom/2/fup/empty.csv": b""}, hidden]
+    for files in (*deliveries, snapshot_files("zoom", "1"), {}):
         root = write_tree(tmp_path / "reports", files)
-        start_file_intake(watch_tree(spark, root), folder).awaitTermination()
-    rows = RawTables(spark, folder).rows(layouts.ZOOM_LEDGER)
-    assert dict(rows.groupBy("report_date").count().collect()) == {"1": 5, "2": 5}
+        start_tree_intake(spark, root, folder).awaitTermination()
+        settings(csv_files.LARGE_FILE_SETTING, "100")
+    tables = RawTables(spark, folder)
+    rows = tables.rows(layouts.ZOOM_LEDGER)
+    assert dict(rows.groupBy("report_date").count().collect()) == {"1": 6, "2": 5}
+    faulty = csv_files.faulty_files(tables.records()).select("file_name", "status", "rejected")
+    assert faulty.collect() == [("empty.csv", "no_header", True)]
+
+
+def test_a_delivery_without_files_stores_nothing(spark, tmp_path):
+    write_table(tmp_path / "in" / "0.parquet", ARCHIVE_TABLE, [])
+    files = read_landing(spark, str(tmp_path / "in"), FILES_SCHEMA)
+    start_file_intake(files, str(tmp_path)).awaitTermination()
+    assert RawTables(spark, str(tmp_path)).records().isEmpty()
+
+
+def test_balances_take_in_later_rows_and_refuse_a_changed_past(spark, messy_dir, tmp_path):
+    tables = {each.table: messy_tables(seed=1)[each.table] for each in layouts.LAYOUTS}
+    halfway = sorted(row["received_at"] for row in tables[ERP.table])[len(tables[ERP.table]) // 2]
+    some = {
+        name: [row for row in rows if row["received_at"] < halfway] for name, rows in tables.items()
+    }
+    earlier, folder = write_tables(tmp_path / "earlier", **some), str(tmp_path / "balances")
+    upsert_order_balances(spark, earlier, folder, batch_starts=[])
+    grown = upsert_order_balances(spark, messy_dir, folder, batch_starts=[])
+    assert {row.last_batch for row in grown.collect()} == {1, 2}
+    grown = grown.drop("first_batch", "last_batch")
+    assert_same_rows(grown, defined(messy_dir, "order_balances").select(*grown.columns))
+    with pytest.raises(HistoryChangedError):
+        upsert_order_balances(spark, earlier, folder, batch_starts=[])
 
 
 def test_a_stopped_merge_is_resumed_and_a_repeated_one_changes_nothing(spark, messy_dir, tmp_path):
