@@ -16,8 +16,8 @@ from acerto.plans.snapshots.runner import REPORTS
 from acerto.session import build_session
 from acerto.sinks.datasets import FILE_FORMATS, write_dataset
 from acerto.sinks.results import ResultStore
-from acerto.sources.archive import open_archive, watch_tree
-from acerto.streaming.intake import start_file_intake
+from acerto.sources.archive import open_archive
+from acerto.streaming.intake import start_tree_intake
 
 _SUMMARY_ROWS = 1000
 _SHOWN_CHARACTERS = 100
@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("folder", help="where the stream keeps its checkpoint and its tables")
     intake.add_argument("--interval", help="keep running, with a batch every `5 minutes`, say")
     add(_report, published).add_argument("name", choices=REPORTS)
+    add(_outputs, published).add_argument("name", nargs="?", help="the output to show")
     add(_superseded, published)
     add(_jobs)
     run = add(_run, file_format)
@@ -122,8 +123,9 @@ def _unpack(arguments: argparse.Namespace) -> None:
 
 def _intake(arguments: argparse.Namespace) -> None:
     """Load the files that are new in a tree of folders into raw tables."""
-    files = watch_tree(build_session(), arguments.root)
-    start_file_intake(files, arguments.folder, arguments.interval).awaitTermination()
+    spark = build_session()
+    intake = start_tree_intake(spark, arguments.root, arguments.folder, arguments.interval)
+    intake.awaitTermination()
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -132,6 +134,16 @@ def _report(arguments: argparse.Namespace) -> None:
     report.sort(*report.columns).show(_SUMMARY_ROWS, truncate=_SHOWN_CHARACTERS)
 
 
+def _outputs(arguments: argparse.Namespace) -> None:
+    """List the current outputs by name with their places, or show one."""
+    store = ResultStore(build_session(), arguments.root)
+    if arguments.name:
+        store.open(arguments.name).show(_SUMMARY_ROWS, truncate=_SHOWN_CHARACTERS)
+    else:
+        outputs = store.catalog().select("output_name", "row_count", "location")
+        outputs.sort("output_name").show(_SUMMARY_ROWS, truncate=False)
+
+
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the result folders that later runs have replaced."""
     spark = build_session()

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
-from acerto.functions.money import grand_total
 from acerto.marketplaces import MARKETPLACE_NAMES, Marketplace
 from acerto.operators.erp import total_invoices
 from acerto.operators.frames import stack
@@ -56,15 +55,9 @@ def export_monthly_split(
 ) -> DataFrame:
     """Write one output per marketplace, month name and verdict, and return their manifest."""
     store = ResultStore(spark, output_folder(spark, output_dir, "results"))
-    return (
-        _export_all(store, data_dir, report_date)
-        .groupBy("marketplace", "month_name", "verdict", _output_name(report_date, "verdict"))
-        .agg(
-            F.count("*").alias("row_count"),
-            grand_total("erp_total").alias("erp_total"),
-            grand_total("feed_total").alias("feed_total"),
-        )
-    )
+    figures = ["row_count", "erp_total", "feed_total"]
+    manifest = _export_all(store, data_dir, report_date)
+    return manifest.select("marketplace", "month_name", "verdict", "output_name", *figures)
 
 
 def export_monthly_combined(
@@ -75,24 +68,12 @@ def export_monthly_combined(
 ) -> DataFrame:
     """Write one output per marketplace and month name, verdicts together; return their manifest."""
     store = ResultStore(spark, output_folder(spark, output_dir, "results"), split_by_verdict=False)
-    return (
-        _export_all(store, data_dir, report_date)
-        .groupBy("marketplace", "month_name", _output_name(report_date))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("is_match").alias("equal_rows"),
-            F.min("opened_date").alias("first_date"),
-            F.max("opened_date").alias("last_date"),
-        )
-    )
+    figures = ["row_count", "equal_rows", "first_date", "last_date"]
+    manifest = _export_all(store, data_dir, report_date)
+    return manifest.select("marketplace", "month_name", "output_name", *figures)
 
 
 def _export_all(store: ResultStore, data_dir: str, report_date: str) -> DataFrame:
+    """Store all marketplaces' results, and return their entries in the store's catalogue."""
     store.replace_together(MARKETPLACE_NAMES, report_date, reconcile_all(store.spark, data_dir))
-    return stored_rows(store, MARKETPLACE_NAMES, report_date)
-
-
-def _output_name(report_date: str, *suffix: str) -> Column:
-    """The name by which finance knows an output: `2020-07-15-zoom-MAIO-consolidado-IGUAL`."""
-    parts = [F.lit(report_date), "marketplace", "month_name", F.lit("consolidado"), *suffix]
-    return F.concat_ws("-", *parts).alias("output_name")
+    return store.catalog(Snapshot(name, report_date) for name in MARKETPLACE_NAMES)

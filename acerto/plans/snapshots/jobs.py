@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acerto.errors import FaultyInputError, NoSnapshotError
 from acerto.functions.forms import strip_white_space
-from acerto.functions.money import grand_total
+from acerto.functions.money import grand_total, or_zero
 from acerto.marketplaces import (
     B2W,
     CARREFOUR,
@@ -25,7 +25,15 @@ from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import is_paired
 from acerto.plans.snapshots.runner import FAILED, Request, outcome_table, run_snapshots
 from acerto.sinks.results import ResultStore
-from acerto.sources.archive import SNAPSHOT, Archive, Snapshot, is_in, latest_of, open_archive
+from acerto.sources.archive import (
+    ERP_FOLDER,
+    SNAPSHOT,
+    Archive,
+    Snapshot,
+    is_in,
+    latest_of,
+    open_archive,
+)
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_run_requests
 from acerto.workspace import output_folder
@@ -36,6 +44,8 @@ LENIENT_WORD = "ignorar"
 # A backfill parses this many snapshots at a time, which bounds the work that a stop can lose.
 SNAPSHOTS_PER_RUN = 16
 
+_FAULT_SCHEMA = ", ".join(f"{name} string" for name in (*SNAPSHOT, "folder", "file_name", "error"))
+
 _log = logging.getLogger(__name__)
 
 
@@ -196,6 +206,41 @@ def backfill_snapshots(spark: SparkSession, root: str, output_dir: str | None =
     return backfill(open_archive(spark, root), store)
 
 
+def output_catalog(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Reconcile the whole archive, and return each output's name with the folder that holds it.
+
+    The `location` is relative to `output_dir`; `ResultStore.open` takes just the name.
+    """
+    store = ResultStore(spark, output_folder(spark, output_dir, "results"))
+    backfill(open_archive(spark, root), store)
+    return store.catalog().select(
+        "output_name", *SNAPSHOT, "month_name", "verdict", "location", "row_count", "erp_total"
+    )
+
+
+def run_archive(archive: Archive, store: ResultStore, lenient: bool = True) -> DataFrame:
+    """Run every snapshot afresh, and give each its outcome and its total invoiced.
+
+    `skipped_files` names its ERP files that could not be opened. Their errors are in the run's
+    `faulty_files` report. Such a file fails a strict run, and a ledger file fails any run.
+    """
+    spark, snapshots = archive.spark, archive.known_snapshots()
+    outcomes = run_snapshots(archive, store, [Request(each, lenient) for each in snapshots])
+    totals = store.catalog(snapshots).groupBy(*SNAPSHOT).agg(F.sum("erp_total").alias("erp_total"))
+    faults = store.report("faulty_files") if outcomes else empty_table(spark, _FAULT_SCHEMA)
+    skipped = (
+        faults.where(F.col("error").isNotNull() & (F.col("folder") == ERP_FOLDER))
+        .groupBy(*SNAPSHOT)
+        .agg(F.sort_array(F.collect_list("file_name")).alias("skipped_files"))
+    )
+    return (
+        outcome_table(spark, outcomes)
+        .join(totals, list(SNAPSHOT), "left")
+        .join(skipped, list(SNAPSHOT), "left")
+        .withColumn("erp_total", F.when(F.col("status") != FAILED, or_zero("erp_total")))
+    )
+
+
 def _run_latest(
     spark: SparkSession, root: str, market: Marketplace, output_dir: str | None
 ) -> DataFrame:

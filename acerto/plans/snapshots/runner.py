@@ -8,7 +8,6 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from acerto.concurrency import concurrently
 from acerto.errors import ReconciliationError
@@ -34,6 +33,8 @@ REPORTS = (
     "entry_types",
 )
 
+_COUNTS = ("row_count", "equal_rows")
+
 _log = logging.getLogger(__name__)
 
 
@@ -110,10 +111,11 @@ def _publish_and_report(
 
 def _publish(loaded: LoadedSnapshots, store: ResultStore, snapshot: Snapshot) -> Outcome:
     try:
-        stored = store.replace(snapshot, loaded.reconciled(snapshot))
+        store.replace(snapshot, loaded.reconciled(snapshot))
     except (ReconciliationError, PySparkException, Py4JJavaError) as error:
         return Outcome(FAILED, str(error).strip().partition("\n")[0], error=error)
-    row_count, equal_rows = stored.agg(F.count("*"), F.count_if("is_match")).first()
+    outputs = store.catalog([snapshot]).collect()
+    row_count, equal_rows = (sum(row[name] for row in outputs) for name in _COUNTS)
     return Outcome(DONE, row_count=row_count, equal_rows=equal_rows)
 
 

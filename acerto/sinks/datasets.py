@@ -5,12 +5,14 @@ With the schema at hand, text formats and results without any row read back exac
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from acerto import filesystem
+from acerto.concurrency import concurrently
 from acerto.functions.labels import choose
 from acerto.sinks.versions import VersionedFolder
 
@@ -53,11 +55,20 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    annotate: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Replace the folder's content with the rows, all or nothing, and return them as stored."""
+    """Replace the folder's content with the rows, all or nothing, and return them as stored.
+
+    `annotate` is given the dataset's path, to add what must be published together with it.
+    """
     with VersionedFolder(rows.sparkSession, folder).publishing() as path:
         write_dataset(rows, path, partition_by, file_format)
+        if annotate:
+            annotate(path)
     return read_dataset(rows.sparkSession, path)
 
 
@@ -68,6 +79,7 @@ def publish_apart(
     root: str,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
+    annotate: Callable[[str, str], None] | None = None,
 ) -> None:
     """Like `publish` for several folders at once, in a single pass over the rows.
 
@@ -78,6 +90,7 @@ def publish_apart(
         root: A folder on the same file system, below which the rows are written first.
         partition_by: The columns by which each folder's rows are partitioned.
         file_format: One of `FILE_FORMATS`.
+        annotate: As for `publish`, given a value and then the path of its dataset.
     """
     spark = rows.sparkSession
     numbers = {value: number for number, value in enumerate(folders)}
@@ -86,12 +99,17 @@ def publish_apart(
         writer.partitionBy("part", *partition_by).save(
             f"{incoming}/rows", **FILE_FORMATS[file_format]
         )
-        for value, folder in folders.items():
+
+        def hand_over(value: str) -> None:
             part = f"{incoming}/rows/part={numbers[value]}"
-            with VersionedFolder(spark, folder).publishing() as path:
+            with VersionedFolder(spark, folders[value]).publishing() as path:
                 if filesystem.exists(spark, part):
                     filesystem.move(spark, part, path)
                 _describe(rows, path, file_format)
+                if annotate:
+                    annotate(value, path)
+
+        concurrently(spark, [partial(hand_over, value) for value in folders])
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

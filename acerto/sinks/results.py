@@ -1,15 +1,19 @@
 """Reconciled rows, filed by snapshot, month and verdict."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.errors import NothingPublishedError
-from acerto.filesystem import as_folder_name, exists
+from acerto.filesystem import as_folder_name, exists, folder_names, from_folder_name
 from acerto.functions.labels import month_folder, month_name, verdict
+from acerto.marketplaces import MARKETPLACE_NAMES
 from acerto.sinks.datasets import publish, publish_apart, read_dataset, read_published
+from acerto.sinks.outputs import read_entries, write_entries
 from acerto.sinks.versions import VersionedFolder
 from acerto.sources.archive import RESULT_FOLDER, Snapshot
 
@@ -40,8 +44,8 @@ class ResultStore:
         They replace all earlier outputs of this snapshot, also for months that no longer occur,
         and only once they are complete. Other snapshots are not touched.
         """
-        rows = self._labelled(reconciled)
-        return publish(rows, self.folder(snapshot), self._partitions(), self.file_format)
+        rows, annotate = self._labelled(reconciled), partial(self._list_outputs, snapshot)
+        return publish(rows, self.folder(snapshot), self._partitions(), self.file_format, annotate)
 
     def replace_together(
         self, marketplaces: Sequence[str], report_date: str, reconciled: DataFrame
@@ -49,12 +53,40 @@ class ResultStore:
         """Like `replace` for several snapshots of one date, going by the rows' `marketplace`."""
         rows = self._labelled(reconciled, "marketplace")
         folders = {name: self.folder(Snapshot(name, report_date)) for name in marketplaces}
-        publish_apart(rows, "marketplace", folders, self.root, self._partitions(), self.file_format)
+        publish_apart(
+            rows,
+            "marketplace",
+            folders,
+            self.root,
+            self._partitions(),
+            self.file_format,
+            lambda name, path: self._list_outputs(Snapshot(name, report_date), path),
+        )
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The snapshot's current results."""
         return read_published(self.spark, self.folder(snapshot))
 
+    def catalog(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
+        """The current outputs of some snapshots or of all: name, `location` and control figures."""
+        snapshots = self._snapshots() if snapshots is None else snapshots
+        paths = [self.versions(each).current() for each in snapshots if self.is_finished(each)]
+        return read_entries(self.spark, paths)
+
+    def open(self, output_name: str) -> DataFrame:
+        """The rows of an output such as `2020-07-15-zoom-MAIO-consolidado-IGUAL`.
+
+        Raises:
+            NothingPublishedError: If no current output has that name.
+        """
+        entry = self.catalog().where(F.col("output_name") == output_name).first()
+        if entry is None:
+            raise NothingPublishedError(f"{self.root} has no output named {output_name}")
+        rows = self.read(Snapshot(entry.marketplace, entry.report_date))
+        for partition, value in re.findall(r"/(month|verdict)=([^/]+)", entry.location):
+            rows = rows.where(F.col(partition) == value)
+        return rows
+
     def is_finished(self, snapshot: Snapshot) -> bool:
         """Whether the snapshot has complete results. A half-written attempt does not count."""
         return bool(self.versions(snapshot).published())
@@ -74,6 +106,16 @@ class ResultStore:
             raise NothingPublishedError(f"the latest run has no report {name}")
         return read_dataset(self.spark, path)
 
+    def _snapshots(self) -> list[Snapshot]:
+        return [
+            Snapshot(marketplace, from_folder_name(folder))
+            for marketplace in MARKETPLACE_NAMES
+            for folder in folder_names(self.spark, f"{self.root}/{marketplace}")
+        ]
+
+    def _list_outputs(self, snapshot: Snapshot, path: str) -> None:
+        write_entries(self.spark, self.root, self._partitions(), snapshot, path)
+
     def _partitions(self) -> list[str]:
         return ["month", "verdict"] if self.split_by_verdict else ["month"]
 

@@ -23,6 +23,10 @@ def test_a_snapshot_is_reconciled_into_spreadsheet_files(tmp_path, capsys):
     assert main(["reconcile", root, "Zoom", "--lenient", "--combined", "--format", "csv"]) == 0
     (may,) = tmp_path.glob("zoom/2020-06-30/resultado/*/month=05-MAIO/*.csv")
     assert len(may.read_text(encoding="utf-8").splitlines()) == 5
+    assert main(["outputs", root]) == 0
+    assert may.parent.relative_to(root).as_posix() in capsys.readouterr().out
+    assert main(["outputs", root, "2020-06-30-zoom-MAIO-consolidado"]) == 0
+    assert main(["outputs", root, "2020-06-30-zoom-MAIO-consolidado-IGUAL"]) == 1
     capsys.readouterr()
     assert main(["superseded", root]) == 0
     (superseded,) = capsys.readouterr().out.splitlines()

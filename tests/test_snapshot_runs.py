@@ -6,26 +6,36 @@ from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from acerto.catalog import jobs
-from acerto.errors import FaultyInputError, NoSnapshotError, UnknownMarketplaceError
+from acerto.errors import (
+    FaultyInputError,
+    NoSnapshotError,
+    NothingPublishedError,
+    UnknownMarketplaceError,
+)
 from acerto.functions.labels import MONTH_NAMES
 from acerto.marketplaces import MARKETPLACE_NAMES, marketplace_named
 from acerto.plans.snapshots.changes import snapshot_changes
+from acerto.plans.snapshots.history import reconcile_merged_archive
 from acerto.plans.snapshots.jobs import (
     backfill,
     backfill_snapshots,
+    output_catalog,
     reconcile_snapshot,
+    run_archive,
     run_requested_snapshots,
     snapshot_job_zoom,
 )
 from acerto.sinks import datasets
 from acerto.sinks.results import ResultStore
 from acerto.sources.archive import Snapshot, open_archive
+from acerto.sources.csv_files import LARGE_FILE_SETTING
 from acerto.sources.layouts import ERP_LINES
 from acerto.sql_definitions import sql_definition
-from tests.support import bag, database, files_under, records_of, write_tree
+from tests.support import bag, database, files_under, make_unopenable, records_of, write_tree
 from tests.worked_example import ERP, VERDICTS, snapshot_files
 
 # A damaged line, made up for the tests.
@@ -92,7 +102,7 @@ def test_requests_are_answered_one_by_one(spark, data_dir):
     assert bag(run_requested_snapshots(spark, data_dir).collect()) == bag(expected)
 
 
-def test_backfill_stores_every_snapshot_that_can_run(spark, data_dir):
+def test_backfill_stores_and_catalogues_every_snapshot_that_can_run(spark, data_dir, tmp_path):
     outputs = defaultdict(list)
     for snapshot, (_, rows) in expected_runs(data_dir).items():
         for row in rows:
@@ -106,7 +116,40 @@ def test_backfill_stores_every_snapshot_that_can_run(spark, data_dir):
         )
         for output, rows in outputs.items()
     ]
-    assert bag(backfill_snapshots(spark, data_dir).collect()) == bag(expected)
+    assert bag(backfill_snapshots(spark, data_dir, str(tmp_path)).collect()) == bag(expected)
+    catalog = output_catalog(spark, data_dir, str(tmp_path))
+    figures = catalog.drop("output_name", "location").collect()
+    assert bag(figures) == bag((*row[:5], row[6]) for row in expected)
+    for output in catalog.collect():
+        assert pq.read_table(tmp_path / output.location).num_rows == output.row_count
+
+
+def test_the_merged_history_holds_each_row_as_often_as_its_fullest_snapshot(spark, data_dir):
+    connection, expected = database(data_dir), []
+    connection.execute(f"""
+        CREATE TABLE lines AS FROM ({sql_definition("accepted_lines")})
+        JOIN ({sql_definition("snapshot_validation")}) USING (marketplace, report_date)
+        WHERE runs_lenient
+    """)
+    found = reconcile_merged_archive(spark, data_dir)
+    for name in MARKETPLACE_NAMES:
+        for kind, layout in (("erp", ERP_LINES), (name, marketplace_named(name).layout)):
+            columns = ", ".join(
+                f"cells['{field.name if field.required else ''}'] AS {field.name}"
+                for field in layout.fields
+            )
+            connection.execute(f"""
+                CREATE OR REPLACE VIEW {layout.table} AS
+                SELECT DISTINCT * EXCLUDE (report_date, copies), unnest(range(copies)) AS copy,
+                    '' AS source_file, TIMESTAMP '2020-01-01' AS received_at
+                FROM (
+                    SELECT report_date, {columns}, count(*) AS copies FROM lines
+                    WHERE (marketplace, kind) = ('{name}', '{kind}') GROUP BY ALL
+                )
+            """)
+        rows = connection.sql(sql_definition("reconcile_all")).filter(f"marketplace = '{name}'")
+        expected += rows.select(*found.columns).fetchall()
+    assert bag(found.collect()) == bag(expected)
 
 
 def test_changes_between_consecutive_snapshots(spark, data_dir):
@@ -173,6 +216,42 @@ def test_a_rerun_replaces_only_its_own_snapshot_and_only_if_it_succeeds(spark, t
     goods = dict(store.report("channel_totals").select("channel", "goods").collect())
     assert (goods["SUBMARINO"], goods[""]) == (Decimal("1234.56"), 7)
     assert store.report("entry_types").count() == 3
+    assert store.open("2-b2w-ABRIL-consolidado-DIFERENTE").first().erp_key == "103"
+    assert store.open("1-b2w-MARÇO-consolidado-DIFERENTE").count() == 1
+    with pytest.raises(NothingPublishedError):
+        store.open("2-b2w-MARÇO-consolidado-DIFERENTE")
+
+
+@pytest.mark.parametrize(("marketplace", "kept"), [("b2w", "more_types"), ("zoom", "more_columns")])
+def test_a_snapshot_runs_however_many_labels_it_has(spark, settings, tmp_path, marketplace, kept):
+    settings("spark.sql.pivotMaxValues", "0")
+    root = write_tree(tmp_path, snapshot_files(marketplace))
+    rows = reconcile_snapshot(spark, root, marketplace).collect()
+    assert len(rows) == len(VERDICTS[marketplace])
+    assert any(row[kept] for row in rows)
+
+
+def test_only_a_lenient_run_skips_unopenable_files_and_only_the_erps(spark, settings, tmp_path):
+    settings(LARGE_FILE_SETTING, "100000")
+    broken = {
+        "zoom/1/fup/half way.csv": ERP + b"ZOOM-9;9;9/9/2020;9,00;0,00\n" * 20_000,
+        "zoom/1/fup/small.csv": ERP,
+        "zoom/1/fup/_hidden.csv": ERP,
+        "zoom/2/marketplace/more.csv": b"unfinished",
+    }
+    root = write_tree(tmp_path, snapshot_files("zoom", "1") | snapshot_files("zoom", "2") | broken)
+    for path, content in broken.items():
+        make_unopenable(tmp_path / path, sound_bytes=len(content) // 2 - 512)
+    store = ResultStore(spark, root)
+    first, second = run_archive(open_archive(spark, root), store).sort("report_date").collect()
+    assert (first.status, first.row_count) == ("done", len(VERDICTS["zoom"]))
+    assert first.skipped_files == ["_hidden.csv", "half way.csv", "small.csv"]
+    assert second.status == "failed" and "marketplace/more.csv" in second.reason
+    assert ["Checksum" in row.error for row in store.report("faulty_files").collect()] == [True] * 4
+    before = files_under(tmp_path / "zoom")
+    with pytest.raises(FaultyInputError, match="cannot open: fup/_hidden.csv"):
+        reconcile_snapshot(spark, root, "zoom", "1")
+    assert files_under(tmp_path / "zoom") == before
 
 
 def test_arguments_are_checked_before_anything_is_written(spark, tmp_path):
