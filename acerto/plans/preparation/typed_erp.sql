@@ -13,6 +13,7 @@ SELECT
     TRY_CAST(regexp_extract(replace(replace(freight, '.', ''), ',', '.'),
         '^ *([+-]?\d{1,12}(\.\d+)?) *$', 1) AS DECIMAL(18, 2)) AS freight,
     branch,
+    item_code,
     source_file,
     received_at
 FROM (SELECT *, coalesce(order_code, '') AS code FROM erp_lines)

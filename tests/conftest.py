@@ -48,14 +48,20 @@ def many_partitions(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
