@@ -4,6 +4,7 @@ import base64
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import tiktoken
@@ -17,6 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT, TURN_START, TURN_END = "<|endoftext|>", "<|im_start|>", "<|im_end|>"
 CONTROL_STRINGS = (END_OF_TEXT, TURN_START, TURN_END)
 
+_STRETCH = 2048
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -32,8 +35,17 @@ class Vocabulary:
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a text, in which a control string is ordinary text."""
-        return self._encoding.encode_ordinary(text)
+        """The ids of a text, in which a control string is ordinary text.
+
+        A word, or white space, that runs on for thousands of characters is encoded in stretches.
+        As one piece it would take quadratic time, or overflow the stack of the pattern matcher.
+        """
+        ends = range(_STRETCH, len(text), _STRETCH)
+        cuts = [end for end in ends if len(text[end - _STRETCH : end].split(maxsplit=1)) < 2]
+        ids: list[int] = []
+        for start, end in pairwise([0, *cuts, len(text)]):
+            ids += self._encoding.encode_ordinary(text[start:end])
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, with reserved ones as their control strings."""

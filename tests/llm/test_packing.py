@@ -78,6 +78,12 @@ def test_filled_batches_hold_exactly_the_tokens_of_the_documents(spark, plan, vo
     assert bag(held) == bag(expected)
 
 
+@pytest.mark.parametrize("run", ["y", " ", "7"])
+def test_an_endless_run_is_encoded_and_comes_back(vocabulary, run):
+    text = f"before{run * 1_100_000}after"
+    assert vocabulary.decode(vocabulary.encode(text)) == text
+
+
 def test_a_sequence_must_fit_the_budget():
     with pytest.raises(ValueError, match="budget"):
         BatchShape(max_length=100, token_budget=99)
