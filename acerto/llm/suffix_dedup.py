@@ -42,6 +42,9 @@ SHARD_BYTES = 2**19
 # A passage has at most this fraction of a shard's size in windows, which bounds the shards.
 _PASSAGES_PER_SHARD = 8
 
+# A long document is screened this many windows at a time.
+_SCREENED_WINDOWS = 2**16
+
 # `start` and `end` give a run of windows by the places at which they begin, the end excluded.
 _RUN = "doc_key binary, start long, end long"
 _PASSAGES = "array<struct<start: long, end: long, anchors: array<long>>>"
@@ -136,7 +139,8 @@ def _indexed_shards(
         F.collect_list(F.struct("shard", "start", "size")).alias("wanted")
     )
     cut_out = batched(_cut_out, "array<struct<shard: long, start: long, bytes: binary>>")
-    filled = texts.join(wanted, "doc_key").select("doc_key", F.inline(cut_out("bytes", "wanted")))
+    filled = texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+    filled = filled.select("doc_key", F.inline(cut_out("bytes", "wanted")))
     schema = StructType.fromDDL(_SHARD)
     index = partial(_index_shard, width=width, schema=to_arrow_schema(schema))
     shards = filled.groupBy("shard").cogroup(shared.groupBy("shard"))
@@ -218,11 +222,12 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     """Cut each document's windows into runs that share an occurrence of their anchor."""
     for batch in batches:
         runs = [np.empty((4, 0), np.int64)]
-        for row, text in enumerate(batch["bytes"]):
-            anchors, opens = window_anchors(np.frombuffer(text.as_buffer(), np.uint8), width)
-            starts = np.flatnonzero(opens)
-            ends = np.append(starts, len(opens))[1:]
-            runs.append(np.stack([np.full_like(starts, row), starts, ends, anchors[starts]]))
+        for row, value in enumerate(batch["bytes"]):
+            text = np.frombuffer(value.as_buffer(), np.uint8)
+            for at in range(0, len(text) - width + 1, _SCREENED_WINDOWS):
+                anchors, opens = window_anchors(text[at:][: _SCREENED_WINDOWS + width - 1], width)
+                edges = at + np.append(np.flatnonzero(opens), len(opens))
+                runs.append(np.broadcast_arrays(row, edges[:-1], edges[1:], anchors[opens]))
         rows, *values = np.concatenate(runs, axis=1)
         names = ["doc_key", "start", "end", "anchor"]
         yield pa.record_batch([batch["doc_key"].take(rows), *values], names)
