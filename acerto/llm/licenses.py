@@ -18,7 +18,7 @@ from acerto.llm.documents import narrowed, whole_text, widened
 from acerto.llm.execution import with_computed
 from acerto.llm.license_catalog import CATEGORIES, CUES, RULES, SENTENCES
 
-# A full stop that does not end an abbreviation or a list number, or an empty line.
+# A full stop that does not end an abbreviation, or an empty line.
 _SENTENCE_END = r"\.(?<!\bv\.|\bver\.|\binc\.|\bltd\.|\be\.g\.)\s|\n[^\w\n]*\n"
 
 

@@ -47,10 +47,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """All rows, with each identifier in `text` replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one placeholder. Texts without any, null ones included, are unchanged.
+    Overlapping spans become one placeholder, and an identifier that only stands out once its
+    neighbour is gone is replaced too. `redacted` marks the rows that changed; a null text stays.
     """
-    redacted = batched(_redacted, "string")(F.make_valid_utf8(whole_text()))
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    cleaned = batched(_redacted, "string")(F.make_valid_utf8(whole_text()))
+    rows = narrowed(docs).withColumn("cleaned", cleaned)
+    rows = rows.withColumn("text", F.coalesce("cleaned", "text"))
+    return widened(rows, docs, redacted=F.col("cleaned").isNotNull())
 
 
 def personal_spans(text: str) -> list[Span]:
@@ -74,12 +77,15 @@ def personal_spans(text: str) -> list[Span]:
 
 
 def _redacted(text: str) -> str | None:
-    pieces, done = [], 0
-    for span in sorted(personal_spans(text), key=lambda span: (span.start, -span.end)):
-        if span.start >= done:
-            pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
-    return "".join([*pieces, text[done:]]) if pieces else None
+    cleaned = None
+    while spans := personal_spans(text):
+        pieces, done = [], 0
+        for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+            if span.start >= done:
+                pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
+            done = max(done, span.end)
+        cleaned = text = "".join([*pieces, text[done:]])
+    return cleaned
 
 
 def _covers(spans: list[tuple[int, int]], start: int, end: int) -> bool:

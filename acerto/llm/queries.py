@@ -111,13 +111,13 @@ def batch_plan(spark: SparkSession, data_dir: str, vocabulary_path: str | None =
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, and where those were."""
+    """Each document without the lines and sentences that occur earlier, and where those were."""
     places = F.transform("removed_units", lambda at: F.concat_ws(":", at["start"], at["end"]))
     return remove_repeated_units(_texts(spark, data_dir)).select(
         "doc_id",
         F.length(whole_text()).cast("long").alias("n_chars"),
         total_length(F.col("removed_units")).alias("n_removed"),
-        _count("removed_units").alias("n_removed_lines"),
+        _count("removed_units").alias("n_spans"),
         F.array_join(places, ",").alias("removed_spans"),
         "kept_text",
     )

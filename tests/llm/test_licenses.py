@@ -46,7 +46,7 @@ CASES = [
     ("RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!", ["MIT"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("a Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"], "copyleft"),
-    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
     ("// SPDX-License-Identifier: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], "copyleft"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),

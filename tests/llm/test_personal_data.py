@@ -103,14 +103,16 @@ def test_redaction_replaces_every_span_once(spark):
     sources = [
         f"😀 Write to jane [at] example [dot] com, or pay with {CARD}.",
         "jоe@192.0.2.1.example.com is at +1 (202) 555-0143",
+        f"192.0.2.1 {CARD}",
     ]
     assert in_id_order(redact_personal_data(numbered_texts(spark, sources)), "text") == [
         "😀 Write to [EMAIL], or pay with [CARD].",
         "[EMAIL] is at [PHONE]",
+        "[IP] [CARD]",
     ]
 
 
 def test_odd_rows_are_left_alone(spark):
     docs = table(spark, odd_rows())
-    assert bag(redact_personal_data(docs).collect()) == bag(odd_rows())
+    assert bag(redact_personal_data(docs).collect()) == bag((*row, False) for row in odd_rows())
     assert not any(row.personal_data for row in find_personal_data(docs).collect())

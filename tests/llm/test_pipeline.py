@@ -1,5 +1,7 @@
 """The whole pipeline and the reports, on data folders. The planted documents are made up."""
 
+import hashlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ import corpus_pipeline
 from acerto.llm import queries
 from acerto.sql_definitions import sql_definition
 from tests.llm.support import DOCS, odd_rows, prose, table
+from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_same_rows, bag
 
 CLEAN = [(n, prose(n, 200, vocabulary=300)) for n in range(60)]
@@ -49,7 +52,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         stored = spark.read.parquet(f"{tmp_path}/out/{stage}")
         assert stored.dtypes == documents(spark, []).dtypes
         assert bag(stored.select("doc_id", "text").collect()) == bag(rows)
-    assert all(row.n_chars == len(row.text) for row in stored.collect())
+    assert stored.where("n_chars > 0").select("n_chars").collect() == [(len(redacted[1]),)]
     assert {row.doc_id for row in plan.collect()} == {*range(60), 73}
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
@@ -77,10 +80,30 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, dro
     assert bag(kept.select("doc_id").collect()) == ids
 
 
-@pytest.mark.parametrize("report", ["benchmark_contamination"])
-def test_a_report_equals_its_sql(spark, larger_sample_dir, report):
+def test_the_contamination_report_equals_its_sql(spark, sample_dir):
     database = duckdb.connect()
     for name in ("documents", "benchmark"):
-        database.execute(f"CREATE VIEW {name} AS FROM '{larger_sample_dir}/{name}.parquet'")
-    result = getattr(queries, report)(spark, larger_sample_dir)
-    assert_same_rows(result, database.sql(sql_definition(report)))
+        database.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+    expected = database.sql(sql_definition("benchmark_contamination"))
+    assert expected.filter("contaminated").fetchall()
+    assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
+
+
+def test_the_other_reports_on_a_document_and_its_copy(spark, tmp_path):
+    text = "é 192.0.2.1 a@b.co c [at] d.org " + "".join(f"{n:x}_" for n in range(80))
+    notice = "\nReleased under the MIT License."
+    folder = data_folder(spark, tmp_path, [(1, text + notice), (2, text + notice)])
+
+    def second(report):
+        return tuple(report(spark, folder).where("doc_id = 2").first())[1:]
+
+    def digest(value):
+        return hashlib.sha256(value.encode()).hexdigest()
+
+    size, spans = len(text + notice), "email:12:18,email:19:31,ip:2:11"
+    assert second(queries.repeated_substrings) == (size + 1, size + 1, 1, digest(""))
+    assert second(queries.repeated_lines)[:3] == (size, size, 2)
+    assert second(queries.simhash_groups) == (f"{plain_fingerprint(text + notice):016x}", 1)
+    assert second(queries.license_findings) == (1, "MIT", "permissive", "MIT")
+    found = second(queries.personal_data_findings)
+    assert found == (1, 1, 0, 0, digest("email:12:18,ip:2:11"), spans)

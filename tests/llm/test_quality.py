@@ -60,7 +60,8 @@ def test_statistics_equal_plain_counting(spark):
     pieces = ["a", "b", "#|", "é", " ", " ", " ", "\n", "\r\n", "\t"]
     noise = ["".join(random.Random(n).choices(pieces, k=10 * n)) for n in range(40)]
     loops = [" ".join(random.Random(n).choices("ab", k=n)) for n in range(5, 80, 3)]
-    rows = [*enumerate([*noise, *loops, "w " * 30_000, f"{prose(1, 12)} x {prose(1, 9)}"]), *odd_rows()]
+    texts = [*noise, *loops, "w " * 30_000, f"{prose(1, 12)} x {prose(1, 9)}"]
+    rows = [*enumerate(texts), *odd_rows()]
     judged = judge_quality(table(spark, rows), NEUTRAL).drop("kept", "score")
     assert bag(judged.collect()) == bag((*row, *statistics(row[1])) for row in rows)
 
