@@ -39,9 +39,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row and measure the text anew. A null text stays null."""
-    redacted = redact_personal_data(docs.select(DOCUMENT_COLUMNS))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and measure such texts anew. Other rows, nulls too, are unchanged."""
+    rows = redact_personal_data(docs.select(DOCUMENT_COLUMNS))
+    n_chars = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("n_chars"))
+    return rows.withColumn("n_chars", n_chars).drop("redacted")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
