@@ -92,6 +92,10 @@ def test_ordinary_text_holds_nothing(text):
     assert personal_spans(text) == []
 
 
+def test_an_article_after_a_number_is_not_one_more_digit():
+    assert personal_spans("+33 1 99 00 12 34 un matin") == [("phone", 0, 17, False)]
+
+
 @pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", "+1", " ", "one ", "at ", "[", "a@b.cd "])
 def test_time_is_linear_in_the_length_of_awkward_texts(piece):
     started = time.process_time()
