@@ -44,7 +44,7 @@ DOT_NAMES = "dot|punkt|point|punto"
 
 _DIGITS = {name: str(n) for names in DIGIT_NAMES for n, name in enumerate(names.split())}
 _DIGIT_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
-_LONE_ARTICLE = rf"un\b(?![ -]{_DIGIT_NAME})"
+_LONE_ARTICLE = rf"un\b(?![ -]{_DIGIT_NAME})" + "".join(f"(?<!{x}[ -]un)" for x in _DIGITS)
 
 _BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-\u024f]")
 
@@ -64,7 +64,7 @@ class Rewritten:
 
         def replace(match: re.Match) -> str:
             nonlocal shift
-            new = replacement(match[0]) if callable(replacement) else replacement
+            new = replacement(match[1]) if callable(replacement) else replacement
             start = match.start() + shift
             edits.append((start, start + len(new), *match.span()))
             shift += len(new) - len(match[0])
@@ -103,10 +103,6 @@ class _Folding(dict):
 _FOLDING = _Folding({ord(odd): plain for plain, odds in LOOKALIKES.items() for odd in odds})
 
 
-def _as_digits(names: str) -> str:
-    return "".join(_DIGITS[name] for name in re.split("[ -]", names))
-
-
 def _bracketed(names: str) -> str:
     return rf" ?[\[({{<] ?(?:{names}) ?[\])}}>] ?"
 
@@ -119,7 +115,7 @@ _TRANSDUCERS = [
     (re.compile(cue), re.compile(pattern), replacement)
     for cue, pattern, replacement in (
         ("", "[\u00ad\u200b-\u200f\u2060\ufeff]+", ""),
-        ("", rf"\b(?!{_LONE_ARTICLE}){_DIGIT_NAME}(?:[ -]{_DIGIT_NAME})*", _as_digits),
+        ("", rf"\b(?!{_LONE_ARTICLE})({_DIGIT_NAME})(?:[ -](?={_DIGIT_NAME}))?", _DIGITS.get),
         ("plus", r"\bplus ?(?=\d)", "+"),
         ("", rf" at (?=[a-z0-9-]+(?:{_DISGUISED_DOT})[a-z])", "@"),
         (r"[\[({<@]", rf"{_bracketed(AT_NAMES + '|@')}| @ ", "@"),
