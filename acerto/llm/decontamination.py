@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import document_key, keyed, whole_text, widened
+from acerto.llm.documents import document_key, keyed, restored, whole_text
 from acerto.llm.execution import with_computed
 from acerto.llm.spans import total_length, with_merged
 from acerto.llm.words import ascii_lower, indexes, words_of
@@ -50,7 +50,7 @@ def mark_contamination(
         (their maximal runs, as word numbers from 0), `item_ids` (sorted) and `contaminated`.
     """
     rows = _with_hits(docs, benchmark, window_words, broadcast_bytes)
-    return widened(
+    return restored(
         rows,
         docs,
         n_words=F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
@@ -69,7 +69,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which no window of the benchmark occurs."""
     rows = _with_hits(docs, benchmark, window_words, broadcast_bytes)
-    return widened(rows.where(F.col("n_hit").isNull()), docs)
+    return restored(rows.where(F.col("n_hit").isNull()), docs)
 
 
 def cut_contamination(
@@ -90,7 +90,7 @@ def cut_contamination(
     ends = F.array_append(F.transform(spans, lambda span: 2 * span["start"] + 1), F.size("pieces"))
     kept = F.zip_with(starts, ends, lambda start, end: F.slice("pieces", start + 1, end - start))
     cut = F.when(spans.isNull(), text).otherwise(F.array_join(F.flatten(kept), ""))
-    return widened(rows.withColumn("text", cut), docs)
+    return restored(rows.withColumn("text", cut), docs)
 
 
 def _with_hits(

@@ -9,18 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def narrowed(docs: DataFrame) -> DataFrame:
-    """The documents as `doc_id`, `text` and a struct `others`, leaving all other names free."""
-    others = [F.col(_quoted(name)) for name in _other_columns(docs)]
-    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+def renamed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but `doc_id` and `text` numbered, leaving their names free."""
+    return docs.toDF(*_working_names(docs))
 
 
-def widened(rows: DataFrame, like: DataFrame, **results: Column) -> DataFrame:
-    """Give `narrowed` rows the columns of `like` again, followed by the named results."""
-    others = _other_columns(like)
+def restored(rows: DataFrame, like: DataFrame, **results: Column) -> DataFrame:
+    """Give `renamed` rows the columns of `like` again, followed by the named results."""
     columns = [
-        F.col("others")[name].alias(name) if name in others else F.col(name)
-        for name in like.columns
+        F.col(working_name).alias(name)
+        for working_name, name in zip(_working_names(like), like.columns)
         if name.lower() not in results
     ]
     return rows.select(*columns, *[result.alias(name) for name, result in results.items()])
@@ -38,13 +36,12 @@ def document_key() -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The `narrowed` documents with their `doc_key`."""
-    return narrowed(docs).withColumn("doc_key", document_key())
+    """The `renamed` documents with their `doc_key`."""
+    return renamed(docs).withColumn("doc_key", document_key())
 
 
-def _other_columns(docs: DataFrame) -> list[str]:
-    return [name for name in docs.columns if name.lower() not in ("doc_id", "text")]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _working_names(docs: DataFrame) -> list[str]:
+    return [
+        name if name.lower() in ("doc_id", "text") else f"other_{place}"
+        for place, name in enumerate(docs.columns)
+    ]

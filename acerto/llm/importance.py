@@ -11,7 +11,7 @@ Rows that agree in id and text are one document, drawn once. A null or empty tex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import keyed, widened
+from acerto.llm.documents import keyed, restored
 from acerto.llm.ngram_ratio import RatioModel, all_ngrams, with_ngrams
 from acerto.operators.ordered import numbered
 from acerto.workspace import scratch_space
@@ -44,7 +44,7 @@ def draw_documents(docs: DataFrame, model: RatioModel, share: float, seed: int =
 def resample(docs: DataFrame, model: RatioModel, share: float, seed: int = 0) -> DataFrame:
     """The rows of the documents that `draw_documents` selects, unchanged."""
     selected = draw_documents(docs, model, share, seed).where("selected").select("doc_key")
-    return widened(keyed(docs).join(selected, "doc_key", "left_semi"), docs)
+    return restored(keyed(docs).join(selected, "doc_key", "left_semi"), docs)
 
 
 def good_share(labels: DataFrame) -> float:

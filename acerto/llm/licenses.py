@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import narrowed, whole_text, widened
+from acerto.llm.documents import renamed, restored, whole_text
 from acerto.llm.execution import with_computed
 from acerto.llm.license_catalog import CATEGORIES, CUES, RULES, SENTENCES
 
@@ -33,14 +33,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         The documents with `license_sentences` (the identifiers, in the order of the text),
         `licenses` (sorted names) and `license_category`, the most restrictive among them.
     """
-    rows = with_computed(narrowed(docs), lower=F.lower(whole_text()))
+    rows = with_computed(renamed(docs), lower=F.lower(whole_text()))
     sentences = F.when(_has_cue(F.col("lower")), F.split("lower", _SENTENCE_END))
     identified = F.transform(F.filter(sentences, _has_cue), _identifiers)
     rows = with_computed(rows, identifiers=F.coalesce(F.flatten(identified), F.array()))
     sequence = F.concat(F.lit("<"), F.array_join("identifiers", "><"), F.lit(">"))
     matched = F.when(F.size("identifiers") > 0, _matched_rules(sequence)).otherwise(F.array())
     strictest = F.coalesce(F.array_max("matched.category"), F.lit(0))
-    return widened(
+    return restored(
         with_computed(rows, matched=matched),
         docs,
         license_sentences=F.col("identifiers"),
@@ -55,8 +55,8 @@ def keep_licensed(
     """The rows of `docs` whose most restrictive licence is in one of the `categories`."""
     if unknown := set(categories) - set(CATEGORIES):
         raise ValueError(f"no such licence category: {', '.join(sorted(unknown))}")
-    scanned = scan_licenses(narrowed(docs))
-    return widened(scanned.where(F.col("license_category").isin(list(categories))), docs)
+    scanned = scan_licenses(renamed(docs))
+    return restored(scanned.where(F.col("license_category").isin(list(categories))), docs)
 
 
 def _has_cue(text: Column) -> Column:

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import document_key, keyed, whole_text, widened
+from acerto.llm.documents import document_key, keyed, restored, whole_text
 from acerto.llm.execution import batched, shuffles_released
 from acerto.llm.spans import without_spans
 from acerto.workspace import scratch_space, staged
@@ -75,7 +75,7 @@ def remove_repeated_units(
         firsts = scratch.staged(firsts.where("occurrences > 1"), "firsts")
         removed = staged(_later_occurrences(units, firsts), "repeated-units")
     affected = F.when(F.col("removed").isNotNull(), text)
-    return widened(
+    return restored(
         keyed(docs).join(removed, "doc_key", "left"),
         docs,
         kept_text=F.coalesce(batched(without_spans, "string")(affected, "removed"), "text"),

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import narrowed, whole_text, widened
+from acerto.llm.documents import renamed, restored, whole_text
 from acerto.llm.execution import batched
 from acerto.llm.transducers import undisguised
 
@@ -41,7 +41,7 @@ class Span(NamedTuple):
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with `personal_data`, the spans that `personal_spans` finds in `text`."""
     spans = batched(personal_spans, _SPANS_TYPE)(F.make_valid_utf8(whole_text()))
-    return widened(narrowed(docs), docs, personal_data=spans)
+    return restored(renamed(docs), docs, personal_data=spans)
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     neighbour is gone is replaced too. `redacted` marks the rows that changed; a null text stays.
     """
     cleaned = batched(_redacted, "string")(F.make_valid_utf8(whole_text()))
-    rows = narrowed(docs).withColumn("cleaned", cleaned)
+    rows = renamed(docs).withColumn("cleaned", cleaned)
     rows = rows.withColumn("text", F.coalesce("cleaned", "text"))
-    return widened(rows, docs, redacted=F.col("cleaned").isNotNull())
+    return restored(rows, docs, redacted=F.col("cleaned").isNotNull())
 
 
 def personal_spans(text: str) -> list[Span]:

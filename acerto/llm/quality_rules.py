@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import narrowed, whole_text, widened
+from acerto.llm.documents import renamed, restored, whole_text
 from acerto.llm.execution import with_computed
 from acerto.llm.ngram_ratio import RatioModel, all_ngrams, with_ngrams
 from acerto.llm.words import SPACED_WORD, doubled
@@ -49,7 +49,7 @@ def judge_quality(
         once), `base_failed`, `score` and `kept`.
     """
     text = whole_text()
-    rows = _with_repeated_windows(with_ngrams(narrowed(docs)))
+    rows = _with_repeated_windows(with_ngrams(renamed(docs)))
     rows = with_computed(rows, lines=F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORD)))
     counts = {
         "n_words": F.size("words"),
@@ -67,7 +67,7 @@ def judge_quality(
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    return widened(
+    return restored(
         rows,
         docs,
         **{name: F.col(name) for name in counts},
@@ -81,7 +81,7 @@ def keep_quality(
     docs: DataFrame, model: RatioModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, unchanged."""
-    return widened(judge_quality(narrowed(docs), model, rules).where("kept"), docs)
+    return restored(judge_quality(renamed(docs), model, rules).where("kept"), docs)
 
 
 def _with_repeated_windows(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acerto.llm.documents import keyed, whole_text, widened
+from acerto.llm.documents import keyed, renamed, restored, whole_text
 from acerto.llm.execution import batched
 from acerto.operators.components import linked_groups
 from acerto.workspace import Scratch, scratch_space, staged
@@ -100,10 +100,11 @@ def drop_near_duplicates(
     If that document has several rows, the other columns, compared as text, decide which stays.
     """
     firsts = near_duplicate_groups(docs, shingle_words, radius).where("is_first").select("doc_key")
+    details = F.struct(*renamed(docs).drop("text").columns)
     # Spark applies this limit on both sides of the shuffle, so repeated rows crowd no task.
-    repeats = Window.partitionBy("doc_key").orderBy(F.col("others").cast("string"))
+    repeats = Window.partitionBy("doc_key").orderBy(details.cast("string"))
     once = keyed(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return widened(once.join(firsts.distinct(), "doc_key", "left_semi"), docs)
+    return restored(once.join(firsts.distinct(), "doc_key", "left_semi"), docs)
 
 
 def _links(fingerprints: DataFrame, radius: int, tile_rows: int, scratch: Scratch) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from acerto.llm.documents import keyed, whole_text, widened
+from acerto.llm.documents import keyed, restored, whole_text
 from acerto.llm.execution import batched, shuffles_released
 from acerto.llm.spans import total_length, with_merged, without_spans
 from acerto.llm.suffix_array import (
@@ -89,7 +89,7 @@ def remove_repeats(
         removed = staged(_covered_bytes(within.unionByName(across), min_bytes), "repeated-spans")
     spans = F.coalesce("spans", F.array())
     affected = F.when(F.col("spans").isNotNull(), F.col("bytes"))
-    return widened(
+    return restored(
         rows.join(removed, "doc_key", "left"),
         docs,
         n_bytes=F.length("bytes").cast("long"),

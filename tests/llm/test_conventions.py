@@ -19,8 +19,8 @@ from acerto.llm.vocabulary import Vocabulary
 from tests.llm.support import numbered_texts, prose, table
 
 CLASHING = (
-    "others doc_key words start end window hash spans bytes shard rank bucket trusted lower repeat"
-    " N_WORDS kept score licenses personal_data kept_text n_removed fingerprint a.b"
+    "other_2 doc_key words start end window hash spans bytes shard rank bucket trusted lower"
+    " repeat N_WORDS kept score licenses personal_data kept_text n_removed fingerprint a.b"
 ).split()
 
 

@@ -48,7 +48,7 @@ CASES = [
     ("a Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"], "copyleft"),
     ("Subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
-    ("// SPDX-License-Identifier: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], "copyleft"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
     ("This text is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("Copyright 2020 Example. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
