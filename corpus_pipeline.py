@@ -5,6 +5,8 @@ next reads it. All but the last return the `DOCUMENT_COLUMNS`; other columns are
 empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from acerto.llm.quality_rules import keep_quality
 from acerto.llm.queries import read_table
 from acerto.llm.simhash import drop_near_duplicates
 from acerto.llm.vocabulary import Vocabulary
+from acerto.session import build_session
 from acerto.workspace import output_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(without_wildcards(f"{folder}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
