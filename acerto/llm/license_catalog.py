@@ -65,6 +65,7 @@ _NAMES = {
     "UNLICENSE": r"unlicense",
 }
 _NAME_END = r"(?: license)?(?:\b|(?=v?\d))"
+_TITLE_END = r"(?: license|(?<=license))(?= version| v ?\d| copyright|(?: mit)? ?$)"
 _VERSION = ("VERSION_$1", r"(?<=>)(?:[a-z ]{0,80}? version | ?v? ?)(\d(?:\.[1-9])?)(?:\.0)?\b")
 _ATTRIBUTION = r"(?:cc by|creative commons (?:attribution|by))"
 _CC_TERMS = {
@@ -98,7 +99,10 @@ SENTENCES = (
         )
         for terms in _CC_VARIANTS
     ),
-    *((name, rf"\b{_UNDER} (?:{wording}){_NAME_END}") for name, wording in _NAMES.items()),
+    *(
+        (name, rf"\b{_UNDER} (?:{wording}){_NAME_END}|^ ?(?:the )?(?:{wording}){_TITLE_END}")
+        for name, wording in _NAMES.items()
+    ),
     _VERSION,
     ("OR_LATER", r"\bor (?:at your option )?(?:any )?later\b"),
     *((name, rf"{_ALTERNATIVE} (?:{wording}){_NAME_END}") for name, wording in _NAMES.items()),

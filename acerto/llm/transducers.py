@@ -117,7 +117,7 @@ _TRANSDUCERS = [
         ("", "[\u00ad\u200b-\u200f\u2060\ufeff]+", ""),
         ("", rf"\b(?!{_LONE_ARTICLE})({_DIGIT_NAME})(?:[ -](?={_DIGIT_NAME}))?", _DIGITS.get),
         ("plus", r"\bplus ?(?=\d)", "+"),
-        ("", rf" at (?=[a-z0-9-]+(?:{_DISGUISED_DOT})[a-z])", "@"),
+        ("", rf" at (?=[a-z0-9.-]*[a-z0-9](?:{_DISGUISED_DOT})[a-z])", "@"),
         (r"[\[({<@]", rf"{_bracketed(AT_NAMES + '|@')}| @ ", "@"),
         (r"[\[({<\d]| dot | \. ", _DISGUISED_DOT, "."),
     )

@@ -41,6 +41,9 @@ CASES = [
     (GNU.format("Affero ", 3), ["AGPL-3.0-or-later"], "copyleft"),
     (MIT, ["MIT"], "permissive"),
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0"], "copyleft"),
+    ("# The MIT License (MIT)\n\nSome text", ["MIT"], "permissive"),
+    ("The MIT License is shorter than most.", [], "none"),
     ("Released under the GPLv2", ["GPL-2.0"], "copyleft"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!", ["MIT"], "permissive"),

@@ -61,6 +61,7 @@ def test_every_rewritten_character_maps_back_in_order(text):
     [
         ("email", "jane [at] example [dot] com"),
         ("email", "Jane DOT Doe AT example DOT co DOT uk"),
+        ("email", "jane.78 at mail3.example dot com"),
         ("email", "jane(at)example.org"),
         ("email", "jane @ example . org"),
         ("email", "jаne@exаmple.cоm"),
