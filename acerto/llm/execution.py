@@ -18,8 +18,7 @@ def batched(function: Callable[..., Any], result_type: str) -> Callable[..., Col
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns):
-        values = [column.to_pylist() for column in columns]
-        return pa.array(list(map(function, *values)), arrow_type)
+        return pa.array(list(map(function, *map(_values, columns))), arrow_type)
 
     return F.arrow_udf(apply, result_type)
 
@@ -46,3 +45,11 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _values(column: pa.Array) -> list:
+    # Lists of numbers reach Python many times faster by way of numpy.
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        if not column.null_count and not column.values.null_count:
+            return [numbers.tolist() for numbers in column.to_numpy(zero_copy_only=False)]
+    return column.to_pylist()
