@@ -1,6 +1,5 @@
 """Reconciled rows, filed by snapshot, month and verdict."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -83,9 +82,9 @@ class ResultStore:
         if entry is None:
             raise NothingPublishedError(f"{self.root} has no output named {output_name}")
         rows = self.read(Snapshot(entry.marketplace, entry.report_date))
-        for partition, value in re.findall(r"/(month|verdict)=([^/]+)", entry.location):
-            rows = rows.where(F.col(partition) == value)
-        return rows
+        month = entry.location.rpartition("/month=")[2].partition("/")[0]
+        rows = rows.where(F.col("month") == month)
+        return rows.where(F.col("verdict") == entry.verdict) if entry.verdict else rows
 
     def is_finished(self, snapshot: Snapshot) -> bool:
         """Whether the snapshot has complete results. A half-written attempt does not count."""

@@ -80,10 +80,13 @@ def start_tree_intake(
 
 
 def stream_file_intake(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the archive's files as a stream, and count what is stored per snapshot folder."""
-    folder = output_folder(spark, output_dir, "intake-stream")
-    files = open_archive(spark, root).files().select(*FILES_SCHEMA.names)
-    replay({ARCHIVE_TABLE: files}, folder, start_file_intake, arrival="modified_at")
+    """Take in the archive's files as a stream, and count what is stored per snapshot folder."""
+    folder, archive = output_folder(spark, output_dir, "intake-stream"), open_archive(spark, root)
+    if isinstance(archive, FolderArchive):
+        start_tree_intake(spark, root, folder).awaitTermination()
+    else:
+        files = archive.files().select(*FILES_SCHEMA.names)
+        replay({ARCHIVE_TABLE: files}, folder, start_file_intake, arrival="modified_at")
     is_file = csv_files.is_in_table(csv_files.FILES_TABLE)
     is_long_line = csv_files.is_in_table(csv_files.LONG_LINES_TABLE)
     return (

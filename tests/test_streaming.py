@@ -18,12 +18,7 @@ from acerto.sources.archive import ARCHIVE_TABLE, FILES_SCHEMA
 from acerto.sources.tables import read_erp, read_ledgers
 from acerto.streaming import reconciliation, totals
 from acerto.streaming.feeds import read_landing
-from acerto.streaming.intake import (
-    RawTables,
-    start_file_intake,
-    start_tree_intake,
-    stream_file_intake,
-)
+from acerto.streaming.intake import RawTables, start_file_intake, stream_file_intake
 from acerto.streaming.overdue import start_overdue_orders
 from acerto.streaming.reconciliation import start_reconciliation
 from tests.messy_data import messy_tables
@@ -179,7 +174,7 @@ def test_files_dropped_into_a_tree_are_loaded_once_whatever_their_size_or_name(
     deliveries = [snapshot_files("zoom", "2") | {"zoom/2/fup/empty.csv": b""}, hidden]
     for files in (*deliveries, snapshot_files("zoom", "1"), {}):
         root = write_tree(tmp_path / "reports", files)
-        start_tree_intake(spark, root, folder).awaitTermination()
+        stream_file_intake(spark, root, folder)
         settings(csv_files.LARGE_FILE_SETTING, "100")
     tables = RawTables(spark, folder)
     rows = tables.rows(layouts.ZOOM_LEDGER)
