@@ -8,6 +8,8 @@ columns keeps those of its input, but for any that have the name of a result: th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acerto.llm.execution import with_computed
+
 
 def renamed(docs: DataFrame) -> DataFrame:
     """The documents with all columns but `doc_id` and `text` numbered, leaving their names free."""
@@ -37,7 +39,7 @@ def document_key() -> Column:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The `renamed` documents with their `doc_key`."""
-    return renamed(docs).withColumn("doc_key", document_key())
+    return with_computed(renamed(docs), doc_key=document_key())
 
 
 def _working_names(docs: DataFrame) -> list[str]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acerto.llm.documents import document_key, keyed, restored, whole_text
-from acerto.llm.execution import batched, shuffles_released
+from acerto.llm.execution import batched, shuffles_released, with_computed
 from acerto.llm.spans import without_spans
 from acerto.workspace import scratch_space, staged
 
@@ -63,9 +63,9 @@ def remove_repeated_units(
     ranks = [F.col(each) if isinstance(each, str) else each for each in rank_by]
     rank = [part for each in ranks for part in (each.isNull(), each)]
     rank = F.struct(*[part.alias(f"by_{n}") for n, part in enumerate([F.lit(0), *rank])])
-    units = docs.select(
-        rank.alias("rank"), document_key().alias("doc_key"), "doc_id", F.inline(split(text))
-    )
+    ranked = docs.select("doc_id", "text", rank.alias("rank"))
+    ranked = with_computed(ranked, doc_key=document_key(), units=split(text))
+    units = ranked.select("rank", "doc_key", "doc_id", F.inline("units"))
     with scratch_space(spark, "line-dedup") as scratch, shuffles_released(spark):
         units = scratch.staged(units, "units")
         firsts = units.groupBy("digest").agg(
