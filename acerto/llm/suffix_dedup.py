@@ -34,7 +34,7 @@ from acerto.llm.suffix_array import (
     window_hashes,
 )
 from acerto.operators.ordered import running
-from acerto.workspace import Scratch, scratch_space, staged
+from acerto.workspace import Scratch, checkpointed, scratch_space, staged
 
 MIN_BYTES = 200
 SHARD_BYTES = 2**19
@@ -82,10 +82,13 @@ def remove_repeats(
     rows = keyed(docs).withColumn("bytes", whole_text().cast("binary"))
     texts, spark = rows.select("doc_key", "bytes"), docs.sparkSession
     with scratch_space(spark, "suffix-dedup") as scratch, shuffles_released(spark):
-        passages = _suspect_passages(texts, min_bytes, shard_bytes, scratch)
-        shards = _indexed_shards(texts, passages, min_bytes, scratch)
+        with scratch_space(spark, "suffix-screen") as screen:
+            passages = _suspect_passages(texts, min_bytes, shard_bytes, screen)
+            passages = scratch.staged(passages, "passages")
+        with scratch_space(spark, "suffix-shards") as building:
+            shards = scratch.staged(_indexed_shards(texts, passages, min_bytes, building), "shards")
         within = shards.select(F.inline("repeats"))
-        across = _found_elsewhere(shards, min_bytes, scratch)
+        across = _found_elsewhere(shards, min_bytes, shard_bytes, scratch)
         removed = staged(_covered_bytes(within.unionByName(across), min_bytes), "repeated-spans")
     spans = F.coalesce("spans", F.array())
     affected = F.when(F.col("spans").isNotNull(), F.col("bytes"))
@@ -125,7 +128,8 @@ def _suspect_passages(
     )
     order = ["least_anchor", "doc_key", "start", "copy"]
     dealt = running(scratch.staged(sized, "passages"), order, sums={"filled": "size"})
-    return scratch.staged(dealt.withColumn("shard", F.expr(f"filled DIV {shard_bytes}")), "dealt")
+    shard = F.expr(f"filled DIV {shard_bytes}")
+    return dealt.select("doc_key", "start", "size", "anchors", shard.alias("shard"))
 
 
 def _indexed_shards(
@@ -140,14 +144,16 @@ def _indexed_shards(
     )
     cut_out = batched(_cut_out, "array<struct<shard: long, start: long, bytes: binary>>")
     filled = texts.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
-    filled = filled.select("doc_key", F.inline(cut_out("bytes", "wanted")))
+    filled = scratch.staged(filled.select("doc_key", F.inline(cut_out("bytes", "wanted"))), "text")
     schema = StructType.fromDDL(_SHARD)
     index = partial(_index_shard, width=width, schema=to_arrow_schema(schema))
     shards = filled.groupBy("shard").cogroup(shared.groupBy("shard"))
-    return scratch.staged(shards.applyInArrow(lambda own, both: index(own, both), schema), "shards")
+    return shards.applyInArrow(lambda own, both: index(own, both), schema)
 
 
-def _found_elsewhere(shards: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _found_elsewhere(
+    shards: DataFrame, width: int, shard_bytes: int, scratch: Scratch
+) -> DataFrame:
     """The runs of windows that are alone in their shard, but found in another's suffix array."""
     listed = shards.select("shard", F.inline("listed"))
     homes = listed.groupBy("hash").agg(
@@ -155,28 +161,46 @@ def _found_elsewhere(shards: DataFrame, width: int, scratch: Scratch) -> DataFra
     )
     homes = scratch.staged(homes.where("needed AND first < last").drop("needed"), "homes")
     other = F.when(F.col("shard") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    requests = listed.where("alone").join(homes, "hash").withColumn("target", other)
-    answers = scratch.staged(_looked_up(shards, requests, width), "answers")
+
+    def answers_to(requests: DataFrame, name: str) -> DataFrame:
+        lookups = scratch.staged(_addressed(shards, requests, width), f"{name}-lookups")
+        return scratch.staged(_searched(shards, lookups, width, shard_bytes), f"{name}-answers")
+
+    alone = listed.where("alone")
+    answers = answers_to(alone.join(homes, "hash").withColumn("target", other), "first")
     # A lookup fails only where different windows share a hash. All shards that list it are asked.
     collisions = answers.select(F.inline("missed"))
     if not collisions.isEmpty():
         targets = listed.join(collisions, "hash", "left_semi").selectExpr("hash", "shard AS target")
-        requests = listed.where("alone").join(targets.distinct(), "hash").where("shard <> target")
-        answers = answers.unionByName(_looked_up(shards, requests, width))
+        requests = alone.join(targets.distinct(), "hash").where("shard <> target")
+        answers = answers.unionByName(answers_to(requests, "second"))
     return answers.select(F.inline("repeats"))
 
 
-def _looked_up(shards: DataFrame, requests: DataFrame, width: int) -> DataFrame:
-    """Search the `target` shards for the windows at a `shard` and `place`."""
+def _addressed(shards: DataFrame, requests: DataFrame, width: int) -> DataFrame:
+    """The text of the windows at each `shard` and `place`, addressed to their `target` shards."""
     by_source = requests.groupBy("shard").agg(
         F.sort_array(F.collect_list(F.struct("target", "place"))).alias("requests")
     )
-    lookups = shards.select("shard", "passages").join(by_source, "shard")
-    lookups = lookups.mapInArrow(partial(_lookups, width=width), _LOOKUPS)
-    targets = shards.selectExpr("shard AS target", "passages AS own", "listed.place AS sorted")
+    sources = shards.select("shard", "passages").join(by_source, "shard")
+    return sources.mapInArrow(partial(_lookups, width=width), _LOOKUPS)
+
+
+def _searched(shards: DataFrame, lookups: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+    """Search each shard for its lookups. One that is much in demand is copied to several tasks."""
+    copies = F.ceil(F.sum(F.length("bytes")) / shard_bytes).alias("copies")
+    demand = checkpointed(lookups.groupBy("shard").agg(copies))
+    targets = shards.join(demand, "shard").selectExpr(
+        "shard AS target",
+        "passages AS own",
+        "listed.place AS sorted",
+        "explode(sequence(0, copies - 1)) AS target_copy",
+    )
+    copy = F.pmod(F.xxhash64("doc_key", "start"), F.col("copies"))
+    lookups = lookups.join(demand, "shard").withColumn("copy", copy)
     schema = StructType.fromDDL(_ANSWERS)
     search = partial(_search, width=width, schema=to_arrow_schema(schema))
-    grouped = targets.groupBy("target").cogroup(lookups.groupBy("shard"))
+    grouped = targets.groupBy("target", "target_copy").cogroup(lookups.groupBy("shard", "copy"))
     return grouped.applyInArrow(lambda shard, sought: search(shard, sought), schema)
 
 
