@@ -11,6 +11,9 @@ from acerto.operators.frames import stack
 from acerto.operators.joins import with_group_totals
 from acerto.workspace import checkpointed
 
+# A large group ends as one star. Few centres have more edges than this, and theirs are scattered.
+_STAR_EDGES = 32
+
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """Group nodes that are connected by chains of shared tokens.
@@ -58,7 +61,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(rows: DataFrame, group: str, value: str) -> DataFrame:
-    return with_group_totals(rows, [group], {"least": F.min(value)})
+    return with_group_totals(rows, [group], {"least": F.min(value)}, _STAR_EDGES)
 
 
 def _edges(rows: DataFrame, end: str) -> DataFrame:
