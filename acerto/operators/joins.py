@@ -49,6 +49,31 @@ def salted_join(
     )
 
 
+def lookup_join(
+    rows: DataFrame, entries: DataFrame, key: str, uses: str, rows_per_cell: int = ROWS_PER_CELL
+) -> DataFrame:
+    """The rows of `rows.join(entries, key)`, given one entry for a key that counts its `uses`.
+
+    A much used entry is copied to several cells, over which its rows are scattered. As the counts
+    are known, `rows` is read only once. The entries are read twice, and should be stored.
+    """
+    needed = F.least(F.ceil(F.col(uses) / rows_per_cell), F.lit(_most_parts(rows)))
+    heavy = F.broadcast(
+        entries.where(F.col(uses) > rows_per_cell)
+        .orderBy(F.desc(uses), key)
+        .limit(MAX_SPLIT_KEYS)
+        .select(key, needed.cast("int").alias("_parts"))
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def in_cells(side: DataFrame, cells: Column) -> DataFrame:
+        return side.join(heavy, key, "left").withColumn("_cell", cells).drop("_parts", "_row_salt")
+
+    scattered = in_cells(_with_salt(rows, "_row"), F.col("_row_salt") % parts)
+    copied = in_cells(entries, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return scattered.join(copied, [key, "_cell"]).drop("_cell")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -97,6 +122,24 @@ def having_keys(
     return found.select(*rows.columns)
 
 
+def narrowed(
+    rows: DataFrame, key: Column, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """At least the rows whose `key` is in the one column of `wanted`, ahead of an exact join.
+
+    The keys are counted first. If they are few, their hashes filter `rows` where it lies. Otherwise
+    all rows stay, since a filter that needs a shuffle would cost as much as it saves.
+    """
+    if wanted.count() * _ROW_OVERHEAD_BYTES > broadcast_bytes:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64("*").alias("_key_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
+def _most_parts(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_salt(rows: DataFrame, side: str) -> DataFrame:
     # The partition number spreads identical rows. Unlike a random number or a row's position, it
     # is the same when a lost task is run again.
@@ -116,12 +159,11 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_cell
         F.greatest(F.count_if(F.col("_right_salt") >= 0), F.lit(1.0)).alias("_right_rows"),
     )
     left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
-    most_parts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def parts(own_rows: Column, other_rows: Column) -> Column:
         partners_per_cell = F.least(other_rows, F.lit(math.sqrt(rows_per_cell)))
         needed = F.ceil(own_rows * partners_per_cell / rows_per_cell)
-        return F.least(needed, F.lit(most_parts)).cast("int")
+        return F.least(needed, F.lit(_most_parts(left))).cast("int")
 
     return (
         counts.where(left_rows * right_rows > rows_per_cell)

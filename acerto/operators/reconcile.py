@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from acerto.functions.caching import built_once
 from acerto.functions.labels import choose, first_that_applies
 from acerto.functions.money import MONEY, or_zero
-from acerto.functions.order_codes import BLANK_KEY, before_first_hyphen
+from acerto.functions.order_codes import BLANK_KEY, before_first_hyphen, order_key_of
 from acerto.marketplaces import Marketplace, MatchRule
 from acerto.operators.erp import INVOICE_COLUMNS
 from acerto.operators.frames import stack
-from acerto.operators.joins import salted_join
-from acerto.operators.ledgers import ledger_orders
+from acerto.operators.joins import narrowed, salted_join
+from acerto.operators.ledgers import counted_entries, ledger_orders
 from acerto.sources.tables import Ledgers
 
 ORDER = ("marketplace", "order_key")
@@ -53,6 +53,18 @@ def agrees(rule: MatchRule) -> Column:
     return F.coalesce(F.expr(equalities), F.lit(False))
 
 
+def lines_that_count(raw_lines: DataFrame, raw_ledger: DataFrame, market: Marketplace) -> DataFrame:
+    """The raw ERP lines, less most of those whose invoices `reconcile` would total only to drop.
+
+    A marketplace that pairs with any channel lists no lone invoices, so its order numbers say
+    which lines matter. An invoice's lines share their order code and stay or go together.
+    """
+    if not market.pairs_any_channel:
+        return raw_lines
+    order_numbers = counted_entries(raw_ledger, market).select("feed_key")
+    return narrowed(raw_lines, order_key_of(F.col("order_code")), order_numbers)
+
+
 def reconcile(
     invoices: DataFrame, orders: DataFrame, market: Marketplace, strip_erp_suffix: bool = False
 ) -> DataFrame:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acerto.marketplaces import B2W, CARREFOUR, COLOMBO, VIAVAREJO, ZOOM, Marketplace
-from acerto.operators.reconcile import reconcile, reconcile_together
-from acerto.plans.inputs import read_invoices, read_orders
-from acerto.sources.tables import read_ledgers
+from acerto.operators.erp import total_invoices
+from acerto.operators.ledgers import ledger_orders
+from acerto.operators.reconcile import lines_that_count, reconcile, reconcile_together
+from acerto.plans.inputs import read_invoices
+from acerto.sources.tables import read_erp, read_ledgers, read_rows
 
 
 def reconcile_marketplace(
     spark: SparkSession, data_dir: str, market: Marketplace, strip_erp_suffix: bool = False
 ) -> DataFrame:
     """Reconcile one marketplace's row table with the ERP's."""
-    orders = read_orders(spark, data_dir, market)
-    return reconcile(read_invoices(spark, data_dir), orders, market, strip_erp_suffix)
+    lines, ledger = read_erp(spark, data_dir), read_rows(spark, data_dir, market.layout)
+    if not strip_erp_suffix:
+        lines = lines_that_count(lines, ledger, market)
+    return reconcile(total_invoices(lines), ledger_orders(ledger, market), market, strip_erp_suffix)
 
 
 def reconcile_b2w(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from acerto.operators.frames import constant_table
-from acerto.operators.joins import having_keys, salted_join, with_group_totals
+from acerto.operators.joins import (
+    having_keys,
+    lookup_join,
+    narrowed,
+    salted_join,
+    with_group_totals,
+)
 from tests.support import bag
 
 
@@ -46,6 +52,29 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.parametrize("rows_per_cell", [1, 16, 1000])
+def test_lookup_join_equals_plain_join(spark, many_partitions, rows_per_cell):
+    rows = side(spark, "a", {"heavy": 200, "light": 10, "": 1, "no entry": 50, None: 30})
+    entries = [("heavy", 200), ("light", 10), ("", 1), ("unused", 0), (None, 30)]
+    entries = constant_table(spark, entries, "key string, uses long")
+    found = lookup_join(rows, entries, "key", "uses", rows_per_cell)
+    plain = rows.join(entries, "key")
+    assert found.dtypes == plain.dtypes
+    assert bag(found.collect()) == bag(plain.collect())
+
+
+def test_an_entry_with_a_third_of_the_uses_is_looked_up_on_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "32")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
+    found = lookup_join(rows, rows.groupBy("key").count(), "key", "count", rows_per_cell=30)
+    placed = found.select("key", F.spark_partition_id()).collect()
+    assert len(placed) == 9000
+    assert max(bag(placed).values()) < 500
+
+
 @pytest.mark.parametrize("rows_per_cell", [0, 10, 1000])
 def test_group_totals_equal_a_window(spark, many_partitions, rows_per_cell):
     rows = side(spark, "a", {"heavy": 200, "light": 10, "": 1})
@@ -71,3 +100,11 @@ def test_having_keys_is_a_semi_join(spark, broadcast_bytes):
     wanted = side(spark, "b", {"x": 3, "": 1, None: 1, "z": 1}).select("key")
     expected = [row for row in rows.collect() if row.key in ("x", "")]
     assert bag(having_keys(rows, wanted, broadcast_bytes).collect()) == bag(expected)
+
+
+def test_rows_are_narrowed_only_by_keys_that_are_few_enough_to_broadcast(spark):
+    rows = side(spark, "a", {"x": 20, "y": 3, "": 2})
+    wanted = side(spark, "b", {"x": 3, "": 1, None: 1, "z": 1}).select("key")
+    expected = [row for row in rows.collect() if row.key != "y"]
+    assert bag(narrowed(rows, F.col("key"), wanted).collect()) == bag(expected)
+    assert narrowed(rows, F.col("key"), wanted, broadcast_bytes=100) is rows

@@ -49,6 +49,13 @@ def test_finding_heavy_keys_does_not_read_the_exports_again(spark, sample_dir, p
     assert executed.count("Scan parquet") <= 2
 
 
+def test_lines_of_other_orders_are_left_out_before_invoices_are_totalled(
+    spark, sample_dir, plan_of
+):
+    plan = steps(plan_of(jobs()["reconcile_viavarejo"](spark, sample_dir)))
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
 def shuffled(plan):
     return " ".join(re.findall(r"\) Exchange\nInput .*", plan))
 
