@@ -2,7 +2,8 @@
 
 Each unit is normalised (lower case, white space collapsed) and hashed to 128 bits. Of all units
 with one digest the earliest stays, by the rank of its document and then by its place. Only digests
-and offsets are grouped, with partial aggregation, so a line on every page crowds no task.
+and offsets are shuffled. A line on every page crowds no task: its earliest occurrence is found with
+partial aggregation, and its others are scattered when they are compared with that one.
 
 A passage that is pasted into the middle of a line would escape that, so the sentences within a
 line or paragraph are units too. Short ones go together with the long one that follows them.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from acerto.llm.documents import document_key, keyed, restored, whole_text
 from acerto.llm.execution import batched, shuffles_released, with_computed
 from acerto.llm.spans import without_spans
+from acerto.operators.joins import lookup_join
 from acerto.workspace import scratch_space, staged
 
 MIN_WORDS = 3
@@ -91,7 +93,7 @@ def _later_occurrences(units: DataFrame, firsts: DataFrame) -> DataFrame:
         F.col("first.start").alias("first_start"),
     )
     documents = (
-        units.join(firsts, "digest")
+        lookup_join(units.drop("rank", "doc_id"), firsts, "digest", "occurrences")
         .where("doc_key <> first.doc_key OR start <> first.start")
         .groupBy("doc_key")
         .agg(F.collect_set(removed).alias("removed"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from acerto.llm.documents import keyed, renamed, restored, whole_text
 from acerto.llm.execution import batched
 from acerto.operators.components import linked_groups
+from acerto.operators.joins import lookup_join
 from acerto.workspace import Scratch, scratch_space, staged
 
 SHINGLE_WORDS = 3
@@ -74,18 +75,22 @@ def near_duplicate_groups(
     rows = staged(keyed(docs).select("doc_id", "doc_key", fingerprints), "fingerprints")
     seniority = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "doc_key")
     with scratch_space(docs.sparkSession, "simhash") as scratch:
-        distinct = scratch.staged(
-            rows.groupBy("fingerprint").agg(F.min(seniority).alias("first")), "distinct"
+        distinct = rows.groupBy("fingerprint").agg(
+            F.min(seniority).alias("first"), F.count("*").alias("copies")
         )
+        distinct = scratch.staged(distinct, "distinct")
         links = _links(distinct.select("fingerprint"), radius, tile_rows, scratch)
         roots = linked_groups(links).withColumnRenamed("node", "fingerprint")
         members = distinct.join(roots, "fingerprint", "left")
         members = members.withColumn("root", F.coalesce("root", "fingerprint"))
         members = scratch.staged(members, "members")
-        firsts = members.groupBy("root").agg(F.min("first").alias("first"))
+        firsts = members.groupBy("root").agg(
+            F.min("first").alias("first"), F.count("*").alias("members")
+        )
         firsts = scratch.staged(firsts, "firsts")
-        groups = staged(members.drop("first").join(firsts, "root").drop("root"), "simhash-groups")
-    return rows.join(groups, "fingerprint").select(
+        groups = lookup_join(members.drop("first"), firsts, "root", "members")
+        groups = staged(groups.drop("root", "members"), "simhash-groups")
+    return lookup_join(rows, groups, "fingerprint", "copies").select(
         *rows.columns,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.doc_key") == F.col("doc_key")).alias("is_first"),

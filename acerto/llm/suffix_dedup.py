@@ -33,6 +33,7 @@ from acerto.llm.suffix_array import (
     window_anchors,
     window_hashes,
 )
+from acerto.operators.joins import lookup_join
 from acerto.operators.ordered import running
 from acerto.workspace import Scratch, checkpointed, scratch_space, staged
 
@@ -107,10 +108,8 @@ def _suspect_passages(
 ) -> DataFrame:
     """The runs of windows whose anchors repeat, with their `anchors` and their `shard`."""
     anchored = texts.mapInArrow(partial(_anchor_runs, width=width), f"{_RUN}, anchor long")
-    runs = scratch.staged(anchored, "runs")
-    repeated = scratch.staged(_repeated(runs, "anchor"), "repeated-anchors")
     documents = (
-        runs.join(repeated, "anchor", "left_semi")
+        _sharing_an_anchor(anchored, scratch, "runs")
         .groupBy("doc_key")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end", "anchor"))).alias("runs"),
@@ -137,8 +136,7 @@ def _indexed_shards(
 ) -> DataFrame:
     """One row for each shard, as `_index_shard` makes it."""
     anchors = passages.select("shard", F.explode("anchors").alias("anchor")).distinct()
-    anchors = scratch.staged(anchors, "shard-anchors")
-    shared = anchors.join(scratch.staged(_repeated(anchors, "anchor"), "shared-anchors"), "anchor")
+    shared = _sharing_an_anchor(anchors, scratch, "shard-anchors")
     wanted = passages.groupBy("doc_key").agg(
         F.collect_list(F.struct("shard", "start", "size")).alias("wanted")
     )
@@ -157,17 +155,20 @@ def _found_elsewhere(
     """The runs of windows that are alone in their shard, but found in another's suffix array."""
     listed = shards.select("shard", F.inline("listed"))
     homes = listed.groupBy("hash").agg(
-        F.min("shard").alias("first"), F.max("shard").alias("last"), F.max("alone").alias("needed")
+        F.min("shard").alias("first"),
+        F.max("shard").alias("last"),
+        F.count_if("alone").alias("askers"),
     )
-    homes = scratch.staged(homes.where("needed AND first < last").drop("needed"), "homes")
+    homes = scratch.staged(homes.where("askers > 0 AND first < last"), "homes")
     other = F.when(F.col("shard") == F.col("first"), F.col("last")).otherwise(F.col("first"))
 
     def answers_to(requests: DataFrame, name: str) -> DataFrame:
         lookups = scratch.staged(_addressed(shards, requests, width), f"{name}-lookups")
         return scratch.staged(_searched(shards, lookups, width, shard_bytes), f"{name}-answers")
 
-    alone = listed.where("alone")
-    answers = answers_to(alone.join(homes, "hash").withColumn("target", other), "first")
+    alone = listed.where("alone").drop("alone")
+    requests = lookup_join(alone, homes, "hash", "askers").withColumn("target", other)
+    answers = answers_to(requests, "first")
     # A lookup fails only where different windows share a hash. All shards that list it are asked.
     collisions = answers.select(F.inline("missed"))
     if not collisions.isEmpty():
@@ -210,8 +211,11 @@ def _covered_bytes(runs: DataFrame, width: int) -> DataFrame:
     return with_merged(documents, "covered", "spans").select("doc_key", "spans")
 
 
-def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where(F.col("count") > 1).drop("count")
+def _sharing_an_anchor(rows: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The rows whose `anchor` another row has too."""
+    rows = scratch.staged(rows, name)
+    repeated = scratch.staged(rows.groupBy("anchor").count().where("count > 1"), f"{name}-repeated")
+    return lookup_join(rows, repeated, "anchor", "count").drop("count")
 
 
 class _Passages:
