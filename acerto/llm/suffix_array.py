@@ -7,9 +7,11 @@ how many bytes of its passage are left, so no comparison ever runs into the next
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Seven symbols of nine bits, a byte or the end of a passage, make the first sort key.
-_KEY_SYMBOLS, _SYMBOL_BITS = 7, 9
-_LANE_BYTES = 256
+# A symbol is a byte plus one, or 0 from the end of a passage on.
+_SYMBOL_BITS = 9
+_WORD_BYTES = 8
+# Lanes that lie a power of two apart would compete for the same cache lines.
+_LANE_BYTES = 251
 _SEARCH_BLOCK = 16_384
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -22,23 +24,17 @@ def suffix_array(text: np.ndarray, room: np.ndarray) -> np.ndarray:
     doubles the depth, and a suffix that is alone in its group is never touched again.
     """
     size = len(text)
-    symbols = np.concatenate([text.astype(np.int64) + 1, np.zeros(_KEY_SYMBOLS, np.int64)])
-    keys = np.zeros(size, np.int64)
-    for step in range(_KEY_SYMBOLS):
-        keys = keys << _SYMBOL_BITS | symbols[step : step + size] * (room > step)
-    order, group = np.empty(size, np.int64), np.empty(size, np.int64)
-    slots, unsorted, depth = np.arange(size), np.arange(size), _KEY_SYMBOLS
+    unsorted, opens, depth = _by_first_bytes(text, room)
+    slots, group = np.arange(size, dtype=np.int32), np.empty(size, np.int32)
     while len(slots):
-        by_key = np.argsort(keys, kind="stable")
-        unsorted, keys = unsorted[by_key], keys[by_key]
-        opens = np.append(True, keys[1:] != keys[:-1]) | (room[unsorted] < depth)
-        order[slots] = unsorted
-        groups = np.maximum.accumulate(slots * opens)
-        group[unsorted] = groups
-        crowded = ~(opens & np.append(opens[1:], True))
+        group[unsorted] = groups = np.maximum.accumulate(slots * opens)
+        crowded = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         slots, unsorted = slots[crowded], unsorted[crowded]
-        keys = groups[crowded] * size + group[unsorted + depth]
-        depth *= 2
+        keys = groups[crowded] * np.int64(size) + group[depth:][unsorted]
+        by_key = np.argsort(keys, kind="stable")
+        unsorted, opens, depth = unsorted[by_key], _opens_group(keys[by_key]), 2 * depth
+    order = np.empty(size, np.int64)
+    order[group] = np.arange(size)
     return order
 
 
@@ -46,21 +42,25 @@ def common_prefixes(text: np.ndarray, room: np.ndarray, order: np.ndarray, most:
     """For each suffix in `order`, how many bytes, up to `most`, it shares with the one before.
 
     As in Kasai et al. (2001), places are visited in text order, and each starts from one byte less
-    than the last one shared. The text is cut into lanes, which take those steps side by side.
+    than the last one shared. The text is cut into lanes, which take those steps side by side and
+    compare a machine word at a time.
     """
     size = len(text)
     before = np.empty(size, np.int64)
     before[order] = np.roll(order, 1)
     limits = np.minimum(np.minimum(room, room[before]), most)
     limits[order[:1]] = 0
+    padded = np.append(text, np.zeros(_WORD_BYTES - 1, np.uint8))
+    words = sliding_window_view(padded, _WORD_BYTES).view("<u8")[:, 0]
     shared = np.zeros(size, np.int64)
     places = np.arange(0, size, _LANE_BYTES)
     ends, known = np.minimum(places + _LANE_BYTES, size), np.zeros_like(places)
     while len(places):
-        shared[places] = known
-        grows = (known < limits[places]) & (text[places + known] == text[before[places] + known])
-        known = np.where(grows, known + 1, np.maximum(known - 1, 0))
-        places = places + ~grows
+        unequal, limit = words[places + known] ^ words[before[places] + known], limits[places]
+        equal_bytes = np.bitwise_count((unequal - np.uint64(1)) & ~unequal) >> 3
+        shared[places] = known = np.minimum(known + equal_bytes, limit)
+        is_final = (equal_bytes < _WORD_BYTES) | (known == limit)
+        places, known = places + is_final, np.maximum(known - is_final, 0)
         if not (running := places < ends).all():
             places, ends, known = places[running], ends[running], known[running]
     return shared[order]
@@ -115,6 +115,28 @@ def window_anchors(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return anchors, opens
 
 
+def _by_first_bytes(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """All places sorted by as many bytes as fit into one number together with the place.
+
+    Returns:
+        The places, whether each opens a group, and how many bytes the members of a group agree in.
+        A suffix that is shorter than that is a group of its own.
+    """
+    size, place_bits = len(text), len(text).bit_length()
+    depth = (63 - place_bits) // _SYMBOL_BITS
+    symbols, keys = np.append(text, np.zeros(depth, np.int16)) + 1, np.zeros(size, np.int64)
+    for step in range(depth):
+        keys <<= _SYMBOL_BITS
+        keys |= symbols[step : step + size] * (room > step)
+    keys = np.sort(keys << place_bits | np.arange(size))
+    places = keys & (2**place_bits - 1)
+    return places, _opens_group(keys >> place_bits) | (room < depth)[places], depth
+
+
+def _opens_group(keys: np.ndarray) -> np.ndarray:
+    return np.append(True, keys[1:] != keys[:-1])
+
+
 def _over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Combine each `width` consecutive values, from two halves that may overlap."""
     covered = 1
