@@ -1,6 +1,7 @@
 """What holds for every operator: empty tables, other columns, and where Python may run."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from acerto.llm.quality_rules import judge_quality, keep_quality
 from acerto.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from acerto.llm.suffix_dedup import remove_repeats
 from acerto.llm.vocabulary import Vocabulary
+from acerto.operators.joins import lookup_join
 from tests.llm.support import numbered_texts, prose, table
 
 CLASHING = (
@@ -81,3 +83,13 @@ def test_other_columns_pass_through_unless_a_result_takes_their_name(spark, name
 def test_no_python_runs_and_no_tables_are_crossed(spark, name, capsys):
     BUILT_IN_ONLY[name](numbered_texts(spark, [prose(1, 60)]).repartition(2)).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, remove_repeated_units, remove_repeats])
+def test_scattering_a_large_group_of_copies_changes_no_result(spark, monkeypatch, operator):
+    shared = prose(1, 400)
+    texts = [shared] * 20 + [f"{shared}\n{n}" for n in range(20)] + [prose(2, 60), None]
+    docs = numbered_texts(spark, texts)
+    whole = sorted(operator(docs).collect())
+    monkeypatch.setattr(f"{operator.__module__}.lookup_join", partial(lookup_join, rows_per_cell=1))
+    assert sorted(operator(docs).collect()) == whole
