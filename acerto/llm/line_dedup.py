@@ -23,7 +23,7 @@ from acerto.llm.spans import without_spans
 from acerto.operators.joins import lookup_join
 from acerto.workspace import scratch_space, staged
 
-MIN_WORDS = 3
+MIN_WORDS = 1
 SENTENCE_WORDS = 8
 
 # A unit takes the line breaks after it along, so that removing it leaves no empty line.
@@ -49,7 +49,7 @@ def remove_repeated_units(
     Args:
         docs: The documents.
         unit: `line`, or `paragraph` for what blank lines set apart.
-        min_words: Shorter units, such as "Yes." or a closing brace, recur by chance and all stay.
+        min_words: Units with fewer words all stay. By default those are only the blank ones.
         sentence_words: From how many words a sentence is long. With None, only whole units count.
         rank_by: What makes a document early. Nulls come last, and its hash breaks ties.
 

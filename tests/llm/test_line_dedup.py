@@ -17,7 +17,7 @@ def read_in_order(texts):
         for line in text.splitlines(keepends=True):
             words = tuple(line.lower().split())
             first = seen.setdefault(words, (doc_id, start))
-            if len(words) < 3 or first == (doc_id, start):
+            if not words or first == (doc_id, start):
                 kept += line
             else:
                 removed.append((start, start + len(line), *first))
@@ -39,6 +39,15 @@ def test_the_result_equals_reading_the_corpus_in_order(spark, many_partitions):
     assert bag((*row[:3], tuple(map(tuple, row[3]))) for row in result) == bag(read_in_order(texts))
 
 
+@pytest.mark.parametrize(("unit", "end"), [("line", "\n"), ("paragraph", "\n\n")])
+def test_units_of_one_or_two_words_are_kept_only_once(spark, unit, end):
+    # Boilerplate, made up for the test.
+    short = ["Read more", "https://example.com/terms", "版权所有，不得转载。", "}"]
+    page = "".join(each + end for each in short)
+    docs = numbered_texts(spark, [page + page, f"{page.upper()}Mine"])
+    assert in_id_order(remove_repeated_units(docs, unit), "kept_text") == [page, "Mine"]
+
+
 def test_a_passage_inside_a_line_goes_from_its_first_whole_sentence_on(spark):
     opening, rest = f"{prose(1, 9)}. ", f"Yes. {prose(2, 30)}! {prose(3, 25)}. "
     first, second = (f"{prose(n, 5)} {opening}{rest}{prose(n + 1, 9)}. Yes.\n" for n in (4, 6))
