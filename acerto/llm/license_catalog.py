@@ -6,7 +6,9 @@ place of all punctuation but the dot in a version number. All patterns are Java
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these, so text without any is not looked at further.
+# Every known sentence holds one of these, so text without any is not looked at further. A space
+# stands for any separator. Version numbers, alternatives and a bare "or later" only qualify such a
+# sentence, and are no cues: "Needs Python 3 or later" says nothing about the licence before it.
 CUES = (
     "licen",
     "copyright",
@@ -23,8 +25,11 @@ CUES = (
     "published",
     "governed",
     "subject",
+    "modify",
+    "gpl",
+    "any later",
+    "your option",
     "cc by",
-    "cc-by",
     "cc0",
 )
 

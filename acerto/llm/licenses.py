@@ -60,7 +60,10 @@ def keep_licensed(
 
 
 def _has_cue(text: Column) -> Column:
-    return reduce(or_, [text.contains(cue) for cue in CUES])
+    """Whether a text in lower case holds a cue, whatever stands between the cue's words."""
+    words = [text.contains(cue) for cue in CUES if " " not in cue]
+    phrases = [text.rlike(cue.replace(" ", "[^a-z0-9]++")) for cue in CUES if " " in cue]
+    return reduce(or_, [*words, *phrases])
 
 
 def _identifiers(sentence: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from acerto.llm.license_catalog import SENTENCES
 from acerto.llm.licenses import keep_licensed, scan_licenses
 from tests.llm.support import in_id_order, numbered_texts, odd_rows, prose, table
 
@@ -48,6 +49,11 @@ CASES = [
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!", ["MIT"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("CC\nBY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("CC\xa0BY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("You may modify it under the terms of the GNU GPL.", ["GPL"], "copyleft"),
+    ("License: GPLv2\n\nor (at your option) any later version", ["GPL-2.0-or-later"], "copyleft"),
+    ("Released under the GPLv2. Needs Python 3 or later.", ["GPL-2.0"], "copyleft"),
     ("a Creative Commons Attribution-ShareAlike 3.0 License", ["CC-BY-SA-3.0"], "copyleft"),
     ("Subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
@@ -63,6 +69,35 @@ CASES = [
     (f"{prose(1, 40_000)}\nReleased under the MIT License.", ["MIT"], "permissive"),
 ]
 
+GRANTS = [
+    *(f"{verb} under" for verb in "licensed released distributed available published".split()),
+    *("modify it under", "governed by", "subject to", "licence"),
+]
+NAMES = [*"agpl lgpl gpl apache mit isc bsd mpl epl".split(), "new bsd", "2 clause bsd", "bsl 1.0"]
+WORDINGS = [
+    *(f"{grant} {name}" for grant in GRANTS for name in NAMES),
+    *(f"modify it under mit or {name} 2 or later" for name in NAMES),
+    *(
+        f"{family} {terms}"
+        for family in ("cc by", "creative commons attribution")
+        for terms in ("nc sa", "nc nd", "nc", "sa", "nd", "")
+    ),
+    *("cc0", "creative commons zero", "in the public domain", "not modify it under"),
+    *("or any later", "or at your option later", "licensed under", "spdx license identifier"),
+    *("without warranty", "disclaims all warranties", "all rights reserved", "copyright 2020"),
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "the above copyright notice and this permission notice shall be included",
+    "permission to use copy modify and distribute this software for any",
+    "redistribution and use in source and binary forms with or without modification",
+    "redistributions of source code must retain the copyright",
+    "redistributions in binary form must reproduce the copyright",
+    "be used to endorse or promote products derived from this software",
+    "this is free and unencumbered software released into the public domain",
+    "you may not use this file except in compliance with the license",
+    "you may obtain a copy of the license at",
+    "you should have received a copy of the gpl",
+]
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -80,6 +115,17 @@ def test_sentences_are_listed_in_the_order_of_the_text(scanned):
     assert scanned[2].license_sentences == expected
 
 
+def test_every_wording_passes_the_cues_however_its_words_are_separated(spark, monkeypatch):
+    separators = [" ", "\n", "\xa0", "_", "\u2011", "\r\n * "]
+    texts = [wording.replace(" ", between) for wording in WORDINGS for between in separators]
+    docs = numbered_texts(spark, texts)
+    found = in_id_order(scan_licenses(docs), "license_sentences")
+    monkeypatch.setattr("acerto.llm.licenses.CUES", ("",))
+    assert found == in_id_order(scan_licenses(docs), "license_sentences")
+    assert all(found)
+    assert set().union(*found) == {identifier.replace("$1", "2") for identifier, _ in SENTENCES}
+
+
 def test_odd_rows_have_no_licence(spark):
     found = scan_licenses(table(spark, odd_rows())).collect()
     assert [row[2:] for row in found] == [([], [], "none")] * len(odd_rows())
