@@ -2,21 +2,19 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A listed file: its path, the same as a URI, and when it was modified, in milliseconds."""
+    """A listed file: its path, and the same as a URI."""
 
     path: str
     uri: str
-    modified: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,7 +44,7 @@ def matching_files(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files that a pattern with wildcards matches, also those that Spark's readers hide."""
     system, location = _resolve(spark, pattern)
     return [
-        Entry(path.toString(), path.toUri().toString(), entry.getModificationTime())
+        Entry(path.toString(), path.toUri().toString())
         for entry in system.globStatus(location) or []
         if entry.isFile() and (path := entry.getPath())
     ]
@@ -78,31 +76,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def copy(spark: SparkSession, source: Entry, target: str) -> None:
-    """Copy a file, with its time, to a path that is still free.
+def linked(spark: SparkSession, places: Mapping[str, str]) -> dict[str, str]:
+    """For each file's URI, a path that ends in the given place and leads to the same file.
 
-    Raises:
-        OSError: If the file cannot be read or the copy written.
+    The links are a Hadoop mount table in the session's settings, so nothing is read or written.
     """
-    system, location = _resolve(spark, target)
-    hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-    try:
-        hadoop.copy(*_resolve(spark, source.path), system, location, False, False, system.getConf())
-    except Py4JJavaError as error:
-        raise OSError(f"could not copy {source.path}: {error.java_exception}") from error
-    system.setTimes(location, source.modified, -1)
-
-
-def read_error(spark: SparkSession, path: str) -> str | None:
-    """What goes wrong when the file is read to its end, if anything."""
-    system, location = _resolve(spark, path)
-    nowhere = getattr(spark._jvm, "java.io.OutputStream").nullOutputStream()
-    streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
-    try:
-        streams.copyBytes(system.open(location), nowhere, system.getConf())
-    except Py4JJavaError as error:
-        return error.java_exception.toString()
-    return None
+    table = f"acerto-{uuid.uuid4().hex}"
+    for uri, place in places.items():
+        spark.conf.set(f"fs.viewfs.mounttable.{table}.link./{place}", uri)
+    return {uri: f"viewfs://{table}/{place}" for uri, place in places.items()}
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -49,7 +49,7 @@ FILES_SCHEMA = StructType(
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The input files of a snapshot that Spark's readers pass over, and what a copy's name starts with.
+# The input files of a snapshot that Spark's readers pass over, and what a link's name starts with.
 _HIDDEN_INPUTS = f"{{{ERP_FOLDER},{LEDGER_FOLDER}}}/[_.]*csv"
 _SHOWN = "shown"
 
@@ -146,7 +146,7 @@ class FolderArchive(Archive):
     """An archive held in a tree of folders. Its files also have a `uri` and an `error`.
 
     Result folders are not part of it, nor are folders and stray files whose names start with `_` or
-    `.`. Spark cannot read such a name, so an input file that has one is read from a copy.
+    `.`. Spark cannot read such a name, so an input file that has one is read through a link.
 
     Attributes:
         unopenable: By `uri`, the errors of files that are to be listed but left unopened.
@@ -158,7 +158,13 @@ class FolderArchive(Archive):
         self.spark = spark
         self.root = root
         self.unopenable = unopenable or {}
-        self._copies: dict[filesystem.Entry, str] = {}
+        self._links: dict[str, str] = {}
+
+    def leaving_unopened(self, errors: Mapping[str, str]) -> "FolderArchive":
+        """The same archive, in which these files, by `uri`, are unopenable too."""
+        archive = FolderArchive(self.spark, self.root, {**self.unopenable, **errors})
+        archive._links = self._links
+        return archive
 
     def snapshots(self) -> list[Snapshot]:
         return [
@@ -205,31 +211,25 @@ class FolderArchive(Archive):
         return stack([opened, others.join(opened.select("file_id"), "file_id", "left_anti")])
 
     def _hidden_files(self, snapshots: Collection[Snapshot]) -> list[DataFrame]:
-        hidden, parts = self.hidden_inputs(snapshots), []
-        if broken := [(each.uri,) for each in hidden if each.uri in self.unopenable]:
-            listed = constant_table(self.spark, broken, "uri string")
-            parts.append(self._unopened(listed, _place_below(self.spark, self.root)))
-        if copies := [self._copy(each) for each in hidden if each.uri not in self.unopenable]:
-            scan = self.spark.read.load([*map(filesystem.without_wildcards, copies)], "binaryFile")
-            place = unescaped(F.substring_index("uri", "/", -4))
-            parts.append(self._files_of(scan, F.regexp_replace(place, f"/{_SHOWN}(?=[^/]*$)", "/")))
-        return parts
-
-    def _copy(self, entry: filesystem.Entry) -> str:
-        """A copy in the shared folder, with the file's place in the archive and a visible name."""
-        if entry not in self._copies:
-            *folders, name = entry.path.split("/")[-4:]
-            target = "/".join([new_folder(self.spark, "hidden-file"), *folders, _SHOWN + name])
-            filesystem.copy(self.spark, entry, target)
-            self._copies[entry] = target
-        return self._copies[entry]
+        hidden = self.hidden_inputs(snapshots)
+        if not hidden:
+            return []
+        new = {each.uri: _shown_place(each.path) for each in hidden if each.uri not in self._links}
+        self._links.update(filesystem.linked(self.spark, new))
+        links = [filesystem.without_wildcards(self._links[each.uri]) for each in hidden]
+        scan = self.spark.read.load(links, "binaryFile")
+        place = unescaped(F.substring_index("uri", "/", -4))
+        return [self._files_of(scan, F.regexp_replace(place, f"/{_SHOWN}(?=[^/]*$)", "/"))]
 
     def _unopened(self, listed: DataFrame, place: Column) -> DataFrame:
         """Empty archive rows for a table of `uri`, with the `error` of each unopenable file."""
         errors = constant_table(self.spark, [*self.unopenable.items()], "uri string, error string")
-        errors = errors.select(F.xxhash64(place).alias("file_id"), "error")
+        # A real file can bear the name of a link, and only their hosts tell the two apart.
+        host = F.regexp_extract("uri", r"\A[^:/]+://([^/]*)", 1).alias("host")
+        errors = errors.select(F.xxhash64(place).alias("file_id"), host, "error")
         blanks = {"length": F.lit(0), "content": F.lit(b""), "modificationTime": F.lit(None)}
-        return _archive_rows(listed.withColumns(blanks), place).join(errors, "file_id", "left")
+        rows = _archive_rows(listed.withColumns(blanks), place).select("*", host)
+        return rows.join(errors, ["file_id", "host"], "left").drop("host")
 
     def _folders(self, snapshots: Collection[Snapshot]) -> list[str]:
         return [filesystem.without_wildcards(f"{self.root}/{each}") for each in snapshots]
@@ -255,6 +255,12 @@ def watch_tree(spark: SparkSession, root: str) -> DataFrame:
     return reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select("path")
 
 
+def _shown_place(path: str) -> str:
+    """An input file's place in the archive, under a name that Spark's readers accept."""
+    *folders, name = path.split("/")[-4:]
+    return "/".join([*folders, _SHOWN + name])
+
+
 def _place_below(spark: SparkSession, root: str) -> Column:
     """The path from the root of a tree to the file at a `uri`."""
     steps = rf"\A[^:/]+:(?://[^/]*+)?+(?:/[^/]+){{{filesystem.depth(spark, root)}}}/(.*)"

@@ -1,9 +1,15 @@
 """Find the input files that are listed but cannot be read, such as unfinished uploads."""
 
 from collections.abc import Collection
+from functools import partial
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from acerto import filesystem
+from acerto.concurrency import concurrently
 from acerto.sources.archive import Archive, FolderArchive, Snapshot, is_input_file
 from acerto.sources.large_files import cut_short
 
@@ -12,17 +18,32 @@ def without_unopenable(archive: Archive, snapshots: Collection[Snapshot]) -> Arc
     """The archive with the snapshots' failing files left unopened, or None if no file fails.
 
     The cluster reads all files, passing over errors. Only one that comes out short is then opened
-    once more, to learn its error.
+    once more, also by tasks, to learn its error.
     """
     if not isinstance(archive, FolderArchive):
         return None
-    spark = archive.spark
+    spark, files = archive.spark, archive.files(snapshots)
+    suspects = cut_short(files.where(is_input_file() & (files.size_bytes > 0)))
+    uris = [uri for (uri,) in suspects.collect()]
+    outcomes = concurrently(spark, [partial(_read_error, spark, uri) for uri in uris])
+    errors = {uri: error for uri, error in zip(uris, outcomes) if error}
+    return archive.leaving_unopened(errors) if errors else None
 
-    def errors_of(uris: list[str]) -> dict[str, str]:
-        return {uri: error for uri in uris if (error := filesystem.read_error(spark, unquote(uri)))}
 
-    errors = errors_of([entry.uri for entry in archive.hidden_inputs(snapshots)])
-    files = FolderArchive(spark, archive.root, errors).files(snapshots)
-    suspects = cut_short(files.where(is_input_file() & (files.size_bytes > 0)))
-    errors = errors | errors_of([uri for (uri,) in suspects.collect()])
-    return FolderArchive(spark, archive.root, errors) if errors else None
+def _read_error(spark: SparkSession, uri: str) -> str | None:
+    """What goes wrong when tasks read the file to its end. Any other failure is raised."""
+    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    try:
+        reader.text(filesystem.without_wildcards(unquote(uri))).count()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return error.getMessage()
+    except Py4JJavaError as error:
+        failure = error.java_exception
+        while (cause := failure.getCause()) is not None:
+            if (failure.getMessage() or "").startswith("[FAILED_READ_FILE"):
+                return cause.toString()
+            failure = cause
+        raise
+    return None

@@ -19,8 +19,9 @@ from acerto.sources.csv_files import (
 )
 from acerto.sources.layouts import CARREFOUR_LEDGER, ERP_LINES
 from acerto.sources.lines import LINES_PER_BLOCK
+from acerto.sources.unopenable import without_unopenable
 from tests.messy_data import messy_files
-from tests.support import bag, file_rows, write_tables, write_tree
+from tests.support import bag, file_rows, make_unopenable, write_tables, write_tree
 
 
 def comparable(rows):
@@ -42,6 +43,31 @@ def test_folders_give_the_records_of_the_table(spark, settings, messy_dir, tmp_p
         assert comparable(read(tree.files())) == comparable(read(table.files()))
 
 
+def test_a_file_with_a_hidden_name_is_read_where_it_lies(spark, tmp_path):
+    files = open_archive(spark, write_tree(tmp_path, {"zoom/1/fup/_a 5%+.csv": b"old"})).files()
+    write_tree(tmp_path, {"zoom/1/fup/_a 5%+.csv": b"new"})
+    assert files.select("file_name", "content").collect() == [("_a 5%+.csv", b"new")]
+
+
+def test_tasks_find_the_error_of_each_unopenable_file(spark, tmp_path):
+    # Files with wrong checksums, made up for the test.
+    broken = ["_a.csv", "shown_a.csv"]
+    root = write_tree(tmp_path, {f"zoom/1/fup/{name}": b"a;b\n" for name in [*broken, "_b.csv"]})
+    for name in broken:
+        make_unopenable(tmp_path / "zoom/1/fup" / name)
+    archive, context = open_archive(spark, root), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "probes")
+    try:
+        remainder = without_unopenable(archive, archive.snapshots())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    found = [(row.file_name, "Checksum" in str(row.error)) for row in remainder.files().collect()]
+    assert sorted(found) == [("_a.csv", True), ("_b.csv", False), ("shown_a.csv", True)]
+    ends = [tracker.getJobInfo(job).status for job in tracker.getJobIdsForGroup("probes")]
+    assert ends.count("FAILED") >= len(broken)
+
+
 @pytest.mark.parametrize("way", ["table", "in memory", "in splits"])
 def test_marks_last_lines_and_hidden_names_read_alike_in_every_way(spark, settings, tmp_path, way):
     # Files with awkward beginnings, ends and names, made up for the test.
