@@ -17,6 +17,7 @@ from acerto.operators.validation import check_snapshots
 from acerto.operators.wide import wide_orders
 from acerto.sources import csv_files
 from acerto.sources.archive import SNAPSHOT, Archive, Snapshot, is_in
+from acerto.sources.gathering import gathered
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.unopenable import without_unopenable
 from acerto.workspace import Scratch
@@ -41,11 +42,13 @@ class LoadedSnapshots:
             records = records.withColumn("shelf", F.when(csv_files.is_accepted_line(), shelf))
             return scratch.staged(records, name, ["table", "shelf"])
 
+        archive = gathered(archive, snapshots, scratch)
         try:
             self._records = parse(archive, "records")
         except (OSError, PySparkException, Py4JJavaError):
-            # Files are probed only after a failure, so that a sound archive is read just once.
-            if not (remainder := without_unopenable(archive, snapshots)):
+            # Large files are probed only after a failure, which saves sound ones a whole pass.
+            limit = csv_files.large_file_bytes(archive.spark)
+            if not (remainder := without_unopenable(archive, snapshots, limit)):
                 raise
             self._records = parse(remainder, "remaining-records")
 

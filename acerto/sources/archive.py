@@ -26,7 +26,7 @@ from acerto import filesystem
 from acerto.errors import NoSnapshotError
 from acerto.marketplaces import MARKETPLACE_NAMES, Marketplace
 from acerto.operators.frames import constant_table, stack
-from acerto.sources.listings import listed_by, load_listed, unescaped
+from acerto.sources.listings import listed_by, load_listed, packed, unescaped
 from acerto.sources.tables import table_path
 from acerto.workspace import new_folder
 
@@ -142,8 +142,16 @@ class TableArchive(Archive):
         return chosen.withColumn("size_bytes", F.octet_length("content").cast("long"))
 
 
-class FolderArchive(Archive):
-    """An archive held in a tree of folders. Its files also have a `uri` and an `error`.
+class StoredFiles(Archive):
+    """An archive of real files, which can fail to open. They also have a `uri` and an `error`."""
+
+    @abstractmethod
+    def leaving_unopened(self, errors: Mapping[str, str]) -> "StoredFiles":
+        """The same archive, in which these files, by `uri`, are unopenable too."""
+
+
+class FolderArchive(StoredFiles):
+    """An archive held in a tree of folders.
 
     Result folders are not part of it, nor are folders and stray files whose names start with `_` or
     `.`. Spark cannot read such a name, so an input file that has one is read through a link.
@@ -161,7 +169,6 @@ class FolderArchive(Archive):
         self._links: dict[str, str] = {}
 
     def leaving_unopened(self, errors: Mapping[str, str]) -> "FolderArchive":
-        """The same archive, in which these files, by `uri`, are unopenable too."""
         archive = FolderArchive(self.spark, self.root, {**self.unopenable, **errors})
         archive._links = self._links
         return archive
@@ -178,6 +185,13 @@ class FolderArchive(Archive):
         visible = self._files_of(self._scan(snapshots), _place_below(self.spark, self.root))
         return stack([visible, *self._hidden_files(snapshots)])
 
+    def readable_files(self, snapshots: Collection[Snapshot]) -> DataFrame:
+        """Like `files`, but one that is empty or fails when it is read gives no row."""
+        options = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+        visible = (self._scan(snapshots, **options), _place_below(self.spark, self.root))
+        scans = [visible, *self._hidden_scans(snapshots, **options)]
+        return stack(self._opened(scan, place) for scan, place in scans)
+
     def input_files_other_than(self, known: DataFrame) -> DataFrame:
         """The input files whose `file_id` is not among the known ones, which stay unopened."""
         snapshots, place = self.snapshots(), _place_below(self.spark, self.root)
@@ -198,28 +212,36 @@ class FolderArchive(Archive):
             if re.search(r"/(?!_[^/]*=)[^/]*\.csv\Z", entry.path)
         ]
 
-    def _scan(self, snapshots: Collection[Snapshot]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile")
+    def _scan(self, snapshots: Collection[Snapshot], **options: bool) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**options)
         return reader.load(self._folders(snapshots), recursiveFileLookup=True)
 
-    def _files_of(self, scan: DataFrame, place: Column) -> DataFrame:
+    def _opened(self, scan: DataFrame, place: Column) -> DataFrame:
         uri = F.col("_metadata.file_path")
         opened = scan.where(~uri.isin(*self.unopenable)) if self.unopenable else scan
-        opened = _archive_rows(opened.withColumn("uri", uri), place)
+        return _archive_rows(packed(opened), place)
+
+    def _files_of(self, scan: DataFrame, place: Column) -> DataFrame:
+        opened = self._opened(scan, place)
         # Spark lists empty files but gives no row for them, and an empty export is a fault.
         others = self._unopened(listed_by(scan), place)
         return stack([opened, others.join(opened.select("file_id"), "file_id", "left_anti")])
 
     def _hidden_files(self, snapshots: Collection[Snapshot]) -> list[DataFrame]:
+        return [self._files_of(scan, place) for scan, place in self._hidden_scans(snapshots)]
+
+    def _hidden_scans(
+        self, snapshots: Collection[Snapshot], **options: bool
+    ) -> list[tuple[DataFrame, Column]]:
         hidden = self.hidden_inputs(snapshots)
         if not hidden:
             return []
         new = {each.uri: _shown_place(each.path) for each in hidden if each.uri not in self._links}
         self._links.update(filesystem.linked(self.spark, new))
         links = [filesystem.without_wildcards(self._links[each.uri]) for each in hidden]
-        scan = self.spark.read.load(links, "binaryFile")
+        scan = self.spark.read.load(links, "binaryFile", **options)
         place = unescaped(F.substring_index("uri", "/", -4))
-        return [self._files_of(scan, F.regexp_replace(place, f"/{_SHOWN}(?=[^/]*$)", "/"))]
+        return [(scan, F.regexp_replace(place, f"/{_SHOWN}(?=[^/]*$)", "/"))]
 
     def _unopened(self, listed: DataFrame, place: Column) -> DataFrame:
         """Empty archive rows for a table of `uri`, with the `error` of each unopenable file."""

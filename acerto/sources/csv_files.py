@@ -10,7 +10,7 @@ that column, they become the raw tables and the fault reports in a single write.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acerto.functions.caching import built_once
@@ -139,6 +139,11 @@ def long_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size above which a file of a folder archive is read in splits."""
+    return max(int(spark.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES))), MARK_BYTES)
+
+
 def _can_be_read_in_splits(files: DataFrame) -> bool:
     return "uri" in files.columns
 
@@ -147,8 +152,7 @@ def _by_size(files: DataFrame) -> tuple[DataFrame, LargeFiles | None]:
     """The files to read in memory, and the others, if there are any, read in splits."""
     if not _can_be_read_in_splits(files):
         return files.withColumn("error", F.lit(None).cast("string")), None
-    limit = int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
-    is_large = F.col("size_bytes") > max(limit, MARK_BYTES)
+    is_large = F.col("size_bytes") > large_file_bytes(files.sparkSession)
     large_inputs = files.where(is_large & is_input_file())
     unread = files.where(is_large & ~is_input_file()).drop("content")
     in_memory = stack([files.where(~is_large), unread])

@@ -4,9 +4,30 @@ A scan's list of files lives in the JVM, where Spark plans its tasks, and these
 there however long it is.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
+# A task reads about this many tiny files, which together are no larger than one ordinary split.
+TINY_FILES_PER_TASK = 1024
+TINY_FILE_BYTES = 128 * 1024
+
+
+def packed(scan: DataFrame) -> DataFrame:
+    """The rows of a `binaryFile` scan with their `uri`, the tiny files many to a task.
+
+    Spark counts each file as 4 MB at least, so left alone it starts a task for every 32 of them.
+    """
+    needed = math.ceil(len(scan._jdf.inputFiles()) / TINY_FILES_PER_TASK)
+    tasks = max(needed, scan.sparkSession.sparkContext.defaultParallelism)
+    is_tiny = F.col("_metadata.file_size") <= TINY_FILE_BYTES
+    tiny, others = (
+        scan.where(test).withColumn("uri", F.col("_metadata.file_path"))
+        for test in (is_tiny, ~is_tiny)
+    )
+    return tiny.coalesce(tasks).unionByName(others)
+
 
 def listed_by(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that a scan lists, even of those for which it gives no row."""

@@ -1,6 +1,6 @@
 """Find the input files that are listed but cannot be read, such as unfinished uploads."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -10,26 +10,32 @@ from pyspark.sql import SparkSession
 
 from acerto import filesystem
 from acerto.concurrency import concurrently
-from acerto.sources.archive import Archive, FolderArchive, Snapshot, is_input_file
+from acerto.sources.archive import Archive, Snapshot, StoredFiles, is_input_file
 from acerto.sources.large_files import cut_short
 
 
-def without_unopenable(archive: Archive, snapshots: Collection[Snapshot]) -> Archive | None:
+def without_unopenable(
+    archive: Archive, snapshots: Collection[Snapshot], above_bytes: int = 0
+) -> Archive | None:
     """The archive with the snapshots' failing files left unopened, or None if no file fails.
 
-    The cluster reads all files, passing over errors. Only one that comes out short is then opened
-    once more, also by tasks, to learn its error.
+    The cluster reads all files above the given size, passing over errors. Only one that comes out
+    short is then opened once more, also by tasks, to learn its error.
     """
-    if not isinstance(archive, FolderArchive):
+    if not isinstance(archive, StoredFiles):
         return None
     spark, files = archive.spark, archive.files(snapshots)
-    suspects = cut_short(files.where(is_input_file() & (files.size_bytes > 0)))
-    uris = [uri for (uri,) in suspects.collect()]
-    outcomes = concurrently(spark, [partial(_read_error, spark, uri) for uri in uris])
-    errors = {uri: error for uri, error in zip(uris, outcomes) if error}
+    suspects = cut_short(files.where(is_input_file() & (files.size_bytes > above_bytes)))
+    errors = read_errors(spark, [uri for (uri,) in suspects.collect()])
     return archive.leaving_unopened(errors) if errors else None
 
 
+def read_errors(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """By `uri`, the errors of those files that tasks cannot read to their end."""
+    outcomes = concurrently(spark, [partial(_read_error, spark, uri) for uri in uris])
+    return {uri: error for uri, error in zip(uris, outcomes) if error}
+
+
 def _read_error(spark: SparkSession, uri: str) -> str | None:
     """What goes wrong when tasks read the file to its end. Any other failure is raised."""
     reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)

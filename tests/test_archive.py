@@ -9,7 +9,7 @@ from acerto.errors import FaultyInputError, NoSnapshotError, NothingPublishedErr
 from acerto.plans.intake.inspection import open_quote_report
 from acerto.plans.intake.loading import read_erp_files, read_feed_files
 from acerto.sinks.datasets import read_published
-from acerto.sources.archive import Snapshot, latest_of, open_archive
+from acerto.sources.archive import FolderArchive, Snapshot, latest_of, open_archive
 from acerto.sources.csv_files import (
     LARGE_FILE_SETTING,
     accepted_rows,
@@ -17,9 +17,11 @@ from acerto.sources.csv_files import (
     long_lines,
     read_records,
 )
+from acerto.sources.gathering import gathered
 from acerto.sources.layouts import CARREFOUR_LEDGER, ERP_LINES
 from acerto.sources.lines import LINES_PER_BLOCK
 from acerto.sources.unopenable import without_unopenable
+from acerto.workspace import scratch_space
 from tests.messy_data import messy_files
 from tests.support import bag, file_rows, make_unopenable, write_tables, write_tree
 
@@ -176,3 +178,31 @@ def test_ledgers_are_delivered_whole_and_rejections_reported(spark, messy_dir, t
         "viavarejo": "bad_encoding",
         "zoom": "no_header",
     }
+
+
+def test_tiny_files_share_their_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    cores = spark.sparkContext.defaultParallelism
+    contents = {f"zoom/1/fup/{number}.csv": b"a;b\n" for number in range(20 * cores)}
+    files = open_archive(spark, write_tree(tmp_path, contents)).files()
+    tasks = [task for _, task in files.select("content", F.spark_partition_id()).collect()]
+    assert len(tasks) == len(contents)
+    assert len(set(tasks)) <= cores
+
+
+def test_gathered_files_give_the_records_of_their_folders(spark, tmp_path):
+    tree = open_archive(spark, write_tree(tmp_path / "my reports", messy_files(seed=1)))
+    with scratch_space(spark, "gathering") as scratch:
+        files = gathered(tree, tree.snapshots(), scratch).files()
+        assert comparable(read_records(files)) == comparable(read_records(tree.files()))
+
+
+def test_a_file_that_fails_only_once_is_not_lost(spark, tmp_path, monkeypatch):
+    contents = {"zoom/1/fup/a.csv": b"a", "zoom/1/fup/b 5%.csv": b"b", "zoom/1/fup/_c.csv": b"c"}
+    tree = open_archive(spark, write_tree(tmp_path, contents))
+    first_try = tree.readable_files(tree.snapshots()).where("file_name = 'a.csv'")
+    monkeypatch.setattr(FolderArchive, "readable_files", lambda *_: first_try)
+    with scratch_space(spark, "gathering") as scratch:
+        files = gathered(tree, tree.snapshots(), scratch).files()
+        found = [(bytes(row.content), row.error) for row in files.collect()]
+    assert bag(found) == bag((content, None) for content in contents.values())
