@@ -29,16 +29,18 @@ def invoiced_lines(raw: DataFrame) -> DataFrame:
 
 
 def total_invoices(
-    raw: DataFrame, scope: Sequence[str] = (), also: Sequence[Column] = ()
+    raw: DataFrame, scope: Sequence[str] = (), also: Sequence[Column] = (), tasks: int | None = None
 ) -> DataFrame:
     """One row per order code, invoice number and date, from a batch or a stream of raw lines.
 
-    `also` lists further aggregates over an invoice's lines.
+    `also` lists further aggregates over an invoice's lines. `tasks` says over how many tasks the
+    invoices are dealt out; by default Spark decides.
     """
-    totals = (
-        invoiced_lines(raw)
-        .groupBy(*scope, *INVOICE_KEY)
-        .agg(money_sum("goods").alias("goods"), money_sum("freight").alias("freight"), *also)
+    lines = invoiced_lines(raw)
+    if tasks:
+        lines = lines.repartition(tasks, *scope, *INVOICE_KEY)
+    totals = lines.groupBy(*scope, *INVOICE_KEY).agg(
+        money_sum("goods").alias("goods"), money_sum("freight").alias("freight"), *also
     )
     leading = [*scope, *INVOICE_COLUMNS]
     # Channel and key follow from the code, so they are derived afresh rather than shuffled.

@@ -14,6 +14,7 @@ from acerto.operators.erp import INVOICE_COLUMNS
 from acerto.operators.frames import stack
 from acerto.operators.joins import narrowed, salted_join
 from acerto.operators.ledgers import counted_entries, ledger_orders
+from acerto.operators.workload import Workload, order_by_order
 from acerto.sources.tables import Ledgers
 
 ORDER = ("marketplace", "order_key")
@@ -149,7 +150,11 @@ def reconcile_together(invoices: DataFrame, ledgers: Ledgers) -> DataFrame:
 
 
 def tally_pairs(
-    erp: DataFrame, feed: DataFrame, scope: Sequence[str] = (), by: Sequence[str] = ()
+    erp: DataFrame,
+    feed: DataFrame,
+    scope: Sequence[str] = (),
+    by: Sequence[str] = (),
+    workload: Workload | None = None,
 ) -> DataFrame:
     """What a full join of `erp_side` and `feed_side` rows would add up to, per order number.
 
@@ -162,6 +167,7 @@ def tally_pairs(
         scope: Columns of both sides across which rows never pair.
         by: Invoice columns with few values per order, by which its figures are broken down.
             They are null for ledger orders without an invoice.
+        workload: The measure of the exports, which bounds the memory of a task.
 
     Returns:
         The `row_count`, split into `equal_rows` and `different_rows` and also into `paired_rows`,
@@ -175,26 +181,29 @@ def tally_pairs(
     def across_breakdown(name: str, *group: str) -> Column:
         return F.sum(name).over(Window.partitionBy(*order, *group)) if by else F.col(name)
 
+    def total(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*order, "amounts", *by)
+            .agg(*sums)
+            .withColumn("equal_rows", F.col("invoices") * across_breakdown("orders", "amounts"))
+            .groupBy(*order, *by)
+            .agg(*sums, F.sum("equal_rows").alias("equal_rows"))
+            .withColumns(
+                {
+                    "is_invoiced": across_breakdown("invoices") > 0,
+                    "orders": across_breakdown("orders"),
+                    "feed_total": across_breakdown("feed_total"),
+                }
+            )
+        )
+
     sides = stack(
         [
             erp.withColumns({"amounts": F.col("erp_amounts"), "invoices": F.lit(1)}),
             feed.withColumns({"amounts": F.col("feed_amounts"), "orders": F.lit(1)}),
         ]
     )
-    totals = (
-        sides.groupBy(*order, "amounts", *by)
-        .agg(*sums)
-        .withColumn("equal_rows", F.col("invoices") * across_breakdown("orders", "amounts"))
-        .groupBy(*order, *by)
-        .agg(*sums, F.sum("equal_rows").alias("equal_rows"))
-        .withColumns(
-            {
-                "is_invoiced": across_breakdown("invoices") > 0,
-                "orders": across_breakdown("orders"),
-                "feed_total": across_breakdown("feed_total"),
-            }
-        )
-    )
+    totals = order_by_order(sides, total, workload)
     invoices, orders = F.col("invoices"), F.col("orders")
     rows_per_invoice, rows_per_order = F.greatest(orders, F.lit(1)), F.greatest(invoices, F.lit(1))
     return totals.where((invoices > 0) | ~F.col("is_invoiced")).select(

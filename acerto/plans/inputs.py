@@ -1,19 +1,29 @@
-"""The prepared tables that many jobs start from. Reading them is lazy and writes no report."""
+"""The prepared tables that many jobs start from. Reading them writes no report."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acerto.marketplaces import Marketplace
+from acerto.marketplaces import MARKETPLACES, Marketplace
 from acerto.operators.balances import balance_orders
 from acerto.operators.conversion import row_amount
 from acerto.operators.erp import invoiced_lines, total_invoices
 from acerto.operators.ledgers import ledger_orders, uniform_entries
+from acerto.operators.workload import Workload, measure_workload
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_ledgers, read_rows
 
 
-def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERP's invoices."""
-    return total_invoices(read_erp(spark, data_dir))
+def read_workload(
+    spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES
+) -> Workload:
+    """The measure of the ERP export together with the ledgers of the given marketplaces."""
+    return measure_workload(read_erp(spark, data_dir), read_ledgers(spark, data_dir, markets))
+
+
+def read_invoices(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    """The ERP's invoices, totalled by so many `tasks` if that is given."""
+    return total_invoices(read_erp(spark, data_dir), tasks=tasks)
 
 
 def read_orders(spark: SparkSession, data_dir: str, market: Marketplace) -> DataFrame:

@@ -12,7 +12,8 @@ from acerto.marketplaces import B2W, VIAVAREJO, Marketplace, MatchRule
 from acerto.operators.frames import stack
 from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import erp_amounts, erp_side, feed_amounts, tally_pairs
-from acerto.plans.inputs import read_invoices
+from acerto.operators.workload import Workload
+from acerto.plans.inputs import read_invoices, read_workload
 from acerto.sources.tables import Ledgers, read_ledgers
 
 
@@ -44,7 +45,10 @@ NAMED_TRIALS = (
 
 
 def compare_rules(
-    invoices: DataFrame, ledgers: Ledgers, named_trials: Sequence[tuple[str, Trial]]
+    invoices: DataFrame,
+    ledgers: Ledgers,
+    named_trials: Sequence[tuple[str, Trial]],
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Per rule, the pairs it looks at and accepts, and those `gained` and `lost` by a switch.
 
@@ -74,8 +78,9 @@ def compare_rules(
         )
 
     outcomes = F.array(*[outcome(name, trial) for name, trial in named_trials])
+    erp, feed = _erp_by_trial(invoices, trials), _feed_by_trial(ledgers, trials)
     return (
-        tally_pairs(_erp_by_trial(invoices, trials), _feed_by_trial(ledgers, trials), ["trial"])
+        tally_pairs(erp, feed, ["trial"], workload=workload)
         .agg(outcomes.alias("outcomes"))
         .select(F.inline("outcomes"))
     )
@@ -84,7 +89,9 @@ def compare_rules(
 def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more or fewer pairs would match under the alternative B2W and Via Varejo rules."""
     ledgers = read_ledgers(spark, data_dir, [B2W, VIAVAREJO])
-    return compare_rules(read_invoices(spark, data_dir), ledgers, NAMED_TRIALS)
+    workload = read_workload(spark, data_dir, ledgers)
+    invoices = read_invoices(spark, data_dir, workload.tasks)
+    return compare_rules(invoices, ledgers, NAMED_TRIALS, workload)
 
 
 def _numbered_by_market(trials: Sequence[Trial]) -> dict[Marketplace, dict[int, Trial]]:
