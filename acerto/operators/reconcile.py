@@ -222,10 +222,15 @@ def tally_pairs(
 
 
 def tally_reconciliation(
-    invoices: DataFrame, ledgers: Ledgers, scope: Sequence[str] = (), by: Sequence[str] = ()
+    invoices: DataFrame,
+    ledgers: Ledgers,
+    scope: Sequence[str] = (),
+    by: Sequence[str] = (),
+    workload: Workload | None = None,
 ) -> DataFrame:
     """What the rows of `reconcile_together` add up to per order number; see `tally_pairs`."""
-    tallies = tally_pairs(erp_side(invoices, ledgers), feed_side(ledgers, scope), scope, by)
+    erp, feed = erp_side(invoices, ledgers), feed_side(ledgers, scope)
+    tallies = tally_pairs(erp, feed, scope, by, workload)
     lists_lone_invoices = [market.name for market in ledgers if not market.pairs_any_channel]
     return tallies.where(
         (F.col("missing_in_feed") == 0) | F.col("marketplace").isin(lists_lone_invoices)

@@ -12,7 +12,7 @@ from acerto.operators.erp import INVOICE_KEY, typed_lines
 from acerto.operators.frames import constant_table, stack
 from acerto.operators.ledgers import entry_figures, order_number
 from acerto.operators.reconcile import ORDER, erp_side, is_candidate, tally_reconciliation
-from acerto.plans.inputs import read_invoices
+from acerto.plans.inputs import read_invoices, read_workload
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_ledgers, read_rows
 
@@ -24,7 +24,9 @@ _ROW_COUNTS = ("equal_rows", "different_rows", "missing_in_erp", "missing_in_fee
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marketplace, how many reconciled rows agree, differ or lack a side."""
-    tallies = tally_reconciliation(read_invoices(spark, data_dir), read_ledgers(spark, data_dir))
+    workload = read_workload(spark, data_dir)
+    invoices = read_invoices(spark, data_dir, workload.tasks)
+    tallies = tally_reconciliation(invoices, read_ledgers(spark, data_dir), workload=workload)
     counts = [F.sum(name).alias(name) for name in ("row_count", *_ROW_COUNTS, "paired_rows")]
     return (
         tallies.groupBy("marketplace")
@@ -40,13 +42,14 @@ def channel_summary(
 
     Ledger orders without an invoice are listed under their marketplace's name.
     """
-    invoices = read_invoices(spark, data_dir).withColumn(
+    workload = read_workload(spark, data_dir)
+    invoices = read_invoices(spark, data_dir, workload.tasks).withColumn(
         "in_range", F.col("opened_date").between(start, end)
     )
     ledgers = read_ledgers(spark, data_dir)
     periods = F.when(F.col("in_range"), F.lit(["all", "range"])).otherwise(F.lit(["all"]))
     return (
-        tally_reconciliation(invoices, ledgers, by=["channel", "in_range"])
+        tally_reconciliation(invoices, ledgers, by=["channel", "in_range"], workload=workload)
         .withColumn("channel", F.coalesce("channel", F.upper("marketplace")))
         .withColumn("period", F.explode(periods))
         .groupBy("marketplace", "channel", "period")

@@ -11,6 +11,7 @@ from acerto.operators.erp import total_invoices
 from acerto.operators.frames import constant_table
 from acerto.operators.reconcile import tally_reconciliation
 from acerto.operators.validation import check_snapshots
+from acerto.operators.workload import measure_workload
 from acerto.sources.archive import SNAPSHOT, Snapshot, is_in, is_input_file, open_archive
 from acerto.sources.csv_files import accepted_rows, read_records
 from acerto.sources.layouts import ERP_LINES
@@ -22,9 +23,11 @@ _LEDGER_LAYOUTS = {market: market.layout.without_optional_fields() for market in
 
 def order_verdicts(records: DataFrame) -> DataFrame:
     """Each order's verdict in each snapshot: equal only if all of its reconciled rows are."""
-    invoices = total_invoices(accepted_rows(records, _ERP_LAYOUT), SNAPSHOT)
+    lines = accepted_rows(records, _ERP_LAYOUT)
     ledgers = {market: accepted_rows(records, layout) for market, layout in _LEDGER_LAYOUTS.items()}
-    return tally_reconciliation(invoices, ledgers, scope=["report_date"]).select(
+    workload = measure_workload(lines, ledgers)
+    invoices = total_invoices(lines, SNAPSHOT, tasks=workload.tasks)
+    return tally_reconciliation(invoices, ledgers, scope=["report_date"], workload=workload).select(
         *SNAPSHOT, "order_key", verdict(F.col("different_rows") == 0).alias("verdict")
     )
 

@@ -12,6 +12,8 @@ from tests.support import assert_same_rows, defined, write_tables
 
 SIZED_JOBS = [
     "match_rule_comparison",
+    "channel_summary",
+    "coverage_summary",
 ]
 
 
