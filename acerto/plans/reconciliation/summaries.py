@@ -12,6 +12,7 @@ from acerto.operators.erp import INVOICE_KEY, typed_lines
 from acerto.operators.frames import constant_table, stack
 from acerto.operators.ledgers import entry_figures, order_number
 from acerto.operators.reconcile import ORDER, erp_side, is_candidate, tally_reconciliation
+from acerto.operators.workload import order_by_order
 from acerto.plans.inputs import read_invoices, read_workload
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp, read_ledgers, read_rows
@@ -72,14 +73,18 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ledgers = read_ledgers(spark, data_dir)
     figures = ("raw_amount", "dropped_amount", "collapsed_amount", "kept_amount", "order_value")
-    invoices = erp_side(read_invoices(spark, data_dir), ledgers).select(*ORDER, "invoice_no")
-    orders = (
-        stack([invoices, *[_money_trail(raw, market) for market, raw in ledgers.items()]])
-        .groupBy(*ORDER)
-        .agg(
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ORDER).agg(
             F.count("invoice_no").alias("invoices"), *[F.sum(name).alias(name) for name in figures]
         )
-        .withColumn("reconciled_value", F.col("order_value") * F.greatest("invoices", F.lit(1)))
+
+    workload = read_workload(spark, data_dir)
+    invoices = erp_side(read_invoices(spark, data_dir, workload.tasks), ledgers)
+    trails = [_money_trail(raw, market) for market, raw in ledgers.items()]
+    sides = stack([invoices.select(*ORDER, "invoice_no"), *trails])
+    orders = order_by_order(sides, total, workload).withColumn(
+        "reconciled_value", F.col("order_value") * F.greatest("invoices", F.lit(1))
     )
     every_marketplace = constant_table(spark, list(zip(MARKETPLACE_NAMES)), "marketplace string")
     recounted = F.col("reconciled_value") - F.col("order_value")

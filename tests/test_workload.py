@@ -14,6 +14,7 @@ SIZED_JOBS = [
     "match_rule_comparison",
     "channel_summary",
     "coverage_summary",
+    "control_totals",
 ]
 
 
