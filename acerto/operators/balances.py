@@ -13,6 +13,7 @@ from acerto.functions.order_codes import before_first_hyphen, names_an_order
 from acerto.marketplaces import MARKETPLACES
 from acerto.operators.frames import computed_once, stack
 from acerto.operators.reconcile import ORDER, own_marketplace
+from acerto.operators.workload import Workload, order_by_order
 
 EQUAL = "equal"
 DIFFERENT = "different"
@@ -57,12 +58,16 @@ def order_date() -> Column:
     return F.coalesce("opened_date", "first_entry_date")
 
 
-def balance_orders(invoices: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per marketplace and order, from ERP invoices and uniform ledger entries."""
-    totals = (
-        stack([erp_by_order(invoices), entries_by_order(entries)])
-        .groupBy(*ORDER)
-        .agg(
+def balance_orders(
+    invoices: DataFrame, entries: DataFrame, workload: Workload | None = None
+) -> DataFrame:
+    """One row per marketplace and order, from ERP invoices and uniform ledger entries.
+
+    The `workload` of the exports, if it is given, bounds the memory of a task.
+    """
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ORDER).agg(
             F.count("opened_date").alias("invoices"),
             F.count("order_value").alias("entries"),
             F.min("opened_date").alias("opened_date"),
@@ -71,7 +76,10 @@ def balance_orders(invoices: DataFrame, entries: DataFrame) -> DataFrame:
             money_sum("erp_total").alias("erp_total"),
             money_sum("order_value").alias("feed_total"),
         )
-        .withColumn("difference", (F.col("feed_total") - F.col("erp_total")).cast(MONEY))
+
+    sides = stack([erp_by_order(invoices), entries_by_order(entries)])
+    totals = order_by_order(sides, total, workload).withColumn(
+        "difference", (F.col("feed_total") - F.col("erp_total")).cast(MONEY)
     )
     status = order_status(F.col("invoices") > 0, F.col("entries") > 0, F.col("difference"))
     return totals.withColumn("status", status)

@@ -39,4 +39,5 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's balance straight from its lines, as not counting invoices saves a shuffle."""
     lines = invoiced_lines(read_erp(spark, data_dir)).withColumn("erp_total", row_amount(ERP_LINES))
-    return balance_orders(lines, read_entries(spark, data_dir)).drop("invoices")
+    workload = read_workload(spark, data_dir)
+    return balance_orders(lines, read_entries(spark, data_dir), workload).drop("invoices")

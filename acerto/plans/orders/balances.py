@@ -9,14 +9,16 @@ from acerto.operators.conversion import row_amount
 from acerto.operators.erp import invoiced_lines
 from acerto.operators.frames import stack
 from acerto.operators.reconcile import ORDER
-from acerto.plans.inputs import read_entries, read_invoices
+from acerto.plans.inputs import read_entries, read_invoices, read_workload
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_erp
 
 
 def order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's invoices against its ledger entries, so split invoices do not mismatch."""
-    return balance_orders(read_invoices(spark, data_dir), read_entries(spark, data_dir))
+    workload = read_workload(spark, data_dir)
+    invoices = read_invoices(spark, data_dir, workload.tasks)
+    return balance_orders(invoices, read_entries(spark, data_dir), workload)
 
 
 def status_history(erp_lines: DataFrame, entries: DataFrame) -> DataFrame:

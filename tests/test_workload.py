@@ -15,6 +15,7 @@ SIZED_JOBS = [
     "channel_summary",
     "coverage_summary",
     "control_totals",
+    "order_balances",
 ]
 
 
