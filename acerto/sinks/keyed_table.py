@@ -103,6 +103,17 @@ class KeyedTable:
         is_upsert = (F.col(LAST_CHANGE) == batch) & ~F.col(DELETED)
         return states.where(is_upsert).select(*self.schema.names)
 
+    def revisited_by(self, batch: int) -> DataFrame:
+        """The values of the `found_by` column that a merged batch shares with earlier rows."""
+        earlier = self._states(*self._live_paths(batch)).withColumn("_is_earlier", F.lit(True))
+        return (
+            stack([earlier, self.upserted_by(batch).withColumn("_is_earlier", F.lit(False))])
+            .groupBy(self._found_by)
+            .agg((F.max("_is_earlier") != F.min("_is_earlier")).alias("_is_shared"))
+            .where("_is_shared")
+            .select(self._found_by)
+        )
+
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or update `upserts` and remove the keys of `deletes`; see `apply`."""
         changes = [upserts.select(*self.schema.names, F.lit(False).alias(DELETED))]

@@ -2,8 +2,10 @@
 
 A stream-stream join cannot withdraw an unpaired row or correct a pair. So the state store only
 keeps both sides' totals, and each batch pairs just the totals that it changed with their partners.
+Most orders are new to their batch. These have no partners to look up and no rows to withdraw.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from acerto.operators.erp import INVOICE_COLUMNS, INVOICE_KEY, total_invoices
 from acerto.operators.frames import stack
 from acerto.operators.joins import salted_join
 from acerto.operators.ledgers import ledger_orders
-from acerto.operators.reconcile import agrees, is_candidate
+from acerto.operators.reconcile import agrees, is_candidate, reconcile
 from acerto.sinks.keyed_table import DELETED, FIRST_CHANGE, LAST_CHANGE, KeyedTable
 from acerto.sources.layouts import ERP_LINES
 from acerto.sources.tables import read_required
@@ -58,10 +60,15 @@ def start_reconciliation(
     def on_batch(batch: int, changed: DataFrame) -> None:
         upsert_batch(sides, batch, changed)
         changed = sides.upserted_by(batch)
-        opposite = changed.select("order_key", (~F.col("is_invoice")).alias("is_invoice"))
         with scratch_space(spark, "reconciliation-batch") as scratch:
-            partners = scratch.staged(sides.read(having=opposite, dated=True), "partners")
-            results.apply(batch, _changes(pair_changes(changed, partners, market), market, batch))
+            known = scratch.staged(sides.revisited_by(batch), "known-orders")
+            new = changed.join(known, "order_key", "left_anti")
+            late = scratch.staged(changed.join(known, "order_key", "left_semi"), "late")
+            opposite = late.select("order_key", (~F.col("is_invoice")).alias("is_invoice"))
+            partners = sides.read(having=opposite.distinct(), dated=True)
+            pairs = pair_changes(late, scratch.staged(partners, "partners"), market)
+            inserts = _inserts(new, orders.columns, market)
+            results.apply(batch, stack([inserts, _changes(pairs, market, batch)]))
 
     return start_stream(totals, folder, on_batch, interval)
 
@@ -106,6 +113,13 @@ def _replayed(
     return KeyedTable(spark, f"{folder}/{RECONCILED_TABLE}").read()
 
 
+def _inserts(new: DataFrame, order_columns: Sequence[str], market: Marketplace) -> DataFrame:
+    """The reconciled rows of orders whose totals all come from one batch."""
+    invoices = new.where("is_invoice").select(*INVOICE_COLUMNS)
+    orders = new.where(~F.col("is_invoice")).select(*order_columns)
+    return reconcile(invoices, orders, market).withColumn(DELETED, F.lit(False))
+
+
 def _changes(rows: DataFrame, market: Marketplace, batch: int) -> DataFrame:
     """The reconciled rows with a side that the batch changed, and the lone rows that they replace.
 

@@ -166,6 +166,28 @@ def test_a_new_line_of_a_standing_order_builds_only_its_own_pairs(
     assert KeyedTable(spark, f"{tmp_path}/reconciled").read().count() == 205
 
 
+def test_only_orders_of_earlier_batches_are_looked_up(spark, settings, tmp_path, monkeypatch):
+    settings("spark.sql.shuffle.partitions", "2")
+    arrival = {"source_file": "a.csv", "received_at": datetime(2020, 1, 1)}
+    line = {"invoice_no": "1", "opened_date": "1/1/2020", **arrival}
+    entry = {"store": "s", "order_date": "1/1/2020", "order_ref": "1", "entry_type": "t", **arrival}
+    pair_changes, work = reconciliation.pair_changes, []
+
+    def counting(changed, partners, *others):
+        work.append((changed.count(), partners.count()))
+        return pair_changes(changed, partners, *others)
+
+    monkeypatch.setattr(reconciliation, "pair_changes", counting)
+    for invoiced, reported in (("12", "1"), ("34", "235")):
+        lines = [{**line, "order_code": f"SUBMARINO-{key}"} for key in invoiced]
+        entries = [{**entry, "feed_key": key} for key in reported]
+        deliver(spark, tmp_path, start_reconciliation, {ERP: lines, layouts.B2W_LEDGER: entries})
+    assert work == [(0, 0), (1, 1)]
+    rows = KeyedTable(spark, f"{tmp_path}/reconciled").read().sort("erp_key")
+    expected = [(None, "5"), ("1", "1"), ("2", "2"), ("3", "3"), ("4", None)]
+    assert rows.select("erp_key", "feed_key").collect() == expected
+
+
 def test_files_dropped_into_a_tree_are_loaded_once_whatever_their_size_or_name(
     spark, settings, tmp_path
 ):
