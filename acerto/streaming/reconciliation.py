@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from acerto.marketplaces import B2W, VIAVAREJO, Marketplace
 from acerto.operators.erp import INVOICE_COLUMNS, INVOICE_KEY, total_invoices
 from acerto.operators.frames import stack
-from acerto.operators.joins import salted_join
+from acerto.operators.joins import narrowed, salted_join
 from acerto.operators.ledgers import ledger_orders
 from acerto.operators.reconcile import agrees, is_candidate, reconcile
 from acerto.sinks.keyed_table import DELETED, FIRST_CHANGE, LAST_CHANGE, KeyedTable
@@ -117,6 +117,9 @@ def _inserts(new: DataFrame, order_columns: Sequence[str], market: Marketplace)
     """The reconciled rows of orders whose totals all come from one batch."""
     invoices = new.where("is_invoice").select(*INVOICE_COLUMNS)
     orders = new.where(~F.col("is_invoice")).select(*order_columns)
+    if market.pairs_any_channel:
+        # An invoice without an order gives no row yet, and waits in the table of sides.
+        invoices = narrowed(invoices, F.col("erp_key"), orders.select("feed_key"))
     return reconcile(invoices, orders, market).withColumn(DELETED, F.lit(False))
 
 

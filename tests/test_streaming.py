@@ -188,6 +188,25 @@ def test_only_orders_of_earlier_batches_are_looked_up(spark, settings, tmp_path,
     assert rows.select("erp_key", "feed_key").collect() == expected
 
 
+def test_invoices_without_an_order_wait_outside_the_join(spark, settings, tmp_path, monkeypatch):
+    settings("spark.sql.shuffle.partitions", "2")
+    arrival = {"source_file": "a.csv", "received_at": datetime(2020, 1, 1)}
+    line = {"invoice_no": "1", "opened_date": "1/1/2020", **arrival}
+    lines = [{**line, "order_code": f"SITE-{number}"} for number in range(20)]
+    start, reconcile, joined = STREAMS["reconcile_viavarejo"][0], reconciliation.reconcile, []
+
+    def counting(invoices, *others):
+        joined.append(invoices.count())
+        return reconcile(invoices, *others)
+
+    monkeypatch.setattr(reconciliation, "reconcile", counting)
+    deliver(spark, tmp_path, start, {ERP: lines, VIA: [{"feed_key": "3", **arrival}]})
+    deliver(spark, tmp_path, start, {ERP: [], VIA: [{"feed_key": "8", **arrival}]})
+    assert joined == [1, 0]
+    rows = KeyedTable(spark, f"{tmp_path}/reconciled").read().select("erp_key", "feed_key")
+    assert sorted(rows.collect()) == [("3", "3"), ("8", "8")]
+
+
 def test_files_dropped_into_a_tree_are_loaded_once_whatever_their_size_or_name(
     spark, settings, tmp_path
 ):
